@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from loglab.operators.joins import narrow_history
 from loglab.sources.keyed import KeyedTable
 from loglab.sources.runs import Run, ensure_run_table
 from loglab.sources.tables import read_table
@@ -33,7 +34,7 @@ def update_browser_report(
     run = Run.begin(spark, report.changes, "browser_report")
 
     votes = cast_votes(all_hits(run.take_new(log_lines, received_before)), ip_lines)
-    counted = run.earlier_rows(vote_table).select("ip", "browser", "run_id")
+    votes, counted = narrow_history(votes, run.earlier_rows(vote_table).drop("region"), ["ip", "browser"])
     # An anti join would be pushed below the deduplication, where it would shuffle every line.
     run.append(votes.join(counted, ["ip", "browser"], "left").where("run_id IS NULL"), vote_table)
     report.sync(winners(count_votes(read_table(spark, vote_table))).drop("use_count"), run)

@@ -14,7 +14,7 @@ from loglab.labs.decoding import catalog_entries, judge_strict, lookup_bounds
 from loglab.operators.joins import lookup_join
 from loglab.operators.ordered import with_history
 from loglab.operators.relational import count_by, filter_not_null
-from loglab.session import spool
+from loglab.session import cut_lineage, spool
 
 SERIES = ("patient_id", "test_code")
 ARRIVAL_ORDER = ("received_at", "sheet_id", "row_no")
@@ -38,7 +38,7 @@ RISK_FEATURES = (
 def retest_transitions(results: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per test: how often one verdict is followed by another, and after how many days on average."""
     judged = judge_strict(lookup_bounds(filter_not_null(results, "patient_id"), catalog).where("known_code"))
-    readable = judged.where(F.col("verdict") != INVALID).select(*SERIES, *ARRIVAL_ORDER, "verdict").distinct()
+    readable = judged.where(F.col("verdict") != INVALID).select(*SERIES, *ARRIVAL_ORDER, "verdict")
     pairs = with_history(readable, SERIES, ARRIVAL_ORDER, previous=["verdict", "received_at"])
     steps = filter_not_null(pairs, "previous").selectExpr(
         "test_code",
@@ -68,8 +68,8 @@ def retest_histories(results: DataFrame, catalog: DataFrame) -> DataFrame:
         is_abnormal(F.col("verdict")).alias("abnormal"),
         F.when(offset > 1, 1.0).otherwise(offset).alias("offset"),
     )
-    totals = {"n_before": "1", "n_abnormal_before": "int(abnormal)"}
-    history = with_history(outcomes.distinct(), SERIES, ARRIVAL_ORDER, ["abnormal", "offset"], totals)
+    totals = {"n_before": F.lit(1), "n_abnormal_before": F.col("abnormal").cast("int")}
+    history = with_history(outcomes, SERIES, ARRIVAL_ORDER, ["abnormal", "offset"], totals)
     return filter_not_null(history, "previous").selectExpr(
         *SERIES, *ARRIVAL_ORDER, "abnormal", *totals, "previous.abnormal AS was_abnormal", "previous.offset AS last_offset"
     )
@@ -109,7 +109,8 @@ def _fit_risk(training: DataFrame) -> Column:
     """
     coarse = ", ".join(f"rint(100 * ({feature})) / 100" for feature in RISK_FEATURES)
     examples = training.selectExpr(f"array({coarse}) AS features", "double(abnormal) AS label")
-    counted = count_by(examples, examples.columns, "weight").withColumn("features", array_to_vector("features"))
-    model = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-5).fit(counted)
+    counted = cut_lineage(count_by(examples, examples.columns, "weight"))
+    vectors = counted.withColumn("features", array_to_vector("features"))
+    model = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4).fit(vectors)
     terms = (float(weight) * F.expr(feature) for weight, feature in zip(model.coefficients, RISK_FEATURES))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -6,6 +6,8 @@ roughly halves every chain in each iteration and never lets the number of edges
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,14 +17,14 @@ from loglab.session import cut_lineage
 BYTES_PER_EDGE = 24
 
 
-def link_by_key(df: DataFrame, node: str, key: str) -> DataFrame:
-    """Edges from each node to the smallest node with the same key.
+def link_by_key(df: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
+    """Edges from each node to the smallest node with the same non-null keys.
 
     They connect the same nodes as all pairs within the key would, with one edge per row.
     """
-    members = df.select(node, key).dropna()
-    hubs = members.groupBy(key).agg(F.min(node).alias("_hub"), F.max(node).alias("_top"))
-    return lookup_join(members, hubs.where("_hub < _top").drop("_top"), [key]).select(node, "_hub")
+    members = df.select(node, *keys).dropna()
+    hubs = members.groupBy(*keys).agg(F.min(node).alias("_hub"), F.max(node).alias("_top"))
+    return lookup_join(members, hubs.where("_hub < _top").drop("_top"), keys).select(node, "_hub")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

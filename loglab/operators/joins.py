@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglab.session import shuffle_partitions
+from loglab.session import shuffle_partitions, spool
 
 SAMPLE_FRACTION = 0.01
 MAX_HOT_KEYS = 1000
+MIN_HOT_ROWS = 2000
 STREAM_SALTS = 16
 LOOKUP_JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
@@ -57,27 +58,37 @@ def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
         raise ValueError(f"A salted join must be one of {LOOKUP_JOIN_TYPES}, not {how!r}.")
     if facts.isStreaming:
         salts = F.lit(STREAM_SALTS)
+    elif (is_hot := find_hot_keys(facts, on)) is not None:
+        salts = F.when(is_hot, shuffle_partitions(facts.sparkSession)).otherwise(1)
     else:
-        hot = hot_key_hashes(facts, on)
-        if not hot:
-            return facts.join(lookup, list(on), how)
-        salts = F.when(_key_hash(on).isin(hot), shuffle_partitions(facts.sparkSession)).otherwise(1)
+        return facts.join(lookup, list(on), how)
     spread = facts.withColumn("_salt", F.spark_partition_id() % salts)
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
-def hot_key_hashes(df: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that alone would fill half of an average shuffle partition.
+def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A test for the keys that alone would fill half of an average shuffle partition, if any do.
 
     They are found in a sample with a fixed-size sketch. A miss costs time but never a row.
     """
-    sample = df.select(*keys).sample(SAMPLE_FRACTION, seed=0).select(_key_hash(keys).alias("hash"))
+    # Hashed as text, so that an int key in one table matches a bigint key in another.
+    key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
+    sample = df.select(*keys).sample(SAMPLE_FRACTION, seed=0).select(key_hash.alias("hash"))
     total, frequent = sample.selectExpr("count(*)", f"approx_top_k(hash, {MAX_HOT_KEYS})").first()
-    fair_share = total / shuffle_partitions(df.sparkSession)
-    return [key_hash for key_hash, count in frequent if count > max(fair_share / 2, 1)]
+    threshold = max(total / shuffle_partitions(df.sparkSession) / 2, MIN_HOT_ROWS * SAMPLE_FRACTION)
+    hot = [value for value, count in frequent if count > threshold]
+    return key_hash.isin(hot) if hot else None
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    # Hashed as text, so that an int key on one side matches a bigint key on the other.
-    return F.xxhash64(*(F.col(key).cast("string") for key in keys))
+def narrow_history(delivery: DataFrame, history: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Prepare a delivery and a stored history for a join that keeps only the delivery's keys.
+
+    When the history is large and the delivery's keys are few, they filter it as it is read, so
+    that a small update does not shuffle the whole table.
+    """
+    if not fits_broadcast(history):
+        delivery = spool(delivery)
+        if fits_broadcast(wanted := delivery.select(*keys)):
+            history = history.join(F.broadcast(wanted), list(keys), "left_semi")
+    return delivery, history

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from loglab.functions.common import quoted
+from loglab.operators.joins import find_hot_keys
 from loglab.session import cut_lineage
 
 
@@ -16,45 +16,58 @@ def with_history(
     keys: Sequence[str],
     order: Sequence[str],
     previous: Sequence[str] = (),
-    totals: Mapping[str, str] | None = None,
+    totals: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add to each row what came before it in its group.
+    """Add to each distinct row what came before it in its group.
 
     The columns listed in `previous` are copied from the preceding row into a struct `previous`,
-    which is null in a group's first row. `totals` maps new column names to SQL expressions, each
-    summed over all earlier rows of the group. `order` must be unique within a group.
+    which is null in a group's first row. `totals` maps new columns to terms that are summed over
+    all earlier rows of the group. No two distinct rows of a group may be equal in `order`.
 
-    A plain window gathers each group in one task. Here the sorted rows are cut into blocks of
-    even size, whatever the groups are. Windows run inside the blocks, and a group that spans
-    blocks hands one summary row from each block to the next.
+    A window gathers each group in one task, so only groups of ordinary size get a plain window.
+    Hot groups, and the one group that there is without `keys`, are worked on in blocks.
     """
-    totals = totals or {}
-    keys, order = list(map(quoted, keys)), list(map(quoted, order))
+    row, totals = F.struct(*previous) if previous else None, totals or {}
+    if not keys:
+        return _across_blocks(df.distinct(), keys, order, row, totals)
+    is_hot = find_hot_keys(df, keys)
+    ordinary = (df if is_hot is None else df.where(~is_hot)).repartition(*keys).distinct()
+    result = ordinary.withColumns(_look_back(Window.partitionBy(*keys).orderBy(*order), row, totals))
+    if is_hot is None:
+        return result
+    return result.unionByName(_across_blocks(df.where(is_hot).distinct(), keys, order, row, totals))
+
+
+def _look_back(window: WindowSpec, row: Column | None, totals: Mapping[str, Column]) -> dict[str, Column]:
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    columns = {name: F.coalesce(F.sum(term).over(earlier), F.lit(0)) for name, term in totals.items()}
+    return columns if row is None else columns | {"previous": F.lag(row).over(window)}
+
+
+def _across_blocks(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], row: Column | None, totals: Mapping[str, Column]
+) -> DataFrame:
+    """Cut the sorted rows into even blocks, look back inside each, and hand summaries from one to the next."""
     # The range boundaries are sampled, so they are pinned before the blocks are read twice.
     blocks = cut_lineage(df.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id()))
-    blocks = blocks.withColumn("_piece", F.struct("_block", *keys))
-    row = F.struct(*previous) if previous else F.lit(True)
+    piece = F.struct("_block", *keys).alias("_piece")
 
-    pieces = blocks.groupBy("_block", *keys).agg(
-        *([F.max_by(row, F.struct(*order)).alias("_last")] if previous else []),
-        *(F.expr(f"sum({term})").alias(name) for name, term in totals.items()),
+    summaries = blocks.groupBy("_block", *keys).agg(
+        *(F.sum(term).alias(name) for name, term in totals.items()),
+        *([] if row is None else [F.max_by(row, F.struct(*order)).alias("_last")]),
     )
     across = Window.partitionBy(*keys).orderBy("_block")
-    earlier_pieces = across.rowsBetween(Window.unboundedPreceding, -1)
-    handovers = pieces.select(
-        F.struct("_block", *keys).alias("_piece"),
-        F.lag("_last" if previous else "_block").over(across).alias("_handed"),
-        *(F.sum(name).over(earlier_pieces).alias(f"_handed_{name}") for name in totals),
-    ).where("_handed IS NOT NULL")
-
-    within = Window.partitionBy("_block", *keys).orderBy(*order)
-    earlier_rows = within.rowsBetween(Window.unboundedPreceding, -1)
-    added = {
-        name: F.zeroifnull(F.expr(f"sum({term})").over(earlier_rows)) + F.zeroifnull(f"_handed_{name}")
-        for name, term in totals.items()
-    }
-    if previous:
-        added["previous"] = F.coalesce(F.lag(row).over(within), "_handed")
+    handed = _look_back(across, None if row is None else F.col("_last"), {name: F.col(name) for name in totals})
+    handovers = summaries.select(
+        piece,
+        F.struct(*(value.alias(name) for name, value in handed.items())).alias("_handed"),
+        (F.row_number().over(across) > 1).alias("_continues"),
+    ).where("_continues")
+
+    inside = blocks.withColumns(_look_back(Window.partitionBy("_block", *keys).orderBy(*order), row, totals))
+    whole = {name: F.col(name) + F.coalesce(f"_handed.{name}", F.lit(0)) for name in totals}
+    if row is not None:
+        whole["previous"] = F.coalesce("previous", "_handed.previous")
     # Only one group can continue into a block, so there are fewer handovers than blocks.
-    joined = blocks.join(F.broadcast(handovers), "_piece", "left")
-    return joined.withColumns(added).select(*map(quoted, df.columns), *added)
+    joined = inside.select("*", piece).join(F.broadcast(handovers), "_piece", "left")
+    return joined.withColumns(whole).select(*df.columns, *whole)

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loglab.plans.labs import LAB_INPUTS, REPORT_INPUTS
 from loglab.plans.weblogs import LOG_INPUTS
 from loglab.session import scratch_folder, scratch_tables
-from loglab.sources.files import read_inputs, stream_input
+from loglab.sources.files import read_inputs, stream_parquet
 from loglab.sources.tables import read_table
 from loglab.streaming import labs, weblogs
 from loglab.streaming.sink import StreamOptions
@@ -62,5 +62,7 @@ def _drain(
     tables: Mapping[str, str],
 ) -> None:
     """Run a job with its first input as the stream, until nothing more has arrived."""
-    stream, fixed = stream_input(spark, data_dir, inputs[0]), read_inputs(spark, data_dir, *inputs[1:])
+    streamed, *others = inputs
+    stream = stream_parquet(spark, f"{data_dir}/{streamed}.parquet", streamed)
+    fixed = read_inputs(spark, data_dir, *others)
     job(stream, *fixed, StreamOptions(scratch_folder(spark, "stream")), **tables).awaitTermination()

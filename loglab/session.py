@@ -7,15 +7,19 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Left alone, a file stream starts one task per file just to list a batch of small files.
+SMALL_FILE_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "64"}
+
 # Settings that only affect speed; every result is the same in a session built without them.
 TUNING = {
+    **SMALL_FILE_LISTING,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -31,6 +35,19 @@ def session_builder(app_name: str = "loglab") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=TUNING)
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Inside the block, apply those settings that the session's owner has not chosen."""
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session sizes its shuffles for."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

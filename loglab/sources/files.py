@@ -27,15 +27,20 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_input(spark, data_dir, name) for name in names]
 
 
-def stream_input(
-    spark: SparkSession, data_dir: str, name: str, max_files_per_batch: int | None = None
+def stream_parquet(
+    spark: SparkSession, path: str, name: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """An input table as a stream that takes its files as they appear, oldest first."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
-    if max_files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    """The input table `name` as a stream that takes the files at `path` as they appear, oldest first."""
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).options(**file_stream_options(max_files_per_batch))
     # Written as a pattern, since a plain streaming path has to be a folder.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    parent, slash, last = path.rstrip("/").rpartition("/")
+    return reader.parquet(f"{parent}{slash}{{{last}}}")
+
+
+def file_stream_options(max_files_per_batch: int | None) -> dict[str, str]:
+    """Options for a stream of files. Left alone, Spark skips a file dated a week before the newest."""
+    limit = {} if max_files_per_batch is None else {"maxFilesPerTrigger": str(max_files_per_batch)}
+    return {"maxFileAge": "36500d", **limit}
 
 
 def scan_raw_lines(spark: SparkSession, source: str) -> DataFrame:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglab.operators.joins import narrow_history
 from loglab.sources.runs import Run, ensure_run_table
 from loglab.sources.tables import list_partitions, retire_partitions
 
@@ -37,11 +38,12 @@ class KeyedTable:
 
     def before(self, run: Run) -> DataFrame:
         """The rows as they were when the run began."""
-        return run.spark.sql(self._newest("{history}"), history=run.earlier_rows(self.changes))
+        return self._resolve(run.earlier_rows(self.changes))
 
     def with_stored(self, rows: DataFrame, run: Run) -> DataFrame:
         """Add to rows with distinct keys the struct `stored`: their key's row before the run, or null."""
-        stored = self.before(run).select(*self.keys, F.struct("*").alias("stored"))
+        rows, history = narrow_history(rows, run.earlier_rows(self.changes), self.keys)
+        stored = self._resolve(history).select(*self.keys, F.struct("*").alias("stored"))
         return rows.join(stored, list(self.keys), "left")
 
     def merge(self, rows: DataFrame, run: Run, deletes: DataFrame | None = None) -> None:
@@ -76,6 +78,9 @@ class KeyedTable:
         earlier = sorted(number for part in history if (number := int(part["run_id"])) < run.id)
         retire_partitions(spark, self.changes, [{"run_id": str(number)} for number in earlier])
 
+    def _resolve(self, history: DataFrame) -> DataFrame:
+        return history.sparkSession.sql(self._newest("{history}"), history=history)
+
     def _newest(self, source: str) -> str:
         # A key has at most one row per run, so no window partition can grow large.
         age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY run_id DESC)"

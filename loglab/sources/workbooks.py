@@ -17,8 +17,9 @@ from pyspark.sql.types import StructType
 from loglab.functions.common import quoted
 from loglab.operators.joins import estimated_bytes
 from loglab.operators.ordered import with_history
-from loglab.session import cut_lineage
+from loglab.session import cut_lineage, shuffle_partitions
 from loglab.sources import xlsx
+from loglab.sources.files import file_stream_options
 
 # The cell codec travels with each task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -42,10 +43,7 @@ def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
 def watch_workbook_folder(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
     """Like `read_workbook_folder`, as a stream that takes each file once, however old it is."""
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-    reader = reader.options(maxFileAge="36500d", **FOLDER_OPTIONS)
-    if max_files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return _as_deliveries(reader.load(folder))
+    return _as_deliveries(reader.load(folder, **FOLDER_OPTIONS, **file_stream_options(max_files_per_batch)))
 
 
 def scan_workbooks(spark: SparkSession, folder: str, sheet: str, columns: Mapping[str, str | int]) -> DataFrame:
@@ -102,7 +100,7 @@ def export_workbooks(
     if not 0 < rows_per_file <= xlsx.MAX_DATA_ROWS:
         raise ValueError(f"A sheet holds 1 to {xlsx.MAX_DATA_ROWS} rows, not {rows_per_file}.")
     columns, header_row = list(headers), ([None] if index else []) + list(headers.values())
-    filesystem, root = open_folder(folder)
+    filesystem, root = open_folder(df.sparkSession, folder)
     staging = f"{root}/_staging-{uuid.uuid4().hex}"
 
     def sheet_rows(rows: pa.Table) -> Iterator[Sequence]:
@@ -124,7 +122,9 @@ def export_workbooks(
         entry = rows.select([*by, "file_no"]).slice(0, 1).append_column("file", [[name]])
         return entry.append_column("n_rows", [[max(rows["_stop"].to_pylist())]])
 
-    placed = _place_rows(df, by, columns, copies, rows_per_file)
+    # A fixed number of tasks, because a few counted rows can stand for very large files.
+    tasks = shuffle_partitions(df.sparkSession)
+    placed = _place_rows(df, by, columns, copies, rows_per_file).repartition(tasks, *by, "file_no")
     schema = placed.select(*by, "file_no").schema.add("file", "string").add("n_rows", "long")
     filesystem.create_dir(staging)
     try:
@@ -143,11 +143,13 @@ def read_export(manifest: DataFrame, folder: str, headers: Mapping[str, str], in
     return rows.withColumn("row_index", F.col("row_index").cast("int")) if index else rows
 
 
-def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
+def open_folder(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
     """The file system and path behind a folder as Spark names it: `file:`, `hdfs:`, `s3a:` or `gs:`."""
-    if folder.startswith(("/", "file:")):
-        return fs.LocalFileSystem(), re.sub("^file:/+", "/", folder)
-    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", folder))
+    # Resolved by Hadoop, so that a path without a scheme means the cluster's file system here too.
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(folder)
+    uri = path.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(path).toUri()
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri.toASCIIString()))
 
 
 def _as_deliveries(files: DataFrame) -> DataFrame:
@@ -175,7 +177,7 @@ def _place_rows(
     """Each distinct row with the `file_no` and the range `_start` to `_stop` that its copies fill."""
     texts = [F.col(quoted(name)).cast("string").alias(name) for name in columns]
     counted = df.groupBy(*by, *texts).agg(F.sum(copies or F.lit(1)).alias("_copies")).where("_copies > 0")
-    numbered = with_history(counted, by, columns, totals={"_offset": "_copies"})
+    numbered = with_history(counted, by, columns, totals={"_offset": F.col("_copies")})
     files = f"sequence(int(_offset DIV {rows_per_file}), int((_offset + _copies - 1) DIV {rows_per_file}))"
     return numbered.selectExpr("*", f"explode({files}) AS file_no").selectExpr(
         *map(quoted, [*by, *columns]),

@@ -8,6 +8,7 @@ import re
 import zipfile
 from collections.abc import Iterable, Iterator, Sequence
 from decimal import Decimal
+from functools import lru_cache
 from xml.etree import ElementTree
 from xml.sax.saxutils import escape, quoteattr
 
@@ -18,6 +19,7 @@ NO_HEADER = "no_header"
 
 # A sheet has 1,048,576 rows, and the first holds the headers.
 MAX_DATA_ROWS = 1_048_575
+_CHUNK_BYTES = 16_384
 
 # Namespaces and media types of the Office Open XML format.
 _SPREADSHEET = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -27,7 +29,7 @@ _MEDIA_TYPE = "application/vnd.openxmlformats-officedocument.spreadsheetml"
 
 # The format spells a character that XML cannot hold as _xHHHH_.
 _SPELLED_OUT = re.compile(r"_x((?![dD][89a-fA-F])[0-9a-fA-F]{4})_")
-_NEEDS_SPELLING = re.compile(r"[\x00-\x08\x0b-\x1f￾￿]|_(?=x[0-9a-fA-F]{4})")
+_NEEDS_SPELLING = re.compile(r"[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9a-fA-F]{4})")
 
 
 def read_sheet(content: bytes | None, sheet: str, columns: Sequence[str | int]) -> tuple[str, list[tuple]]:
@@ -62,6 +64,7 @@ def write_sheet(sheet: str, rows: Iterable[Sequence[str | int | None]]) -> bytes
     Equal rows give equal bytes, so a repeated task rewrites the very same file.
     """
     buffer = io.BytesIO()
+    letters, cell_body = lru_cache(None)(_column_letters), lru_cache(4096)(_cell_body)
     with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as package:
         for name, xml in _package_parts(sheet).items():
             with package.open(name, "w") as part:
@@ -69,7 +72,12 @@ def write_sheet(sheet: str, rows: Iterable[Sequence[str | int | None]]) -> bytes
         with io.TextIOWrapper(package.open("xl/worksheets/sheet1.xml", "w"), "utf-8", newline="") as part:
             part.write(f'<worksheet xmlns="{_SPREADSHEET}"><sheetData>')
             for number, row in enumerate(rows, 1):
-                part.write(f'<row r="{number}">{"".join(map(_cell_xml, row))}</row>')
+                cells = [
+                    f'<c r="{letters(position)}{number}"{cell_body(value)}</c>'
+                    for position, value in enumerate(row)
+                    if value is not None
+                ]
+                part.write(f'<row r="{number}">{"".join(cells)}</row>')
             part.write("</sheetData></worksheet>")
     return buffer.getvalue()
 
@@ -97,19 +105,34 @@ def _open_sheet(package: zipfile.ZipFile, sheet: str) -> tuple[str | None, list[
     return None, []
 
 
+def _row_elements(xml: io.IOBase) -> Iterator[ElementTree.Element]:
+    """A sheet's rows, a chunk at a time. Unlike `iterparse`, this costs nothing per inner element."""
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
+    while chunk := xml.read(_CHUNK_BYTES):
+        parser.feed(chunk)
+        for rows in document.iterfind("*/{*}sheetData"):
+            # The last row may still be open.
+            yield from rows[:-1]
+            del rows[:-1]
+    parser.close()
+    yield from document.iterfind("*/{*}sheetData/*")
+
+
 def _sheet_rows(xml: io.IOBase, strings: list[str]) -> Iterator[tuple[int, dict[int, str | None]]]:
     """Each row's number and cell texts by position. Rows and cells may leave their address out."""
-    number = 0
-    for _, row in ElementTree.iterparse(xml):
-        if row.tag.endswith("}row"):
-            number = int(row.get("r", number + 1))
-            namespace, cells, position = row.tag[:-3], {}, -1
-            for cell in row.findall(namespace + "c"):
-                letters = cell.get("r", "").rstrip("0123456789")
-                position = _column_position(letters) if letters else position + 1
-                cells[position] = _cell_text(cell, namespace, strings)
-            yield number, cells
-            row.clear()
+    number, position_of = 0, lru_cache(None)(_column_position)
+    for row in _row_elements(xml):
+        number = int(row.get("r", number + 1))
+        if not 0 < number <= MAX_DATA_ROWS + 1:
+            raise ValueError(f"Row {number} lies outside the sheet.")
+        namespace, cells, position = row.tag.removesuffix("row"), {}, -1
+        for cell in row.findall(namespace + "c"):
+            letters = cell.get("r", "").rstrip("0123456789")
+            position = position_of(letters) if letters else position + 1
+            cells[position] = _cell_text(cell, namespace, strings)
+        yield number, cells
 
 
 def _select_columns(rows: Iterator[tuple[int, dict]], columns: Sequence[str | int]) -> tuple[str, list[tuple]]:
@@ -129,6 +152,11 @@ def _column_position(letters: str) -> int:
     return position - 1
 
 
+def _column_letters(position: int) -> str:
+    earlier, last = divmod(position, 26)
+    return (_column_letters(earlier - 1) if earlier else "") + chr(ord("A") + last)
+
+
 def _cell_text(cell: ElementTree.Element, namespace: str, strings: list[str]) -> str | None:
     kind = cell.get("t", "n")
     if kind == "inlineStr":
@@ -149,21 +177,22 @@ def _cell_text(cell: ElementTree.Element, namespace: str, strings: list[str]) ->
 def _rich_text(item: ElementTree.Element) -> str:
     """A string's text, joined over its formatted runs and without its phonetic hints."""
     namespace = item.tag[:-2]
-    pieces = [item, *item.findall(namespace + "r")]
-    return _unspell("".join(piece.findtext(namespace + "t", "") for piece in pieces))
+    text = item.findtext(namespace + "t", "")
+    for run in item.findall(namespace + "r"):
+        text += run.findtext(namespace + "t", "")
+    return _unspell(text)
 
 
 def _unspell(text: str) -> str:
     return _SPELLED_OUT.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
 
 
-def _cell_xml(value: str | int | None) -> str:
-    if value is None:
-        return "<c/>"
+def _cell_body(value: str | int) -> str:
+    """What follows the address in a cell's opening tag."""
     if isinstance(value, int):
-        return f"<c><v>{value}</v></c>"
+        return f"><v>{value}</v>"
     text = escape(_NEEDS_SPELLING.sub(lambda match: f"_x{ord(match[0]):04X}_", value))
-    return f'<c t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
+    return f' t="inlineStr"><is><t xml:space="preserve">{text}</t></is>'
 
 
 def _package_parts(sheet: str) -> dict[str, str]:

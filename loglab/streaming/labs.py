@@ -13,6 +13,7 @@ from loglab.labs.intake import judge_workbooks, read_result_cells, result_rows
 from loglab.labs.reports import invalid_results
 from loglab.labs.retests import ARRIVAL_ORDER
 from loglab.labs.tallies import MIN_BAD
+from loglab.operators.joins import narrow_history
 from loglab.session import cached
 from loglab.sources.files import INPUT_SCHEMAS
 from loglab.sources.keyed import KeyedTable
@@ -61,7 +62,8 @@ def stream_patient_alerts(
         run.append(invalid_results(decode_strict(results, catalog)), quarantine_table)
         # Spark applies this limit in each task before the shuffle, which defuses a busy patient id.
         earliest = abnormal_results(results, catalog).withColumn("in_batch", in_batch).where(f"in_batch <= {min_bad}")
-        known = run.earlier_rows(evidence_table).groupBy("patient_id").agg(F.max("position").alias("seen"))
+        earliest, history = narrow_history(earliest, run.earlier_rows(evidence_table), ["patient_id"])
+        known = history.groupBy("patient_id").agg(F.max("position").alias("seen"))
         evidence = earliest.join(known, "patient_id", "left").selectExpr("*", "coalesce(seen, 0) + in_batch AS position")
         run.append(evidence.where(f"position <= {min_bad}"), evidence_table)
         decisive = run.own_rows(evidence_table).where(f"position = {min_bad}")

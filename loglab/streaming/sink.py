@@ -8,10 +8,22 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from loglab.session import cached
+from loglab.session import cached, default_settings
 from loglab.sources.runs import Run
 
 
+# State on disk rather than on the heap, checkpointed as changes rather than as snapshots.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # No stream here emits on a watermark, so old state can wait for the next batch with data.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
+
 @dataclass(frozen=True)
 class StreamOptions:
     """Where a stream keeps its offsets and state, and how often it looks for new input.
@@ -53,10 +65,11 @@ def start_stream(
             write_once(batch, batch_id)
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.outputMode(state_mode or "append")
         .foreachBatch(update_state_and_write if state_mode else write_once)
         .option("checkpointLocation", options.checkpoint)
         .trigger(**trigger)
-        .start()
     )
+    with default_settings(stream.sparkSession, STATE_SETTINGS):
+        return writer.start()

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglab.functions.common import first_reason, width_rules
-from loglab.operators.relational import distinct_on, filter_not_null
+from loglab.operators.ranking import top_with_ties
+from loglab.operators.relational import filter_not_null
 from loglab.weblogs.browsers import count_votes, winners
 from loglab.weblogs.parsing import join_regions, parse_address_map, parse_log
 
@@ -39,8 +40,8 @@ def judge_winners(detail_pairs: DataFrame) -> DataFrame:
 
     Each distinct address and browser votes once, in the smallest region that it is stored under.
     """
-    ballots = detail_pairs.select("ip", "browser", "region")
-    votes = distinct_on(ballots, ["ip", "browser"], ["region"])
+    ballots = detail_pairs.select("ip", "browser", "region").distinct()
+    votes = top_with_ties(ballots, ["ip", "browser"], ["region"])
     return winners(count_votes(votes)).withColumn("reason", first_reason(width_rules(REPORT_WIDTHS)))
 
 

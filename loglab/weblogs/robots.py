@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from loglab.functions.common import epoch_seconds
 from loglab.operators.joins import lookup_join
-from loglab.session import spool
+from loglab.session import cut_lineage, spool
 from loglab.weblogs.parsing import timed_hits
 
 # Signals on a log scale, each higher for robots, and their weight in the score.
 SIGNALS = {
     "ln(hits_per_minute)": 0.5,
-    "ln(links_per_day)": 0.3,
+    "ln(links_per_hour)": 0.3,
     "-ln(agent_share)": 0.2,
 }
 # A signal counts up to this many deviations, so that none can convict an address alone.
@@ -24,47 +24,45 @@ INTERQUARTILE_DEVIATIONS = 1.349
 POPULAR_AGENT_SHARE = 0.1
 
 
-def agent_activity(log_lines: DataFrame) -> DataFrame:
-    """Per address and exact agent: `hits`, and distinct active `minutes`, `days` and `links`.
+def hourly_activity(log_lines: DataFrame) -> DataFrame:
+    """Per address, exact agent and hour: `hits`, active `minutes` and an estimate of distinct `links`.
 
     Counting per agent keeps the many people behind a gateway from looking like one fast client.
+    Minutes and links are gathered as bits of one number each, so a single aggregation suffices;
+    the links' bits are hashed, and their count levels off at about 270.
     """
-    hits = timed_hits(log_lines).select(
-        "ip",
-        F.xxhash64("browser").alias("family"),
-        F.xxhash64("user_agent").alias("agent"),
-        F.array(F.floor(epoch_seconds(F.col("ts")) / 60), F.unix_date("dt"), F.xxhash64("dt", "link")).alias("marks"),
-    )
-    client = ["ip", "family", "agent"]
-    marks = hits.selectExpr(*client, "posexplode(marks) AS (kind, mark)").groupBy(*client, "kind", "mark").count()
-    return marks.groupBy(*client).agg(
-        F.expr("sum(if(kind = 0, count, 0)) AS hits"),
-        F.expr("count_if(kind = 0) AS minutes"),
-        F.expr("count_if(kind = 1) AS days"),
-        F.expr("count_if(kind = 2) AS links"),
+    hits = timed_hits(log_lines).withColumn("minute", F.floor(epoch_seconds(F.col("ts")) / 60))
+    link_bits = "bit_count(bit_or(shiftleft(1L, pmod(hash(link), 64))))"
+    return hits.groupBy(
+        "ip", F.xxhash64("browser").alias("family"), F.xxhash64("user_agent").alias("agent"), F.expr("floor(minute / 60)")
+    ).agg(
+        F.expr("count(*) AS hits"),
+        F.expr("bit_count(bit_or(shiftleft(1L, int(pmod(minute, 60))))) AS minutes"),
+        F.expr(f"-64 * ln(1 - {link_bits} / 65) AS links"),
     )
 
 
 def address_features(log_lines: DataFrame) -> DataFrame:
-    """Per address: `hits`, `n_agents`, `hits_per_minute`, `links_per_day` and `agent_share`.
+    """Per address: `hits`, `n_agents`, `hits_per_minute`, `links_per_hour` and `agent_share`.
 
-    The last is the popularity of the address's browsers, relative to the most popular one.
+    The rates are per agent and count active time only. The last is how many addresses use the
+    same browsers as this one, relative to the most popular browser.
     """
-    totals = [F.sum(name).alias(name) for name in ("hits", "minutes", "days", "links")]
-    usage = spool(agent_activity(log_lines).groupBy("ip", "family").agg(F.count("*").alias("agents"), *totals))
-    users = usage.groupBy("family").agg(F.count("*").alias("users"))
-    most_users = users.agg(F.max("users")).scalar()
+    totals = (F.sum(name).alias(name) for name in ("hits", "minutes", "links"))
+    clients = hourly_activity(log_lines).groupBy("ip", "family", "agent").agg(F.count("*").alias("hours"), *totals)
+    clients = spool(clients)
+    users = spool(clients.groupBy("family").agg(F.count_distinct("ip").alias("users")))
     return (
-        lookup_join(usage, users, ["family"])
+        lookup_join(clients, users, ["family"])
         .groupBy("ip")
         .agg(
             F.expr("sum(hits) AS hits"),
-            F.expr("sum(agents) AS n_agents"),
+            F.expr("count(*) AS n_agents"),
             F.expr("sum(hits) / sum(minutes) AS hits_per_minute"),
-            F.expr("sum(links) / sum(days) AS links_per_day"),
+            F.expr("sum(links) / sum(hours) AS links_per_hour"),
             F.expr("exp(sum(hits * ln(users)) / sum(hits)) AS agent_share"),
         )
-        .withColumn("agent_share", F.col("agent_share") / most_users)
+        .withColumn("agent_share", F.col("agent_share") / users.agg(F.max("users")).scalar())
     )
 
 
@@ -78,7 +76,7 @@ def detect_robots(
     the medians. An address with under `min_hits` hits gives too little evidence, and one with
     over `max_agents` agents that are mostly popular ones is a gateway for people.
     """
-    features = spool(address_features(log_lines))
+    features = cut_lineage(address_features(log_lines))
     quartiles = features.selectExpr(*(f"percentile_approx({s}, array(0.25, 0.5, 0.75))" for s in SIGNALS)).first()
     score = F.lit(0.0)
     for (signal, weight), learned in zip(SIGNALS.items(), quartiles):
