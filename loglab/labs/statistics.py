@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +16,7 @@ from loglab.labs.decoding import filter_abnormal, judge_strict, lookup_bounds, m
 from loglab.operators.joins import lookup_join
 from loglab.operators.ranking import top_with_crowded_ties
 from loglab.operators.relational import count_by
-from loglab.session import cut_lineage
+from loglab.session import cut_lineage, spool
 
 VERDICT_COUNTERS = {
     "n_positive": V.POSITIVE,
@@ -58,45 +63,67 @@ def estimate_intervals(results: DataFrame, catalog: DataFrame) -> DataFrame:
     return tests.selectExpr("test_code", "n", *(f"q[{position}] AS {name}" for position, name in enumerate(QUANTILES)))
 
 
-def trimmed_ranges(results: DataFrame, catalog: DataFrame, deviations: float = 3.0) -> DataFrame:
+def trimmed_ranges(
+    results: DataFrame, catalog: DataFrame, deviations: float = 3.0, values_per_task: int = 1_000_000
+) -> DataFrame:
     """A normal range per test from its own results, after removing outliers until none remain.
 
-    The results are read once, into a histogram of distinct values. Each iteration drops the
-    values that lie over `deviations` from the mean, and a test leaves the loop once none do.
+    The results are read once, into a histogram of distinct values. Lab values have few digits, so
+    a test's histogram is normally small enough to be trimmed inside a task. One with more than
+    `values_per_task` entries is trimmed by repeated aggregation instead, with the same outcome.
     """
     values = cut_lineage(count_by(measurements(results, catalog), ["test_code", "measurement"], "n"))
-    size = values.select("test_code").distinct().selectExpr("sum(octet_length(test_code) + 64)").first()[0] or 0
+    oversized = count_by(values, ["test_code"], "entries").where(F.col("entries") > values_per_task)
+    oversized_codes = [row.test_code for row in oversized.collect()]
+    is_oversized = F.col("test_code").isin(oversized_codes)
+    trimmed = _trim_in_tasks(values.where(~is_oversized), deviations)
+    if oversized_codes:
+        trimmed = trimmed.unionByName(_trim_by_aggregation(values.where(is_oversized), deviations))
+    margin = CENTRAL_DEVIATIONS * F.col("sd")
+    return trimmed.withColumns({"low": F.col("mean") - margin, "high": F.col("mean") + margin}).drop("sd")
+
+
+def _trim_in_tasks(values: DataFrame, deviations: float) -> DataFrame:
+    def trim(histogram: pa.Table) -> pa.Table:
+        numbers, counts = histogram["measurement"].to_numpy(), histogram["n"].to_numpy()
+        outcome = {"test_code": histogram["test_code"][0].as_py(), "n_values": counts.sum()}
+        for removals in itertools.count():
+            mean = np.average(numbers, weights=counts)
+            sd = np.sqrt(np.average((numbers - mean) ** 2, weights=counts))
+            outliers = abs(numbers - mean) > deviations * sd + TRIM_TOLERANCE
+            if not outliers.any():
+                break
+            numbers, counts = numbers[~outliers], counts[~outliers]
+        outcome |= {"n_kept": counts.sum(), "rounds": np.int32(removals), "mean": mean, "sd": sd}
+        return pa.Table.from_pylist([outcome])
+
+    schema = "test_code STRING, n_values BIGINT, n_kept BIGINT, rounds INT, mean DOUBLE, sd DOUBLE"
+    return values.groupBy("test_code").applyInArrow(trim, schema)
+
+
+def _trim_by_aggregation(values: DataFrame, deviations: float) -> DataFrame:
     reach = f"{deviations}D * sd + {TRIM_TOLERANCE}D"
-    history = None
+    history = []
     while True:
-        moments = cut_lineage(_moments(values, size))
-        history = moments if history is None else history.union(moments)
-        unsettled = moments.where(f"greatest(mean - smallest, largest - mean) > {reach}")
+        history.append(spool(_moments(values)))
+        unsettled = history[-1].where(f"greatest(mean - smallest, largest - mean) > {reach}")
         if unsettled.isEmpty():
             break
-        judged = lookup_join(values, unsettled, ["test_code"], lookup_bytes=size)
-        values = cut_lineage(judged.where(f"abs(measurement - mean) <= {reach}").select(*values.columns))
-    tests = history.groupBy("test_code").agg(
+        judged = lookup_join(values, unsettled, ["test_code"])
+        values = spool(judged.where(f"abs(measurement - mean) <= {reach}").select(*values.columns))
+    tests = reduce(DataFrame.union, history).groupBy("test_code")
+    return tests.agg(
         F.expr("max(n_kept) AS n_values"),
         F.expr("int(count(*) - 1) AS rounds"),
-        F.expr("min(struct(n_kept, mean, sd)) AS last"),
-    )
-    return tests.selectExpr(
-        "test_code",
-        "n_values",
-        "last.n_kept",
-        "rounds",
-        "last.mean",
-        f"last.mean - {CENTRAL_DEVIATIONS}D * last.sd AS low",
-        f"last.mean + {CENTRAL_DEVIATIONS}D * last.sd AS high",
+        *(F.expr(f"min_by({name}, n_kept) AS {name}") for name in ("n_kept", "mean", "sd")),
     )
 
 
-def _moments(values: DataFrame, size: int) -> DataFrame:
+def _moments(values: DataFrame) -> DataFrame:
     """Count, mean, deviation and extremes per test. Two passes keep huge outliers from costing precision."""
-    means = values.groupBy("test_code").agg(F.expr("sum(n * measurement) / sum(n) AS mean"))
+    means = spool(values.groupBy("test_code").agg(F.expr("sum(n * measurement) / sum(n) AS mean")))
     return (
-        lookup_join(values, means, ["test_code"], lookup_bytes=size)
+        lookup_join(values, means, ["test_code"])
         .groupBy("test_code", "mean")
         .agg(
             F.expr("sum(n) AS n_kept"),

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from loglab.functions.verdicts import WORD_STEMS, Vocabulary
-from loglab.labs import audits, contacts, intake, patterns, reports, retests, statistics, tallies
+from loglab.labs import audits, clusters, contacts, intake, patterns, reports, retests, statistics, tallies
 from loglab.labs.decoding import abnormal_results, decode_lenient, decode_strict
 from loglab.sources.files import read_input, read_inputs
 
@@ -125,7 +125,7 @@ def abnormal_test_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patient_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients with several abnormal tests, sorted into eight typical patterns."""
-    return patterns.cluster_patients(_abnormal(spark, data_dir))
+    return clusters.cluster_patients(_abnormal(spark, data_dir))
 
 
 def contact_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@
 LAB_RELATIONS = """
 WITH RECURSIVE tests AS (
     SELECT id AS test_code, name AS test_name,
-           nullif(min_value, 'NaN') AS min_value, nullif(max_value, 'NaN') AS max_value
+           CASE WHEN NOT isnan(min_value) THEN min_value END AS min_value,
+           CASE WHEN NOT isnan(max_value) THEN max_value END AS max_value
     FROM test_catalog WHERE id IS NOT NULL
 ), ranges AS (
     SELECT test_code, min_value, max_value, true AS listed FROM tests

@@ -156,5 +156,5 @@ def workbook_export_by_test(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, folder = scratch_tables(spark, "manifest"), scratch_folder(spark, "export")
     inputs = read_inputs(spark, data_dir, *REPORT_INPUTS)
     run_id = lab_reports.export_by_test(*inputs, **tables, export_folder=folder)
-    manifest = read_table(spark, tables["manifest_table"]).drop("run_id")
+    manifest = read_table(spark, tables["manifest_table"]).where(f"run_id = {run_id}").drop("run_id")
     return read_export(manifest, lab_reports.run_folder(folder, run_id), REPORT_HEADERS, index=True)

@@ -17,7 +17,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Left alone, a file stream starts one task per file just to list a batch of small files.
 SMALL_FILE_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "64"}
 
-# Settings that only affect speed; every result is the same in a session built without them.
+# Settings for speed and tidiness; every result is the same in a session built without them.
 TUNING = {
     **SMALL_FILE_LISTING,
     "spark.sql.adaptive.enabled": "true",
@@ -25,6 +25,7 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -99,8 +100,10 @@ def spool(df: DataFrame) -> DataFrame:
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` cached for the actions inside the block. Lost blocks are recomputed."""
-    df.persist()
-    try:
+    if df.is_cached:
         yield df
+        return
+    try:
+        yield df.persist()
     finally:
         df.unpersist()

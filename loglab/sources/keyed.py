@@ -68,15 +68,19 @@ class KeyedTable:
         paired = rows.withColumn("new", whole).join(old, list(self.keys), "full")
         run.append(paired.where("NOT old <=> new").selectExpr("*", "new IS NULL AS deleted"), self.changes)
 
-    def compact(self, spark: SparkSession) -> None:
-        """Replace the history by the current rows, so that reads stop paying for old versions."""
-        run = Run.begin(spark, self.changes, "compaction")
-        history = list_partitions(spark, self.changes)
+    def compact(self, spark: SparkSession, main_table: str | None = None) -> None:
+        """Replace the history by the current rows, so that reads stop paying for old versions.
+
+        `main_table` is the table that numbers the runs, if that is not this table's own changes.
+        """
+        run = Run.begin(spark, main_table or self.changes, "compaction")
+        numbers = sorted(int(partition["run_id"]) for partition in list_partitions(spark, self.changes))
+        if run.id == 1 and numbers:
+            raise ValueError(f"{run.main_table} has no finished run; is it the main table of {self.name}?")
         self.merge(self.before(run), run)
         run.finish()
         # Oldest first, so that a stop in between cannot bring a deleted row back.
-        earlier = sorted(number for part in history if (number := int(part["run_id"])) < run.id)
-        retire_partitions(spark, self.changes, [{"run_id": str(number)} for number in earlier])
+        retire_partitions(spark, self.changes, [{"run_id": str(number)} for number in numbers if number < run.id])
 
     def _resolve(self, history: DataFrame) -> DataFrame:
         return history.sparkSession.sql(self._newest("{history}"), history=history)

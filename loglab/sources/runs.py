@@ -53,10 +53,13 @@ class Run:
         """The rows received since the job's last run and before the given time, or up to now.
 
         The mark never moves back, so a repeated run gets no rows. Deliveries must be complete up
-        to the time that is taken, which holds when `received_at` is stamped on arrival.
+        to the time that is taken, which holds when `received_at` is stamped on arrival. If they
+        are partitioned by `received_date`, the partitions of earlier days are not even opened.
         """
         if self.progress is not None:
             deliveries = deliveries.where(f"received_at >= TIMESTAMP_NTZ '{self.progress}'")
+            if "received_date" in deliveries.columns:
+                deliveries = deliveries.where(f"received_date >= date('{self.progress}')")
         if received_before is None:
             received_before = deliveries.selectExpr("max(received_at) + INTERVAL 1 MICROSECOND").first()[0]
         if received_before is None:

@@ -6,6 +6,7 @@ import hashlib
 import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loglab.functions.common import quoted
-from loglab.operators.joins import estimated_bytes
+from loglab.operators.joins import estimated_bytes, lookup_join
 from loglab.operators.ordered import with_history
 from loglab.session import cut_lineage, shuffle_partitions
 from loglab.sources import xlsx
@@ -34,16 +35,17 @@ BYTES_PER_TASK = 16 * 1024 * 1024
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The .xlsx files under a folder as `workbook_id`, `file_name`, `received_at` and `content`.
 
-    A file called `delivery-<number>.xlsx` has that number as its id; any other gets a hash of its
-    path and time. Spark does not list files of zero bytes.
+    A file `delivery-<number>.xlsx` directly in the folder has that number as its id; any other
+    gets a hash of its path and time. Spark does not list files of zero bytes.
     """
-    return _as_deliveries(spark.read.format("binaryFile").options(**FOLDER_OPTIONS).load(folder))
+    return _as_deliveries(spark.read.format("binaryFile").options(**FOLDER_OPTIONS).load(folder), folder)
 
 
 def watch_workbook_folder(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
     """Like `read_workbook_folder`, as a stream that takes each file once, however old it is."""
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-    return _as_deliveries(reader.load(folder, **FOLDER_OPTIONS, **file_stream_options(max_files_per_batch)))
+    files = reader.load(folder, **FOLDER_OPTIONS, **file_stream_options(max_files_per_batch))
+    return _as_deliveries(files, folder)
 
 
 def scan_workbooks(spark: SparkSession, folder: str, sheet: str, columns: Mapping[str, str | int]) -> DataFrame:
@@ -137,23 +139,28 @@ def read_export(manifest: DataFrame, folder: str, headers: Mapping[str, str], in
     """The rows of the files in a manifest, with their group, `file_no` and, if any, `row_index`."""
     files = read_workbook_folder(manifest.sparkSession, folder)
     named = files.select(F.substring_index("file_name", "/", -1).alias("file"), "content")
-    cells = read_sheets(named, EXPORT_SHEET, {**({"row_index": 0} if index else {}), **headers})
-    listed = manifest.drop("n_rows").join(cells.where("row_no IS NOT NULL"), "file")
-    rows = listed.drop("file", "status", "row_no")
+    listed = lookup_join(named, manifest.drop("n_rows"), ["file"])
+    cells = read_sheets(listed, EXPORT_SHEET, {**({"row_index": 0} if index else {}), **headers})
+    rows = cells.where("row_no IS NOT NULL").drop("file", "status", "row_no")
     return rows.withColumn("row_index", F.col("row_index").cast("int")) if index else rows
 
 
 def open_folder(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path behind a folder as Spark names it: `file:`, `hdfs:`, `s3a:` or `gs:`."""
-    # Resolved by Hadoop, so that a path without a scheme means the cluster's file system here too.
+    """The file system and path through which a task reaches a `file:`, `hdfs:`, `s3a:` or `gs:` folder."""
+    uri = quote(_qualified(spark, folder), safe="/:@")
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
+def _qualified(spark: SparkSession, folder: str) -> str:
+    """A folder as Spark resolves it, so that a path without a scheme means the cluster's file system."""
     context = spark.sparkContext
     path = context._jvm.org.apache.hadoop.fs.Path(folder)
-    uri = path.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(path).toUri()
-    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri.toASCIIString()))
+    return path.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(path).toString()
 
 
-def _as_deliveries(files: DataFrame) -> DataFrame:
-    number = F.regexp_extract("path", r"/delivery-(0|-?[1-9][0-9]*)\.xlsx\z", 1).try_cast("bigint")
+def _as_deliveries(files: DataFrame, folder: str) -> DataFrame:
+    inside = F.replace("path", F.lit(_qualified(files.sparkSession, folder)))
+    number = F.regexp_extract(inside, r"^/delivery-(0|-?[1-9][0-9]*)\.xlsx\z", 1).try_cast("bigint")
     return files.select(
         F.coalesce(number, F.xxhash64("path", "modificationTime")).alias("workbook_id"),
         F.col("path").alias("file_name"),
@@ -164,10 +171,9 @@ def _as_deliveries(files: DataFrame) -> DataFrame:
 
 def _size_tasks(files: DataFrame) -> DataFrame:
     """Deal files evenly over tasks that are sized for parsing, which costs far more than moving."""
-    if files.isStreaming:
-        return files
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    tasks = min(max(cores, estimated_bytes(files) // BYTES_PER_TASK), 100 * cores)
+    spark = files.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, estimated_bytes(files) // BYTES_PER_TASK)
+    tasks = min(wanted, shuffle_partitions(spark))
     return files.repartition(tasks, *(name for name in files.columns if name != "content"))
 
 
