@@ -175,7 +175,8 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--interval", help='such as "1 minute"; otherwise the stream stops once it is drained')
     elif parameter.name != "spark":
         convert = CONVERTERS[parameter.annotation.removesuffix(" | None")]
-        command.add_argument(flag, type=convert, required=parameter.default is parameter.empty, default=parameter.default)
+        required = parameter.default is parameter.empty
+        command.add_argument(flag, type=convert, required=required, default=parameter.default)
 
 
 def _argument(spark: SparkSession, args: argparse.Namespace, name: str) -> object:

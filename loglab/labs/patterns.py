@@ -41,7 +41,10 @@ def frequent_test_sets(
         counts = grown.groupBy("chosen").agg(F.sum("patients").alias("n_patients"))
         levels.append(spool(counts.where(F.col("n_patients") >= needed)))
     return reduce(DataFrame.union, levels).selectExpr(
-        "array_join(chosen, ' + ') AS codes", "size(chosen) AS n_codes", "n_patients", f"n_patients / {n_baskets}L AS support"
+        "array_join(chosen, ' + ') AS codes",
+        "size(chosen) AS n_codes",
+        "n_patients",
+        f"n_patients / {n_baskets}L AS support",
     )
 
 

@@ -71,7 +71,12 @@ def retest_histories(results: DataFrame, catalog: DataFrame) -> DataFrame:
     totals = {"n_before": F.lit(1), "n_abnormal_before": F.col("abnormal").cast("int")}
     history = with_history(outcomes, SERIES, ARRIVAL_ORDER, ["abnormal", "offset"], totals)
     return filter_not_null(history, "previous").selectExpr(
-        *SERIES, *ARRIVAL_ORDER, "abnormal", *totals, "previous.abnormal AS was_abnormal", "previous.offset AS last_offset"
+        *SERIES,
+        *ARRIVAL_ORDER,
+        "abnormal",
+        *totals,
+        "previous.abnormal AS was_abnormal",
+        "previous.offset AS last_offset",
     )
 
 

@@ -11,10 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglab.operators.joins import lookup_join
+from loglab.operators.joins import COLUMN_BYTES, ROW_BYTES, lookup_join
 from loglab.session import cut_lineage
 
-BYTES_PER_EDGE = 24
+BYTES_PER_EDGE = ROW_BYTES + 2 * COLUMN_BYTES
 
 
 def link_by_key(df: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:

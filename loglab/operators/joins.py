@@ -7,8 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglab.functions.common import quoted
 from loglab.session import shuffle_partitions, spool
 
+BROADCAST_SETTING = "spark.loglab.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
+TYPICAL_COMPRESSION = 4
+ROW_BYTES = 32
+COLUMN_BYTES = 8
+
 SAMPLE_FRACTION = 0.01
 MAX_HOT_KEYS = 1000
 MIN_HOT_ROWS = 2000
@@ -21,14 +28,32 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def measured_bytes(df: DataFrame) -> int:
+    """The size of `df` in memory, by reading it: a fixed cost per row and column, plus all its text."""
+    sizes = [str(ROW_BYTES + COLUMN_BYTES * len(df.columns))]
+    for name, sql_type in df.dtypes:
+        if sql_type.startswith(("string", "binary", "array", "map", "struct")):
+            sizes.append(f"coalesce(octet_length(string({quoted(name)})), 0)")
+    return df.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
+
+
 def broadcast_limit(spark: SparkSession) -> int:
-    """`spark.sql.autoBroadcastJoinThreshold` in bytes; negative if broadcasts are off."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """The most bytes in memory that this library broadcasts; negative for none at all."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def looks_small(df: DataFrame) -> bool:
+    """Whether the files behind `df` are small enough to make measuring it cheap and worthwhile."""
+    return estimated_bytes(df) * TYPICAL_COMPRESSION <= broadcast_limit(df.sparkSession)
 
 
 def fits_broadcast(df: DataFrame, size: int | None = None) -> bool:
-    """Whether `df`, of a measured or else its estimated size, is within the broadcast limit."""
-    return (estimated_bytes(df) if size is None else size) <= broadcast_limit(df.sparkSession)
+    """Whether `df` is proven to be within the broadcast limit, by a known `size` or by measuring it.
+
+    Small files prove nothing, since millions of equal rows compress to almost nothing.
+    """
+    limit = broadcast_limit(df.sparkSession)
+    return size <= limit if size is not None else looks_small(df) and measured_bytes(df) <= limit
 
 
 def lookup_join(
@@ -40,7 +65,7 @@ def lookup_join(
 ) -> DataFrame:
     """Join without ever sending all facts of one key to one task.
 
-    A lookup within the session's broadcast limit is broadcast; a larger one gets a salted join.
+    A lookup that is proven small is broadcast; any other gets a salted join.
     """
     if fits_broadcast(lookup, lookup_bytes):
         return facts.join(F.broadcast(lookup), list(on), how)
@@ -87,7 +112,7 @@ def narrow_history(delivery: DataFrame, history: DataFrame, keys: Sequence[str])
     When the history is large and the delivery's keys are few, they filter it as it is read, so
     that a small update does not shuffle the whole table.
     """
-    if not fits_broadcast(history):
+    if not looks_small(history):
         delivery = spool(delivery)
         if fits_broadcast(wanted := delivery.select(*keys)):
             history = history.join(F.broadcast(wanted), list(keys), "left_semi")

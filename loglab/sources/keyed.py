@@ -75,8 +75,6 @@ class KeyedTable:
         """
         run = Run.begin(spark, main_table or self.changes, "compaction")
         numbers = sorted(int(partition["run_id"]) for partition in list_partitions(spark, self.changes))
-        if run.id == 1 and numbers:
-            raise ValueError(f"{run.main_table} has no finished run; is it the main table of {self.name}?")
         self.merge(self.before(run), run)
         run.finish()
         # Oldest first, so that a stop in between cannot bring a deleted row back.

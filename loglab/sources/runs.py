@@ -2,18 +2,30 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglab.sources.tables import append_table, columns_of, empty_partition, ensure_table, read_table
-
-# Properties of a job's main table.
+from loglab.sources.tables import (
+    append_table,
+    columns_of,
+    empty_partition,
+    ensure_table,
+    read_table,
+    set_table_properties,
+    table_properties,
+)
+
+# Properties of a job's main table. Its runs form a series, which has a random name.
+SERIES = "loglab.series"
 LAST_RUN = "loglab.last_run"
 OPEN_TABLES = "loglab.open_tables"
 PROGRESS = "loglab.progress."
+# The property that ties every written table to the series that numbers its runs.
+NUMBERED_BY = "loglab.numbered_by"
 
 
 def ensure_run_table(spark: SparkSession, name: str, columns: str, partition_by: Sequence[str] = ()) -> None:
@@ -27,8 +39,7 @@ class Run:
 
     The number follows that of the last finished run on the job's main table. So a run that was
     stopped begins again under the same number, with its partitions emptied, while a job that
-    finished gets a new number and appends. A main table takes one run at a time, and the other
-    tables must not be shared with a different main table.
+    finished gets a new number and appends. A main table takes one run at a time.
 
     `progress` starts as the mark that the job's last finished run left, and is saved by `finish`.
     """
@@ -36,6 +47,7 @@ class Run:
     spark: SparkSession
     main_table: str
     job: str
+    series: str
     id: int
     progress: str | None
     written: list[str] = field(default_factory=list)
@@ -43,8 +55,9 @@ class Run:
     @classmethod
     def begin(cls, spark: SparkSession, main_table: str, job: str) -> Run:
         """Start the next run, first taking back whatever a stopped attempt at it wrote."""
-        saved = dict(spark.sql(f"SHOW TBLPROPERTIES {main_table}").collect())
-        run = cls(spark, main_table, job, int(saved.get(LAST_RUN, 0)) + 1, saved.get(PROGRESS + job))
+        saved = table_properties(spark, main_table)
+        series, last_run = saved.get(SERIES, uuid.uuid4().hex), int(saved.get(LAST_RUN, 0))
+        run = cls(spark, main_table, job, series, last_run + 1, saved.get(PROGRESS + job))
         for table in filter(spark.catalog.tableExists, saved.get(OPEN_TABLES, "").split()):
             empty_partition(spark, table, {"run_id": run.id})
         return run
@@ -68,10 +81,9 @@ class Run:
         return deliveries.where(f"received_at < TIMESTAMP_NTZ '{self.progress}'")
 
     def append(self, df: DataFrame, table: str) -> None:
-        """Add rows to this run's partition of a table. The table is noted first, for a restart."""
+        """Add rows to this run's partition of a table."""
         if table not in self.written:
-            self.written.append(table)
-            self._save({OPEN_TABLES: " ".join(self.written)})
+            self._claim(table)
         append_table(df, table, {"run_id": self.id})
 
     def store(self, df: DataFrame, table: str) -> None:
@@ -90,8 +102,14 @@ class Run:
     def finish(self) -> None:
         """Record the run as done, together with its progress, in one catalog update."""
         mark = {} if self.progress is None else {PROGRESS + self.job: self.progress}
-        self._save({LAST_RUN: str(self.id), OPEN_TABLES: "", **mark})
-
-    def _save(self, properties: dict[str, str]) -> None:
-        pairs = ", ".join(f"'{key}' = '{value}'" for key, value in properties.items())
-        self.spark.sql(f"ALTER TABLE {self.main_table} SET TBLPROPERTIES ({pairs})")
+        set_table_properties(self.spark, self.main_table, {LAST_RUN: str(self.id), OPEN_TABLES: "", **mark})
+
+    def _claim(self, table: str) -> None:
+        """Note a table before writing to it, after making sure that a restart could only take back own rows."""
+        numbered_by = table_properties(self.spark, table).get(NUMBERED_BY)
+        if numbered_by not in (None, self.series):
+            raise ValueError(f"The runs in {table} are not numbered by {self.main_table}; use a separate table.")
+        self.written.append(table)
+        set_table_properties(self.spark, self.main_table, {SERIES: self.series, OPEN_TABLES: " ".join(self.written)})
+        if numbered_by is None:
+            set_table_properties(self.spark, table, {NUMBERED_BY: self.series})

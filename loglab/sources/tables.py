@@ -86,6 +86,17 @@ def table_widths(spark: SparkSession, name: str) -> dict[str, int]:
     return {column: int(limit[1]) for column, limit in limits.items() if limit}
 
 
+def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
+    """The properties that the catalog keeps for a table."""
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+
+
+def set_table_properties(spark: SparkSession, name: str, properties: Mapping[str, str]) -> None:
+    """Set several properties of a table in one catalog update."""
+    pairs = ", ".join(f"'{key}' = '{value}'" for key, value in properties.items())
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({pairs})")
+
+
 def list_partitions(spark: SparkSession, name: str) -> list[dict[str, str]]:
     """The catalog's partitions of a table, each as its column values."""
     paths = (row.partition for row in spark.sql(f"SHOW PARTITIONS {name}").collect())

@@ -64,7 +64,8 @@ def stream_patient_alerts(
         earliest = abnormal_results(results, catalog).withColumn("in_batch", in_batch).where(f"in_batch <= {min_bad}")
         earliest, history = narrow_history(earliest, run.earlier_rows(evidence_table), ["patient_id"])
         known = history.groupBy("patient_id").agg(F.max("position").alias("seen"))
-        evidence = earliest.join(known, "patient_id", "left").selectExpr("*", "coalesce(seen, 0) + in_batch AS position")
+        position = F.expr("coalesce(seen, 0) + in_batch")
+        evidence = earliest.join(known, "patient_id", "left").withColumn("position", position)
         run.append(evidence.where(f"position <= {min_bad}"), evidence_table)
         decisive = run.own_rows(evidence_table).where(f"position = {min_bad}")
         alerts = decisive.withColumnRenamed("received_at", "alerted_at").join(phones, "patient_id", "left")

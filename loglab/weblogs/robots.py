@@ -33,9 +33,8 @@ def hourly_activity(log_lines: DataFrame) -> DataFrame:
     """
     hits = timed_hits(log_lines).withColumn("minute", F.floor(epoch_seconds(F.col("ts")) / 60))
     link_bits = "bit_count(bit_or(shiftleft(1L, pmod(hash(link), 64))))"
-    return hits.groupBy(
-        "ip", F.xxhash64("browser").alias("family"), F.xxhash64("user_agent").alias("agent"), F.expr("floor(minute / 60)")
-    ).agg(
+    client = ["ip", F.xxhash64("browser").alias("family"), F.xxhash64("user_agent").alias("agent")]
+    return hits.groupBy(*client, F.expr("floor(minute / 60) AS hour")).agg(
         F.expr("count(*) AS hits"),
         F.expr("bit_count(bit_or(shiftleft(1L, int(pmod(minute, 60))))) AS minutes"),
         F.expr(f"-64 * ln(1 - {link_bits} / 65) AS links"),

@@ -12,9 +12,9 @@ from tests.support import arrow_table, hit, sheet
 LARGEST_ID, SMALLEST_ID = 2**63 - 1, -(2**63)
 
 ADDRESS_LINES = [
-    *(f"10.0.{n % 3}.{n}\t{region}" for n, region in enumerate(["North", "Юг", "north", "😀", "￮"] * 3)),
+    *(f"10.0.{n % 3}.{n}\t{region}" for n, region in enumerate(["North", "Юг", "north", "😀", "\uffee"] * 3)),
     *("gate\tNorth", "gate\tNorth", "gate\tEast", "bare", "", None, " padded\tNorth", "extra\tЮг\tmore"),
-    *("2001:db8::7\t😀", "2001:db8::7\t￮", "wide\t" + "A" * 31, "wide\tЮг", "fits\t" + "😀" * 30),
+    *("2001:db8::7\t😀", "2001:db8::7\t\uffee", "wide\t" + "A" * 31, "wide\tЮг", "fits\t" + "😀" * 30),
 ]
 ADDRESSES = [*(f"10.0.{n % 3}.{n}" for n in range(19)), "bare", "", "padded", "extra", "2001:db8::7", "wide", "fits"]
 AGENTS = [
@@ -52,7 +52,10 @@ ODD_VALUES = [
 ]
 PATIENT_IDS = [*range(2, 30), -5, 0, LARGEST_ID, SMALLEST_ID, None]
 NAMES = ["Иванова Анна", " ИВАНОВА  АННА", "<Д'Арк> & \"Ко\"", "", "😀" * 40, "я" * 101, "a\r\nb\x01_x0041_", None]
-PHONES = [*(f"+0 (000) 555-01-{n:02d}" for n in range(20)), "0-000-555-0101", "0000000", "123456", "нет", "", "1" * 21, None]
+PHONES = [
+    *(f"+0 (000) 555-01-{n:02d}" for n in range(20)),
+    *("0-000-555-0101", "0000000", "123456", "нет", "", "1" * 21, None),
+]
 
 
 def awkward_rows(seed=7):
@@ -97,21 +100,24 @@ def _lab_results(pick):
     for sheet_id in range(-4, 36):
         values = READABLE_VALUES + (ODD_VALUES if sheet_id % 2 else [])
         patients = [1 if pick.random() < 0.33 else pick.choice(PATIENT_IDS) for _ in range(pick.randrange(1, 25))]
-        received = datetime(2024, 1, 3) + timedelta(days=pick.choice([0, 10, 29, 40, 58, 70]), microseconds=sheet_id % 2)
+        day = datetime(2024, 1, 3) + timedelta(days=pick.choice([0, 10, 29, 40, 58, 70]))
+        received = day + timedelta(microseconds=sheet_id % 2)
         results += sheet([(p, pick.choice(CODES), pick.choice(values)) for p in patients], sheet_id, received)
-    results += sheet([(77, "XX", "7"), (78, "GLU", "9"), (79, "HB", "1"), (79, "HB", "?")], 90, datetime(2024, 3, 10, 2, 30))
+    rare_visitors = [(77, "XX", "7"), (78, "GLU", "9"), (79, "HB", "1"), (79, "HB", "?")]
+    results += sheet(rare_visitors, 90, datetime(2024, 3, 10, 2, 30))
     return results + pick.sample(results, 30)
 
 
 def _patients(pick):
     rows = [(pick.choice(PATIENT_IDS), pick.choice(NAMES), pick.choice(PHONES)) for _ in range(45)]
-    extremes = [(LARGEST_ID, "Last", "7654321"), (SMALLEST_ID, "First", "765-43-21"), (78, "Once", "1"), (79, "Junk", "2")]
-    return [(1, "Walk-ins", "0000000"), *rows, *rows[:4], *extremes]
+    extremes = [(LARGEST_ID, "Last", "7654321"), (SMALLEST_ID, "First", "765-43-21")]
+    return [(1, "Walk-ins", "0000000"), *rows, *rows[:4], *extremes, (78, "Once", "1"), (79, "Junk", "2")]
 
 
 def _lab_workbooks(pick):
     def results(values):
-        rows = [(pick.choice([1, 1, 2, "3", 4.0, None]), pick.choice(CODES[:7]), pick.choice(values)) for _ in range(12)]
+        patient_cells = [1, 1, 2, "3", 4.0, None]
+        rows = [(pick.choice(patient_cells), pick.choice(CODES[:7]), pick.choice(values)) for _ in range(12)]
         return result_workbook(*rows, (None, None, None), (5, "XX", "Пол"))
 
     repeated = results(READABLE_VALUES)

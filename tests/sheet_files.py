@@ -29,7 +29,8 @@ def package(sheets, shared=""):
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as file:
         file.writestr("_rels/.rels", links(("officeDocument", "xl/workbook.xml")))
-        file.writestr("xl/workbook.xml", f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}"><sheets>{names}</sheets></workbook>')
+        workbook = f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}"><sheets>{names}</sheets></workbook>'
+        file.writestr("xl/workbook.xml", workbook)
         file.writestr("xl/_rels/workbook.xml.rels", links(*sheet_links, ("sharedStrings", "sharedStrings.xml")))
         file.writestr("xl/sharedStrings.xml", f'<sst xmlns="{MAIN}">{shared}</sst>')
         for i, rows in enumerate(sheets.values()):

@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 
+from loglab.operators.joins import BROADCAST_SETTING
 from loglab.sources.files import INPUT_SCHEMAS
 from loglab.sources.runs import Run
 from loglab.sources.tables import read_table
@@ -22,6 +23,11 @@ ARROW_TYPES = {
     "TIMESTAMP_NTZ": pa.timestamp("us"),
 }
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
+NO_BROADCAST = {
+    BROADCAST_SETTING: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 class Stopped(Exception):
@@ -90,14 +96,17 @@ def assert_matches_sql(df, data_dir, sql):
 
 @contextmanager
 def settings(spark, values):
-    before = {key: spark.conf.get(key) for key in values}
+    before = {key: spark.conf.get(key, None) for key in values}
     try:
         for key, value in values.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 @contextmanager

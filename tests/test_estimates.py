@@ -31,7 +31,8 @@ def trim(values):
     while (outliers := abs(kept - kept.mean()) > 3 * kept.std() + 1e-9).any():
         kept, removals = kept[~outliers], removals + 1
     margin = 1.96 * kept.std()
-    return pytest.approx((len(values), len(kept), removals, kept.mean(), kept.mean() - margin, kept.mean() + margin), 1e-9)
+    normal_range = kept.mean(), kept.mean() - margin, kept.mean() + margin
+    return pytest.approx((len(values), len(kept), removals, *normal_range), rel=1e-9)
 
 
 def assert_heavy(estimates, exact):
@@ -46,7 +47,8 @@ def test_browser_estimates(spark, data_dir):
     assert sorted(row[:2] for row in rows) == sorted(exact)
     for row in rows:
         assert row.est_visitors >= 1 and is_close_count(row.est_visitors, exact[row[:2]])
-        assert row.leader == (row.est_visitors == max(other.est_visitors for other in rows if other.region == row.region))
+        most = max(other.est_visitors for other in rows if other.region == row.region)
+        assert row.leader == (row.est_visitors == most)
 
 
 def test_browser_estimates_once_the_sketch_is_full(spark):

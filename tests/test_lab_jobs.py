@@ -15,7 +15,11 @@ from tests.sheet_files import read_grid
 from tests.support import bag, frame, sheet, stopped_before_finishing, stored
 
 HEADERS = ["Телефон", "Имя", "Анализ", "Заключение"]
-CATALOG = [("HB", "Гемоглобин", None, 120.0, 160.0), ("GLU", "Глюкоза", None, 3.5, 5.5), ("AB", "Антитела", None, None, None)]
+CATALOG = [
+    ("HB", "Гемоглобин", None, 120.0, 160.0),
+    ("GLU", "Глюкоза", None, 3.5, 5.5),
+    ("AB", "Антитела", None, None, None),
+]
 PATIENTS = [(number, f"P{number}", f"555-010{number}") for number in range(1, 7)]
 RESULTS = [
     *[(1, "HB", "100"), (1, "GLU", "7"), (1, "AB", "-")],
@@ -87,7 +91,8 @@ def test_the_lenient_report_is_appended_by_each_finished_run(spark, inputs, tmp_
         lab_reports.run_lenient_report(*dirty, **tables, export_folder=str(tmp_path))
     lab_reports.run_lenient_report(*dirty, **tables, export_folder=str(tmp_path))
     assert stored(spark, tables["report_table"], *HEADERS[1:]) == LENIENT
-    assert stored(spark, tables["quarantine_table"], "patient_id", "reason") == {(2, "unknown_code"): 1, (5, "long_phone"): 2}
+    quarantined = stored(spark, tables["quarantine_table"], "patient_id", "reason")
+    assert quarantined == {(2, "unknown_code"): 1, (5, "long_phone"): 2}
     assert table_widths(spark, tables["report_table"]) == dict(zip(HEADERS, [20, 100, 20, 50]))
     header, *rows = exported(tmp_path, 1)
     assert header == dict(zip("BCDE", HEADERS))
@@ -115,7 +120,8 @@ def test_without_quarantine_a_fault_stops_the_job_before_any_output(spark, input
 
 def test_one_invalid_value_sets_its_whole_sheet_aside(spark):
     tables = scratch_tables(spark, "accepted", "refused", "outcome")
-    results = frame(spark, "lab_results", sheet([(1, "HB", "1"), (1, "XX", "?")], 1) + sheet([(1, "HB", "1"), (1, "HB", "?")], 2))
+    passing, failing = sheet([(1, "HB", "1"), (1, "XX", "?")], 1), sheet([(1, "HB", "1"), (1, "HB", "?")], 2)
+    results = frame(spark, "lab_results", passing + failing)
     lab_reports.gate_sheets(results, frame(spark, "test_catalog", CATALOG), **tables)
     assert stored(spark, tables["accepted_table"], "sheet_id") == {(1,): 2}
     assert stored(spark, tables["refused_table"], "sheet_id") == {(2,): 2}

@@ -85,10 +85,11 @@ def test_a_risk_does_not_see_its_own_or_a_later_value(spark, sample_dir):
     cutoff = datetime(2024, 3, 1)
     later = F.expr("received_at >= TIMESTAMP_NTZ '2024-03-01 00:00:00'")
     altered = results.withColumn("raw_value", F.when(later, "+").otherwise(F.col("raw_value")))
-    first_ones = results.where(later).groupBy(*retests.SERIES).agg(F.min(F.struct(*retests.ARRIVAL_ORDER)).alias("first"))
+    earliest = F.min(F.struct(*retests.ARRIVAL_ORDER)).alias("first")
+    first_ones = results.where(later).groupBy(*retests.SERIES).agg(earliest).select("first.*")
 
     def first_risks(rows):
-        risks = retests.predict_retest_risk(rows, catalog, cutoff).join(first_ones.select("first.*"), ["sheet_id", "row_no"])
+        risks = retests.predict_retest_risk(rows, catalog, cutoff).join(first_ones, ["sheet_id", "row_no"])
         return [row.risk for row in sorted(risks.collect())]
 
     honest = first_risks(results)
@@ -132,7 +133,8 @@ def test_planted_robots_are_found_and_lose_their_votes(spark):
             yield hit(ip, agent, f"{moment:%Y%m%d%H%M%S}", f"/{pick.randrange(links)}")
 
     def person(ip, agent=None):
-        return visit(ip, agent or f"{pick.choice(['Chrome', 'Opera'])}/{pick.randrange(30)}", pick.randrange(1, 15), 60, 40)
+        agent = agent or f"{pick.choice(['Chrome', 'Opera'])}/{pick.randrange(30)}"
+        return visit(ip, agent, pick.randrange(1, 15), 60, 40)
 
     robots = {
         "crawler": visit("crawler", "grazer/1", 400, 3, 10_000),

@@ -89,7 +89,8 @@ def test_traffic_keeps_the_latest_allowed_line_and_forgets_older_ones(spark, tmp
     ]
     inbox.mkdir()
     stream, ip_lines = stream_parquet(spark, str(inbox), "log_lines"), address_map(spark, "a\tN", "b\tN", "c\tN")
-    query = weblogs.stream_region_traffic(stream, ip_lines, StreamOptions(f"{tmp_path}/state", "50 milliseconds"), **tables)
+    options = StreamOptions(f"{tmp_path}/state", interval="50 milliseconds")
+    query = weblogs.stream_region_traffic(stream, ip_lines, options, **tables)
     try:
         for number, lines in enumerate(deliveries):
             pq.write_table(arrow_table("log_lines", lines), tmp_path / "upload")
@@ -101,7 +102,8 @@ def test_traffic_keeps_the_latest_allowed_line_and_forgets_older_ones(spark, tmp
     assert stored(spark, tables["traffic_table"], "hour_start", "hits", "visitors") == Counter(
         [(datetime(2024, 1, 1), 2, 2), (datetime(2024, 1, 8), 1, 1), (datetime(2024, 3, 1), 1, 1)]
     )
-    assert stored(spark, tables["set_aside_table"], "reason") == Counter([("bad_stamp",), ("ahead_of_time",), ("too_late",)])
+    reasons = stored(spark, tables["set_aside_table"], "reason")
+    assert reasons == Counter([("bad_stamp",), ("ahead_of_time",), ("too_late",)])
 
 
 def test_a_watched_folder_takes_each_workbook_once(spark, awkward_dir, tmp_path):
@@ -112,11 +114,13 @@ def test_a_watched_folder_takes_each_workbook_once(spark, awkward_dir, tmp_path)
     def deliver_and_drain(files):
         for number, _, content in files:
             (inbox / f"delivery-{number}.xlsx").write_bytes(content or b"?")
-        labs.stream_workbook_ingest(watch_workbook_folder(spark, str(inbox)), catalog, options, **tables).awaitTermination()
+        stream = watch_workbook_folder(spark, str(inbox))
+        labs.stream_workbook_ingest(stream, catalog, options, **tables).awaitTermination()
 
     deliver_and_drain(model.files[:8])
     with stopped_before_finishing(StreamingQueryException):
         deliver_and_drain(model.files[8:16])
     deliver_and_drain(model.files[16:])
-    assert bag(read_table(spark, tables["decoded_table"]).groupBy("workbook_id", "verdict").count()) == model.verdict_counts()
+    decoded = read_table(spark, tables["decoded_table"])
+    assert bag(decoded.groupBy("workbook_id", "verdict").count()) == model.verdict_counts()
     assert stored(spark, tables["register_table"], "workbook_id") == Counter((number,) for number in model.sheets)

@@ -86,6 +86,30 @@ def test_the_next_run_takes_back_a_stopped_one_even_if_it_writes_nothing(spark,
     assert not stored(spark, other)
 
 
+def test_two_main_tables_cannot_share_a_table(spark, names):
+    for main in names:
+        ensure_run_table(spark, main, COUNTS)
+    Run.begin(spark, names[0], "job").store(spark.range(1), f"{names[0]}_quarantine")
+    with pytest.raises(ValueError, match="separate table"):
+        Run.begin(spark, names[1], "job").store(spark.range(1), f"{names[0]}_quarantine")
+    Run.begin(spark, names[1], "job")
+    assert stored(spark, f"{names[0]}_quarantine") == {(0, 1): 1}
+
+
+def test_a_run_does_not_open_the_partitions_of_earlier_days(spark, names, tmp_path):
+    days = frame(spark, "received_at TIMESTAMP_NTZ", [(datetime(2024, 1, day, 12),) for day in (1, 2)])
+    dated = days.selectExpr("*", "date(received_at) AS received_date")
+    dated.write.partitionBy("received_date").parquet(f"{tmp_path}/in")
+    ensure_run_table(spark, names[0], COUNTS)
+    first = Run.begin(spark, names[0], "job")
+    first.take_new(days, datetime(2024, 1, 2, 6))
+    first.finish()
+    # A file damaged on purpose, which fails any query that opens it.
+    (tmp_path / "in" / "received_date=2024-01-01" / "damaged.parquet").write_text("not Parquet")
+    deliveries = spark.read.schema(days.schema).parquet(f"{tmp_path}/in")
+    assert Run.begin(spark, names[0], "job").take_new(deliveries).count() == 1
+
+
 def test_a_run_takes_each_delivery_once(spark, names):
     ensure_run_table(spark, names[0], COUNTS)
     deliveries = frame(spark, "day INT, received_at TIMESTAMP_NTZ", [(d, datetime(2024, 1, d)) for d in (1, 2, 3)])
@@ -110,7 +134,8 @@ def test_a_keyed_table_through_its_life(spark, names):
     assert apply(table.merge, [("a", None)], deletes=frame(spark, "key STRING", [("b",)])) == {"a": None, "c": 3}
     assert apply(table.add, [("b", 1), ("c", 1), ("c", 1)]) == {"a": None, "b": 1, "c": 5}
     assert apply(table.sync, [("a", None), ("c", 6), ("d", 7)]) == {"a": None, "c": 6, "d": 7}
-    assert sorted(key for key, run_id in stored(spark, table.changes, "key", "run_id") if run_id == 4) == ["b", "c", "d"]
+    synced = [key for key, run_id in stored(spark, table.changes, "key", "run_id") if run_id == 4]
+    assert sorted(synced) == ["b", "c", "d"]
 
     table.compact(spark)
     assert list_partitions(spark, table.changes) == [{"run_id": "5"}]

@@ -26,7 +26,7 @@ def test_every_kind_of_cell():
 
 @pytest.mark.parametrize(
     "stored, text",
-    [("4.0999999999999996", "4.1"), ("7.0", "7"), ("100", "100"), ("1E-5", "0.00001"), ("1.5e17", "150000000000000000")],
+    [("4.0999999999999996", "4.1"), ("7.0", "7"), ("100", "100"), ("1E-5", "0.00001"), ("1.5e17", "15" + "0" * 16)],
 )
 def test_numbers_read_as_their_shortest_plain_decimal(stored, text):
     assert xlsx.number_text(stored) == text
@@ -59,7 +59,7 @@ def test_damage_never_raises_and_never_yields_part_of_a_file(position, noise):
 @repeatable
 @given(st.lists(st.none() | st.text() | st.text("_x0041D\r\n\x01 <&", max_size=30)))
 def test_any_text_survives_writing_and_reading(texts):
-    texts = [*texts, "_x0041_", "_x0041\x01", "_x005F_x0041_", "￿"]
+    texts = [*texts, "_x0041_", "_x0041\x01", "_x005F_x0041_", "\uffff"]
     content = xlsx.write_sheet('a "sheet"', [(None, "text"), *enumerate(texts)])
     expected = [(index + 2, str(index), text) for index, text in enumerate(texts)]
     assert xlsx.read_sheet(content, 'a "sheet"', [0, "text"]) == (xlsx.READABLE, expected)

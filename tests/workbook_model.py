@@ -18,7 +18,7 @@ class WorkbookModel:
 
     def __init__(self, data_dir):
         self.database = sql_database(data_dir)
-        self.files = self.sql("SELECT workbook_id, file_name, content FROM lab_workbooks ORDER BY received_at, workbook_id")
+        self.files = self.sql("SELECT workbook_id, file_name, content FROM lab_workbooks ORDER BY received_at, 1")
         self.sheets = {number: read_results(content) for number, _, content in self.files}
         self.accepted = {
             number: [typed(row) for row in rows]
@@ -40,13 +40,16 @@ class WorkbookModel:
         for number, name, content in self.files:
             status, cells = self.sheets[number]
             sizes = (len(cells), sum(map(has_bad_id, cells))) if status == "readable" else (None, None)
-            earlier = [other for other, _, same in self.files if content is not None and same == content and other < number]
+            copies = [other for other, _, same in self.files if content is not None and same == content]
+            earlier = [other for other in copies if other < number]
             rows[number, name, status, *sizes, min(earlier, default=None)] += 1
         return rows
 
     def merged(self):
         newest = {name: number for number, name, _ in self.files if number in self.accepted}
-        return Counter((name, row[0], number, *row[1:]) for name, number in newest.items() for row in self.accepted[number])
+        return Counter(
+            (name, row[0], number, *row[1:]) for name, number in newest.items() for row in self.accepted[number]
+        )
 
     def strict_report(self):
         return self._per_file(STRICT_REPORT, "strict_ok")
