@@ -59,7 +59,8 @@ class Run:
         series, last_run = saved.get(SERIES, uuid.uuid4().hex), int(saved.get(LAST_RUN, 0))
         run = cls(spark, main_table, job, series, last_run + 1, saved.get(PROGRESS + job))
         for table in filter(spark.catalog.tableExists, saved.get(OPEN_TABLES, "").split()):
-            empty_partition(spark, table, {"run_id": run.id})
+            if table_properties(spark, table).get(NUMBERED_BY) == series:
+                empty_partition(spark, table, {"run_id": run.id})
         return run
 
     def take_new(self, deliveries: DataFrame, received_before: datetime | None = None) -> DataFrame:

@@ -4,10 +4,9 @@ import os
 
 import pytest
 
-from loglab.operators import joins
 from loglab.session import SHARED_FOLDER_SETTING, session_builder
 from tests.awkward_tables import awkward_rows, write_tables
-from tests.support import NO_BROADCAST, settings
+from tests.support import paths_for_large_data
 
 
 @pytest.fixture(scope="session")
@@ -16,8 +15,6 @@ def spark(tmp_path_factory):
     local = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(home / "warehouse"),
-        # Tests run thousands of tiny queries, for which the JVM's optimizing compiler never pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
         "spark.log.level": "ERROR",
         SHARED_FOLDER_SETTING: str(home / "shared"),
@@ -56,9 +53,6 @@ def data_dir(request):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Send tiny inputs down the paths for large ones: no broadcasts, and every frequent key is hot."""
-    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 2)
-    with settings(spark, NO_BROADCAST):
+def as_if_large(spark):
+    with paths_for_large_data(spark):
         yield

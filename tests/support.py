@@ -9,7 +9,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 
-from loglab.operators.joins import BROADCAST_SETTING
+from loglab.operators import joins
 from loglab.sources.files import INPUT_SCHEMAS
 from loglab.sources.runs import Run
 from loglab.sources.tables import read_table
@@ -24,7 +24,7 @@ ARROW_TYPES = {
 }
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 NO_BROADCAST = {
-    BROADCAST_SETTING: "-1",
+    joins.BROADCAST_SETTING: "-1",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
@@ -109,6 +109,13 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def paths_for_large_data(spark):
+    """Send tiny inputs down the paths for large ones: no broadcasts, and every frequent key is hot."""
+    with settings(spark, NO_BROADCAST), patch.multiple(joins, SAMPLE_FRACTION=1.0, MIN_HOT_ROWS=2):
+        yield
+
+
 @contextmanager
 def stopped_before_finishing(error=Stopped):
     """Kill the job in the block after all its writes, before it can record that it is done."""
