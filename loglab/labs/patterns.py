@@ -26,15 +26,21 @@ def frequent_test_sets(
 ) -> DataFrame:
     """The sets of 2 to `max_size` tests that are abnormal together in enough patients.
 
-    This is the Apriori search: a set can only be frequent if it is without its last code, so each
-    level extends just the frequent sets of the level before. Equal baskets are searched once.
+    This is the Apriori search: a set can only be frequent if its subsets are, so rare codes are
+    dropped and each level extends just the frequent sets of the level before. Equal baskets are
+    searched once, and the work per basket is bounded by the catalog, not by the patient's results.
     """
     baskets = spool(count_by(patient_baskets(abnormal), ["codes"], "patients"))
-    n_baskets = baskets.agg(F.sum("patients")).first()[0] or 0
+    # One count per catalog code, and under a null code the count of all baskets.
+    singles = baskets.selectExpr("explode(array_append(codes, NULL)) AS code", "patients")
+    patients_with = dict(singles.groupBy("code").sum("patients").collect())
+    n_baskets = patients_with.pop(None, 0)
     needed = max(min_patients, math.ceil(Fraction(str(min_support)) * n_baskets))
+    frequent_codes = [code for code, patients in patients_with.items() if patients >= needed]
 
     # Each row is a set `chosen` that occurs in a basket, and that basket's later codes, `rest`.
-    grown = _extend(baskets.selectExpr("CAST(array() AS ARRAY<STRING>) AS chosen", "codes AS rest", "patients"))
+    rest = F.filter("codes", lambda code: code.isin(frequent_codes)).alias("rest")
+    grown = _extend(baskets.select(F.array().cast("array<string>").alias("chosen"), rest, "patients"))
     levels = []
     for _ in range(2, max_size + 1):
         grown = _extend(lookup_join(grown, levels[-1], ["chosen"], "left_semi") if levels else grown)

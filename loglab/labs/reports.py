@@ -18,7 +18,7 @@ from loglab.functions.contacts import is_callable
 from loglab.labs.decoding import decode_lenient, decode_strict, filter_abnormal
 from loglab.labs.tallies import MIN_BAD, MIN_ROWS, having_min_bad
 from loglab.operators.copies import expand_copies
-from loglab.operators.joins import lookup_join
+from loglab.operators.joins import lookup_join, salted_join
 from loglab.operators.relational import count_by, filter_not_null, large_groups
 
 # The report's columns with their stored headers, and their widths in the lenient report's table.
@@ -159,6 +159,8 @@ def _contacts(patients: DataFrame) -> DataFrame:
 def _with_contacts(findings: DataFrame, patients: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Join counted findings to counted contact rows; the copies multiply."""
     contacts = count_by(_contacts(patients), ["patient_id", "name", "phone"], "listings")
-    return findings.join(contacts, "patient_id").selectExpr(
-        *scope, "patient_id", "test_code", *REPORT_HEADERS, "copies * listings AS copies"
-    )
+    # Without a scope a patient has few findings, so only the contacts can crowd one id. With one,
+    # a busy patient has findings in every scope.
+    on = ["patient_id"]
+    joined = lookup_join(findings, contacts, on) if scope else salted_join(contacts, findings, on)
+    return joined.selectExpr(*scope, "patient_id", "test_code", *REPORT_HEADERS, "copies * listings AS copies")

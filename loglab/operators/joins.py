@@ -95,14 +95,16 @@ def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> Column | None:
     """A test for the keys that alone would fill half of an average shuffle partition, if any do.
 
-    They are found in a sample with a fixed-size sketch. A miss costs time but never a row.
+    They are found by counting a sample. A miss costs time but never a row.
     """
     # Hashed as text, so that an int key in one table matches a bigint key in another.
     key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
     sample = df.select(*keys).sample(SAMPLE_FRACTION, seed=0).select(key_hash.alias("hash"))
-    total, frequent = sample.selectExpr("count(*)", f"approx_top_k(hash, {MAX_HOT_KEYS})").first()
-    threshold = max(total / shuffle_partitions(df.sparkSession) / 2, MIN_HOT_ROWS * SAMPLE_FRACTION)
-    hot = [value for value, count in frequent if count > threshold]
+    frequent = sample.rollup("hash").count().where(F.col("count") > MIN_HOT_ROWS * SAMPLE_FRACTION)
+    counts = dict(frequent.orderBy(F.desc("count"), "hash").take(MAX_HOT_KEYS + 1))
+    # The rollup's grand total has a null hash and comes first.
+    fair_share = counts.pop(None, 0) / shuffle_partitions(df.sparkSession)
+    hot = [value for value, count in counts.items() if count > fair_share / 2]
     return key_hash.isin(hot) if hot else None
 
 

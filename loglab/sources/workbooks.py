@@ -183,7 +183,8 @@ def _place_rows(
     """Each distinct row with the `file_no` and the range `_start` to `_stop` that its copies fill."""
     texts = [F.col(quoted(name)).cast("string").alias(name) for name in columns]
     counted = df.groupBy(*by, *texts).agg(F.sum(copies or F.lit(1)).alias("_copies")).where("_copies > 0")
-    numbered = with_history(counted, by, columns, totals={"_offset": F.col("_copies")})
+    # With groups, the rows are read more than once, to find the hot ones and to set them apart.
+    numbered = with_history(cut_lineage(counted) if by else counted, by, columns, totals={"_offset": F.col("_copies")})
     files = f"sequence(int(_offset DIV {rows_per_file}), int((_offset + _copies - 1) DIV {rows_per_file}))"
     return numbered.selectExpr("*", f"explode({files}) AS file_no").selectExpr(
         *map(quoted, [*by, *columns]),

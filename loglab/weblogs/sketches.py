@@ -14,6 +14,8 @@ from loglab.weblogs.parsing import all_hits, home_regions, timed_hits
 
 # 2^14 registers: at most 16 KB per sketch and a standard error of 0.8%.
 SKETCH_PRECISION = 14
+# Frequent-items sketches are merged in this many groups, so that no task gets one from every split.
+MERGING_TASKS = 1000
 
 
 def visitor_sketches(hits: DataFrame, ip_lines: DataFrame, by: str) -> DataFrame:
@@ -55,12 +57,20 @@ def rolling_visitors(sketches: DataFrame, spans: Sequence[int] = (7, 30)) -> Dat
 def heavy_addresses(log_lines: DataFrame, min_share: float = 0.002) -> DataFrame:
     """The addresses with at least `min_share` of the lines, and their `est_hits`, in one pass.
 
-    Each task keeps a frequent-items sketch whose counts are off by at most 3.5 / size of all
-    lines. It is sized so that this is under a quarter of `min_share`: no heavy address is missed,
-    and none with less than half that share is listed.
+    Each task keeps a frequent-items sketch, sized so that the summed counts are off by less than
+    a quarter of `min_share` of all lines. So no heavy address is missed, and none with less than
+    half that share is listed.
     """
     counters = math.ceil(16 / min_share)
     addresses = filter_not_null(log_lines, "data").select(F.substring_index("data", "\t", 1).alias("ip"))
-    summary = addresses.selectExpr("count(*) AS total", f"approx_top_k(ip, {counters // 4}, {counters}) AS top")
-    candidates = summary.selectExpr("total", "inline(top) AS (ip, est_hits)")
+    merged = addresses.groupBy((F.spark_partition_id() % MERGING_TASKS).alias("merger")).agg(
+        F.expr("count(*) AS lines"), F.expr(f"approx_top_k(ip, {counters // 2}, {counters}) AS top")
+    )
+    # The number of all lines travels as the count of a null address, and comes out on top.
+    counts = merged.selectExpr("inline(array_append(top, struct(string(NULL) AS item, lines AS count)))")
+    totals = counts.groupBy(F.col("item").alias("ip")).agg(F.sum("count").alias("est_hits"))
+    # More addresses than this cannot each have half of `min_share`.
+    leaders = totals.orderBy(F.desc("est_hits")).limit(math.ceil(2 / min_share) + 1)
+    summary = leaders.selectExpr("max(est_hits) AS total", "collect_list(struct(ip, est_hits)) AS leaders")
+    candidates = summary.selectExpr("total", "inline(leaders)").where("ip IS NOT NULL")
     return candidates.where(F.col("est_hits") >= F.col("total") * (0.75 * min_share)).drop("total")

@@ -34,7 +34,7 @@ FROM retests QUALIFY NOT training ORDER BY ALL
 
 
 def commonest(regions):
-    return min(regions, key=lambda region: (-regions.count(region), region))
+    return min(set(regions), key=lambda region: (-regions.count(region), region))
 
 
 def squared_error(rows):
