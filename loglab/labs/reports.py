@@ -157,10 +157,10 @@ def _contacts(patients: DataFrame) -> DataFrame:
 
 
 def _with_contacts(findings: DataFrame, patients: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Join counted findings to counted contact rows; the copies multiply."""
-    contacts = count_by(_contacts(patients), ["patient_id", "name", "phone"], "listings")
-    # Without a scope a patient has few findings, so only the contacts can crowd one id. With one,
-    # a busy patient has findings in every scope.
-    on = ["patient_id"]
-    joined = lookup_join(findings, contacts, on) if scope else salted_join(contacts, findings, on)
-    return joined.selectExpr(*scope, "patient_id", "test_code", *REPORT_HEADERS, "copies * listings AS copies")
+    """Join findings to contact rows, spreading whichever side can crowd one id.
+
+    Without a scope a patient has few findings, so only contact rows can. With one, a busy patient
+    has findings in every scope.
+    """
+    joined = join_contacts(findings, patients) if scope else salted_join(_contacts(patients), findings, ["patient_id"])
+    return joined.select(*scope, "patient_id", "test_code", *REPORT_HEADERS, "copies")

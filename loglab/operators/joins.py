@@ -12,11 +12,13 @@ from loglab.session import shuffle_partitions, spool
 
 BROADCAST_SETTING = "spark.loglab.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
+# Rough costs in memory: relative to Parquet, and per row and column of a join's hash table.
 TYPICAL_COMPRESSION = 4
 ROW_BYTES = 32
 COLUMN_BYTES = 8
 
 SAMPLE_FRACTION = 0.01
+# Any key beyond these limits is small enough for one task, and is joined like an ordinary one.
 MAX_HOT_KEYS = 1000
 MIN_HOT_ROWS = 2000
 STREAM_SALTS = 16

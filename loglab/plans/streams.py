@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loglab.plans.labs import LAB_INPUTS, REPORT_INPUTS
 from loglab.plans.weblogs import LOG_INPUTS
-from loglab.session import scratch_folder, scratch_tables
+from loglab.session import SHUFFLE_SETTING, default_settings, scratch_folder, scratch_tables, shuffle_partitions
 from loglab.sources.files import read_inputs, stream_parquet
 from loglab.sources.tables import read_table
 from loglab.streaming import labs, weblogs
@@ -65,4 +65,6 @@ def _drain(
     streamed, *others = inputs
     stream = stream_parquet(spark, f"{data_dir}/{streamed}.parquet", streamed)
     fixed = read_inputs(spark, data_dir, *others)
-    job(stream, *fixed, StreamOptions(scratch_folder(spark, "stream")), **tables).awaitTermination()
+    # Streaming state is not coalesced at run time, so an unsized session would keep 200 stores.
+    with default_settings(spark, {SHUFFLE_SETTING: str(shuffle_partitions(spark))}):
+        job(stream, *fixed, StreamOptions(scratch_folder(spark, "stream")), **tables).awaitTermination()

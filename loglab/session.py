@@ -13,6 +13,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
 # Left alone, a file stream starts one task per file just to list a batch of small files.
 SMALL_FILE_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "64"}
@@ -23,6 +24,7 @@ TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -50,8 +52,8 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session sizes its shuffles for."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of tasks that the session sizes its shuffles for, or one per core if it was never sized."""
+    return int(spark.conf.get(SHUFFLE_SETTING, None) or spark.sparkContext.defaultParallelism)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -66,20 +66,21 @@ class Run:
     def take_new(self, deliveries: DataFrame, received_before: datetime | None = None) -> DataFrame:
         """The rows received since the job's last run and before the given time, or up to now.
 
-        The mark never moves back, so a repeated run gets no rows. Deliveries must be complete up
-        to the time that is taken, which holds when `received_at` is stamped on arrival. If they
-        are partitioned by `received_date`, the partitions of earlier days are not even opened.
+        The mark moves to just after the newest row taken, so a repeated run gets no rows and a
+        cutoff in the future skips none. This relies on `received_at` being stamped on arrival. If
+        deliveries are partitioned by `received_date`, those of earlier days are not even opened.
         """
         if self.progress is not None:
             deliveries = deliveries.where(f"received_at >= TIMESTAMP_NTZ '{self.progress}'")
             if "received_date" in deliveries.columns:
                 deliveries = deliveries.where(f"received_date >= date('{self.progress}')")
-        if received_before is None:
-            received_before = deliveries.selectExpr("max(received_at) + INTERVAL 1 MICROSECOND").first()[0]
-        if received_before is None:
+        if received_before is not None:
+            deliveries = deliveries.where(f"received_at < TIMESTAMP_NTZ '{received_before.isoformat()}'")
+        mark = deliveries.selectExpr("string(max(received_at) + INTERVAL 1 MICROSECOND)").first()[0]
+        if mark is None:
             return deliveries.limit(0)
-        self.progress = max(received_before.isoformat(), self.progress or "")
-        return deliveries.where(f"received_at < TIMESTAMP_NTZ '{self.progress}'")
+        self.progress = mark
+        return deliveries.where(f"received_at < TIMESTAMP_NTZ '{mark}'")
 
     def append(self, df: DataFrame, table: str) -> None:
         """Add rows to this run's partition of a table."""

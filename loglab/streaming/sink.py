@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from loglab.session import cached, default_settings
 from loglab.sources.runs import Run
 
-
 # State on disk rather than on the heap, checkpointed as changes rather than as snapshots.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (

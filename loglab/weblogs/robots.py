@@ -68,7 +68,7 @@ def address_features(log_lines: DataFrame) -> DataFrame:
 def detect_robots(
     log_lines: DataFrame, threshold: float = 3.5, min_hits: int = 20, max_agents: int = 25
 ) -> DataFrame:
-    """Every address with its features, a `robot_score` and the decision `is_robot`.
+    """Every address that has dated hits, with its features, a `robot_score` and the decision `is_robot`.
 
     The median and spread of each signal are learned from all addresses; robots are too few to
     move either. The score is the weighted number of deviations by which an address lies above

@@ -19,7 +19,8 @@ def spark(tmp_path_factory):
         "spark.log.level": "ERROR",
         SHARED_FOLDER_SETTING: str(home / "shared"),
     }
-    session = session_builder("loglab-tests").master("local[*]").config(map=local).getOrCreate()
+    # Each task gets a second attempt, as it would on a cluster.
+    session = session_builder("loglab-tests").master("local[*,2]").config(map=local).getOrCreate()
     session.sparkContext.setSystemProperty("derby.stream.error.file", str(home / "derby.log"))
     return session
 

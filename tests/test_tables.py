@@ -97,12 +97,12 @@ def test_two_main_tables_cannot_share_a_table(spark, names):
 
 
 def test_a_run_does_not_open_the_partitions_of_earlier_days(spark, names, tmp_path):
-    days = frame(spark, "received_at TIMESTAMP_NTZ", [(datetime(2024, 1, day, 12),) for day in (1, 2)])
+    days = frame(spark, "received_at TIMESTAMP_NTZ", [(datetime(2024, 1, day, 12),) for day in (1, 2, 3)])
     dated = days.selectExpr("*", "date(received_at) AS received_date")
     dated.write.partitionBy("received_date").parquet(f"{tmp_path}/in")
     ensure_run_table(spark, names[0], COUNTS)
     first = Run.begin(spark, names[0], "job")
-    first.take_new(days, datetime(2024, 1, 2, 6))
+    first.take_new(days, datetime(2024, 1, 3))
     first.finish()
     # A file damaged on purpose, which fails any query that opens it.
     (tmp_path / "in" / "received_date=2024-01-01" / "damaged.parquet").write_text("not Parquet")
@@ -121,6 +121,17 @@ def test_a_run_takes_each_delivery_once(spark, names):
     assert taken == [[1], [], [], [2, 3], []]
 
 
+def test_a_cutoff_in_the_future_skips_no_later_delivery(spark, names):
+    ensure_run_table(spark, names[0], COUNTS)
+    arrived = []
+    for day in (1, 2):
+        arrived.append((datetime(2024, 1, day),))
+        run = Run.begin(spark, names[0], "job")
+        taken = run.take_new(frame(spark, "received_at TIMESTAMP_NTZ", arrived), datetime(2030, 1, 1))
+        assert bag(taken) == {arrived[-1]: 1}
+        run.finish()
+
+
 def test_a_keyed_table_through_its_life(spark, names):
     table = KeyedTable(names[0], ["key"]).ensure(spark, COUNTS)
 
