@@ -74,18 +74,21 @@ def lookup_join(
     return salted_join(facts, lookup, on, how)
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", sample: DataFrame | None = None
+) -> DataFrame:
     """A shuffle join that spreads each hot key over many tasks and copies its lookup rows to them.
 
     The salt is the fact's input partition. It separates even identical rows, and unlike a random
     number it comes out the same when a lost task is run again. A stream cannot be sampled ahead,
-    so all its keys are treated as hot, with a few salts.
+    so all its keys are treated as hot, with a few salts. Where facts are costly to derive, pass as
+    `sample` those that come from `SAMPLE_FRACTION` of their source.
     """
     if how not in LOOKUP_JOIN_TYPES:
         raise ValueError(f"A salted join must be one of {LOOKUP_JOIN_TYPES}, not {how!r}.")
     if facts.isStreaming:
         salts = F.lit(STREAM_SALTS)
-    elif (is_hot := find_hot_keys(facts, on)) is not None:
+    elif (is_hot := find_hot_keys(facts, on, sample)) is not None:
         salts = F.when(is_hot, shuffle_partitions(facts.sparkSession)).otherwise(1)
     else:
         return facts.join(lookup, list(on), how)
@@ -94,15 +97,17 @@ def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return spread.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
-def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> Column | None:
+def find_hot_keys(df: DataFrame, keys: Sequence[str], sample: DataFrame | None = None) -> Column | None:
     """A test for the keys that alone would fill half of an average shuffle partition, if any do.
 
     They are found by counting a sample. A miss costs time but never a row.
     """
     # Hashed as text, so that an int key in one table matches a bigint key in another.
     key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
-    sample = df.select(*keys).sample(SAMPLE_FRACTION, seed=0).select(key_hash.alias("hash"))
-    frequent = sample.rollup("hash").count().where(F.col("count") > MIN_HOT_ROWS * SAMPLE_FRACTION)
+    if sample is None:
+        sample = df.select(*keys).sample(SAMPLE_FRACTION, seed=0)
+    hashes = sample.select(key_hash.alias("hash"))
+    frequent = hashes.rollup("hash").count().where(F.col("count") > MIN_HOT_ROWS * SAMPLE_FRACTION)
     counts = dict(frequent.orderBy(F.desc("count"), "hash").take(MAX_HOT_KEYS + 1))
     # The rollup's grand total has a null hash and comes first.
     fair_share = counts.pop(None, 0) / shuffle_partitions(df.sparkSession)

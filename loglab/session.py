@@ -9,6 +9,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +33,9 @@ TUNING = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# The folders that `spool` has made inside the innermost `temporary_spools` block.
+_temporary_folders: ContextVar[list[str] | None] = ContextVar("temporary_folders", default=None)
+
 
 def session_builder(app_name: str = "loglab") -> SparkSession.Builder:
     """A builder with the recommended settings; master and sizing are left to the caller."""
@@ -95,8 +99,39 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def spool(df: DataFrame) -> DataFrame:
     """Like `cut_lineage`, but as Parquet: readers can prune columns and know the true size."""
     folder = scratch_folder(df.sparkSession, "spool")
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    if (folders := _temporary_folders.get()) is not None:
+        folders.append(folder)
+    return _through_parquet(df, folder)
+
+
+@contextmanager
+def spooled(df: DataFrame) -> Iterator[DataFrame]:
+    """Spool `df` for the actions inside the block, and remove its files afterwards."""
+    folder = scratch_folder(df.sparkSession, "spool")
+    try:
+        yield _through_parquet(df, folder)
+    finally:
+        _remove_spool(df.sparkSession, folder)
+
+
+@contextmanager
+def temporary_spools(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, whatever `spool` has written inside it."""
+    token = _temporary_folders.set(folders := [])
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(token)
+        for folder in folders:
+            _remove_spool(spark, folder)
+
+
+def hadoop_path(spark: SparkSession, location: str) -> tuple:
+    """The Hadoop file system and qualified path behind a location, as Spark's own readers resolve it."""
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(location)
+    filesystem = path.getFileSystem(context._jsc.hadoopConfiguration())
+    return filesystem, filesystem.makeQualified(path)
 
 
 @contextmanager
@@ -109,3 +144,13 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df.persist()
     finally:
         df.unpersist()
+
+
+def _through_parquet(df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def _remove_spool(spark: SparkSession, folder: str) -> None:
+    filesystem, path = hadoop_path(spark, folder)
+    filesystem.delete(path, True)
