@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglab.llm import quality_rules, repeats, simhash
+from loglab.functions.common import fingerprint
+from loglab.llm import bpe, decontamination, quality_model, quality_rules, repeats, sharding, simhash, toxicity
 from loglab.llm.corpus import text_bytes
+from loglab.llm.training import is_held_out
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,6 +22,24 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds an item of the benchmark, and which one it covers most."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return decontamination.flag_contamination(_texts(spark, data_dir), benchmark).drop("text")
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of BPE tokens, with digests of the ids and of the bytes that they decode to."""
+    ranks = bpe.load_ranks()
+    encoded = bpe.encode(_texts(spark, data_dir), ranks).select(
+        "doc_id",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        "token_ids",
+    )
+    return bpe.decode(encoded, ranks).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats earlier text, and a digest of the bytes that remain without it."""
     found = repeats.find_repeats(_texts(spark, data_dir)).withColumn("data", text_bytes("text"))
@@ -32,6 +52,16 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's shard and slot when shards are balanced by bytes and equal texts stay together."""
+    data = text_bytes("text")
+    sized = _texts(spark, data_dir).select("doc_id", sharding.record_size("text"), F.crc32(data), fingerprint(data))
+    sized = sized.toDF("doc_id", "size", "text_crc32", "digest")
+    assigned = sharding.assign_shards(sized, group=F.col("digest"), size=F.col("size"))
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return assigned.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts and compression ratios, and whether the quality rules keep it."""
     judged = quality_rules.judge_quality(_texts(spark, data_dir)).drop("text")
@@ -39,5 +69,27 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(*leading, *(name for name in judged.columns if name not in leading))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score, from a model that has seen no label of the held-out third."""
+    docs = _texts(spark, data_dir)
+    scored = toxicity.score_toxicity(docs, toxicity.train_toxicity(docs, _training_labels(spark, data_dir)))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, given its text and its site.
+
+    Documents have no URL, so the source stands for the host and the language for the section.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = quality_model.train_quality(docs, _training_labels(spark, data_dir))
+    scored = quality_model.score_quality(docs, model, host=F.col("source"), section=F.col("lang"))
+    return scored.select("doc_id", "kept", "score", "text_score", "host", "section", "host_prior", "path_prior")
+
+
+def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
