@@ -5,9 +5,11 @@ so that equal windows meet, and each unit's suffix array tells which of them are
 
 1. A window's anchor is its substring of a third of the length with the smallest hash. Equal windows
    have equal anchors, so a window whose anchor occurs once is unique and is never moved.
-2. A repeated anchor is sent to the first block of text that holds it. The windows of a shared
-   passage thus travel together, as one excerpt.
-3. Each task sorts the suffixes of its excerpts. Of equal windows, all but the earliest are repeats.
+2. A repeated anchor's home is the first block of text that holds it. The windows of a shared
+   passage thus travel to the same home, together, as one excerpt.
+3. Each task reads its excerpts as symbols of eight bytes, cut where their home is cut, so that equal
+   windows are cut alike. It sorts the suffixes of these symbols. Windows are equal if their suffixes
+   agree far enough and so do the few bytes before them. All but the earliest are repeats.
 4. A block that attracts too much text is salted into several units. Each of those reports its
    earliest windows, which are compared across the units by a 128-bit digest.
 """
@@ -31,11 +33,13 @@ from loglab.operators import joins
 from loglab.session import spool, spooled
 
 LENGTH = 100
+MAX_LENGTH = 1 << 15
 UNIT_BYTES = 1 << 19
 BLOCK_BYTES = 4096
 WINDOWS_PER_EXCERPT = 1 << 16
-# Units are sorted together up to this size; a suffix array needs about 50 bytes per byte.
-SORT_BYTES = 1 << 20
+SYMBOL_BYTES = 8
+# Units are sorted together up to this size, which takes about 20 bytes of memory per byte.
+SORT_BYTES = 1 << 21
 TILE_BITS = 16
 SPANS = "array<struct<start: int, stop: int>>"
 
@@ -83,8 +87,8 @@ def cut_spans(text: Column, spans: Column, whole_characters: bool = False) -> Co
 
 
 def _with_spans(docs: DataFrame, length: int, unit_bytes: int) -> DataFrame:
-    if not 0 < length <= 1 << TILE_BITS - 1:
-        raise ValueError(f"A window holds 1 to {1 << TILE_BITS - 1} bytes, not {length}.")
+    if not SYMBOL_BYTES <= length <= MAX_LENGTH:
+        raise ValueError(f"A window holds {SYMBOL_BYTES} to {MAX_LENGTH} bytes, not {length}.")
     prefer_small_batches(docs.sparkSession)
     corpus = Corpus.of(docs)
     texts = corpus.documents.select(*KEY, text_bytes("row.text").alias("data"))
@@ -98,17 +102,21 @@ def _with_spans(docs: DataFrame, length: int, unit_bytes: int) -> DataFrame:
 
 
 def _anchor_homes(texts: DataFrame, length: int) -> DataFrame:
-    """Each anchor that occurs more than once, with the block that is its `home`. Blocks may share a number."""
-    block = F.expr(f"shiftleft(doc, 16) ^ variant ^ (start DIV {BLOCK_BYTES})")
-    counted = _anchors(texts, length).groupBy("anchor").agg(F.min(block).alias("home"), F.sum("places").alias("places"))
+    """Each anchor that occurs more than once, with its `home`: a block's number and the phase there.
+
+    Blocks may share a number, which only makes them one unit.
+    """
+    home = F.min(F.expr(f"shiftleft(shiftleft(doc, 16) ^ variant ^ (start DIV {BLOCK_BYTES}), 3) + phase"))
+    counted = _anchors(texts, length).groupBy("anchor").agg(home.alias("home"), F.sum("places").alias("places"))
     return counted.where("places > 1").select("anchor", "home")
 
 
 def _routes(texts: DataFrame, homes: DataFrame, length: int) -> DataFrame:
-    """The ranges of windows, of bounded size, that each document sends to each home."""
+    """The bounded ranges of windows that each document sends to each home, with the `phase` at which to cut."""
     sample = _anchors(texts.sample(joins.SAMPLE_FRACTION, seed=0), length)
     anchored = joins.salted_join(_anchors(texts, length).drop("places"), homes, ["anchor"], sample=sample)
-    pieces = _merged(anchored, [*KEY, "home"]).withColumn(
+    aligned = anchored.withColumns({"phase": F.expr("int(phase - (home & 7)) & 7"), "home": F.shiftright("home", 3)})
+    pieces = _merged(aligned, [*KEY, "home", "phase"]).withColumn(
         "start", F.expr(f"explode(sequence(start, stop - 1, {WINDOWS_PER_EXCERPT}))")
     )
     return pieces.withColumn("stop", F.expr(f"start + least(stop - start, {WINDOWS_PER_EXCERPT})"))
@@ -119,7 +127,7 @@ def _into_units(routes: DataFrame, length: int, unit_bytes: int) -> DataFrame:
     salts = F.ceil(F.sum(F.col("stop") - F.col("start") + (length - 1)) / unit_bytes).alias("salts")
     salted = joins.lookup_join(routes, routes.groupBy("home").agg(salts).where("salts > 1"), ["home"], "left")
     unit = F.xxhash64("home", F.pmod(F.xxhash64(*KEY, "start"), "salts"))
-    route = F.struct("start", "stop", unit.alias("unit"), F.col("salts").isNotNull().alias("salted"))
+    route = F.struct("start", "stop", "phase", unit.alias("unit"), F.col("salts").isNotNull().alias("salted"))
     return spool(salted.groupBy(*KEY).agg(F.collect_list(route).alias("routes")))
 
 
@@ -127,15 +135,14 @@ def _excerpts(texts: DataFrame, routes: DataFrame, length: int) -> DataFrame:
     def cut_excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = arrays.byte_view(batch["data"])
-            owners = pc.list_parent_indices(batch["routes"])
-            start, stop, unit, salted = batch["routes"].flatten().flatten()
-            base, buffer = offsets[owners.to_numpy()], data.tobytes()
-            bounds = zip((base + start.to_numpy()).tolist(), (base + stop.to_numpy() + length - 1).tolist())
-            excerpts = pa.array([buffer[a:b] for a, b in bounds], pa.binary())
-            columns = [*batch.select(KEY).take(owners).columns, start, unit, salted, excerpts]
-            yield pa.record_batch(columns, [*KEY, "start", "unit", "salted", "data"])
-
-    schema = f"{KEY_SCHEMA}, start INT, unit BIGINT, salted BOOLEAN, data BINARY"
+            owners, listed = pc.list_parent_indices(batch["routes"]), batch["routes"].flatten().flatten()
+            starts, stops = (offsets[owners.to_numpy()] + edge.to_numpy() for edge in listed[:2])
+            buffer = data.tobytes()
+            excerpts = [buffer[a : b + length - 1] for a, b in zip(starts.tolist(), stops.tolist())]
+            columns = [*batch.select(KEY).take(owners).columns, *listed, pa.array(excerpts, pa.binary())]
+            yield pa.record_batch(columns, [*KEY, "start", "stop", "phase", "unit", "salted", "data"])
+
+    schema = f"{KEY_SCHEMA}, start INT, stop INT, phase INT, unit BIGINT, salted BOOLEAN, data BINARY"
     return joins.lookup_join(texts, routes, KEY).mapInArrow(cut_excerpts, schema)
 
 
@@ -148,52 +155,85 @@ def _repeated_windows(excerpts: DataFrame, length: int) -> DataFrame:
 
     units = excerpts.repartition("unit").sortWithinPartitions("unit").withColumn("size", F.length("data"))
     judged = units.mapInArrow(sort_suffixes, f"{KEY_SCHEMA}, start INT, stop INT, digest BINARY")
-    # A digest comes once per unit at most. Rows without one are repeats already and only pass through.
+    # A digest comes about once per unit. Rows without one are repeats already and only pass through.
     rivals = Window.partitionBy("digest", F.when(F.isnull("digest"), F.xxhash64(*KEY))).orderBy(*KEY, "start")
-    return judged.withColumn("place", F.row_number().over(rivals)).where("digest IS NULL OR place > 1")
+    return judged.withColumn("place", F.rank().over(rivals)).where("digest IS NULL OR place > 1")
 
 
 def _judge_windows(excerpts: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
     """For excerpts in corpus order: the runs of repeats, then the other windows of salted units with digests."""
-    data, offsets = arrays.byte_view(excerpts["data"])
-    sizes = np.diff(offsets)
-    is_window = np.zeros(len(data), bool)
-    is_window[arrays.ranges(offsets[:-1], sizes - length + 1)] = True
-
-    order = suffix_array(data)
-    order = order[is_window[order]]
-    repeated = is_window.copy()
-    repeated[np.minimum.reduceat(order, _distinct_window_starts(data, order, length))] = False
+    doc, variant, start, stop, phase = (excerpts[name].to_numpy() for name in (*KEY, "start", "stop", "phase"))
+    leads = (start - phase) % SYMBOL_BYTES
+    padded = [
+        bytes(lead) + text + bytes(-(lead + len(text)) % SYMBOL_BYTES)
+        for lead, text in zip(leads.tolist(), excerpts["data"].to_pylist())
+    ]
+    buffer, sizes = b"".join(padded), np.array(list(map(len, padded)))
+    offsets = arrays.offsets_of(sizes)
+    # Adding an excerpt's shift to a place in the buffer gives the place in its document.
+    shifts = start - leads - offsets[:-1]
+    edges = np.zeros(len(buffer), np.int8)
+    edges[start - shifts], edges[stop - shifts] = 1, -1
+    is_window = edges.cumsum(dtype=np.int8).view(bool)
+    documents = np.cumsum(arrays.changes(doc) | arrays.changes(variant))
+    ages = ((documents << 32) + shifts).repeat(sizes // SYMBOL_BYTES) + np.arange(0, len(buffer), SYMBOL_BYTES)
+    repeated = _later_copies(np.frombuffer(buffer, np.uint8), is_window, ages, length)
 
     def rows(starts: np.ndarray, stops: np.ndarray, digests: pa.Array) -> pa.RecordBatch:
         owners = np.searchsorted(offsets, starts, "right") - 1
-        shift = excerpts["start"].to_numpy()[owners] - offsets[owners]
-        bounds = [pa.array(edge + shift, pa.int32()) for edge in (starts, stops)]
-        columns = [*excerpts.select(KEY).take(owners).columns, *bounds, digests]
-        return pa.record_batch(columns, [*KEY, "start", "stop", "digest"])
+        bounds = [pa.array(edge + shifts[owners], pa.int32()) for edge in (starts, stops)]
+        return pa.record_batch([doc[owners], variant[owners], *bounds, digests], [*KEY, "start", "stop", "digest"])
 
     starts, stops = arrays.runs(repeated, offsets)
     yield rows(starts, stops, pa.nulls(len(starts), pa.binary()))
 
-    salted, buffer = excerpts["salted"].to_numpy(zero_copy_only=False).repeat(sizes), data.tobytes()
-    undecided = np.flatnonzero(salted & (is_window > repeated))
+    undecided = np.flatnonzero(excerpts["salted"].to_numpy(zero_copy_only=False).repeat(sizes) & (is_window > repeated))
     for begin in range(0, len(undecided), WINDOWS_PER_EXCERPT):
         starts = undecided[begin : begin + WINDOWS_PER_EXCERPT]
         yield rows(starts, starts + 1, pa.array([xxh3_128_digest(buffer[a : a + length]) for a in starts.tolist()]))
 
 
-def _distinct_window_starts(data: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
-    """The places in a suffix order where a suffix shares fewer than `length` bytes with the one before."""
-    windows, step = sliding_window_view(data, length), max(arrays.SLICE_BYTES // length, 1)
-    differs = np.ones(len(order), bool)
-    for begin in range(1, len(order), step):
-        rows = windows[order[begin - 1 : begin + step]]
-        differs[begin : begin + step] = (rows[1:] != rows[:-1]).any(axis=1)
-    return np.flatnonzero(differs)
+def _later_copies(data: np.ndarray, is_window: np.ndarray, ages: np.ndarray, length: int) -> np.ndarray:
+    """Flag the windows that equal one that is cut alike and whose first whole symbol has a lower age."""
+    symbols = data.view(">u8").astype(np.uint64)
+    order = suffix_array(symbols)
+    places, ages = SYMBOL_BYTES * order.astype(np.int64), ages[order]
+    common = _common_prefixes(data, places, length)
+
+    # Read backwards, the symbols before the suffixes sort so that those with a common ending lie together.
+    endings = symbols[order - 1].byteswap()
+    by_ending = endings.argsort()
+    endings, ending_class = endings[by_ending], np.empty(len(order), np.int64)
+
+    repeated = np.zeros(len(data), bool)
+    for before in range(SYMBOL_BYTES):
+        ending_class[by_ending] = arrays.changes(endings >> np.uint64(8) >> np.uint64(56 - 8 * before)).cumsum()
+        classes = (common < length - before).cumsum() << 32 | ending_class
+        windows = np.flatnonzero(is_window[places - before])
+        windows = windows[classes[windows].argsort(kind="stable")]
+        firsts = np.flatnonzero(arrays.changes(classes[windows]))
+        earliest = np.minimum.reduceat(ages[windows], firsts).repeat(np.diff(firsts, append=len(windows)))
+        repeated[places[windows[ages[windows] > earliest]] - before] = True
+    return repeated
+
+
+def _common_prefixes(data: np.ndarray, places: np.ndarray, limit: int) -> np.ndarray:
+    """How many bytes, up to `limit`, the suffix at each place shares with the one listed before it."""
+    prefixes, step = sliding_window_view(np.pad(data, (0, limit)), limit + 1), max(arrays.SLICE_BYTES // limit, 1)
+    common = np.zeros(len(places), np.int32)
+    for begin in range(1, len(places), step):
+        rows = prefixes[places[begin - 1 : begin + step]]
+        differs = rows[1:] != rows[:-1]
+        differs[:, limit] = True
+        common[begin : begin + step] = differs.argmax(axis=1)
+    return common
 
 
 def _anchors(texts: DataFrame, length: int) -> DataFrame:
-    """Ranges of consecutive windows with one `anchor`, and the number of `places` at which they hold it."""
+    """Ranges of consecutive windows with one `anchor`, and the number of `places` at which they hold it.
+
+    `phase` is such a place's remainder by the size of a symbol. A range comes once for each that it has.
+    """
 
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = (1 << TILE_BITS) - length
@@ -202,9 +242,9 @@ def _anchors(texts: DataFrame, length: int) -> DataFrame:
             for begin in range(0, len(data) - length + 1, step):
                 owners, anchors, *counted = _anchor_ranges(data[begin:][: step + length - 1], offsets - begin, length)
                 columns = [*batch.select(KEY).take(owners).columns, anchors, *(n.astype(np.int32) for n in counted)]
-                yield pa.record_batch(columns, [*KEY, "anchor", "start", "stop", "places"])
+                yield pa.record_batch(columns, [*KEY, "anchor", "start", "stop", "places", "phase"])
 
-    return texts.mapInArrow(find_anchors, f"{KEY_SCHEMA}, anchor BIGINT, start INT, stop INT, places INT")
+    return texts.mapInArrow(find_anchors, f"{KEY_SCHEMA}, anchor BIGINT, start INT, stop INT, places INT, phase INT")
 
 
 def _anchor_ranges(tile: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -224,11 +264,15 @@ def _anchor_ranges(tile: np.ndarray, offsets: np.ndarray, length: int) -> tuple[
     stops, owners = np.append(starts[1:], len(least)), np.searchsorted(offsets, starts, "right") - 1
     whole = starts < limits[owners]
     starts, stops, owners = starts[whole], stops[whole], owners[whole]
-    anchors = hashes[least[starts] & low_bits].view(np.int64)
+    positions = (least[starts] & low_bits).view(np.int64)
+    anchors, phase_bits = hashes[positions].view(np.int64), 1 << (positions - offsets[owners]) % SYMBOL_BYTES
 
     firsts = np.flatnonzero(arrays.changes(anchors) | arrays.changes(owners))
-    places, base = np.diff(firsts, append=len(starts)), offsets[owners[firsts]]
-    return owners[firsts], anchors[firsts], starts[firsts] - base, stops[firsts + places - 1] - base, places
+    phase_sets = np.bitwise_or.reduceat(phase_bits, firsts).astype(np.uint8)
+    runs, phases = np.divmod(np.flatnonzero(np.unpackbits(phase_sets, bitorder="little")), SYMBOL_BYTES)
+    places, firsts = np.diff(firsts, append=len(starts))[runs], firsts[runs]
+    base = offsets[owners[firsts]]
+    return owners[firsts], anchors[firsts], starts[firsts] - base, stops[firsts + places - 1] - base, places, phases
 
 
 def _substring_hashes(data: np.ndarray, width: int) -> np.ndarray:

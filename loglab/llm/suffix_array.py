@@ -1,6 +1,6 @@
 """Suffix sorting by Lyndon groups, after Baier, "Linear-time Suffix Sorting" (2016).
 
-Every suffix has a context, at first its leading byte, and suffixes of equal context form a group.
+Every suffix has a context, at first its leading symbol, and suffixes of equal context form a group.
 Groups are visited from the greatest down. A visited suffix appends its context to that of its
 previous smaller suffix, which thereby moves into a new group just above its old one. In the end
 each context is the suffix's longest Lyndon prefix. The groups are then emitted from the smallest
@@ -17,17 +17,17 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from loglab.llm.arrays import changes, offsets_of
+from loglab.llm.arrays import changes
 
 MIN_LOOKAHEAD = 128
 
 
-def suffix_array(data: np.ndarray) -> np.ndarray:
-    """The starts of all suffixes of a byte array in lexicographic order; a prefix comes first."""
-    # Positions count from 1, between two sentinels that are smaller than every byte.
-    rank = np.zeros(len(data) + 2, np.int32)
-    order = np.empty(len(data) + 1, np.int32)
-    for low, members, tiers, exits in reversed(list(_Groups(data).descend())):
+def suffix_array(symbols: np.ndarray) -> np.ndarray:
+    """The starts of all suffixes of an array of integers in lexicographic order; a prefix comes first."""
+    # Positions count from 1, between two sentinels that are smaller than every symbol.
+    rank = np.zeros(len(symbols) + 2, np.int32)
+    order = np.empty(len(symbols) + 1, np.int32)
+    for low, members, tiers, exits in reversed(list(_Groups(symbols).descend())):
         high = low + len(members)
         order[low:high] = members = members[(tiers.astype(np.int64) << 32 | rank.take(exits)).argsort()]
         rank.put(members, np.arange(low, high))
@@ -40,17 +40,16 @@ class _Groups:
     The contexts of the suffixes not yet visited tile the text; `left` and `right` link them.
     """
 
-    def __init__(self, data: np.ndarray) -> None:
-        sizes = np.bincount(data, minlength=256)
-        firsts = (offsets_of(sizes) + 1).astype(np.int32)
-        positions = np.arange(len(data) + 2, dtype=np.int32)
+    def __init__(self, symbols: np.ndarray) -> None:
+        by_symbol = np.argsort(symbols)
+        firsts = np.concatenate(((0,), np.flatnonzero(changes(symbols[by_symbol])) + 1, (len(symbols) + 1,)))
+        positions = np.arange(len(symbols) + 2, dtype=np.int32)
         self.left, self.right = positions - 1, positions + 1
-        self.group = np.pad(firsts[data], 1)
-        self.member = np.pad(np.argsort(data, kind="stable").astype(np.int32) + 1, (1, 0))
-        self.slot = np.empty_like(self.member)
+        self.member = np.pad(by_symbol.astype(np.int32) + 1, (1, 0))
+        self.group, self.slot, self.end = (np.zeros_like(positions) for _ in range(3))
+        self.group[self.member] = firsts[:-1].repeat(np.diff(firsts))
         self.slot[self.member] = positions[:-1]
-        self.end = np.ones_like(self.member)
-        self.end[firsts[:-1][sizes > 0]] = firsts[1:][sizes > 0]
+        self.end[firsts[:-1]] = firsts[1:]
 
     def descend(self) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """Visit all groups. Each step gives its first slot, and its members with their tiers and exits.
