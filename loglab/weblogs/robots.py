@@ -1,54 +1,75 @@
-"""Telling robots from people without labels, by learning what ordinary addresses look like."""
+"""Telling robots from people without labels.
+
+What is ordinary for each signal is learned from all addresses, and a signal is raised where it lies
+far above that. People raise one signal now and then, by chance; robots raise several at once. A
+mixture of these two classes, fitted by expectation maximisation, gives each signal's weight and
+the odds that an address is a robot.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglab.functions.common import epoch_seconds
+from loglab.functions.common import epoch_seconds, evaluate_once
+from loglab.functions.weblog import parse_compact_time
 from loglab.operators.joins import lookup_join
 from loglab.session import cut_lineage, spool
-from loglab.weblogs.parsing import timed_hits
-
-# Signals on a log scale, each higher for robots, and their weight in the score.
-SIGNALS = {
-    "ln(hits_per_minute)": 0.5,
-    "ln(links_per_hour)": 0.3,
-    "-ln(agent_share)": 0.2,
-}
-# A signal counts up to this many deviations, so that none can convict an address alone.
-MAX_DEVIATIONS = 6.0
-# The least spread assumed for a signal, for logs in which nearly all addresses behave alike.
-MIN_SPREAD = 0.25
+from loglab.weblogs.parsing import all_hits
+
+# Signals on a log scale, each higher for robots, with the least spread that is assumed among people.
+# Most visit in a single hour of their day, yet a working day's worth is still human.
+MACHINE_SIGNALS = {"ln(hits_per_minute)": 0.3, "ln(links_per_hour)": 0.3, "ln(hours_per_day)": 0.6}
+SUPPORTING_SIGNALS = {"ln(hits_per_day)": 0.3, "-ln(agent_share)": 0.3}
+SIGNALS = MACHINE_SIGNALS | SUPPORTING_SIGNALS
+RAISED_DEVIATIONS = 3.5
 INTERQUARTILE_DEVIATIONS = 1.349
 POPULAR_AGENT_SHARE = 0.1
 
+# Where the fit starts: how many imagined people and robots it counts in, and how often each raises a signal.
+PRIOR_ADDRESSES = np.array([200.0, 4.0])
+PRIOR_RATES = np.array([0.02, 0.6])
+FIT_STEPS = 50
 
-def hourly_activity(log_lines: DataFrame) -> DataFrame:
-    """Per address, exact agent and hour: `hits`, active `minutes` and an estimate of distinct `links`.
+
+def daily_activity(log_lines: DataFrame) -> DataFrame:
+    """Per address, exact agent and `day`: `hits`, active `hours` and `minutes`, and each hour's distinct `links`.
 
     Counting per agent keeps the many people behind a gateway from looking like one fast client.
-    Minutes and links are gathered as bits of one number each, so a single aggregation suffices;
-    the links' bits are hashed, and their count levels off at about 270.
+    Lines without a valid stamp have a null day. An hour's minutes are gathered as bits of one number.
     """
-    hits = timed_hits(log_lines).withColumn("minute", F.floor(epoch_seconds(F.col("ts")) / 60))
-    link_bits = "bit_count(bit_or(shiftleft(1L, pmod(hash(link), 64))))"
-    client = ["ip", F.xxhash64("browser").alias("family"), F.xxhash64("user_agent").alias("agent")]
-    return hits.groupBy(*client, F.expr("floor(minute / 60) AS hour")).agg(
-        F.expr("count(*) AS hits"),
-        F.expr("bit_count(bit_or(shiftleft(1L, int(pmod(minute, 60))))) AS minutes"),
-        F.expr(f"-64 * ln(1 - {link_bits} / 65) AS links"),
+    hits = all_hits(log_lines).withColumn("ts", evaluate_once(parse_compact_time(F.col("stamp")))).select(
+        "ip",
+        F.xxhash64("browser").alias("family"),
+        F.xxhash64("user_agent").alias("agent"),
+        F.xxhash64("link").alias("link"),
+        F.floor(epoch_seconds(F.col("ts")) / 60).alias("minute"),
+    )
+    client = ["ip", "family", "agent"]
+    links = hits.groupBy(*client, F.expr("floor(minute / 60) AS hour"), "link").agg(
+        F.expr("count(*) AS hits"), F.expr("bit_or(shiftleft(1L, int(pmod(minute, 60)))) AS minutes")
     )
+    hours = links.groupBy(*client, "hour").agg(
+        F.expr("sum(hits) AS hits"), F.expr("bit_count(bit_or(minutes)) AS minutes"), F.expr("count(*) AS links")
+    )
+    totals = (F.sum(name).alias(name) for name in ("hits", "minutes", "links"))
+    return hours.groupBy(*client, F.expr("floor(hour / 24) AS day")).agg(F.count("*").alias("hours"), *totals)
 
 
 def address_features(log_lines: DataFrame) -> DataFrame:
-    """Per address: `hits`, `n_agents`, `hits_per_minute`, `links_per_hour` and `agent_share`.
+    """Per address: `hits`, `n_agents`, four rates and `agent_share`.
 
-    The rates are per agent and count active time only. The last is how many addresses use the
-    same browsers as this one, relative to the most popular browser.
+    The rates are per agent and count active time only; they are null without any valid stamp. The
+    share is how many addresses use the same browsers as this one, relative to the most popular browser.
     """
-    totals = (F.sum(name).alias(name) for name in ("hits", "minutes", "links"))
-    clients = hourly_activity(log_lines).groupBy("ip", "family", "agent").agg(F.count("*").alias("hours"), *totals)
+    timed = (F.expr(f"sum({name}) FILTER (WHERE day IS NOT NULL) AS {name}") for name in ("hours", "minutes", "links"))
+    clients = daily_activity(log_lines).groupBy("ip", "family", "agent").agg(
+        F.expr("sum(hits) AS hits"),
+        F.expr("sum(hits) FILTER (WHERE day IS NOT NULL) AS timed_hits"),
+        F.expr("nullif(count(day), 0) AS days"),
+        *timed,
+    )
     clients = spool(clients)
     users = spool(clients.groupBy("family").agg(F.count_distinct("ip").alias("users")))
     return (
@@ -57,31 +78,53 @@ def address_features(log_lines: DataFrame) -> DataFrame:
         .agg(
             F.expr("sum(hits) AS hits"),
             F.expr("count(*) AS n_agents"),
-            F.expr("sum(hits) / sum(minutes) AS hits_per_minute"),
+            F.expr("sum(timed_hits) / sum(minutes) AS hits_per_minute"),
             F.expr("sum(links) / sum(hours) AS links_per_hour"),
+            F.expr("sum(hours) / sum(days) AS hours_per_day"),
+            F.expr("sum(timed_hits) / sum(days) AS hits_per_day"),
             F.expr("exp(sum(hits * ln(users)) / sum(hits)) AS agent_share"),
         )
         .withColumn("agent_share", F.col("agent_share") / users.agg(F.max("users")).scalar())
     )
 
 
-def detect_robots(
-    log_lines: DataFrame, threshold: float = 3.5, min_hits: int = 20, max_agents: int = 25
-) -> DataFrame:
-    """Every address that has dated hits, with its features, a `robot_score` and the decision `is_robot`.
+def detect_robots(log_lines: DataFrame, min_hits: int = 20, max_agents: int = 25) -> DataFrame:
+    """Every address with its features, its `robot_score` as log-odds, and `is_robot` where that is positive.
 
-    The median and spread of each signal are learned from all addresses; robots are too few to
-    move either. The score is the weighted number of deviations by which an address lies above
-    the medians. An address with under `min_hits` hits gives too little evidence, and one with
-    over `max_agents` agents that are mostly popular ones is a gateway for people.
+    An address with under `min_hits` hits gives too little evidence, and one with over `max_agents`
+    agents that are mostly popular ones is a gateway. Both count as people, and so does one that is
+    merely busy or has a rare browser, without raising any of the `MACHINE_SIGNALS`.
     """
     features = cut_lineage(address_features(log_lines))
+    gateway = (F.col("n_agents") > max_agents) & (F.col("agent_share") > POPULAR_AGENT_SHARE)
+    raised = _raised_signals(features)
+    suspect = (F.col("hits") >= min_hits) & ~gateway & F.greatest(*raised[: len(MACHINE_SIGNALS)])
+    patterns = features.groupBy(suspect, *raised).count().collect()
+    table = np.array(patterns, float).reshape(-1, len(SIGNALS) + 2)
+    intercept, weights = fit_mixture(table[:, 1:-1], table[:, -1], table[:, 0])
+    score = sum((weight * flag.cast("int") for weight, flag in zip(weights.tolist(), raised)), F.lit(intercept))
+    return features.withColumn("robot_score", score).withColumn("is_robot", suspect & (F.col("robot_score") > 0))
+
+
+def fit_mixture(raised: np.ndarray, addresses: np.ndarray, suspect: np.ndarray) -> tuple[float, np.ndarray]:
+    """From the number of addresses with each pattern of raised signals, the log-odds of a robot as a linear rule."""
+    members = np.zeros((2, len(addresses)))
+    for _ in range(FIT_STEPS):
+        sizes = members.sum(axis=1) + PRIOR_ADDRESSES
+        people, robots = (members @ raised + (PRIOR_ADDRESSES * PRIOR_RATES)[:, None]) / sizes[:, None]
+        quiet = np.log((1 - robots) / (1 - people))
+        intercept, weights = np.log(sizes[1] / sizes[0]) + quiet.sum(), np.log(robots / people) - quiet
+        robotic = suspect / (1 + np.exp(-intercept - raised @ weights))
+        members = np.stack([1 - robotic, robotic]) * addresses
+    return float(intercept), weights
+
+
+def _raised_signals(features: DataFrame) -> list[Column]:
+    """A test for each signal. Robots are too few to move its median or its spread."""
     quartiles = features.selectExpr(*(f"percentile_approx({s}, array(0.25, 0.5, 0.75))" for s in SIGNALS)).first()
-    score = F.lit(0.0)
-    for (signal, weight), learned in zip(SIGNALS.items(), quartiles):
+    tests = []
+    for (signal, least_spread), learned in zip(SIGNALS.items(), quartiles):
         lower, median, upper = learned or (0.0, 0.0, 0.0)
-        deviations = (F.expr(signal) - median) / max((upper - lower) / INTERQUARTILE_DEVIATIONS, MIN_SPREAD)
-        score += weight * F.least(F.greatest(deviations, F.lit(0.0)), F.lit(MAX_DEVIATIONS))
-    gateway = (F.col("n_agents") > max_agents) & (F.col("agent_share") > POPULAR_AGENT_SHARE)
-    is_robot = (F.col("robot_score") >= threshold) & (F.col("hits") >= min_hits) & ~gateway
-    return features.withColumn("robot_score", score).withColumn("is_robot", is_robot)
+        limit = median + RAISED_DEVIATIONS * max((upper - lower) / INTERQUARTILE_DEVIATIONS, least_spread)
+        tests.append(F.coalesce(F.expr(signal) > limit, F.lit(False)))
+    return tests

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from itertools import combinations, count
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -154,7 +155,7 @@ def test_planted_robots_are_found_and_lose_their_votes(spark):
 
 def test_robot_detection_judges_every_address_once(spark, data_dir):
     judged = weblogs.robot_address_detection(spark, data_dir)
-    expected = sql_rows(data_dir, f"{LOG_RELATIONS} SELECT ip, count(*) FROM hits WHERE dt IS NOT NULL GROUP BY ip")
+    expected = sql_rows(data_dir, f"{LOG_RELATIONS} SELECT ip, count(*) FROM hits GROUP BY ip")
     assert bag(judged, "ip", "hits") == Counter(expected)
     assert judged.where("is_robot IS NOT false").count() <= 0.02 * len(expected)
 
@@ -187,3 +188,80 @@ def test_persons_keep_every_flagged_patient(spark, data_dir):
     ((flagged_results,),) = sql_rows(data_dir, f"{LAB_RELATIONS} SELECT coalesce(sum(n_bad), 0) FROM flagged")
     ((all_results,),) = sql_rows(data_dir, f"{LAB_RELATIONS} SELECT count(*) FROM abnormal")
     assert flagged_results <= sum(row.n_bad for row in labs.flagged_persons(spark, data_dir).collect()) <= all_results
+
+
+def test_fast_slow_and_disguised_robots_among_people_and_gateways(spark):
+    pick, lines = random.Random(8), []
+
+    def visit(ip, agent, hits, seconds_apart, links):
+        moment = datetime(2024, 1, 1) + timedelta(seconds=pick.randrange(10 * 86400))
+        for _ in range(hits):
+            moment += timedelta(seconds=pick.expovariate(1 / seconds_apart))
+            lines.append(hit(ip, agent, f"{moment:%Y%m%d%H%M%S}", f"/{pick.randrange(links)}"))
+
+    def browser():
+        return f"{pick.choice(['Chrome', 'Opera', 'Safari'])}/{pick.randrange(30)}"
+
+    for number in range(600):
+        agent = "Lynx/2" if number % 60 == 0 else browser()
+        for _ in range(pick.choice([1, 2, 3, 12])):
+            visit(f"person{number}", agent, pick.randrange(1, 15), 60, 40)
+    for number in range(1500):
+        visit(f"gateway{number % 5}", browser(), pick.randrange(1, 15), 60, 40)
+    for number in range(12):
+        agent = browser() if number % 2 else f"tool{number}/1"
+        visit(f"robot-fast{number}", agent, 200, 3, 10_000)
+        visit(f"robot-slow{number}", agent, 300, 900, 10_000)
+        visit(f"robot-monitor{number}", agent, 300, 600, 1)
+    lines += [hit("robot-wide", stamp="20240101120000", link=f"/{number}") for number in range(3000)]
+
+    judged = {row.ip: row for row in detect_robots(frame(spark, "log_lines", lines)).collect()}
+    found, robots = {ip for ip, row in judged.items() if row.is_robot}, {ip for ip in judged if ip.startswith("robot")}
+    assert len(found & robots) >= 0.95 * max(len(found), len(robots))
+    assert judged["robot-wide"].links_per_hour == 3000
+
+
+def test_a_rare_name_survives_a_wrong_or_missing_phone_and_sisters_stay_apart(spark):
+    rare = "Вышеславцева Аглая Ростиславовна"
+    records = [(1, rare, "000 555 01 01"), (2, rare, "000 555 07 01"), (3, rare, None)]
+    records += [(4, "Иванова Марина Петровна", "000 555 01 44"), (5, "Иванова Карина Петровна", "000 555 01 44")]
+    persons = contacts.match_records(frame(spark, "patients", records))
+    assert sorted(bag(persons, "patient_id", "person_id")) == [(1, 1), (2, 1), (3, 1), (4, 4), (5, 5)]
+
+
+def test_matching_is_precise_and_complete_on_generated_records(spark):
+    pick, ids, records, truth = random.Random(3), count(1), [], defaultdict(list)
+    first_names = "Марина Карина Мария Дарья Алина Алиса Арина Ирина Елена Алена Анна Инна Ольга Вера Нина".split()
+    patronymics = "Петровна Ивановна Олеговна Юрьевна Павловна Львовна Ильинична Глебовна".split()
+
+    def register(person, name, phone):
+        records.append((next(ids), " ".join(name), phone))
+        truth[person].append(records[-1][0])
+
+    def new_phone():
+        return f"000{pick.randrange(10**6, 10**7)}"
+
+    for person in range(480):
+        case = person % 8
+        rare_surname = "".join(pick.choices("бвгджзклмнпрст", k=6)) + "ова"
+        surname = pick.choice(["Иванова", "Смирнова"]) if case in (5, 6) else rare_surname
+        name, phone = [surname, pick.choice(first_names), pick.choice(patronymics)], new_phone()
+        register(person, name, phone)
+        if case == 0:
+            register(person, name, f"{phone[:6]}{(int(phone[6]) + 1) % 10}{phone[7:]}")
+        elif case == 1:
+            register(person, name, None)
+        elif case == 2:
+            register(person, [surname[:3] + surname[4:], *name[1:]], f"+7 {phone}")
+        elif case == 3:
+            register(person, name[::-1], phone[:7] + phone[8] + phone[7] + phone[9])
+        elif case == 4:
+            register(("sister", person), [surname, first_names[first_names.index(name[1]) - 1], name[2]], phone)
+        elif case in (5, 6):
+            register(("namesake", person), name, new_phone() if case == 5 else None)
+
+    found = defaultdict(list)
+    for patient_id, person_id, _ in sorted(contacts.match_records(frame(spark, "patients", records)).collect()):
+        found[person_id].append(patient_id)
+    matched, real = ({pair for group in side.values() for pair in combinations(group, 2)} for side in (found, truth))
+    assert len(matched & real) >= 0.95 * max(len(matched), len(real))
