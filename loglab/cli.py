@@ -15,24 +15,26 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from loglab.jobs import lab_database, lab_reports, lab_upserts, log_loads, log_summaries, workbook_loads
+from loglab.jobs import lab_database, lab_reports, lab_revisions, lab_upserts, log_loads, log_summaries, workbook_loads
 from loglab.operators.gates import DataQualityError
 from loglab.plans import labs, loads, steps, streams, weblogs
 from loglab.session import session_builder
 from loglab.sources.database import Database
-from loglab.sources.files import INPUT_SCHEMAS, scan_raw_lines, stream_parquet
-from loglab.sources.workbooks import read_workbook_folder, watch_workbook_folder
+from loglab.sources.files import INPUT_SCHEMAS, file_stream_options, names_table, scan_raw_lines, stream_parquet
+from loglab.sources.workbooks import read_workbook_folder
 from loglab.streaming import labs as lab_streams
 from loglab.streaming import weblogs as log_streams
 from loglab.streaming.sink import StreamOptions
 
 JOBS = (
     log_loads.load_log_report,
+    log_loads.load_log_database,
     log_loads.load_log_detail,
     log_loads.load_if_clean,
     log_loads.load_batches,
     log_loads.load_new_deliveries,
     log_loads.backfill_dates,
+    log_loads.reconcile_detail,
     log_summaries.update_browser_report,
     log_summaries.update_visitor_sketches,
     lab_reports.run_strict_report,
@@ -41,12 +43,17 @@ JOBS = (
     lab_reports.gate_sheets,
     lab_upserts.update_flagged_patients,
     lab_upserts.merge_latest_results,
+    lab_revisions.store_decoded,
+    lab_revisions.revise_catalog,
     lab_database.import_patients,
     lab_database.run_database_report,
+    lab_database.run_strict_database_report,
+    lab_database.report_workbooks_to_database,
     workbook_loads.ingest_workbooks,
     workbook_loads.report_workbooks_strict,
     workbook_loads.report_workbooks_lenient,
     workbook_loads.merge_resent_workbooks,
+    workbook_loads.notify_corrections,
     log_streams.stream_log_detail,
     log_streams.stream_browser_report,
     log_streams.stream_region_traffic,
@@ -65,7 +72,6 @@ SOURCES = {
     "catalog": "test_catalog",
     "patients": "patients",
     "workbooks": "lab_workbooks",
-    "workbook_stream": "lab_workbooks",
 }
 
 
@@ -135,6 +141,8 @@ def execute(spark: SparkSession, args: argparse.Namespace) -> None:
         result.awaitTermination()
     elif isinstance(result, DataFrame):
         result.show(truncate=60)
+    elif result is not None:
+        print(result)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -148,24 +156,31 @@ def main(argv: Sequence[str] | None = None) -> None:
             raise SystemExit(f"Nothing was stored. {error}") from error
 
 
-def open_source(spark: SparkSession, table: str, location: str, streaming: bool = False) -> DataFrame:
+def open_source(spark: SparkSession, table: str, location: str) -> DataFrame:
     """An input from a `.parquet` path, a catalog table, or a folder of .xlsx or text files."""
+    if names_table(spark, location):
+        return spark.table(location)
     is_parquet = location.rstrip("/").endswith(".parquet")
-    if not is_parquet and "/" not in location:
-        return (spark.readStream if streaming else spark.read).table(location)
     if not is_parquet and table == "lab_workbooks":
-        return (watch_workbook_folder if streaming else read_workbook_folder)(spark, location)
-    if streaming:
-        return stream_parquet(spark, location, table)
+        return read_workbook_folder(spark, location)
     if not is_parquet and table in ("log_lines", "ip_lines"):
         return scan_raw_lines(spark, location)
     return spark.read.schema(INPUT_SCHEMAS[table]).parquet(location)
 
 
+def open_stream(spark: SparkSession, table: str, location: str, max_files_per_batch: int | None) -> DataFrame:
+    """An input as a stream, from a catalog table or a path of Parquet files."""
+    if names_table(spark, location):
+        return spark.readStream.options(**file_stream_options(max_files_per_batch)).table(location)
+    return stream_parquet(spark, location, table, max_files_per_batch)
+
+
 def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag = "--" + parameter.name.replace("_", "-")
     if parameter.name in SOURCES:
         command.add_argument(flag, required=True, metavar="SOURCE", help=f"path or table of {SOURCES[parameter.name]}")
+        if parameter.name.endswith("_stream"):
+            command.add_argument("--max-files-per-batch", type=int, help="otherwise a backlog becomes one batch")
     elif parameter.name == "database":
         command.add_argument("--jdbc-url", required=True)
         command.add_argument("--jdbc-options", type=read_json, default={}, help="JSON file with user and password")
@@ -180,8 +195,10 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 
 def _argument(spark: SparkSession, args: argparse.Namespace, name: str) -> object:
+    if name.endswith("_stream"):
+        return open_stream(spark, SOURCES[name], getattr(args, name), args.max_files_per_batch)
     if name in SOURCES:
-        return open_source(spark, SOURCES[name], getattr(args, name), name.endswith("_stream"))
+        return open_source(spark, SOURCES[name], getattr(args, name))
     if name == "database":
         return Database(args.jdbc_url, args.jdbc_options, args.connections)
     if name == "options":

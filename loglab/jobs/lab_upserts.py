@@ -11,6 +11,7 @@ from loglab.labs.decoding import abnormal_results
 from loglab.labs.retests import ARRIVAL_ORDER, SERIES
 from loglab.labs.tallies import MIN_BAD
 from loglab.operators.relational import count_by, distinct_on, filter_not_null
+from loglab.sources.deliveries import take_new
 from loglab.sources.files import INPUT_SCHEMAS
 from loglab.sources.keyed import KeyedTable
 from loglab.sources.runs import Run
@@ -33,7 +34,8 @@ def update_flagged_patients(
     spark = results.sparkSession
     table = KeyedTable(flagged_table, ["patient_id"]).ensure(spark, FLAGGED_TABLE, shown="flagged_run IS NOT NULL")
     run = Run.begin(spark, table.changes, "flagged_patients")
-    added = count_by(abnormal_results(run.take_new(results, received_before), catalog), ["patient_id"], "added")
+    sheets = take_new(run, results, "sheet_id", received_before)
+    added = count_by(abnormal_results(sheets, catalog), ["patient_id"], "added")
     n_bad = "added + coalesce(stored.n_bad, 0)"
     updated = table.with_stored(added, run).selectExpr(
         "patient_id",

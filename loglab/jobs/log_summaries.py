@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from loglab.operators.joins import narrow_history
+from loglab.sources.deliveries import take_new
 from loglab.sources.keyed import KeyedTable
 from loglab.sources.runs import Run, ensure_run_table
 from loglab.sources.tables import read_table
@@ -14,6 +15,8 @@ from loglab.weblogs.browsers import cast_votes, count_votes, winners
 from loglab.weblogs.parsing import all_hits
 from loglab.weblogs.sketches import daily_sketches
 
+BROWSER_COUNT_TABLE = "region STRING, browser STRING, use_count BIGINT"
+
 
 def update_browser_report(
     log_lines: DataFrame,
@@ -25,20 +28,24 @@ def update_browser_report(
 ) -> None:
     """Count the new deliveries' votes and merge the winners that change into the report.
 
-    `vote_table` remembers each address and browser that has voted, so none votes twice. The
-    winners that each run added or removed stay in `<report_table>_changes`.
+    `vote_table` remembers each address and browser that has voted, so none votes twice, and
+    `<vote_table>_counts` keeps the totals, so none is counted twice. The winners that each run added
+    or removed stay in `<report_table>_changes`.
     """
     spark = log_lines.sparkSession
     report = KeyedTable(report_table, ("region", "browser")).ensure(spark, "region STRING, browser STRING")
+    counts = KeyedTable(f"{vote_table}_counts", report.keys).ensure(spark, BROWSER_COUNT_TABLE)
     ensure_run_table(spark, vote_table, "ip STRING, browser STRING, region STRING")
     run = Run.begin(spark, report.changes, "browser_report")
 
-    votes = cast_votes(all_hits(run.take_new(log_lines, received_before)), ip_lines)
+    votes = cast_votes(all_hits(take_new(run, log_lines, "batch_id", received_before)), ip_lines)
     votes, counted = narrow_history(votes, run.earlier_rows(vote_table).drop("region"), ["ip", "browser"])
     # An anti join would be pushed below the deduplication, where it would shuffle every line.
     run.append(votes.join(counted, ["ip", "browser"], "left").where("run_id IS NULL"), vote_table)
-    report.sync(winners(count_votes(read_table(spark, vote_table))).drop("use_count"), run)
+    counts.add(count_votes(run.own_rows(vote_table)), run)
+    report.sync(winners(read_table(spark, counts.name)).drop("use_count"), run)
     run.finish()
+    counts.compact_if_long(run)
 
 
 def update_visitor_sketches(
@@ -48,6 +55,7 @@ def update_visitor_sketches(
     spark = log_lines.sparkSession
     table = KeyedTable(sketch_table, ("region", "dt")).ensure(spark, "region STRING, dt DATE, sketch BINARY")
     run = Run.begin(spark, table.changes, "visitor_sketches")
-    fresh = table.with_stored(daily_sketches(run.take_new(log_lines, received_before), ip_lines), run)
+    fresh = table.with_stored(daily_sketches(take_new(run, log_lines, "batch_id", received_before), ip_lines), run)
     table.merge(fresh.selectExpr(*table.keys, "coalesce(hll_union(sketch, stored.sketch), sketch) AS sketch"), run)
     run.finish()
+    table.compact_if_long(run)

@@ -19,7 +19,8 @@ from loglab.labs.decoding import decode_lenient, decode_strict, filter_abnormal
 from loglab.labs.tallies import MIN_BAD, MIN_ROWS, having_min_bad
 from loglab.operators.copies import expand_copies
 from loglab.operators.joins import lookup_join, salted_join
-from loglab.operators.relational import count_by, filter_not_null, large_groups
+from loglab.operators.relational import count_by, filter_not_null
+from loglab.session import spool
 
 # The report's columns with their stored headers, and their widths in the lenient report's table.
 REPORT_HEADERS = {"phone": "Телефон", "name": "Имя", "test": "Анализ", "verdict": "Заключение"}
@@ -71,20 +72,31 @@ def lenient_findings(
 
     `test` is the code. Junk helps to flag a patient but is not listed.
     """
-    patient = [*scope, "patient_id"]
-    verdict = F.col("verdict")
-    # All of a patient's unlisted results collapse into one row with a null finding.
-    finding = F.when(V.is_abnormal(verdict), F.struct("test_code", "verdict")).alias("finding")
-    findings = (
-        filter_not_null(decoded, "patient_id")
-        .groupBy(*patient, finding)
-        .agg(F.count("*").alias("copies"), F.count_if(V.is_bad_lenient(verdict) & ~F.col("lookup_failed")).alias("bad"))
-    )
-    everything = Window.partitionBy(*patient)
-    tallied = findings.withColumns({"n_rows": F.sum("copies").over(everything), "n_bad": F.sum("bad").over(everything)})
-    listed = having_min_bad(tallied, min_bad).where(f"n_rows >= {min_rows} AND finding IS NOT NULL")
-    report = _with_contacts(listed.selectExpr("*", "finding.*", "finding.test_code AS test"), patients, scope)
-    return report.withColumn("reason", first_reason(width_rules(REPORT_WIDTHS)))
+    return _listed_findings(_tally_findings(decoded, min_rows, min_bad, scope).where("listed"), patients, scope)
+
+
+def lenient_outcome(
+    decoded: DataFrame,
+    patients: DataFrame,
+    min_rows: int = MIN_ROWS,
+    min_bad: int = MIN_BAD,
+    scope: Sequence[str] = (),
+    apart: Sequence[str] = (),
+) -> tuple[DataFrame, DataFrame]:
+    """The `lenient_findings`, and the numbers that would have to be judged but have no range, with a `reason`.
+
+    Each takes one pass over the results. Findings that differ in the columns named in `apart` keep
+    them and are not counted together.
+    """
+    tallied = spool(_tally_findings(decoded, min_rows, min_bad, scope, apart).where("listed OR failed > 0"))
+    unranged = semi_join_patients(spool(decoded.where("lookup_failed")), tallied.where("failed > 0"), scope)
+    findings = _listed_findings(tallied.where("listed"), patients, [*scope, *apart])
+    return findings, unranged.withColumn("reason", F.lit("unknown_code"))
+
+
+def smallest_phones(patients: DataFrame) -> DataFrame:
+    """One `phone` per `patient_id`: the smallest of its contact rows."""
+    return _contacts(patients).groupBy("patient_id").agg(F.min("phone").alias("phone"))
 
 
 def invalid_results(decoded: DataFrame) -> DataFrame:
@@ -92,15 +104,6 @@ def invalid_results(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("verdict") == V.INVALID).withColumn("reason", F.lit("invalid_value"))
 
 
-def unknown_numbers(
-    results: DataFrame, decoded: DataFrame, min_rows: int = MIN_ROWS, scope: Sequence[str] = ()
-) -> DataFrame:
-    """The numbers that the lenient job would have to judge but has no range for, with their `reason`."""
-    judged_patients = large_groups(results, [*scope, "patient_id"], min_rows)
-    failed = semi_join_patients(decoded.where("lookup_failed"), judged_patients, scope)
-    return failed.withColumn("reason", F.lit("unknown_code"))
-
-
 def lab_report_strict(results: DataFrame, catalog: DataFrame, patients: DataFrame, min_bad: int = MIN_BAD) -> DataFrame:
     """`phone`, `name`, `test` and `verdict` by the strict rules. Invalid values are not counted."""
     return report_rows(strict_findings(decode_strict(results, catalog), patients, min_bad))
@@ -152,6 +155,29 @@ def unreachable_patients(abnormal: DataFrame, patients: DataFrame, min_bad: int
     return filter_not_null(flagged.select("patient_id", reason.alias("reason"), "n_bad", "last_abnormal_at"), "reason")
 
 
+def _tally_findings(
+    decoded: DataFrame, min_rows: int, min_bad: int, scope: Sequence[str], apart: Sequence[str] = ()
+) -> DataFrame:
+    """The counted results of patients with enough of them: whether they are `listed`, and how many `failed`."""
+    patient, verdict, failed = [*scope, "patient_id"], F.col("verdict"), F.col("lookup_failed")
+    # All of a patient's unlisted results collapse into one row with a null finding.
+    finding = F.when(V.is_abnormal(verdict), F.struct("test_code", "verdict", *apart)).alias("finding")
+    findings = filter_not_null(decoded, "patient_id").groupBy(*patient, finding).agg(
+        F.count("*").alias("copies"),
+        F.count_if(V.is_bad_lenient(verdict) & ~failed).alias("bad"),
+        F.count_if(failed).alias("failed"),
+    )
+    everything = Window.partitionBy(*patient)
+    listed = (F.sum("bad").over(everything) >= min_bad) & F.isnotnull("finding")
+    tallied = findings.withColumns({"n_rows": F.sum("copies").over(everything), "listed": listed})
+    return tallied.where(F.col("n_rows") >= min_rows)
+
+
+def _listed_findings(tallied: DataFrame, patients: DataFrame, scope: Sequence[str]) -> DataFrame:
+    report = _with_contacts(tallied.selectExpr("*", "finding.*", "finding.test_code AS test"), patients, scope)
+    return report.withColumn("reason", first_reason(width_rules(REPORT_WIDTHS)))
+
+
 def _contacts(patients: DataFrame) -> DataFrame:
     return filter_not_null(patients, "id").selectExpr("id AS patient_id", "name", "phone")
 

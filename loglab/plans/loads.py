@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglab.jobs import lab_reports, lab_upserts, log_loads, log_summaries, workbook_loads
-from loglab.labs.reports import HEADER_COLUMNS, REPORT_HEADERS
+from loglab.labs.reports import HEADER_COLUMNS
 from loglab.operators.relational import count_by, project_rename
 from loglab.plans.labs import LAB_INPUTS, REPORT_INPUTS
 from loglab.plans.weblogs import LOG_INPUTS
 from loglab.session import cut_lineage, scratch_folder, scratch_tables
+from loglab.sources.deliveries import land_deliveries
 from loglab.sources.files import read_input, read_inputs
 from loglab.sources.tables import read_table
-from loglab.sources.workbooks import read_export
 from loglab.weblogs.audits import punctual_lines
 from loglab.weblogs.sketches import rolling_visitors
 
@@ -56,7 +56,7 @@ def log_detail_incremental(
     As a recovery drill, `stopped_run` is abandoned after its writes and then started again.
     """
     tables = scratch_tables(spark, "detail", "quarantine")
-    inputs = read_inputs(spark, data_dir, *LOG_INPUTS)
+    inputs = _landed(spark, data_dir, "log_lines"), read_input(spark, data_dir, "ip_lines")
     for run_no, cutoff in enumerate(runs, 1):
         if run_no == stopped_run:
             log_loads.write_new_deliveries(*inputs, **tables, received_before=cutoff)
@@ -82,7 +82,7 @@ def log_detail_backfill(
 def browser_report_upsert(spark: SparkSession, data_dir: str, runs: Schedule = MONTHLY_RUNS) -> DataFrame:
     """Keep the browser report current run by run; return the winners that each run added or removed."""
     tables = scratch_tables(spark, "report", "vote")
-    inputs = read_inputs(spark, data_dir, *LOG_INPUTS)
+    inputs = _landed(spark, data_dir, "log_lines"), read_input(spark, data_dir, "ip_lines")
     for cutoff in runs:
         log_summaries.update_browser_report(*inputs, **tables, received_before=cutoff)
     return read_table(spark, f"{tables['report_table']}_changes").selectExpr(
@@ -123,7 +123,7 @@ def lab_sheet_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def flagged_patients_upsert(spark: SparkSession, data_dir: str, runs: Schedule = MONTHLY_RUNS) -> DataFrame:
     """Keep the list of flagged patients current run by run; return it."""
     tables = scratch_tables(spark, "flagged")
-    inputs = read_inputs(spark, data_dir, *LAB_INPUTS)
+    inputs = _landed(spark, data_dir, "lab_results"), read_input(spark, data_dir, "test_catalog")
     for cutoff in runs:
         lab_upserts.update_flagged_patients(*inputs, **tables, received_before=cutoff)
     return read_table(spark, tables["flagged_table"])
@@ -143,7 +143,7 @@ def latest_result_upsert(spark: SparkSession, data_dir: str, n_runs: int = 3) ->
 def workbook_resend_merge(spark: SparkSession, data_dir: str, runs: Schedule = MONTHLY_RUNS) -> DataFrame:
     """Merge the delivered files run by run; return the rows of each file's newest accepted version."""
     tables = scratch_tables(spark, "result", "register")
-    workbooks = read_input(spark, data_dir, "lab_workbooks")
+    workbooks = _landed(spark, data_dir, "lab_workbooks")
     for cutoff in runs:
         workbook_loads.merge_resent_workbooks(workbooks, **tables, received_before=cutoff)
     return read_table(spark, tables["result_table"]).select(
@@ -155,6 +155,18 @@ def workbook_export_by_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the strict report as workbooks per test code; return the rows read back from the files."""
     tables, folder = scratch_tables(spark, "manifest"), scratch_folder(spark, "export")
     inputs = read_inputs(spark, data_dir, *REPORT_INPUTS)
-    run_id = lab_reports.export_by_test(*inputs, **tables, export_folder=folder)
-    manifest = read_table(spark, tables["manifest_table"]).where(f"run_id = {run_id}").drop("run_id")
-    return read_export(manifest, lab_reports.run_folder(folder, run_id), REPORT_HEADERS, index=True)
+    exported = lab_reports.export_by_test(*inputs, **tables, export_folder=folder)
+    return lab_reports.read_report_export(spark, tables["manifest_table"], exported, index=True)
+
+
+def workbook_correction_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each re-sent file with its previous version; return the findings added or withdrawn."""
+    tables = scratch_tables(spark, "notice", "register")
+    inputs = read_inputs(spark, data_dir, "lab_workbooks", "test_catalog", "patients")
+    workbook_loads.notify_corrections(*inputs, **tables)
+    return read_table(spark, tables["notice_table"]).drop("run_id")
+
+
+def _landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input in files by day of arrival, so that each incremental run opens only its own."""
+    return land_deliveries(read_input(spark, data_dir, name), scratch_folder(spark, name))

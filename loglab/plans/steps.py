@@ -214,10 +214,15 @@ def stage_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ensure_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log detail in a width-limited table, which keeps its rows when it is ensured again."""
-    (name,) = scratch_tables(spark, "detail").values()
+    """The log detail in a width-limited table, which keeps its rows when it is ensured again.
+
+    The rows that do not fit are stored in a second table, with their reason.
+    """
+    name, refused_table = scratch_tables(spark, "detail", "refused").values()
+    rows = detail.log_detail(*read_inputs(spark, data_dir, *LOG_INPUTS))
     tables.ensure_table(spark, name, PLAIN_DETAIL_TABLE)
-    tables.append_table(detail.log_detail(*read_inputs(spark, data_dir, *LOG_INPUTS)), name)
+    tables.ensure_table(spark, refused_table, tables.columns_of(rows))
+    tables.write_fanout(rows, {name: detail.storable, refused_table: detail.refused}, check_widths=False)
     tables.ensure_table(spark, name, PLAIN_DETAIL_TABLE)
     return tables.read_table(spark, name)
 
@@ -233,12 +238,14 @@ def append_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows per region of a detail table and a table of winners, both filled from one pass."""
-    detail_table, winner_table = scratch_tables(spark, "detail", "winner").values()
+    """The rows per region of a detail table and a table of winners, filled from one pass with the quarantine."""
+    detail_table, winner_table, refused_table = scratch_tables(spark, "detail", "winner", "refused").values()
+    pairs = detail.judge_pairs(*read_inputs(spark, data_dir, *LOG_INPUTS))
     tables.ensure_table(spark, detail_table, PLAIN_DETAIL_TABLE)
     tables.ensure_table(spark, winner_table, "region STRING, browser STRING")
-    pairs = detail.judge_pairs(*read_inputs(spark, data_dir, *LOG_INPUTS)).where("reason IS NULL")
-    tables.write_fanout(pairs, {detail_table: lambda rows: rows, winner_table: detail.judge_winners})
+    tables.ensure_table(spark, refused_table, tables.columns_of(pairs))
+    outputs = {detail_table: detail.storable, winner_table: detail.judge_winners, refused_table: detail.refused}
+    tables.write_fanout(pairs, outputs, check_widths=False)
     detail_rows = relational.count_by(tables.read_table(spark, detail_table), ["region"], "detail_rows")
     winner_rows = relational.count_by(tables.read_table(spark, winner_table), ["region"], "winner_rows")
     return detail_rows.join(winner_rows, "region")

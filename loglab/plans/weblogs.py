@@ -78,6 +78,11 @@ def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.visitor_sessions(*read_inputs(spark, data_dir, *LOG_INPUTS))
 
 
+def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each region's new visitors of a week come back in later weeks."""
+    return traffic.visitor_retention(*read_inputs(spark, data_dir, *LOG_INPUTS))
+
+
 def log_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late and repeated lines per date, to tell which dates need a backfill."""
     return audits.delivery_audit(read_input(spark, data_dir, "log_lines"))

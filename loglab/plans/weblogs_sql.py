@@ -34,7 +34,15 @@ WITH fields AS (
 
 PARSED_LINES = f"{LOG_RELATIONS} SELECT batch_id, ip, dt, link, user_agent, browser FROM lines"
 
-LOG_DETAIL = f"{LOG_RELATIONS} SELECT dt, link, user_agent, region FROM detail"
+LOG_DETAIL = f"""{LOG_RELATIONS}
+SELECT dt, link, user_agent, region,
+       CASE WHEN dt IS NULL THEN 'bad_stamp' WHEN length(link) > 50 THEN 'long_link'
+            WHEN length(user_agent) > 200 THEN 'long_user_agent'
+            WHEN length(region) > 30 THEN 'long_region' END AS reason
+FROM pairs
+"""
+
+STORED_DETAIL = f"{LOG_RELATIONS} SELECT dt, link, user_agent, region FROM detail"
 
 REJECTED_LINES = f"""{LOG_RELATIONS}
 SELECT batch_id, data,
@@ -139,3 +147,14 @@ SELECT ip, n_listings, n_regions, voting_region, count(data) AS hits,
        count(data) * (n_listings - 1) AS extra_rows
 FROM repeated LEFT JOIN hits USING (ip) GROUP BY ip, n_listings, n_regions, voting_region
 """
+
+COHORT_RETENTION = f"""{LOG_RELATIONS}, weeks AS (
+    SELECT ip, region, CAST(date_trunc('week', dt) AS DATE) AS week, min(week) OVER (PARTITION BY ip) AS cohort_week
+    FROM located WHERE dt IS NOT NULL
+), cohorts AS (
+    SELECT region, cohort_week, count(DISTINCT ip) AS cohort_size FROM weeks GROUP BY ALL
+)
+SELECT region, cohort_week, CAST((week - cohort_week) // 7 AS INT) AS weeks_later, count(DISTINCT ip) AS visitors,
+       cohort_size, visitors / cohort_size AS retention
+FROM weeks JOIN cohorts USING (region, cohort_week) GROUP BY region, cohort_week, week, cohort_size
+"""

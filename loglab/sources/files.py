@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 INPUT_SCHEMAS = {
@@ -43,8 +44,16 @@ def file_stream_options(max_files_per_batch: int | None) -> dict[str, str]:
     return {"maxFileAge": "36500d", **limit}
 
 
+def names_table(spark: SparkSession, source: str) -> bool:
+    """Whether `source` is the name of an existing table, rather than a path."""
+    try:
+        return "/" not in source and spark.catalog.tableExists(source)
+    except AnalysisException:
+        return False
+
+
 def scan_raw_lines(spark: SparkSession, source: str) -> DataFrame:
-    """Raw lines as the column `data`, from text files or, if `source` has no slash, from a table."""
-    if "/" in source:
-        return spark.read.text(source, recursiveFileLookup=True).toDF("data")
-    return spark.table(source).select("data")
+    """Raw lines as the column `data`, from the table of that name if there is one, else from text files."""
+    if names_table(spark, source):
+        return spark.table(source).select("data")
+    return spark.read.text(source, recursiveFileLookup=True).toDF("data")

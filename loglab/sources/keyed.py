@@ -12,6 +12,8 @@ from loglab.operators.joins import narrow_history
 from loglab.sources.runs import Run, ensure_run_table
 from loglab.sources.tables import list_partitions, retire_partitions
 
+MAX_RUNS_KEPT = 12
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -40,6 +42,11 @@ class KeyedTable:
         """The rows as they were when the run began."""
         return self._resolve(run.earlier_rows(self.changes))
 
+    def before_among(self, wanted: DataFrame, run: Run) -> DataFrame:
+        """Like `before`, for the rows that match one of `wanted`, which has some of the key's columns."""
+        wanted, history = narrow_history(wanted, run.earlier_rows(self.changes), wanted.columns)
+        return self._resolve(history.join(wanted, wanted.columns, "left_semi"))
+
     def with_stored(self, rows: DataFrame, run: Run) -> DataFrame:
         """Add to rows with distinct keys the struct `stored`: their key's row before the run, or null."""
         rows, history = narrow_history(rows, run.earlier_rows(self.changes), self.keys)
@@ -80,6 +87,11 @@ class KeyedTable:
         # Oldest first, so that a stop in between cannot bring a deleted row back.
         retire_partitions(spark, self.changes, [{"run_id": str(number)} for number in numbers if number < run.id])
 
+    def compact_if_long(self, run: Run) -> None:
+        """After a finished run, compact the table if its history spans more than `MAX_RUNS_KEPT` runs."""
+        if run.id > MAX_RUNS_KEPT and len(list_partitions(run.spark, self.changes)) > MAX_RUNS_KEPT:
+            self.compact(run.spark, run.main_table)
+
     def _resolve(self, history: DataFrame) -> DataFrame:
         return history.sparkSession.sql(self._newest("{history}"), history=history)
 

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,11 +23,16 @@ from loglab.sources.tables import (
 SERIES = "loglab.series"
 LAST_RUN = "loglab.last_run"
 OPEN_TABLES = "loglab.open_tables"
+ATTEMPT = "loglab.attempt"
 PROGRESS = "loglab.progress."
 # The property that ties every written table to the series that numbers its runs.
 NUMBERED_BY = "loglab.numbered_by"
 
 
+class OvertakenError(RuntimeError):
+    """Another run began on the same main table and has taken back this one's rows."""
+
+
 def ensure_run_table(spark: SparkSession, name: str, columns: str, partition_by: Sequence[str] = ()) -> None:
     """Create a table that is partitioned by `run_id`, and then by the given columns, if it is missing."""
     ensure_table(spark, name, f"{columns}, run_id INT", ("run_id", *partition_by))
@@ -39,7 +44,8 @@ class Run:
 
     The number follows that of the last finished run on the job's main table. So a run that was
     stopped begins again under the same number, with its partitions emptied, while a job that
-    finished gets a new number and appends. A main table takes one run at a time.
+    finished gets a new number and appends. A main table takes one run at a time: one that another
+    has overtaken raises `OvertakenError` instead of writing on or recording that it is done.
 
     `progress` starts as the mark that the job's last finished run left, and is saved by `finish`.
     """
@@ -50,6 +56,7 @@ class Run:
     series: str
     id: int
     progress: str | None
+    attempt: str = field(default_factory=lambda: uuid.uuid4().hex)
     written: list[str] = field(default_factory=list)
 
     @classmethod
@@ -58,32 +65,15 @@ class Run:
         saved = table_properties(spark, main_table)
         series, last_run = saved.get(SERIES, uuid.uuid4().hex), int(saved.get(LAST_RUN, 0))
         run = cls(spark, main_table, job, series, last_run + 1, saved.get(PROGRESS + job))
+        set_table_properties(spark, main_table, {SERIES: series, ATTEMPT: run.attempt})
         for table in filter(spark.catalog.tableExists, saved.get(OPEN_TABLES, "").split()):
             if table_properties(spark, table).get(NUMBERED_BY) == series:
                 empty_partition(spark, table, {"run_id": run.id})
         return run
 
-    def take_new(self, deliveries: DataFrame, received_before: datetime | None = None) -> DataFrame:
-        """The rows received since the job's last run and before the given time, or up to now.
-
-        The mark moves to just after the newest row taken, so a repeated run gets no rows and a
-        cutoff in the future skips none. This relies on `received_at` being stamped on arrival. If
-        deliveries are partitioned by `received_date`, those of earlier days are not even opened.
-        """
-        if self.progress is not None:
-            deliveries = deliveries.where(f"received_at >= TIMESTAMP_NTZ '{self.progress}'")
-            if "received_date" in deliveries.columns:
-                deliveries = deliveries.where(f"received_date >= date('{self.progress}')")
-        if received_before is not None:
-            deliveries = deliveries.where(f"received_at < TIMESTAMP_NTZ '{received_before.isoformat()}'")
-        mark = deliveries.selectExpr("string(max(received_at) + INTERVAL 1 MICROSECOND)").first()[0]
-        if mark is None:
-            return deliveries.limit(0)
-        self.progress = mark
-        return deliveries.where(f"received_at < TIMESTAMP_NTZ '{mark}'")
-
     def append(self, df: DataFrame, table: str) -> None:
         """Add rows to this run's partition of a table."""
+        self._assert_current()
         if table not in self.written:
             self._claim(table)
         append_table(df, table, {"run_id": self.id})
@@ -103,15 +93,35 @@ class Run:
 
     def finish(self) -> None:
         """Record the run as done, together with its progress, in one catalog update."""
+        self._assert_current()
         mark = {} if self.progress is None else {PROGRESS + self.job: self.progress}
         set_table_properties(self.spark, self.main_table, {LAST_RUN: str(self.id), OPEN_TABLES: "", **mark})
 
+    def _assert_current(self) -> None:
+        if table_properties(self.spark, self.main_table).get(ATTEMPT) != self.attempt:
+            # Rows of this attempt may lie among the other's by now, so that one must not finish either.
+            set_table_properties(self.spark, self.main_table, {ATTEMPT: ""})
+            raise OvertakenError(f"Run {self.id} on {self.main_table} overlapped with another; start it again.")
+
     def _claim(self, table: str) -> None:
         """Note a table before writing to it, after making sure that a restart could only take back own rows."""
         numbered_by = table_properties(self.spark, table).get(NUMBERED_BY)
         if numbered_by not in (None, self.series):
             raise ValueError(f"The runs in {table} are not numbered by {self.main_table}; use a separate table.")
         self.written.append(table)
-        set_table_properties(self.spark, self.main_table, {SERIES: self.series, OPEN_TABLES: " ".join(self.written)})
+        set_table_properties(self.spark, self.main_table, {OPEN_TABLES: " ".join(self.written)})
         if numbered_by is None:
             set_table_properties(self.spark, table, {NUMBERED_BY: self.series})
+
+
+@contextmanager
+def quarantined(refused: DataFrame, table: str | None, job: str) -> Iterator[None]:
+    """Store refused rows, if there is a table for them, in a run that finishes only if the block does."""
+    if table is None:
+        yield
+        return
+    ensure_run_table(refused.sparkSession, table, columns_of(refused))
+    run = Run.begin(refused.sparkSession, table, job)
+    run.append(refused, table)
+    yield
+    run.finish()

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loglab.functions.common import quoted
 from loglab.operators.gates import assert_widths
-from loglab.session import cached
+from loglab.session import spooled
 
 
 def varchar_columns(widths: Mapping[str, int]) -> str:
@@ -65,16 +65,20 @@ def write_fanout(
     shared: DataFrame,
     outputs: Mapping[str, Callable[[DataFrame], DataFrame]],
     append: Callable[[DataFrame, str], None] = append_table,
+    check_widths: bool = True,
 ) -> None:
     """Fill several tables from one computation of `shared`.
 
-    `outputs` maps each table to the transform that derives its rows. No transaction spans the
-    tables, so the rows for all of them are checked against their widths before the first write.
+    `outputs` maps each table to the transform that derives its rows. `shared` passes through the
+    shared folder, so each output reads only the columns that it needs. No transaction spans the
+    tables, so the rows for all of them are checked against their widths before the first write,
+    unless the caller has already set aside those that do not fit.
     """
-    with cached(shared):
-        frames = {name: transform(shared) for name, transform in outputs.items()}
-        for name, rows in frames.items():
-            assert_widths(rows, table_widths(shared.sparkSession, name), name)
+    with spooled(shared) as stored:
+        frames = {name: transform(stored) for name, transform in outputs.items()}
+        if check_widths:
+            for name, rows in frames.items():
+                assert_widths(rows, table_widths(shared.sparkSession, name), name)
         for name, rows in frames.items():
             append(rows, name)
 

@@ -10,15 +10,17 @@ from loglab.jobs.workbook_loads import RESULT_TABLE, only_accepted, register_wor
 from loglab.labs.audits import daily_quality
 from loglab.labs.decoding import abnormal_results, decode_strict
 from loglab.labs.intake import judge_workbooks, read_result_cells, result_rows
-from loglab.labs.reports import invalid_results
+from loglab.labs.reports import invalid_results, smallest_phones
 from loglab.labs.retests import ARRIVAL_ORDER
 from loglab.labs.tallies import MIN_BAD
 from loglab.operators.joins import narrow_history
-from loglab.session import cached
+from loglab.session import spool, temporary_spools
+from loglab.sources.deliveries import take_new
 from loglab.sources.files import INPUT_SCHEMAS
 from loglab.sources.keyed import KeyedTable
 from loglab.sources.runs import Run, ensure_run_table
 from loglab.sources.tables import columns_of
+from loglab.sources.workbooks import overlooked_workbooks, watch_workbook_folder
 from loglab.streaming.sink import StreamOptions, start_stream
 
 ALERT_TABLE = "patient_id BIGINT, alerted_at TIMESTAMP_NTZ, sheet_id BIGINT, row_no INT, phone STRING"
@@ -32,7 +34,7 @@ def stream_lab_quality(
     """Keep the daily quality counters current. The state is one row per day, so none ever expires."""
     counters = daily_quality(result_stream, catalog)
     table = KeyedTable(quality_table, ["received_date"]).ensure(result_stream.sparkSession, columns_of(counters))
-    return start_stream(counters, options, table.changes, "lab_quality_stream", table.merge, state_mode="update")
+    return start_stream(counters, options, table.changes, "lab_quality_stream", table.merge, "update", [table])
 
 
 def stream_patient_alerts(
@@ -53,37 +55,60 @@ def stream_patient_alerts(
     """
     spark = result_stream.sparkSession
     ensure_run_table(spark, alert_table, ALERT_TABLE)
-    ensure_run_table(spark, evidence_table, EVIDENCE_TABLE)
+    remembered = KeyedTable(evidence_table, ("patient_id", "position")).ensure(spark, EVIDENCE_TABLE)
     ensure_run_table(spark, quarantine_table, f"{INPUT_SCHEMAS['lab_results']}, reason STRING")
-    phones = patients.groupBy(F.col("id").alias("patient_id")).agg(F.min("phone").alias("phone"))
+    all_phones = spool(smallest_phones(patients))
     in_batch = F.row_number().over(Window.partitionBy("patient_id").orderBy(*ARRIVAL_ORDER))
 
     def write(results: DataFrame, run: Run) -> None:
         run.append(invalid_results(decode_strict(results, catalog)), quarantine_table)
         # Spark applies this limit in each task before the shuffle, which defuses a busy patient id.
         earliest = abnormal_results(results, catalog).withColumn("in_batch", in_batch).where(f"in_batch <= {min_bad}")
-        earliest, history = narrow_history(earliest, run.earlier_rows(evidence_table), ["patient_id"])
+        earliest, history = narrow_history(earliest, run.earlier_rows(remembered.changes), ["patient_id"])
         known = history.groupBy("patient_id").agg(F.max("position").alias("seen"))
         position = F.expr("coalesce(seen, 0) + in_batch")
         evidence = earliest.join(known, "patient_id", "left").withColumn("position", position)
-        run.append(evidence.where(f"position <= {min_bad}"), evidence_table)
-        decisive = run.own_rows(evidence_table).where(f"position = {min_bad}")
+        remembered.merge(evidence.where(f"position <= {min_bad}"), run)
+        decisive = run.own_rows(remembered.changes).where(f"position = {min_bad}")
+        decisive, phones = narrow_history(decisive, all_phones, ["patient_id"])
         alerts = decisive.withColumnRenamed("received_at", "alerted_at").join(phones, "patient_id", "left")
         run.append(alerts, alert_table)
 
-    return start_stream(result_stream, options, alert_table, "patient_alert_stream", write)
+    return start_stream(result_stream, options, alert_table, "patient_alert_stream", write, compacted=[remembered])
 
 
 def stream_workbook_ingest(
-    workbook_stream: DataFrame, catalog: DataFrame, options: StreamOptions, *, decoded_table: str, register_table: str
+    folder: str,
+    catalog: DataFrame,
+    options: StreamOptions,
+    *,
+    decoded_table: str,
+    register_table: str,
+    max_files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Append the strictly decoded rows of arriving files, refusing a faulty file whole."""
-    ensure_run_table(workbook_stream.sparkSession, decoded_table, DECODED_TABLE)
+    """Append the strictly decoded rows of the files that arrive in a folder, refusing a faulty file whole.
+
+    Spark does not notice empty files or hidden names. Those are swept up when the stream starts, and
+    along with each batch of other files.
+    """
+    spark = catalog.sparkSession
+    ensure_run_table(spark, decoded_table, DECODED_TABLE)
+
+    def ingest(workbooks: DataFrame, run: Run) -> None:
+        cells = spool(read_result_cells(workbooks))
+        decoded = decode_strict(result_rows(cells), catalog)
+        accepted = register_workbooks(judge_workbooks(cells, invalid_results(decoded)), register_table, run)
+        run.append(only_accepted(decoded, accepted), decoded_table)
 
     def write(workbooks: DataFrame, run: Run) -> None:
-        with cached(read_result_cells(workbooks)) as cells:
-            decoded = decode_strict(result_rows(cells), catalog)
-            accepted = register_workbooks(judge_workbooks(cells, invalid_results(decoded)), register_table, run)
-            run.append(only_accepted(decoded, accepted), decoded_table)
+        if (overlooked := overlooked_workbooks(run.spark, folder)) is not None:
+            workbooks = workbooks.unionByName(take_new(run, overlooked, "workbook_id"))
+        ingest(workbooks, run)
 
-    return start_stream(workbook_stream, options, decoded_table, "workbook_stream", write)
+    if (waiting := overlooked_workbooks(spark, folder)) is not None:
+        sweep = Run.begin(spark, decoded_table, "workbook_sweep")
+        with temporary_spools(spark):
+            ingest(take_new(sweep, waiting, "workbook_id"), sweep)
+        sweep.finish()
+    arrivals = watch_workbook_folder(spark, folder, max_files_per_batch)
+    return start_stream(arrivals, options, decoded_table, "workbook_stream", write)

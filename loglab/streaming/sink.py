@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from loglab.session import cached, default_settings
+from loglab.session import cached, default_settings, temporary_spools
+from loglab.sources.keyed import KeyedTable
 from loglab.sources.runs import Run
 
 # State on disk rather than on the heap, checkpointed as changes rather than as snapshots.
@@ -41,11 +42,13 @@ def start_stream(
     job: str,
     write: Callable[[DataFrame, Run], None],
     state_mode: str | None = None,
+    compacted: Sequence[KeyedTable] = (),
 ) -> StreamingQuery:
     """Call `write(batch, run)` for each micro-batch, as one run of `job` on `table`.
 
     After a stop, Spark replays the last batch. If its run was unfinished, it replaces its own
     rows; if it was finished, it is skipped. `state_mode` is the output mode of a stateful stream.
+    A batch leaves no intermediate files, and the tables in `compacted` keep a history of bounded length.
     """
 
     def write_once(batch: DataFrame, batch_id: int) -> None:
@@ -53,9 +56,12 @@ def start_stream(
         mark = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}/{batch_id}"
         run = Run.begin(spark, table, job)
         if run.progress != mark:
-            write(batch, run)
+            with temporary_spools(spark):
+                write(batch, run)
             run.progress = mark
             run.finish()
+            for keyed in compacted:
+                keyed.compact_if_long(run)
 
     def update_state_and_write(batch: DataFrame, batch_id: int) -> None:
         # Every partition has to be computed, and only once, for its state to be committed.

@@ -1,4 +1,4 @@
-"""Streams of access-log lines. The address map is a fixed table."""
+"""Streams of access-log lines. The address map is read once, when a stream starts."""
 
 from __future__ import annotations
 
@@ -9,6 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from loglab.functions.common import epoch_seconds, evaluate_once, fingerprint, first_reason
 from loglab.functions.weblog import parse_compact_time
 from loglab.jobs.log_loads import ensure_detail_tables, write_detail
+from loglab.jobs.log_summaries import BROWSER_COUNT_TABLE
+from loglab.operators.joins import lookup_join, narrow_history
+from loglab.session import spool
 from loglab.sources.keyed import KeyedTable
 from loglab.sources.runs import Run, ensure_run_table
 from loglab.sources.tables import read_table
@@ -17,7 +20,6 @@ from loglab.streaming.sink import StreamOptions, start_stream
 from loglab.weblogs.browsers import count_votes, winners
 from loglab.weblogs.parsing import all_hits, home_regions
 
-BROWSER_COUNT_TABLE = "region STRING, browser STRING, use_count BIGINT"
 TRAFFIC_TABLE = "hour_start TIMESTAMP_NTZ, region STRING, hits BIGINT, visitors BIGINT"
 SET_ASIDE_TABLE = "data STRING, batch_id BIGINT, received_at TIMESTAMP_NTZ, reason STRING"
 
@@ -27,6 +29,7 @@ def stream_log_detail(
 ) -> StreamingQuery:
     """Append the detail rows of arriving lines and quarantine their other pairs. No state is kept."""
     ensure_detail_tables(log_stream.sparkSession, detail_table, quarantine_table)
+    ip_lines = spool(ip_lines)
 
     def write(lines: DataFrame, run: Run) -> None:
         write_detail(lines, ip_lines, detail_table, quarantine_table, run)
@@ -45,14 +48,14 @@ def stream_browser_report(
     spark = log_stream.sparkSession
     counts = KeyedTable(count_table, ("region", "browser")).ensure(spark, BROWSER_COUNT_TABLE)
     report = KeyedTable(report_table, counts.keys).ensure(spark, BROWSER_COUNT_TABLE)
-    homes = home_regions(ip_lines)
+    homes = spool(home_regions(ip_lines))
 
     def write(new_votes: DataFrame, run: Run) -> None:
-        counts.add(count_votes(new_votes.join(homes, "ip")), run)
+        counts.add(count_votes(_located(new_votes, homes)), run)
         report.sync(winners(read_table(run.spark, count_table)), run)
 
     votes = first_sightings(all_hits(log_stream).select("ip", "browser"))
-    return start_stream(votes, options, report.changes, "browser_report_stream", write, state_mode="append")
+    return start_stream(votes, options, report.changes, "browser_report_stream", write, "append", [counts, report])
 
 
 def stream_region_traffic(
@@ -66,14 +69,14 @@ def stream_region_traffic(
 ) -> StreamingQuery:
     """Keep exact hourly `hits` and `visitors` per region, counting a re-sent line once.
 
-    Lines must come in the order in which they were received. A line is set aside if its stamp is
-    bad, after its arrival, or over `max_lag_hours` before it. The other lines can therefore never
-    fall behind the watermark, and the state only spans that many hours.
+    A line is set aside if its stamp is bad, after its arrival, or over `max_lag_hours` before it, so
+    the state only spans that many hours. Lines should come in the order in which they were received.
+    One that comes after its hour has left the state is set aside too, as `out_of_order`.
     """
     spark = log_stream.sparkSession
     traffic = KeyedTable(traffic_table, ("hour_start", "region")).ensure(spark, TRAFFIC_TABLE)
     ensure_run_table(spark, set_aside_table, SET_ASIDE_TABLE)
-    homes = home_regions(ip_lines)
+    homes = spool(home_regions(ip_lines))
 
     timed = all_hits(log_stream).withColumn("ts", evaluate_once(parse_compact_time(F.col("stamp"))))
     reasons = {
@@ -82,24 +85,36 @@ def stream_region_traffic(
         "too_late": F.expr(f"ts < received_at - INTERVAL {max_lag_hours} HOURS"),
     }
     judged = timed.withColumn("reason", first_reason(reasons))
-    set_aside = judged.where("reason IS NOT NULL").select("data", "batch_id", "received_at", "reason")
-
-    # A line leaves two marks: its digest, which is new for a new hit, and a null, which is new for
-    # the hour's first hit of its address. Watermarks need an instant, so the hour is read as UTC.
-    marks = judged.where("reason IS NULL").select(
-        F.timestamp_seconds(F.floor(epoch_seconds(F.col("ts")) / 3600) * 3600).alias("hour"),
-        "ip",
-        F.explode(F.array(fingerprint("data"), F.lit(None))).alias("line"),
+    # Watermarks need an instant, so the hour is read as UTC.
+    judged = judged.withColumn("hour", F.timestamp_seconds(F.floor(epoch_seconds(F.col("ts")) / 3600) * 3600))
+    lines = judged.select("data", "batch_id", "received_at", "reason", F.unix_seconds("hour").alias("second"))
+
+    # A line leaves three marks. The first is new for a new hit, and the second for the hour's first
+    # hit of its address. The third is new in every micro-batch, unless the watermark has passed the hour.
+    marks = judged.where("reason IS NULL").withColumn("digest", fingerprint("data")).selectExpr(
+        "hour",
+        "stack(3, 'hit', ip, digest, 'visitor', ip, NULL,"
+        " 'open', NULL, binary(string(unix_micros(current_timestamp())))) AS (kind, ip, detail)",
     )
     new_marks = first_sightings(marks, watermark=("hour", f"{max_lag_hours + 1} hours"))
 
     def write(batch: DataFrame, run: Run) -> None:
-        run.append(batch.where("reason IS NOT NULL"), set_aside_table)
-        hour_start = "TIMESTAMP_NTZ '1970-01-01 00:00:00' + unix_seconds(hour) * INTERVAL 1 SECOND AS hour_start"
-        visits = batch.where("reason IS NULL").groupBy(F.expr(hour_start), "ip").agg(
-            F.count("line").alias("hits"), F.count_if(F.isnull("line")).alias("visitors")
+        open_hours = spool(batch.where("kind = 'open'").selectExpr("second", "true AS is_open"))
+        checked = lookup_join(batch.where("kind IS NULL"), open_hours, ["second"], "left")
+        set_aside = checked.where("reason IS NOT NULL OR is_open IS NULL").fillna({"reason": "out_of_order"})
+        run.append(set_aside, set_aside_table)
+        hour_start = "TIMESTAMP_NTZ '1970-01-01 00:00:00' + second * INTERVAL 1 SECOND AS hour_start"
+        visits = batch.where("ip IS NOT NULL").groupBy(F.expr(hour_start), "ip").agg(
+            F.expr("count_if(kind = 'hit') AS hits"), F.expr("count_if(kind = 'visitor') AS visitors")
         )
-        traffic.add(visits.join(homes, "ip").drop("ip"), run)
+        traffic.add(_located(visits, homes).drop("ip"), run)
 
-    both = new_marks.unionByName(set_aside, allowMissingColumns=True)
-    return start_stream(both, options, traffic.changes, "region_traffic_stream", write, state_mode="append")
+    sighted = new_marks.select("kind", "ip", F.unix_seconds("hour").alias("second"))
+    both = sighted.unionByName(lines, allowMissingColumns=True)
+    return start_stream(both, options, traffic.changes, "region_traffic_stream", write, "append", [traffic])
+
+
+def _located(visits: DataFrame, homes: DataFrame) -> DataFrame:
+    """Add each listed address's `region`, without shuffling a large map for a small batch."""
+    visits, homes = narrow_history(visits, homes, ["ip"])
+    return visits.join(homes, "ip")

@@ -25,22 +25,43 @@ def judge_pairs(log_lines: DataFrame, ip_lines: DataFrame) -> DataFrame:
 
     Lines of unlisted addresses drop, unless their stamp is bad: those stay, with a null region.
     """
-    lines = parse_log(filter_not_null(log_lines, "data")).drop("data", "received_at")
+    lines = parse_log(filter_not_null(log_lines, "data")).drop("data")
     pairs = join_regions(lines, parse_address_map(ip_lines), "left").where("region IS NOT NULL OR dt IS NULL")
     return pairs.withColumn("reason", first_reason({"bad_stamp": F.isnull("dt"), **width_rules(DETAIL_WIDTHS)}))
 
 
+def storable(judged: DataFrame) -> DataFrame:
+    """The rows without a `reason`."""
+    return judged.where("reason IS NULL")
+
+
+def refused(judged: DataFrame) -> DataFrame:
+    """The rows with a `reason`."""
+    return judged.where("reason IS NOT NULL")
+
+
 def log_detail(log_lines: DataFrame, ip_lines: DataFrame) -> DataFrame:
-    """`dt`, `link`, `user_agent` and `region` of every storable pair. Nothing is deduplicated."""
-    return judge_pairs(log_lines, ip_lines).where("reason IS NULL").select(*DETAIL_COLUMNS)
+    """`dt`, `link`, `user_agent` and `region` of every line and listing of its address.
+
+    Nothing is deduplicated or cut. A row that the stored table would refuse has a `reason`.
+    """
+    return filter_not_null(judge_pairs(log_lines, ip_lines), "region").select(*DETAIL_COLUMNS, "reason")
+
+
+def detail_differences(expected: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each distinct detail row that is not stored as often as expected, with `n_missing` and `n_surplus`."""
+    wanted = expected.select(*DETAIL_COLUMNS, F.lit(1).alias("due"))
+    balance = wanted.union(stored.select(*DETAIL_COLUMNS, F.lit(-1))).groupBy(*DETAIL_COLUMNS)
+    uneven = balance.agg(F.sum("due").alias("due")).where("due <> 0")
+    return uneven.selectExpr(*DETAIL_COLUMNS, "greatest(due, 0) AS n_missing", "greatest(-due, 0) AS n_surplus")
 
 
-def judge_winners(detail_pairs: DataFrame) -> DataFrame:
+def judge_winners(pairs: DataFrame) -> DataFrame:
     """Each region's winners among storable pairs, with a `reason` for those too long to store.
 
     Each distinct address and browser votes once, in the smallest region that it is stored under.
     """
-    ballots = detail_pairs.select("ip", "browser", "region").distinct()
+    ballots = storable(pairs).select("ip", "browser", "region").distinct()
     votes = top_with_ties(ballots, ["ip", "browser"], ["region"])
     return winners(count_votes(votes)).withColumn("reason", first_reason(width_rules(REPORT_WIDTHS)))
 

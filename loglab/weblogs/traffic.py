@@ -70,3 +70,19 @@ def visitor_sessions(log_lines: DataFrame, ip_lines: DataFrame, idle_seconds: in
     return visits.join(home_regions(ip_lines), "ip", "left").selectExpr(
         "ip", "browser", "entry.ts AS started_at", "ended_at", "hits", "entry.link AS entry_link", "region"
     )
+
+
+def visitor_retention(log_lines: DataFrame, ip_lines: DataFrame) -> DataFrame:
+    """For each region's new visitors of a `cohort_week`, how many were there again `weeks_later`.
+
+    The log shrinks to one row per address and week first, so no window is longer than the calendar.
+    """
+    weeks = timed_hits(log_lines).select("ip", F.trunc("dt", "week").alias("week")).distinct()
+    dated = weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("ip")))
+    returns = dated.join(home_regions(ip_lines), "ip").selectExpr(
+        "region", "cohort_week", "int(datediff(week, cohort_week) / 7) AS weeks_later"
+    )
+    # Everyone is there in the first week, so that is the largest count.
+    cohort_size = F.max("visitors").over(Window.partitionBy("region", "cohort_week"))
+    counted = count_by(returns, returns.columns, "visitors").withColumn("cohort_size", cohort_size)
+    return counted.withColumn("retention", F.col("visitors") / F.col("cohort_size"))

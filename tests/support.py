@@ -1,5 +1,6 @@
 """Builders and comparisons for tests."""
 
+import os
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
@@ -60,6 +61,16 @@ def sheet(rows, sheet_id=1, received=datetime(2024, 1, 15)):
     return [(*row, sheet_id, number, received) for number, row in enumerate(rows, 2)]
 
 
+def damage_files(files):
+    """Ruin files on purpose, keeping their size and time, so that any query that opens one fails."""
+    files = list(files)
+    assert files
+    for file in files:
+        before = file.stat()
+        file.write_bytes(bytes(before.st_size))
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def bag(df, *columns):
     """A DataFrame's rows, counted, so that order is ignored and repeats are not."""
     return Counter(map(tuple, (df.select(*columns) if columns else df).collect()))

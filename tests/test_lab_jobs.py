@@ -2,17 +2,20 @@
 
 from collections import Counter
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from loglab.functions.verdicts import HIGH, LOW, POSITIVE
-from loglab.jobs import lab_reports, lab_upserts
+from loglab.jobs import lab_reports, lab_revisions, lab_upserts
 from loglab.labs import reports
+from loglab.labs.decoding import decode_strict
 from loglab.operators.gates import DataQualityError
 from loglab.session import scratch_tables
+from loglab.sources.deliveries import land_deliveries
 from loglab.sources.tables import table_widths
 from tests.sheet_files import read_grid
-from tests.support import bag, frame, sheet, stopped_before_finishing, stored
+from tests.support import bag, damage_files, frame, sheet, stopped_before_finishing, stored
 
 HEADERS = ["Телефон", "Имя", "Анализ", "Заключение"]
 CATALOG = [
@@ -147,3 +150,57 @@ def test_older_or_repeated_results_never_replace_the_latest(spark):
         lab_upserts.merge_latest_results(results, **tables)
     assert stored(spark, tables["latest_table"], "sheet_id", "raw_value") == {(3, None): 1}
     assert stored(spark, tables["latest_table"] + "_changes", "run_id") == {(1,): 1, (2,): 1}
+
+
+def test_flagging_needs_no_earlier_file_again(spark, tmp_path):
+    tables, catalog = scratch_tables(spark, "flagged"), frame(spark, "test_catalog", CATALOG)
+    sheets = [row for month in (1, 2, 3) for row in sheet([(1, "AB", "+")], month, datetime(2024, month, 1))]
+    landed = land_deliveries(frame(spark, "lab_results", sheets), str(tmp_path))
+    for month in (1, 2, 3):
+        lab_upserts.update_flagged_patients(landed, catalog, **tables, received_before=datetime(2024, month, 2))
+        damage_files(tmp_path.glob(f"received_date=2024-0{month}-01/*.parquet"))
+    assert stored(spark, tables["flagged_table"]) == {(1, 3, 2, 3): 1}
+
+
+def test_after_a_shorter_retry_the_folder_equals_the_manifest(spark, inputs, tmp_path):
+    tables = scratch_tables(spark, "report", "manifest")
+    with stopped_before_finishing():
+        lab_reports.run_strict_report(*inputs(), **tables, export_folder=str(tmp_path), rows_per_file=1)
+    lab_reports.run_strict_report(*inputs(RESULTS[:2]), **tables, export_folder=str(tmp_path), rows_per_file=1)
+    listed = sorted(Path(*entry) for entry in stored(spark, tables["manifest_table"], "folder", "file"))
+    assert len(listed) == 2 and sorted(listed[0].parent.iterdir()) == listed
+
+
+def test_the_lenient_job_reads_the_results_twice(spark, inputs, tmp_path):
+    results, *others = inputs([*RESULTS, (2, "XX", "7")])
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    tables = scratch_tables(spark, "report", "manifest", "quarantine")
+    counted = results.mapInArrow(count_rows, results.schema)
+    lab_reports.run_lenient_report(counted, *others, **tables, export_folder=str(tmp_path))
+    assert rows_read.value == 2 * results.count()
+
+
+def test_a_revision_rewrites_only_changed_codes_and_can_be_repeated(spark, inputs):
+    tables = scratch_tables(spark, "decoded", "recall")
+    results, catalog, _ = inputs()
+    widened, added = (*CATALOG[0][:3], 90.0, 160.0), ("XX", "Новый", None, 1.0, 2.0)
+    revised = frame(spark, "test_catalog", [widened, CATALOG[1], added])
+    lab_revisions.store_decoded(results, catalog, decoded_table=tables["decoded_table"])
+    with stopped_before_finishing():
+        lab_revisions.revise_catalog(results, revised, **tables)
+    for _ in range(2):
+        lab_revisions.revise_catalog(results, revised, **tables)
+
+    columns = spark.table(tables["decoded_table"]).columns
+    assert stored(spark, tables["decoded_table"]) == bag(decode_strict(results, revised), *columns)
+    written = stored(spark, tables["decoded_table"] + "_rows", "run_id", "test_code")
+    assert {code for run_id, code in written if run_id > 1} == {"HB", "XX"}
+    recalled = stored(spark, tables["recall_table"], "patient_id", "n_changed_codes", "bad_after", "action")
+    cleared = [(1, 1, 1, "clear"), (5, 1, 0, "clear"), (7, 1, 1, "clear")]
+    assert recalled == Counter([*cleared, (2, 1, 0, "update"), (3, 1, 1, "update"), (6, 2, 1, "update")])

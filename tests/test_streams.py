@@ -2,18 +2,21 @@
 
 from collections import Counter
 from datetime import datetime, timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from loglab.plans import streams_sql
-from loglab.session import scratch_tables
+from loglab.session import scratch_tables, shared_folder
 from loglab.sources.files import read_input, read_inputs, stream_parquet
-from loglab.sources.tables import read_table
-from loglab.sources.workbooks import watch_workbook_folder
+from loglab.sources.keyed import MAX_RUNS_KEPT, KeyedTable
+from loglab.sources.tables import list_partitions, read_table
 from loglab.streaming import labs, weblogs
-from loglab.streaming.sink import StreamOptions
+from loglab.streaming.sink import StreamOptions, start_stream
+from tests.sheet_files import result_workbook
 from tests.support import (
     address_map,
     arrow_table,
@@ -86,6 +89,7 @@ def test_traffic_keeps_the_latest_allowed_line_and_forgets_older_ones(spark, tmp
         [line("a", start, week_later)],
         [line("b", start, week_later), line("c", start, week_later + timedelta(microseconds=1))],
         *[[line("a", datetime(2024, 3, 1), datetime(2024, 3, 1))]] * 2,
+        [line("c", start, start)],
     ]
     inbox.mkdir()
     stream, ip_lines = stream_parquet(spark, str(inbox), "log_lines"), address_map(spark, "a\tN", "b\tN", "c\tN")
@@ -96,14 +100,15 @@ def test_traffic_keeps_the_latest_allowed_line_and_forgets_older_ones(spark, tmp
             pq.write_table(arrow_table("log_lines", lines), tmp_path / "upload")
             (tmp_path / "upload").rename(inbox / f"{number}.parquet")
             query.processAllAvailable()
-        assert sum(progress.stateOperators[0].numRowsRemoved for progress in query.recentProgress) == 6
+        # January's three hits and three visitors, and the mark of each of its four batches.
+        assert sum(progress.stateOperators[0].numRowsRemoved for progress in query.recentProgress) == 10
     finally:
         query.stop()
     assert stored(spark, tables["traffic_table"], "hour_start", "hits", "visitors") == Counter(
         [(datetime(2024, 1, 1), 2, 2), (datetime(2024, 1, 8), 1, 1), (datetime(2024, 3, 1), 1, 1)]
     )
     reasons = stored(spark, tables["set_aside_table"], "reason")
-    assert reasons == Counter([("bad_stamp",), ("ahead_of_time",), ("too_late",)])
+    assert reasons == Counter([("bad_stamp",), ("ahead_of_time",), ("too_late",), ("out_of_order",)])
 
 
 def test_a_watched_folder_takes_each_workbook_once(spark, awkward_dir, tmp_path):
@@ -113,9 +118,8 @@ def test_a_watched_folder_takes_each_workbook_once(spark, awkward_dir, tmp_path)
 
     def deliver_and_drain(files):
         for number, _, content in files:
-            (inbox / f"delivery-{number}.xlsx").write_bytes(content or b"?")
-        stream = watch_workbook_folder(spark, str(inbox))
-        labs.stream_workbook_ingest(stream, catalog, options, **tables).awaitTermination()
+            (inbox / f"delivery-{number}.xlsx").write_bytes(content or b"")
+        labs.stream_workbook_ingest(str(inbox), catalog, options, **tables).awaitTermination()
 
     deliver_and_drain(model.files[:8])
     with stopped_before_finishing(StreamingQueryException):
@@ -124,3 +128,33 @@ def test_a_watched_folder_takes_each_workbook_once(spark, awkward_dir, tmp_path)
     decoded = read_table(spark, tables["decoded_table"])
     assert bag(decoded.groupBy("workbook_id", "verdict").count()) == model.verdict_counts()
     assert stored(spark, tables["register_table"], "workbook_id") == Counter((number,) for number in model.sheets)
+
+
+def test_empty_and_hidden_files_are_taken_even_if_nothing_else_arrives(spark, awkward_dir, tmp_path):
+    tables, inbox = scratch_tables(spark, "decoded", "register"), tmp_path / "inbox"
+    catalog, options = read_input(spark, awkward_dir, "test_catalog"), StreamOptions(f"{tmp_path}/checkpoint")
+    inbox.mkdir()
+    for name, content in {"empty.xlsx": b"", "_march.xlsx": result_workbook((1, "HB", 4.5))}.items():
+        (inbox / name).write_bytes(content)
+        labs.stream_workbook_ingest(str(inbox), catalog, options, **tables).awaitTermination()
+    assert stored(spark, tables["register_table"], "status") == {("readable",): 1, ("not_a_workbook",): 1}
+
+
+def test_thirty_batches_read_a_bounded_history_and_leave_no_spools(spark, as_if_large, tmp_path):
+    (name,), inbox = scratch_tables(spark, "count").values(), tmp_path / "inbox"
+    counts, history = KeyedTable(name, ["batch_id"]).ensure(spark, "batch_id BIGINT, n BIGINT"), []
+    inbox.mkdir()
+    for number in range(30):
+        pq.write_table(arrow_table("log_lines", [hit("a", batch=number % 2)]), inbox / f"{number}.parquet")
+
+    def write(lines, run):
+        history.append(len(list_partitions(run.spark, counts.changes)))
+        counts.add(lines.selectExpr("batch_id", "1L AS n"), run)
+
+    shared = Path(urlparse(shared_folder(spark)).path)
+    spools, stream = set(shared.glob("spool-*")), stream_parquet(spark, str(inbox), "log_lines", max_files_per_batch=1)
+    options = StreamOptions(f"{tmp_path}/checkpoint")
+    start_stream(stream, options, counts.changes, "counting", write, compacted=[counts]).awaitTermination()
+    assert len(history) == 30 and max(history) == MAX_RUNS_KEPT
+    assert stored(spark, name) == {(0, 15): 1, (1, 15): 1}
+    assert set(shared.glob("spool-*")) == spools

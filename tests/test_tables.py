@@ -1,19 +1,32 @@
 """Catalog tables, numbered runs and keyed tables."""
 
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from loglab.operators.gates import DataQualityError
-from loglab.session import SHARED_FOLDER_SETTING, default_settings, scratch_folder, scratch_tables, shared_folder
+from loglab.session import (
+    SHARED_FOLDER_SETTING,
+    default_settings,
+    scratch_folder,
+    scratch_tables,
+    shared_folder,
+    spool,
+    spooled,
+    temporary_spools,
+)
+from loglab.sources.deliveries import land_deliveries, take_new
 from loglab.sources.files import scan_raw_lines
 from loglab.sources.keyed import KeyedTable
-from loglab.sources.runs import Run, ensure_run_table
+from loglab.sources.runs import OvertakenError, Run, ensure_run_table
 from loglab.sources.tables import append_table, create_table_once, ensure_table, list_partitions, write_fanout
-from tests.support import bag, frame, stored
+from tests.support import bag, damage_files, frame, stored
 
 COUNTS = "key STRING, n BIGINT"
+ARRIVALS = "id BIGINT, received_at TIMESTAMP_NTZ"
 
 
 @pytest.fixture
@@ -96,40 +109,56 @@ def test_two_main_tables_cannot_share_a_table(spark, names):
     assert stored(spark, f"{names[0]}_quarantine") == {(0, 1): 1}
 
 
-def test_a_run_does_not_open_the_partitions_of_earlier_days(spark, names, tmp_path):
-    days = frame(spark, "received_at TIMESTAMP_NTZ", [(datetime(2024, 1, day, 12),) for day in (1, 2, 3)])
-    dated = days.selectExpr("*", "date(received_at) AS received_date")
-    dated.write.partitionBy("received_date").parquet(f"{tmp_path}/in")
+def test_an_overtaken_run_raises_instead_of_finishing(spark, names):
     ensure_run_table(spark, names[0], COUNTS)
-    first = Run.begin(spark, names[0], "job")
-    first.take_new(days, datetime(2024, 1, 3))
-    first.finish()
-    # A file damaged on purpose, which fails any query that opens it.
-    (tmp_path / "in" / "received_date=2024-01-01" / "damaged.parquet").write_text("not Parquet")
-    deliveries = spark.read.schema(days.schema).parquet(f"{tmp_path}/in")
-    assert Run.begin(spark, names[0], "job").take_new(deliveries).count() == 1
-
-
-def test_a_run_takes_each_delivery_once(spark, names):
-    ensure_run_table(spark, names[0], COUNTS)
-    deliveries = frame(spark, "day INT, received_at TIMESTAMP_NTZ", [(d, datetime(2024, 1, d)) for d in (1, 2, 3)])
-    taken = []
-    for cutoff in [datetime(2024, 1, 2), datetime(2024, 1, 2), datetime(2023, 1, 1), None, None]:
-        run = Run.begin(spark, names[0], "job")
-        taken.append(sorted(row.day for row in run.take_new(deliveries, cutoff).collect()))
-        run.finish()
+    slow = Run.begin(spark, names[0], "job")
+    slow.append(frame(spark, COUNTS, [("lost", 1)]), names[0])
+    slow.progress = "done"
+    Run.begin(spark, names[0], "another_job")
+    with pytest.raises(OvertakenError):
+        slow.finish()
+    with pytest.raises(OvertakenError):
+        slow.append(frame(spark, COUNTS, [("stray", 1)]), names[0])
+    again = Run.begin(spark, names[0], "job")
+    assert (again.id, again.progress) == (1, None)
+
+
+def taken_ids(spark, table, deliveries, cutoff=None):
+    ensure_run_table(spark, table, COUNTS)
+    run = Run.begin(spark, table, "job")
+    ids = sorted(row.id for row in take_new(run, deliveries, "id", cutoff).collect())
+    run.finish()
+    return ids
+
+
+def test_a_run_does_not_open_the_files_of_earlier_runs(spark, names, tmp_path):
+    landed = land_deliveries(frame(spark, ARRIVALS, [(d, datetime(2024, 1, d, 12)) for d in (1, 2, 3)]), str(tmp_path))
+    assert taken_ids(spark, names[0], landed, datetime(2024, 1, 3)) == [1, 2]
+    damage_files(tmp_path.glob("received_date=2024-01-0[12]/*.parquet"))
+    assert taken_ids(spark, names[0], spark.read.schema(ARRIVALS).parquet(str(tmp_path))) == [3]
+
+
+def test_a_run_takes_each_delivery_once(spark, names, tmp_path):
+    days = frame(spark, ARRIVALS, [(day, datetime(2024, 1, day)) for day in (1, 2, 3)])
+    days.coalesce(1).write.parquet(f"{tmp_path}/in")
+    cutoffs = [datetime(2024, 1, 2), datetime(2024, 1, 2), datetime(2023, 1, 1), None, None]
+    taken = [taken_ids(spark, names[0], spark.read.parquet(f"{tmp_path}/in"), cutoff) for cutoff in cutoffs]
     assert taken == [[1], [], [], [2, 3], []]
+    assert taken_ids(spark, names[0], days) == []
 
 
-def test_a_cutoff_in_the_future_skips_no_later_delivery(spark, names):
-    ensure_run_table(spark, names[0], COUNTS)
+def test_later_same_time_and_older_deliveries_are_all_taken(spark, names):
     arrived = []
-    for day in (1, 2):
-        arrived.append((datetime(2024, 1, day),))
-        run = Run.begin(spark, names[0], "job")
-        taken = run.take_new(frame(spark, "received_at TIMESTAMP_NTZ", arrived), datetime(2030, 1, 1))
-        assert bag(taken) == {arrived[-1]: 1}
-        run.finish()
+    for number, day in enumerate((5, 6, 6, 1)):
+        arrived.append((number, datetime(2024, 1, day)))
+        assert taken_ids(spark, names[0], frame(spark, ARRIVALS, arrived * 2), datetime(2030, 1, 1)) == [number] * 2
+
+
+def test_spools_are_removed_when_their_block_ends(spark):
+    with temporary_spools(spark), spooled(spark.range(1)) as first:
+        files = [Path(urlparse(file).path) for df in (first, spool(spark.range(1))) for file in df.inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.parent.exists() for file in files)
 
 
 def test_a_keyed_table_through_its_life(spark, names):

@@ -8,7 +8,8 @@ from tests.sheet_files import has_bad_id, read_results, typed
 from tests.support import arrow_table, sql_database
 
 LENIENT_ROWS_OF_ANY_WIDTH = f"""{LAB_RELATIONS}
-SELECT 1 FROM lenient JOIN lenient_tally USING (patient_id) JOIN patients ON id = patient_id
+SELECT phone, name, test_code, verdict
+FROM lenient JOIN lenient_tally USING (patient_id) JOIN patients ON id = patient_id
 WHERE lenient_tally.flagged AND verdict IN ('Положительный', 'Понижен', 'Повышен')
 """
 
@@ -57,9 +58,25 @@ class WorkbookModel:
     def verdict_counts(self):
         return self._per_file(f"{LAB_RELATIONS} SELECT verdict, count(*) FROM strict GROUP BY ALL", "strict_ok")
 
-    def lenient_report(self):
+    def lenient_report(self, statement=LENIENT_REPORT):
         all_fit = f"(SELECT count(*) FROM ({LENIENT_REPORT})) = (SELECT count(*) FROM ({LENIENT_ROWS_OF_ANY_WIDTH}))"
-        return self._per_file(LENIENT_REPORT, f"lenient_ok AND {all_fit}")
+        return self._per_file(statement, f"lenient_ok AND {all_fit}")
+
+    def stored_and_exported(self):
+        index = "row_number() OVER (ORDER BY row_no, phone NULLS FIRST, name NULLS FIRST) - 1"
+        rows = self.lenient_report(LENIENT_ROWS_OF_ANY_WIDTH.replace("SELECT phone,", f"SELECT {index}, phone,"))
+        return Counter([*(("export", *row) for row in rows), *(("table", None, None, *row[2:]) for row in rows)])
+
+    def correction_notices(self):
+        findings = self._per_file(f"{LAB_RELATIONS} SELECT patient_id, test_code, verdict FROM abnormal", "true")
+        phones, latest, notices = dict(self.sql("SELECT id, min(phone) FROM patients GROUP BY id")), {}, Counter()
+        for number, name, _ in (file for file in self.files if file[0] in self.accepted):
+            previous, latest[name] = latest.get(name), number
+            for finding in {row[1:] for row in findings if previous is not None and row[0] in (previous, number)}:
+                before, after = findings[(previous, *finding)], findings[(number, *finding)]
+                if before != after:
+                    notices[(name, number, previous, *finding, before, after, phones.get(finding[0]))] += 1
+        return notices
 
     def _per_file(self, statement, condition):
         """Run a statement with each accepted file as the only results, if the file meets the condition."""
