@@ -11,6 +11,7 @@ from loglab.labs.decoding import abnormal_results
 from loglab.labs.retests import ARRIVAL_ORDER, SERIES
 from loglab.labs.tallies import MIN_BAD
 from loglab.operators.relational import count_by, distinct_on, filter_not_null
+from loglab.session import temporary_spools
 from loglab.sources.deliveries import take_new
 from loglab.sources.files import INPUT_SCHEMAS
 from loglab.sources.keyed import KeyedTable
@@ -19,6 +20,7 @@ from loglab.sources.runs import Run
 FLAGGED_TABLE = "patient_id BIGINT, n_bad BIGINT, flagged_run INT, changed_run INT"
 
 
+@temporary_spools()
 def update_flagged_patients(
     results: DataFrame,
     catalog: DataFrame,
@@ -47,6 +49,7 @@ def update_flagged_patients(
     run.finish()
 
 
+@temporary_spools()
 def merge_latest_results(results: DataFrame, *, latest_table: str) -> None:
     """Keep each patient's newest result per test. Sheets may be applied in any order, and again."""
     spark = results.sparkSession

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from loglab.operators.joins import narrow_history
+from loglab.session import temporary_spools
 from loglab.sources.deliveries import take_new
 from loglab.sources.keyed import KeyedTable
 from loglab.sources.runs import Run, ensure_run_table
@@ -18,6 +19,7 @@ from loglab.weblogs.sketches import daily_sketches
 BROWSER_COUNT_TABLE = "region STRING, browser STRING, use_count BIGINT"
 
 
+@temporary_spools()
 def update_browser_report(
     log_lines: DataFrame,
     ip_lines: DataFrame,
@@ -48,6 +50,7 @@ def update_browser_report(
     counts.compact_if_long(run)
 
 
+@temporary_spools()
 def update_visitor_sketches(
     log_lines: DataFrame, ip_lines: DataFrame, *, sketch_table: str, received_before: datetime | None = None
 ) -> None:

@@ -18,7 +18,7 @@ from loglab.functions.contacts import is_callable
 from loglab.labs.decoding import decode_lenient, decode_strict, filter_abnormal
 from loglab.labs.tallies import MIN_BAD, MIN_ROWS, having_min_bad
 from loglab.operators.copies import expand_copies
-from loglab.operators.joins import lookup_join, salted_join
+from loglab.operators.joins import fits_broadcast, lookup_join, salted_join
 from loglab.operators.relational import count_by, filter_not_null
 from loglab.session import spool
 
@@ -185,8 +185,12 @@ def _contacts(patients: DataFrame) -> DataFrame:
 def _with_contacts(findings: DataFrame, patients: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Join findings to contact rows, spreading whichever side can crowd one id.
 
-    Without a scope a patient has few findings, so only contact rows can. With one, a busy patient
-    has findings in every scope.
+    Without a scope a patient has few findings, so only contact rows can, and only if there are many.
+    With one, a busy patient has findings in every scope.
     """
-    joined = join_contacts(findings, patients) if scope else salted_join(_contacts(patients), findings, ["patient_id"])
+    contacts = _contacts(patients)
+    if fits_broadcast(contacts):
+        joined = findings.join(F.broadcast(contacts), "patient_id")
+    else:
+        joined = salted_join(*((findings, contacts) if scope else (contacts, findings)), ["patient_id"])
     return joined.select(*scope, "patient_id", "test_code", *REPORT_HEADERS, "copies")

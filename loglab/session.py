@@ -8,7 +8,7 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +33,8 @@ TUNING = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-# The folders that `spool` has made inside the innermost `temporary_spools` block.
-_temporary_folders: ContextVar[list[str] | None] = ContextVar("temporary_folders", default=None)
+# What the innermost `temporary_spools` block has to remove when it ends.
+_spool_cleanup: ContextVar[ExitStack | None] = ContextVar("spool_cleanup", default=None)
 
 
 def session_builder(app_name: str = "loglab") -> SparkSession.Builder:
@@ -98,10 +98,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 def spool(df: DataFrame) -> DataFrame:
     """Like `cut_lineage`, but as Parquet: readers can prune columns and know the true size."""
-    folder = scratch_folder(df.sparkSession, "spool")
-    if (folders := _temporary_folders.get()) is not None:
-        folders.append(folder)
-    return _through_parquet(df, folder)
+    if (cleanup := _spool_cleanup.get()) is not None:
+        return cleanup.enter_context(spooled(df))
+    return _through_parquet(df, scratch_folder(df.sparkSession, "spool"))
 
 
 @contextmanager
@@ -115,15 +114,11 @@ def spooled(df: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def temporary_spools(spark: SparkSession) -> Iterator[None]:
-    """Remove, when the block ends, whatever `spool` has written inside it."""
-    token = _temporary_folders.set(folders := [])
-    try:
+def temporary_spools() -> Iterator[None]:
+    """Remove, when the block or the decorated function ends, whatever `spool` has written inside it."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_spool_cleanup.reset, _spool_cleanup.set(cleanup))
         yield
-    finally:
-        _temporary_folders.reset(token)
-        for folder in folders:
-            _remove_spool(spark, folder)
 
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple:

@@ -107,8 +107,9 @@ def stream_workbook_ingest(
 
     if (waiting := overlooked_workbooks(spark, folder)) is not None:
         sweep = Run.begin(spark, decoded_table, "workbook_sweep")
-        with temporary_spools(spark):
-            ingest(take_new(sweep, waiting, "workbook_id"), sweep)
-        sweep.finish()
+        if not (waiting := take_new(sweep, waiting, "workbook_id")).isEmpty():
+            with temporary_spools():
+                ingest(waiting, sweep)
+            sweep.finish()
     arrivals = watch_workbook_folder(spark, folder, max_files_per_batch)
     return start_stream(arrivals, options, decoded_table, "workbook_stream", write)

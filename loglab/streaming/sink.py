@@ -56,7 +56,7 @@ def start_stream(
         mark = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}/{batch_id}"
         run = Run.begin(spark, table, job)
         if run.progress != mark:
-            with temporary_spools(spark):
+            with temporary_spools():
                 write(batch, run)
             run.progress = mark
             run.finish()

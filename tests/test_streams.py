@@ -121,10 +121,12 @@ def test_a_watched_folder_takes_each_workbook_once(spark, awkward_dir, tmp_path)
             (inbox / f"delivery-{number}.xlsx").write_bytes(content or b"")
         labs.stream_workbook_ingest(str(inbox), catalog, options, **tables).awaitTermination()
 
-    deliver_and_drain(model.files[:8])
+    # Empty files come first, so that the stop hits a micro-batch and not the sweep before it.
+    files = sorted(model.files, key=lambda file: bool(file[2]))
+    deliver_and_drain(files[:8])
     with stopped_before_finishing(StreamingQueryException):
-        deliver_and_drain(model.files[8:16])
-    deliver_and_drain(model.files[16:])
+        deliver_and_drain(files[8:16])
+    deliver_and_drain(files[16:])
     decoded = read_table(spark, tables["decoded_table"])
     assert bag(decoded.groupBy("workbook_id", "verdict").count()) == model.verdict_counts()
     assert stored(spark, tables["register_table"], "workbook_id") == Counter((number,) for number in model.sheets)

@@ -155,7 +155,7 @@ def test_later_same_time_and_older_deliveries_are_all_taken(spark, names):
 
 
 def test_spools_are_removed_when_their_block_ends(spark):
-    with temporary_spools(spark), spooled(spark.range(1)) as first:
+    with temporary_spools(), spooled(spark.range(1)) as first:
         files = [Path(urlparse(file).path) for df in (first, spool(spark.range(1))) for file in df.inputFiles()]
         assert files and all(file.exists() for file in files)
     assert not any(file.parent.exists() for file in files)
