@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from loglab.llm import bpe
+from loglab.llm.__main__ import main
 from loglab.llm.quality_rules import judge_quality
 from loglab.llm.queries import read_corpus_table
 from loglab.session import spool
@@ -36,3 +37,8 @@ def test_every_stage_takes_odd_rows_and_keeps_the_columns(spark, sample_dir, has
         assert kept.dtypes == docs.dtypes
         assert all(row.n_chars == (None if row.text is None else len(row.text)) for row in kept.collect())
     assert len(encode(spark, docs, sample_dir).collect()) == len(rows)
+
+
+def test_a_query_runs_from_the_command_line(spark, sample_dir, tmp_path):
+    main(["quality_verdicts", "--data", sample_dir, "--output", f"{tmp_path}/out"])
+    assert spark.read.parquet(f"{tmp_path}/out").count() == len(sample_rows(sample_dir))
