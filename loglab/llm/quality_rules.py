@@ -2,6 +2,9 @@
 
 Prose compresses to a ratio that is typical of its length. Text far below that is repetitive, and
 text far above it is encoded or random. Fixed chunks catch documents that mix both with prose.
+
+The fixed bands have to admit any kind of prose. Among peers, such as the documents of one language,
+ratios vary far less, so the floor can also be raised to what the corpus shows for each length.
 """
 
 from __future__ import annotations
@@ -12,13 +15,15 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglab.functions.common import first_reason
 from loglab.llm import arrays
 from loglab.llm.corpus import map_texts, packed, text_bytes, unpack
 from loglab.llm.words import continues_character, in_word
+from loglab.operators.joins import lookup_join
+from loglab.session import spool
 
 SYMBOLS = b"#*$%&|<>"
 IS_SYMBOL = bytes(code in SYMBOLS for code in range(256))
@@ -36,6 +41,11 @@ MEASURES = {
     "n_repetitive_chunks": "BIGINT",
     "n_incompressible_chunks": "BIGINT",
 }
+# A text's family is the least hash of its five-word windows, which copies and most near copies share.
+KERNEL_FIELDS = MEASURES | {"family": "BIGINT"}
+LENGTH_CLASSES_PER_DOUBLING = 2
+# With this few families in a class, the tolerance is twice as wide.
+FEW_PEERS = 5
 
 # Length in bytes, with the lowest and highest ratio that prose of that length reaches at level 3.
 PROSE_BANDS = (
@@ -53,7 +63,11 @@ PROSE_BANDS = (
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits that a document must keep. Between two lengths of `bands`, limits are interpolated."""
+    """The limits that a document must keep. Between two lengths of `bands`, limits are interpolated.
+
+    A ratio may lie below the median of its peers by `peer_spreads` interquartile ranges, or by the
+    share `peer_tolerance` if that is more.
+    """
 
     min_words: int = 10
     max_repeat_percent: int = 20
@@ -61,37 +75,62 @@ class QualityRules:
     level: int = 3
     chunk_bytes: int = 1024
     max_odd_chunk_share: float = 0.3
+    peer_spreads: float = 3.0
+    peer_tolerance: float = 0.06
 
 
-def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), peers: Column | None = None) -> DataFrame:
     """Add to every row the columns of `MEASURES`, `base_failed`, `reason` and `kept`.
 
     `base_failed` means too few words, or too many of them in five-word windows that occur twice.
-    `reason` names the first rule broken and is null where `kept` holds. Each row is judged alone
-    and whole, so repeated rows get the same verdict. A null or empty text has zero counts, a ratio
-    of 1 and too few words. Nothing is shuffled.
+    `reason` names the first rule broken and is null where `kept` holds. Texts are judged whole,
+    and repeated rows get the same verdict. A null or empty text has zero counts, a ratio of 1 and
+    too few words.
+
+    With `peers`, a first pass raises `min_ratio` to suit the documents of similar length that have
+    the same value of it, null included. Near copies count once there, however many they are.
     """
-    judged = _judged(docs, rules)
+    judged = _judged(docs, rules, peers)
     results = {name: F.col(name) for name in (*MEASURES, "base_failed", "reason")}
     return unpack(judged, **results, kept=F.col("reason").isNull())
 
 
-def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules(), peers: Column | None = None) -> DataFrame:
     """The rows that `judge_quality` keeps, with their own columns only."""
-    return unpack(_judged(docs, rules).where("reason IS NULL"))
+    return unpack(_judged(docs, rules, peers).where("reason IS NULL"))
 
 
 def measure(texts: pa.Array, rules: QualityRules) -> dict[str, np.ndarray]:
-    """The `MEASURES` of a batch of texts."""
+    """The `KERNEL_FIELDS` of a batch of texts."""
     data, offsets = arrays.byte_view(texts)
     return _word_measures(data, offsets) | _compression_measures(data, offsets, rules)
 
 
-def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    schema = ", ".join(map(" ".join, MEASURES.items()))
-    measures = map_texts(partial(_as_struct, rules=rules), schema, text_bytes("text"))
-    measured = docs.select(packed(), measures.alias("measures")).select("row", "measures.*")
+def _judged(docs: DataFrame, rules: QualityRules, peers: Column | None) -> DataFrame:
+    schema, data = ", ".join(map(" ".join, KERNEL_FIELDS.items())), text_bytes("text")
+    measures = map_texts(partial(_as_struct, rules=rules), schema, data).alias("measures")
+    length_class = F.floor(LENGTH_CLASSES_PER_DOUBLING * F.log2(F.length(data) + 1)).alias("length")
+    peer_class = F.struct(F.lit(peers).alias("value"), length_class).alias("peers")
+    measured = docs.select(packed(), peer_class, measures).select("row", "peers", "measures.*")
+    if peers is not None:
+        factors = spool(_floor_factors(_with_reasons(measured, rules).where("reason IS NULL"), rules))
+        raised = F.col("min_ratio") * F.coalesce("factor", F.lit(1.0))
+        measured = lookup_join(measured, factors, ["peers"], "left").withColumn("min_ratio", raised)
+    return _with_reasons(measured, rules)
+
+
+def _floor_factors(admitted: DataFrame, rules: QualityRules) -> DataFrame:
+    """For each class of `peers` whose ratios allow it, the `factor` by which to raise the fixed floor."""
+    # Rounding keeps the number of distinct values, and so the memory of the exact quartiles, small.
+    level = F.round(F.max(F.try_divide("compression_ratio", "min_ratio")), 3).alias("level")
+    families = admitted.groupBy("peers", "family").agg(level)
+    quartiles = F.percentile("level", [0.25, 0.5, 0.75])
+    allowed = F.greatest(rules.peer_spreads * (quartiles[2] - quartiles[0]), rules.peer_tolerance * quartiles[1])
+    factor = quartiles[1] - allowed * (1 + FEW_PEERS / F.count("*"))
+    return families.groupBy("peers").agg(factor.alias("factor")).where("factor > 1")
+
 
+def _with_reasons(measured: DataFrame, rules: QualityRules) -> DataFrame:
     few_words = F.col("n_words") < rules.min_words
     repeated_words = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     low, high = F.col("n_repetitive_chunks"), F.col("n_incompressible_chunks")
@@ -109,7 +148,7 @@ def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:
 
 def _as_struct(texts: pa.Array, rules: QualityRules) -> pa.Array:
     measures = measure(texts, rules)
-    return pa.StructArray.from_arrays([measures[name] for name in MEASURES], list(MEASURES))
+    return pa.StructArray.from_arrays([measures[name] for name in KERNEL_FIELDS], list(KERNEL_FIELDS))
 
 
 def _word_measures(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
@@ -119,7 +158,9 @@ def _word_measures(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarra
     word_bytes = np.diff(arrays.offsets_of(stops - starts)[word_offsets])
 
     windows, hashes = arrays.window_hashes(arrays.span_hashes(data, starts, stops), word_offsets, REPEAT_WINDOW)
-    repeated = windows[np.concatenate(_equal_neighbours(hashes, arrays.owners(word_offsets)[windows]))]
+    window_owners, families = arrays.owners(word_offsets)[windows], np.full(len(offsets) - 1, np.iinfo(np.int64).max)
+    repeated = windows[np.concatenate(_equal_neighbours(hashes, window_owners))]
+    np.minimum.at(families, window_owners, hashes.view(np.int64))
 
     line_starts, line_stops = arrays.runs(data != ord("\n"), offsets)
     worded = np.searchsorted(starts, line_starts) < np.searchsorted(starts, line_stops)
@@ -127,6 +168,7 @@ def _word_measures(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarra
     line_owners = np.searchsorted(offsets, line_starts, "right") - 1
     _, copies = _equal_neighbours(arrays.span_hashes(data, line_starts, line_stops), line_owners)
     return {
+        "family": families,
         "n_words": np.diff(word_offsets),
         "word_chars": word_bytes - arrays.counts(continues_character(data), offsets),
         "n_symbols": arrays.counts(np.frombuffer(data.tobytes().translate(IS_SYMBOL), bool), offsets),

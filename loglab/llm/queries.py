@@ -64,7 +64,8 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts and compression ratios, and whether the quality rules keep it."""
-    judged = quality_rules.judge_quality(_texts(spark, data_dir)).drop("text")
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    judged = quality_rules.judge_quality(docs, peers=F.col("lang")).drop("text", "lang")
     leading = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return judged.select(*leading, *(name for name in judged.columns if name not in leading))
 

@@ -6,13 +6,21 @@ import re
 from collections import Counter
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from loglab.llm.quality_rules import QualityRules, drop_low_quality, judge_quality, measure
 from loglab.llm.queries import quality_verdicts
-from tests.llm.corpora import assert_clashing_columns_survive, documents, odd_rows, sample_rows, with_clashing_columns
+from tests.llm.corpora import (
+    assert_clashing_columns_survive,
+    documents,
+    odd_rows,
+    prose,
+    sample_rows,
+    with_clashing_columns,
+)
 from tests.support import bag
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -61,15 +69,27 @@ def test_a_script_with_two_bytes_a_letter_is_not_taken_for_repetition(spark, sam
     assert judge_quality(documents(spark, [(1, cyrillic)])).first().kept
 
 
-def test_odd_rows_and_clashing_columns(spark):
+def test_peers_expose_padding_even_if_its_near_copies_are_most_of_the_corpus(spark, either_size):
+    # Made-up junk: prose with filler between its words.
+    padded = prose("junk", 300).replace(" ", " *** ")
+    rows = [(n, prose(n, 430)) for n in range(40)] + [(-n, f"{padded} {n}") for n in range(1, 200)]
+    docs, wide = documents(spark, rows), QualityRules(bands=((1, 0.2, 0.9),))
+    assert drop_low_quality(docs, wide).count() == len(rows)
+    assert bag(drop_low_quality(docs, wide, peers=F.lit(None).cast("string"))) == Counter(rows[:40])
+
+
+@pytest.mark.parametrize("by_peers", [False, True])
+def test_odd_rows_and_clashing_columns(spark, by_peers):
+    peers = F.col("group") if by_peers else None
     docs = with_clashing_columns(documents(spark, odd_rows())).withColumn("Kept", F.lit("own"))
-    judged = judge_quality(docs).collect()
+    judged = judge_quality(docs, peers=peers).collect()
     found = Counter((row.doc_id, *(row[name] for name in COUNTS)) for row in judged)
     assert found == Counter((doc_id, *counts_by_brute_force(text or "")) for doc_id, text in odd_rows())
     assert {(row.kept, row.compression_ratio) for row in judged if not row.text} == {(False, 1.0)}
     assert_clashing_columns_survive(judged)
-    assert bag(drop_low_quality(docs), "doc_id", "Kept") == Counter((row.doc_id, "own") for row in judged if row.kept)
-    assert judge_quality(docs.limit(0)).collect() == []
+    kept = drop_low_quality(docs, peers=peers)
+    assert bag(kept, "doc_id", "Kept") == Counter((row.doc_id, "own") for row in judged if row.kept)
+    assert judge_quality(docs.limit(0), peers=peers).collect() == []
 
 
 def test_the_query_counts_right_and_keeps_good_documents(spark, larger_sample_dir):
@@ -79,5 +99,12 @@ def test_the_query_counts_right_and_keeps_good_documents(spark, larger_sample_di
         assert row[1:6] == counts_by_brute_force(text)
         assert row.base_failed == (row.n_words < 10 or 100 * row.n_repeat_words > 20 * row.n_words)
         assert not (row.base_failed and row.kept)
-    good = [judged[doc_id] for doc_id, quality in sample_rows(larger_sample_dir, "labels") if quality]
-    assert all(row.kept or row.base_failed for row in good)
+    labelled = [(quality, judged[doc_id]) for doc_id, quality in sample_rows(larger_sample_dir, "labels")]
+    verdicts = Counter((quality, row.kept) for quality, row in labelled if not row.base_failed)
+    assert verdicts[1, False] == 0 and verdicts[0, False] > verdicts[0, True]
+
+
+def test_filtering_measures_each_text_once_and_shuffles_none(spark, sample_dir, capsys):
+    drop_low_quality(spark.read.parquet(f"{sample_dir}/documents.parquet"), peers=F.col("lang")).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange hash" not in plan
