@@ -20,8 +20,8 @@ from loglab.session import spool
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, repetitive or incompressible, null and empty ones among them."""
-    return drop_low_quality(docs)
+    """Drop the documents that are too short, incompressible or repetitive for their language, null ones too."""
+    return drop_low_quality(docs, peers=F.col("lang") if "lang" in docs.columns else None)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
