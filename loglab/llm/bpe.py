@@ -42,6 +42,8 @@ COMMON_WORD_BYTES = 16 * 1024 * 1024
 MAX_TOKEN_TABLE_BYTES = 64 * 1024 * 1024
 UNKNOWN_TOKEN = "\N{REPLACEMENT CHARACTER}".encode()
 ROWS_AT_ONCE = 4096
+# Gluing costs far more per row than joining does per token, so this many tokens share a row.
+TOKENS_PER_ROW = 12
 
 
 def load_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -83,11 +85,15 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     """
     # The placeholder keeps the struct alive when `token_ids` is the only column.
     rows = encoded.select(packed().withField("decoded", F.lit(0)).dropFields("token_ids").alias("row"), "token_ids")
-    tokens = rows.select("row", F.posexplode_outer("token_ids").alias("position", "token_id"))
-    joined = tokens.join(F.broadcast(token_table(encoded.sparkSession, ranks)), "token_id", "left")
+    runs = f"transform(sequence(0, size(token_ids), {TOKENS_PER_ROW}), n -> slice(token_ids, n + 1, {TOKENS_PER_ROW}))"
+    joined = rows.select("row", F.posexplode_outer(F.when(F.size("token_ids") > 0, F.expr(runs))).alias("run", "ids"))
+    table, places = token_table(encoded.sparkSession, ranks), range(TOKENS_PER_ROW)
+    for n in places:
+        joined = joined.join(F.broadcast(table.toDF(f"id{n}", f"token{n}")), F.get("ids", n) == F.col(f"id{n}"), "left")
+    missing = (F.when(F.size("ids") > n, F.lit(UNKNOWN_TOKEN)).otherwise(F.lit(b"")) for n in places)
     pieces = joined.select(
-        F.when(F.coalesce("position", F.lit(0)) == 0, F.col("row")).alias("row"),
-        F.coalesce("token", F.when(F.isnull("position"), F.lit(b"")).otherwise(F.lit(UNKNOWN_TOKEN))).alias("bytes"),
+        F.when(F.coalesce("run", F.lit(0)) == 0, F.col("row")).alias("row"),
+        F.concat(*(F.coalesce(f"token{n}", instead) for n, instead in enumerate(missing))).alias("bytes"),
     )
     return unpack(pieces.mapInArrow(_glue_pieces, pieces.schema.toNullable()), decoded=F.col("bytes"))
 
@@ -97,7 +103,7 @@ def token_table(spark: SparkSession, ranks: Ranks) -> DataFrame:
     table = pa.table({"token_id": pa.array(ranks.values(), pa.int32()), "token": pa.array(ranks.keys(), pa.binary())})
     if table.nbytes > MAX_TOKEN_TABLE_BYTES or len(set(ranks.values())) < len(ranks):
         raise ValueError(f"A vocabulary needs distinct ranks and may hold {MAX_TOKEN_TABLE_BYTES} bytes at most.")
-    return spark.createDataFrame(table)
+    return spool(spark.createDataFrame(table).coalesce(1))
 
 
 def merge_bytes(word: bytes, ranks: Ranks) -> list[int]:
