@@ -31,10 +31,12 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of the ids and of the bytes that they decode to."""
     ranks = bpe.load_ranks()
+    # Spark prints numbers about twice as fast by way of JSON as by casting each.
+    spelled = F.replace(F.btrim(F.to_json("token_ids"), F.lit("[]")), F.lit(","), F.lit(" "))
     encoded = bpe.encode(_texts(spark, data_dir), ranks).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(spelled, 256).alias("ids_sha256"),
         "token_ids",
     )
     return bpe.decode(encoded, ranks).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
