@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loglab.operators.gates import assert_no_rows
 from loglab.operators.joins import lookup_join
 from loglab.sources.runs import Run, ensure_run_table
 from loglab.sources.workbooks import is_folder_scan
@@ -35,12 +36,14 @@ def take_new(run: Run, deliveries: DataFrame, id_column: str, received_before: d
 
     unfinished = rows.where(~_in_files(earlier.where("file_finished")) | F.isnull("_file"))
     due = F.expr(f"received_at < TIMESTAMP_NTZ '{received_before.isoformat()}'" if received_before else "true")
-    found = unfinished.select(id_column, "received_at", "_file", due).distinct().toDF(*identity, "file", "due")
+    found = unfinished.select(id_column, "received_at", "_file", due | F.isnull("received_at"))
+    found = found.distinct().toDF(*identity, "file", "due")
     found = found.withColumn("file_finished", F.expr("bool_and(due) OVER (PARTITION BY coalesce(file, delivery_id))"))
     noted = found.where("due").join(earlier.where("is_new").select(*identity, "run_id"), identity, "left")
     run.append(noted.withColumn("is_new", F.isnull("run_id")), ledger)
 
     taken = run.own_rows(ledger).where("is_new")
+    assert_no_rows(taken, "delivery_id IS NULL OR received_at IS NULL", f"A delivery lacks {id_column} or received_at.")
     opened = rows.where(_in_files(taken) | F.isnull("_file"))
     keys = taken.select(*identity).toDF(id_column, "received_at")
     return lookup_join(opened, keys, keys.columns, "left_semi").select(*deliveries.columns)

@@ -154,6 +154,11 @@ def test_later_same_time_and_older_deliveries_are_all_taken(spark, names):
         assert taken_ids(spark, names[0], frame(spark, ARRIVALS, arrived * 2), datetime(2030, 1, 1)) == [number] * 2
 
 
+def test_a_delivery_without_its_stamps_stops_the_run(spark, names):
+    with pytest.raises(DataQualityError, match="received_at"):
+        taken_ids(spark, names[0], frame(spark, ARRIVALS, [(1, None)]), datetime(2030, 1, 1))
+
+
 def test_spools_are_removed_when_their_block_ends(spark):
     with temporary_spools(), spooled(spark.range(1)) as first:
         files = [Path(urlparse(file).path) for df in (first, spool(spark.range(1))) for file in df.inputFiles()]
