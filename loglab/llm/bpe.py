@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +25,11 @@ from loglab.llm import arrays
 from loglab.llm.corpus import (
     KEY,
     KEY_SCHEMA,
+    Batches,
     Corpus,
+    map_arrays,
+    map_batches,
     packed,
-    prefer_small_batches,
     shuffles_released,
     unpack,
     valid_utf8,
@@ -62,7 +64,6 @@ def encode(docs: DataFrame, ranks: Ranks, common_word_bytes: int = COMMON_WORD_B
     if any(bytes([value]) not in ranks for value in range(256)):
         raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
     spark = docs.sparkSession
-    prefer_small_batches(spark)
     corpus = Corpus.of(docs.select("doc_id", "text"))
     texts = corpus.documents.select(*KEY, valid_utf8("row.text").alias("data"))
     with shuffles_released(spark), spooled(_encoded_words(texts, ranks)) as table:
@@ -95,7 +96,7 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
         F.when(F.coalesce("run", F.lit(0)) == 0, F.col("row")).alias("row"),
         F.concat(*(F.coalesce(f"token{n}", instead) for n, instead in enumerate(missing))).alias("bytes"),
     )
-    return unpack(pieces.mapInArrow(_glue_pieces, pieces.schema.toNullable()), decoded=F.col("bytes"))
+    return unpack(map_batches(pieces, _glue_pieces, pieces.schema.toNullable()), decoded=F.col("bytes"))
 
 
 def token_table(spark: SparkSession, ranks: Ranks) -> DataFrame:
@@ -131,7 +132,7 @@ def _encoded_words(texts: DataFrame, ranks: Ranks) -> DataFrame:
     """Each distinct `word` of the corpus with its `count` and `ids`."""
     vocabulary = texts.sparkSession.sparkContext.broadcast(dict(ranks))
 
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_words(batches: Batches) -> Batches:
         for batch in batches:
             yield pa.record_batch(_split(batch["data"])[0].value_counts().flatten(), ["word", "count"])
 
@@ -139,9 +140,9 @@ def _encoded_words(texts: DataFrame, ranks: Ranks) -> DataFrame:
         known = vocabulary.value
         return pa.array([merge_bytes(word, known) for word in words.to_pylist()], pa.list_(pa.int32()))
 
-    counted = texts.select("data").mapInArrow(count_words, "word BINARY, count BIGINT")
+    counted = map_batches(texts.select("data"), count_words, "word BINARY, count BIGINT")
     distinct = counted.groupBy("word").agg(F.sum("count").alias("count"))
-    return distinct.withColumn("ids", F.arrow_udf(merge_words, "array<int>")("word"))
+    return distinct.withColumn("ids", map_arrays(merge_words, "array<int>", "word"))
 
 
 def _is_common(table: DataFrame, budget: int) -> Column:
@@ -158,7 +159,7 @@ def _is_common(table: DataFrame, budget: int) -> Column:
 def _rare_words(texts: DataFrame, common: Broadcast) -> DataFrame:
     """Every occurrence of a word that is not common, with its `position` among its document's words."""
 
-    def explode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def explode_words(batches: Batches) -> Batches:
         for batch in batches:
             words, offsets = _split(batch["data"])
             is_rare = _common_rows(words, common) == 0
@@ -168,7 +169,7 @@ def _rare_words(texts: DataFrame, common: Broadcast) -> DataFrame:
             columns = [*batch.select(KEY).take(owners).columns, positions, words.filter(is_rare).combine_chunks()]
             yield pa.record_batch(columns, [*KEY, "position", "word"])
 
-    return texts.mapInArrow(explode_words, f"{KEY_SCHEMA}, position INT, word BINARY")
+    return map_batches(texts, explode_words, f"{KEY_SCHEMA}, position INT, word BINARY")
 
 
 def _layout(data: Column, common: Broadcast) -> Column:
@@ -180,24 +181,26 @@ def _layout(data: Column, common: Broadcast) -> Column:
         compress = zstandard.ZstdCompressor(level=1).compress
         return pa.array([compress(rows.tobytes("F")) for rows in np.split(planes, offsets[1:-1])], pa.binary())
 
-    return F.arrow_udf(lay_out, "BINARY")(data)
+    return map_arrays(lay_out, "BINARY", data)
 
 
 def _reassembled(layout: Column, rare_ids: Column, common: Broadcast) -> Column:
     def reassemble(layouts: pa.Array, rare_lists: pa.Array) -> pa.Array:
-        decompress = zstandard.ZstdDecompressor().decompress
-        planes = [np.frombuffer(decompress(blob), np.uint8).reshape(4, -1) for blob in layouts.to_pylist()]
-        rows = np.ascontiguousarray(np.concatenate(planes, axis=1).T).view("<i4").ravel() - 1
-
-        # The rare words' ids come in the order of their positions, and fill the gaps in that order.
         id_lists = [*common.value["ids"].chunks, rare_lists.flatten()]
         lookup = pa.concat_arrays([lists.cast(pa.list_(pa.int32())) for lists in id_lists])
-        rows[rows < 0] = np.arange(len(common.value), len(lookup))
-        words = lookup.take(rows)
-        word_offsets = arrays.offsets_of(np.array([plane.shape[1] for plane in planes]))
-        return arrays.list_array(words.values, words.offsets.to_numpy()[word_offsets])
+        decompress, next_rare, assembled = zstandard.ZstdDecompressor().decompress, len(common.value), []
+        for part in arrays.slices(layouts):
+            planes = [np.frombuffer(decompress(blob), np.uint8).reshape(4, -1) for blob in layouts[part].to_pylist()]
+            rows = np.ascontiguousarray(np.concatenate(planes, axis=1).T).view("<i4").ravel() - 1
+            # The rare words' ids come in the order of their positions, and fill the gaps in that order.
+            gaps = np.flatnonzero(rows < 0)
+            rows[gaps], next_rare = next_rare + np.arange(len(gaps)), next_rare + len(gaps)
+            words = lookup.take(rows)
+            word_offsets = arrays.offsets_of(np.array([plane.shape[1] for plane in planes]))
+            assembled.append(arrays.list_array(words.values, words.offsets.to_numpy()[word_offsets]))
+        return pa.concat_arrays(assembled)
 
-    return F.arrow_udf(reassemble, "array<int>")(layout, rare_ids)
+    return map_arrays(reassemble, "array<int>", layout, rare_ids)
 
 
 def _split(texts: pa.Array) -> tuple[pa.ChunkedArray, np.ndarray]:
@@ -212,7 +215,7 @@ def _common_rows(words: pa.ChunkedArray, common: Broadcast) -> np.ndarray:
     return rows.fill_null(-1).to_numpy().astype("<i4") + 1
 
 
-def _glue_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _glue_pieces(batches: Batches) -> Batches:
     """Concatenate `bytes` from each non-null `row` up to the next."""
     rows, starts, buffer = [], [], bytearray()
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StringType
 
-from loglab.llm.corpus import prefer_small_batches
+from loglab.llm.corpus import Batches, map_batches
 
 TURNS_PER_PART = 256
 RESTARTS = ("message", "edit", "regenerate", "delete")
@@ -168,7 +168,7 @@ def audit_chats(parts: DataFrame, template: Template = Template()) -> DataFrame:
         schema.add(name, LongType() if name in counts else StringType())
     arrow_schema = to_arrow_schema(schema)
 
-    def conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    def conversations(batches: Batches) -> Iterator[dict]:
         for conv_id, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("conv_id")):
             totals, digests = dict.fromkeys(summed, 0), {name: hashlib.sha256() for name in hashed}
             for row in rows:
@@ -177,11 +177,10 @@ def audit_chats(parts: DataFrame, template: Template = Template()) -> DataFrame:
                     digest.update(row[name])
             yield {"conv_id": conv_id, **totals, **{name: digest.hexdigest() for name, digest in digests.items()}}
 
-    def digest_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digest_parts(batches: Batches) -> Batches:
         results = conversations(batches)
         while rows := list(islice(results, DIGESTS_AT_ONCE)):
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    prefer_small_batches(parts.sparkSession)
     measured = read.withColumns(counts | digested).select("conv_id", "part", *names).repartition("conv_id")
-    return measured.sortWithinPartitions("conv_id", F.asc_nulls_last("part")).mapInArrow(digest_parts, schema)
+    return map_batches(measured.sortWithinPartitions("conv_id", F.asc_nulls_last("part")), digest_parts, schema)

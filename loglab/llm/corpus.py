@@ -11,24 +11,28 @@ These rules hold for every operator that takes `docs`, a table with `doc_id` and
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loglab.llm.arrays import slices
 from loglab.operators.joins import lookup_join
 from loglab.session import default_settings, spool
 
+Batches = Iterator[pa.RecordBatch]
+
 KEY = ("doc", "variant")
 KEY_SCHEMA = "doc BIGINT, variant BIGINT"
 LAST_ID = 2**63 - 1
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 8 * 1024 * 1024
+BATCH_BYTES = 4 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -82,16 +86,46 @@ def map_texts(kernel: Callable[[pa.Array], pa.Array], result_type: str, data: Co
     def by_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(texts[part]) for part in slices(texts)])
 
-    prefer_small_batches(SparkSession.active())
-    return F.arrow_udf(by_slices, result_type)(data)
+    return map_arrays(by_slices, result_type, data)
 
 
-def prefer_small_batches(spark: SparkSession) -> None:
-    """Bound the Arrow batches of whole texts, unless the session's owner has chosen a bound."""
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+def map_arrays(kernel: Callable[..., pa.Array], result_type: str, *columns: Column) -> Column:
+    """Apply a kernel that gives one value per row to small batches of the columns."""
+
+    @wraps(kernel)
+    def run(*arrays: pa.Array) -> pa.Array:
+        result = kernel(*arrays)
+        _release_memory()
+        return result
+
+    _prefer_small_batches(SparkSession.active())
+    return F.arrow_udf(run, result_type)(*columns)
+
+
+def map_batches(df: DataFrame, kernel: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """Apply a kernel to each task's rows, in small batches."""
+
+    @wraps(kernel)
+    def run(batches: Batches) -> Batches:
+        yield from kernel(batches)
+        _release_memory()
+
+    _prefer_small_batches(df.sparkSession)
+    return df.mapInArrow(run, schema)
 
 
 def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
     """Inside the block, a step's shuffle files go as soon as its result is safe in the shared folder."""
     return default_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Bound the Arrow batches of whole texts, unless the session's owner has chosen a bound."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
+def _release_memory() -> None:
+    """Workers are reused, and their allocators would each keep the most that any kernel ever took."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -7,15 +7,13 @@ tiled greedily, and an item has leaked if tiles cover `min_coverage` of its term
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglab.llm import arrays
-from loglab.llm.corpus import KEY, KEY_SCHEMA, Corpus, map_texts, unpack, valid_utf8
+from loglab.llm.corpus import KEY, KEY_SCHEMA, Batches, Corpus, map_batches, map_texts, unpack, valid_utf8
 from loglab.llm.tiling import greedy_tiles
 from loglab.llm.words import term_hashes
 from loglab.operators.joins import lookup_join
@@ -119,7 +117,7 @@ def _document_seeds(texts: DataFrame, index: DataFrame, min_match: int) -> DataF
     """Each document's distinct seeds, without most of those that no item has."""
     bloom = texts.sparkSession.sparkContext.broadcast(_bloom_filter(index))
 
-    def find_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find_seeds(batches: Batches) -> Batches:
         for batch in batches:
             for part in arrays.slices(batch["data"]):
                 terms, offsets = term_hashes(batch["data"][part])
@@ -131,7 +129,7 @@ def _document_seeds(texts: DataFrame, index: DataFrame, min_match: int) -> DataF
                 owners, seeds = np.ascontiguousarray(np.unique(pairs, axis=1))
                 yield batch[part].select(KEY).take(owners).append_column("seed", seeds)
 
-    return texts.mapInArrow(find_seeds, f"{KEY_SCHEMA}, seed BIGINT")
+    return map_batches(texts, find_seeds, f"{KEY_SCHEMA}, seed BIGINT")
 
 
 def _bloom_filter(index: DataFrame) -> np.ndarray:
@@ -148,7 +146,7 @@ def _bloom_filter(index: DataFrame) -> np.ndarray:
 
 
 def _tiled(lots: DataFrame, min_match: int, id_type: str) -> DataFrame:
-    def tile_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tile_items(batches: Batches) -> Batches:
         for whole in batches:
             for batch in (whole[part] for part in arrays.slices(whole["data"])):
                 terms, offsets = term_hashes(batch["data"])
@@ -165,4 +163,4 @@ def _tiled(lots: DataFrame, min_match: int, id_type: str) -> DataFrame:
                 judged = pa.record_batch(columns, [*KEY, "item_id", "coverage", "tiles"])
                 yield judged.filter(n_covered >= needed.to_numpy())
 
-    return lots.mapInArrow(tile_items, f"{KEY_SCHEMA}, item_id {id_type}, coverage DOUBLE, tiles {TILES}")
+    return map_batches(lots, tile_items, f"{KEY_SCHEMA}, item_id {id_type}, coverage DOUBLE, tiles {TILES}")

@@ -27,7 +27,17 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from loglab.llm import arrays
-from loglab.llm.corpus import KEY, KEY_SCHEMA, Corpus, prefer_small_batches, shuffles_released, text_bytes, unpack
+from loglab.llm.corpus import (
+    KEY,
+    KEY_SCHEMA,
+    Batches,
+    Corpus,
+    map_arrays,
+    map_batches,
+    shuffles_released,
+    text_bytes,
+    unpack,
+)
 from loglab.llm.suffix_array import suffix_array
 from loglab.operators import joins
 from loglab.session import spool, spooled
@@ -83,13 +93,12 @@ def cut_spans(text: Column, spans: Column, whole_characters: bool = False) -> Co
         return pa.array(kept, pa.binary())
 
     data = text.cast("binary")
-    return F.coalesce(F.arrow_udf(outside, "BINARY")(F.when(F.size(spans) > 0, data), spans), data)
+    return F.coalesce(map_arrays(outside, "BINARY", F.when(F.size(spans) > 0, data), spans), data)
 
 
 def _with_spans(docs: DataFrame, length: int, unit_bytes: int) -> DataFrame:
     if not SYMBOL_BYTES <= length <= MAX_LENGTH:
         raise ValueError(f"A window holds {SYMBOL_BYTES} to {MAX_LENGTH} bytes, not {length}.")
-    prefer_small_batches(docs.sparkSession)
     corpus = Corpus.of(docs)
     texts = corpus.documents.select(*KEY, text_bytes("row.text").alias("data"))
     with shuffles_released(docs.sparkSession), spooled(_anchor_homes(texts, length)) as homes:
@@ -132,7 +141,7 @@ def _into_units(routes: DataFrame, length: int, unit_bytes: int) -> DataFrame:
 
 
 def _excerpts(texts: DataFrame, routes: DataFrame, length: int) -> DataFrame:
-    def cut_excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut_excerpts(batches: Batches) -> Batches:
         for batch in batches:
             data, offsets = arrays.byte_view(batch["data"])
             owners, listed = pc.list_parent_indices(batch["routes"]), batch["routes"].flatten().flatten()
@@ -143,24 +152,24 @@ def _excerpts(texts: DataFrame, routes: DataFrame, length: int) -> DataFrame:
             yield pa.record_batch(columns, [*KEY, "start", "stop", "phase", "unit", "salted", "data"])
 
     schema = f"{KEY_SCHEMA}, start INT, stop INT, phase INT, unit BIGINT, salted BOOLEAN, data BINARY"
-    return joins.lookup_join(texts, routes, KEY).mapInArrow(cut_excerpts, schema)
+    return map_batches(joins.lookup_join(texts, routes, KEY), cut_excerpts, schema)
 
 
 def _repeated_windows(excerpts: DataFrame, length: int) -> DataFrame:
     """Ranges of the starts of the windows that also start earlier."""
 
-    def sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sort_suffixes(batches: Batches) -> Batches:
         for units in arrays.whole_groups(batches, "unit", "size", SORT_BYTES):
             yield from _judge_windows(units.sort_by([(name, "ascending") for name in (*KEY, "start")]), length)
 
     units = excerpts.repartition("unit").sortWithinPartitions("unit").withColumn("size", F.length("data"))
-    judged = units.mapInArrow(sort_suffixes, f"{KEY_SCHEMA}, start INT, stop INT, digest BINARY")
+    judged = map_batches(units, sort_suffixes, f"{KEY_SCHEMA}, start INT, stop INT, digest BINARY")
     # A digest comes about once per unit. Rows without one are repeats already and only pass through.
     rivals = Window.partitionBy("digest", F.when(F.isnull("digest"), F.xxhash64(*KEY))).orderBy(*KEY, "start")
     return judged.withColumn("place", F.rank().over(rivals)).where("digest IS NULL OR place > 1")
 
 
-def _judge_windows(excerpts: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
+def _judge_windows(excerpts: pa.RecordBatch, length: int) -> Batches:
     """For excerpts in corpus order: the runs of repeats, then the other windows of salted units with digests."""
     doc, variant, start, stop, phase = (excerpts[name].to_numpy() for name in (*KEY, "start", "stop", "phase"))
     leads = (start - phase) % SYMBOL_BYTES
@@ -235,7 +244,7 @@ def _anchors(texts: DataFrame, length: int) -> DataFrame:
     `phase` is such a place's remainder by the size of a symbol. A range comes once for each that it has.
     """
 
-    def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find_anchors(batches: Batches) -> Batches:
         step = (1 << TILE_BITS) - length
         for batch in batches:
             data, offsets = arrays.byte_view(batch["data"])
@@ -244,7 +253,7 @@ def _anchors(texts: DataFrame, length: int) -> DataFrame:
                 columns = [*batch.select(KEY).take(owners).columns, anchors, *(n.astype(np.int32) for n in counted)]
                 yield pa.record_batch(columns, [*KEY, "anchor", "start", "stop", "places", "phase"])
 
-    return texts.mapInArrow(find_anchors, f"{KEY_SCHEMA}, anchor BIGINT, start INT, stop INT, places INT, phase INT")
+    return map_batches(texts, find_anchors, f"{KEY_SCHEMA}, anchor BIGINT, start INT, stop INT, places INT, phase INT")
 
 
 def _anchor_ranges(tile: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:

@@ -8,7 +8,6 @@ Inside a bucket the comparison is bit-sliced, and only a spanning forest of the
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -19,7 +18,7 @@ from xxhash import xxh64_intdigest
 
 from loglab.llm import arrays
 from loglab.llm.bit_slices import BITS, linked_roots
-from loglab.llm.corpus import KEY, Corpus, map_texts, text_bytes, unpack
+from loglab.llm.corpus import KEY, Batches, Corpus, map_batches, map_texts, text_bytes, unpack
 from loglab.llm.words import in_word
 from loglab.operators.components import connected_components
 from loglab.operators.joins import lookup_join
@@ -73,14 +72,14 @@ def link_fingerprints(prints: DataFrame, radius: int = RADIUS, bucket_size: int
     if radius < 0 or bucket_size < 2**radius:
         raise ValueError("The radius must not be negative, and a bucket must hold 2 ** radius fingerprints.")
 
-    def spanning_forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def spanning_forest(batches: Batches) -> Batches:
         for batch in arrays.whole_groups(batches, "bucket", "weight", ROWS_AT_ONCE):
             values = batch["fingerprint"].to_numpy()
             roots = values[linked_roots(values.view(np.uint64), batch["bucket"].to_numpy(), radius)]
             yield pa.record_batch({"fingerprint": values, "root": roots}).filter(values != roots)
 
     members = _buckets(prints, radius, bucket_size).repartition("bucket").sortWithinPartitions("bucket", "fingerprint")
-    return members.withColumn("weight", F.lit(1)).mapInArrow(spanning_forest, "fingerprint BIGINT, root BIGINT")
+    return map_batches(members.withColumn("weight", F.lit(1)), spanning_forest, "fingerprint BIGINT, root BIGINT")
 
 
 def _group_minimum(prints: DataFrame, value: Column, radius: int) -> DataFrame:

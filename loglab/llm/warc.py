@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from loglab.llm import warc_format
-from loglab.llm.corpus import packed, prefer_small_batches, unpack
+from loglab.llm.corpus import Batches, map_batches, packed, unpack
 from loglab.llm.html_text import Page, decode_page, read_page
 from loglab.llm.warc_format import TERMINATOR, Message, digest, digest_matches, parse_message
 
@@ -149,7 +149,7 @@ def _page(payload: bytes, headers: dict[str, str]) -> Page | None:
 def _expand(rows: DataFrame, convert: Callable[[bytes | None], Iterable[tuple]], schema: pa.Schema) -> DataFrame:
     """For a `row` and a binary value, the row beside each tuple made from the value. A tuple ends with its bytes."""
 
-    def convert_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def convert_records(batches: Batches) -> Batches:
         for carried, values in (batch.columns for batch in batches):
             made = ((owner, *result) for owner, value in enumerate(values) for result in convert(value.as_py()))
             while portion := _next_portion(made):
@@ -157,8 +157,7 @@ def _expand(rows: DataFrame, convert: Callable[[bytes | None], Iterable[tuple]],
                 arrays = [carried.take(pa.array(owners)), *map(pa.array, columns, schema.types)]
                 yield pa.record_batch(arrays, ["row", *schema.names])
 
-    prefer_small_batches(rows.sparkSession)
-    expanded = rows.mapInArrow(convert_records, StructType([rows.schema["row"], *from_arrow_schema(schema)]))
+    expanded = map_batches(rows, convert_records, StructType([rows.schema["row"], *from_arrow_schema(schema)]))
     return unpack(expanded, **{name: F.col(name) for name in schema.names})
 
 
