@@ -45,7 +45,7 @@ from loglab.session import spool, spooled
 LENGTH = 100
 MAX_LENGTH = 1 << 15
 UNIT_BYTES = 1 << 19
-BLOCK_BYTES = 4096
+BLOCK_BITS = 12
 WINDOWS_PER_EXCERPT = 1 << 16
 SYMBOL_BYTES = 8
 # Units are sorted together up to this size, which takes about 20 bytes of memory per byte.
@@ -111,11 +111,11 @@ def _with_spans(docs: DataFrame, length: int, unit_bytes: int) -> DataFrame:
 
 
 def _anchor_homes(texts: DataFrame, length: int) -> DataFrame:
-    """Each anchor that occurs more than once, with its `home`: a block's number and the phase there.
+    """Each anchor that occurs more than once, with its `home`: the number of its first place, and the phase there.
 
-    Blocks may share a number, which only makes them one unit.
+    Places may share a number, which only makes their blocks one unit.
     """
-    home = F.min(F.expr(f"shiftleft(shiftleft(doc, 16) ^ variant ^ (start DIV {BLOCK_BYTES}), 3) + phase"))
+    home = F.min(F.expr("shiftleft(shiftleft(doc, 28) ^ variant ^ start, 3) + phase"))
     counted = _anchors(texts, length).groupBy("anchor").agg(home.alias("home"), F.sum("places").alias("places"))
     return counted.where("places > 1").select("anchor", "home")
 
@@ -124,7 +124,8 @@ def _routes(texts: DataFrame, homes: DataFrame, length: int) -> DataFrame:
     """The bounded ranges of windows that each document sends to each home, with the `phase` at which to cut."""
     sample = _anchors(texts.sample(joins.SAMPLE_FRACTION, seed=0), length)
     anchored = joins.salted_join(_anchors(texts, length).drop("places"), homes, ["anchor"], sample=sample)
-    aligned = anchored.withColumns({"phase": F.expr("int(phase - (home & 7)) & 7"), "home": F.shiftright("home", 3)})
+    block, phase = F.shiftright("home", 3 + BLOCK_BITS), F.expr("int(phase - (home & 7)) & 7")
+    aligned = anchored.withColumns({"home": block, "phase": phase})
     pieces = _merged(aligned, [*KEY, "home", "phase"]).withColumn(
         "start", F.expr(f"explode(sequence(start, stop - 1, {WINDOWS_PER_EXCERPT}))")
     )
