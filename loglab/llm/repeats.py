@@ -138,7 +138,7 @@ def _into_units(routes: DataFrame, length: int, unit_bytes: int) -> DataFrame:
     salted = joins.lookup_join(routes, routes.groupBy("home").agg(salts).where("salts > 1"), ["home"], "left")
     unit = F.xxhash64("home", F.pmod(F.xxhash64(*KEY, "start"), "salts"))
     route = F.struct("start", "stop", "phase", unit.alias("unit"), F.col("salts").isNotNull().alias("salted"))
-    return spool(salted.groupBy(*KEY).agg(F.collect_list(route).alias("routes")))
+    return salted.groupBy(*KEY).agg(F.collect_list(route).alias("routes"))
 
 
 def _excerpts(texts: DataFrame, routes: DataFrame, length: int) -> DataFrame:
@@ -153,7 +153,7 @@ def _excerpts(texts: DataFrame, routes: DataFrame, length: int) -> DataFrame:
             yield pa.record_batch(columns, [*KEY, "start", "stop", "phase", "unit", "salted", "data"])
 
     schema = f"{KEY_SCHEMA}, start INT, stop INT, phase INT, unit BIGINT, salted BOOLEAN, data BINARY"
-    return map_batches(joins.lookup_join(texts, routes, KEY), cut_excerpts, schema)
+    return map_batches(texts.join(routes, list(KEY)), cut_excerpts, schema)
 
 
 def _repeated_windows(excerpts: DataFrame, length: int) -> DataFrame:
