@@ -10,8 +10,8 @@ so that equal windows meet, and each unit's suffix array tells which of them are
 3. Each task reads its excerpts as symbols of eight bytes, cut where their home is cut, so that equal
    windows are cut alike. It sorts the suffixes of these symbols. Windows are equal if their suffixes
    agree far enough and so do the few bytes before them. All but the earliest are repeats.
-4. A block that attracts too much text is salted into several units. Each of those reports its
-   earliest windows, which are compared across the units by a 128-bit digest.
+4. A block that attracts too much text is salted into several units. Each of those claims its
+   earliest windows, and the claims are settled across the units by a 128-bit digest.
 """
 
 from __future__ import annotations
@@ -52,6 +52,10 @@ SYMBOL_BYTES = 8
 SORT_BYTES = 1 << 21
 TILE_BITS = 16
 SPANS = "array<struct<start: int, stop: int>>"
+RANGE = (*KEY, "start", "stop")
+RANGE_SCHEMA = f"{KEY_SCHEMA}, start INT, stop INT"
+# A window that is the earliest of its kind in a salted unit: the two halves of its digest, and its place.
+CLAIM = np.dtype([("high", "<u8"), ("low", "<u8"), ("doc", "<i8"), ("variant", "<i8"), ("start", "<i4")])
 
 
 def find_repeats(docs: DataFrame, length: int = LENGTH, unit_bytes: int = UNIT_BYTES) -> DataFrame:
@@ -133,12 +137,12 @@ def _routes(texts: DataFrame, homes: DataFrame, length: int) -> DataFrame:
 
 
 def _into_units(routes: DataFrame, length: int, unit_bytes: int) -> DataFrame:
-    """Each document's `routes`, every one with its `unit` and whether that is one of several for its home."""
+    """Each document's `routes`, every one with its `unit` and the number of units, `salts`, of its home."""
     salts = F.ceil(F.sum(F.col("stop") - F.col("start") + (length - 1)) / unit_bytes).alias("salts")
     salted = joins.lookup_join(routes, routes.groupBy("home").agg(salts).where("salts > 1"), ["home"], "left")
     unit = F.xxhash64("home", F.pmod(F.xxhash64(*KEY, "start"), "salts"))
-    route = F.struct("start", "stop", "phase", unit.alias("unit"), F.col("salts").isNotNull().alias("salted"))
-    return salted.groupBy(*KEY).agg(F.collect_list(route).alias("routes"))
+    route = F.struct("start", "stop", "phase", "home", "salts", unit.alias("unit"))
+    return salted.fillna({"salts": 1}).groupBy(*KEY).agg(F.collect_list(route).alias("routes"))
 
 
 def _excerpts(texts: DataFrame, routes: DataFrame, length: int) -> DataFrame:
@@ -150,9 +154,9 @@ def _excerpts(texts: DataFrame, routes: DataFrame, length: int) -> DataFrame:
             buffer = data.tobytes()
             excerpts = [buffer[a : b + length - 1] for a, b in zip(starts.tolist(), stops.tolist())]
             columns = [*batch.select(KEY).take(owners).columns, *listed, pa.array(excerpts, pa.binary())]
-            yield pa.record_batch(columns, [*KEY, "start", "stop", "phase", "unit", "salted", "data"])
+            yield pa.record_batch(columns, [*RANGE, "phase", "home", "salts", "unit", "data"])
 
-    schema = f"{KEY_SCHEMA}, start INT, stop INT, phase INT, unit BIGINT, salted BOOLEAN, data BINARY"
+    schema = f"{RANGE_SCHEMA}, phase INT, home BIGINT, salts BIGINT, unit BIGINT, data BINARY"
     return map_batches(texts.join(routes, list(KEY)), cut_excerpts, schema)
 
 
@@ -164,15 +168,28 @@ def _repeated_windows(excerpts: DataFrame, length: int) -> DataFrame:
             yield from _judge_windows(units.sort_by([(name, "ascending") for name in (*KEY, "start")]), length)
 
     units = excerpts.repartition("unit").sortWithinPartitions("unit").withColumn("size", F.length("data"))
-    judged = map_batches(units, sort_suffixes, f"{KEY_SCHEMA}, start INT, stop INT, digest BINARY")
-    # A digest comes about once per unit. Rows without one are repeats already and only pass through.
-    rivals = Window.partitionBy("digest", F.when(F.isnull("digest"), F.xxhash64(*KEY))).orderBy(*KEY, "start")
-    return judged.withColumn("place", F.rank().over(rivals)).where("digest IS NULL OR place > 1")
+    judged = map_batches(units, sort_suffixes, f"{RANGE_SCHEMA}, venue BIGINT, claims BINARY")
+    venues = judged.repartition("venue").sortWithinPartitions("venue")
+    return map_batches(venues.withColumn("size", F.length("claims") + CLAIM.itemsize), _settle_claims, RANGE_SCHEMA)
+
+
+def _settle_claims(batches: Batches) -> Batches:
+    """Pass on the repeats that are known already, and add the claimed windows that another unit has earlier."""
+    for venues in arrays.whole_groups(batches, "venue", "size", SORT_BYTES):
+        data, offsets = arrays.byte_view(venues["claims"])
+        yield venues.select(RANGE).filter(np.diff(offsets) == 0)
+
+        claims = data.view(CLAIM)
+        claims = claims[np.lexsort([claims[name] for name in reversed(CLAIM.names)])]
+        is_first = arrays.changes(claims["high"]) | arrays.changes(claims["low"])
+        later = claims[claims != claims[is_first][is_first.cumsum() - 1]]
+        yield pa.record_batch([*(later[name].copy() for name in (*KEY, "start")), later["start"] + 1], RANGE)
 
 
 def _judge_windows(excerpts: pa.RecordBatch, length: int) -> Batches:
-    """For excerpts in corpus order: the runs of repeats, then the other windows of salted units with digests."""
-    doc, variant, start, stop, phase = (excerpts[name].to_numpy() for name in (*KEY, "start", "stop", "phase"))
+    """For excerpts in corpus order: the runs of repeats, then the claims of salted units, packed by venue."""
+    doc, variant, start, stop = (excerpts[name].to_numpy() for name in RANGE)
+    phase, home, salts = (excerpts[name].to_numpy() for name in ("phase", "home", "salts"))
     leads = (start - phase) % SYMBOL_BYTES
     padded = [
         bytes(lead) + text + bytes(-(lead + len(text)) % SYMBOL_BYTES)
@@ -189,18 +206,25 @@ def _judge_windows(excerpts: pa.RecordBatch, length: int) -> Batches:
     ages = ((documents << 32) + shifts).repeat(sizes // SYMBOL_BYTES) + np.arange(0, len(buffer), SYMBOL_BYTES)
     repeated = _later_copies(np.frombuffer(buffer, np.uint8), is_window, ages, length)
 
-    def rows(starts: np.ndarray, stops: np.ndarray, digests: pa.Array) -> pa.RecordBatch:
+    def rows(starts: np.ndarray, stops: np.ndarray, venues: np.ndarray, claims: pa.Array) -> pa.RecordBatch:
         owners = np.searchsorted(offsets, starts, "right") - 1
         bounds = [pa.array(edge + shifts[owners], pa.int32()) for edge in (starts, stops)]
-        return pa.record_batch([doc[owners], variant[owners], *bounds, digests], [*KEY, "start", "stop", "digest"])
+        return pa.record_batch([doc[owners], variant[owners], *bounds, venues, claims], [*RANGE, "venue", "claims"])
 
     starts, stops = arrays.runs(repeated, offsets)
-    yield rows(starts, stops, pa.nulls(len(starts), pa.binary()))
-
-    undecided = np.flatnonzero(excerpts["salted"].to_numpy(zero_copy_only=False).repeat(sizes) & (is_window > repeated))
-    for begin in range(0, len(undecided), WINDOWS_PER_EXCERPT):
-        starts = undecided[begin : begin + WINDOWS_PER_EXCERPT]
-        yield rows(starts, starts + 1, pa.array([xxh3_128_digest(buffer[a : a + length]) for a in starts.tolist()]))
+    yield rows(starts, stops, starts, pa.repeat(b"", len(starts)))
+
+    starts = np.flatnonzero((salts > 1).repeat(sizes) & (is_window > repeated))
+    owners, claims = np.searchsorted(offsets, starts, "right") - 1, np.empty(len(starts), CLAIM)
+    digests = np.fromiter((xxh3_128_digest(buffer[at : at + length]) for at in map(int, starts)), "S16", len(starts))
+    claims["high"], claims["low"] = digests.view("<u8").reshape(-1, 2).T
+    claims["doc"], claims["variant"], claims["start"] = doc[owners], variant[owners], starts + shifts[owners]
+    # A home has as many venues as units, so a venue gets about as many claims as one unit makes.
+    venues = arrays.mix(home.view(np.uint64)).view(np.int64)[owners] + claims["low"].view(np.int64) % salts[owners]
+    order = venues.argsort()
+    firsts = np.flatnonzero(arrays.changes(venues[order]))
+    packets = arrays.binary_array(claims[order].view(np.uint8), np.append(firsts, len(order)) * CLAIM.itemsize)
+    yield rows(starts[order[firsts]], starts[order[firsts]], venues[order[firsts]], packets)
 
 
 def _later_copies(data: np.ndarray, is_window: np.ndarray, ages: np.ndarray, length: int) -> np.ndarray:
