@@ -17,7 +17,8 @@ def sample_folder(name):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    home = tmp_path_factory.mktemp("spark")
+    home = tmp_path_factory.getbasetemp() / "spark"
+    home.mkdir(exist_ok=True)
     local = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(home / "warehouse"),
