@@ -64,31 +64,48 @@ def lookup_join(
     on: Sequence[str],
     how: str = "inner",
     lookup_bytes: int | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join without ever sending all facts of one key to one task.
 
-    A lookup that is proven small is broadcast; any other gets a salted join.
+    A lookup that is proven small is broadcast; any other gets a `salted_join`, which explains `counts`.
     """
     if fits_broadcast(lookup, lookup_bytes):
         return facts.join(F.broadcast(lookup), list(on), how)
-    return salted_join(facts, lookup, on, how)
+    return salted_join(facts, lookup, on, how, counts=counts)
+
+
+def with_group_totals(df: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+    """Add aggregates of each row's group, as a window would, without gathering a group in one task.
+
+    Null keys form groups like any others. `df` is computed once and passes through the shared folder.
+    """
+    rows = spool(df).withColumn("_group", F.struct(*keys))
+    summaries = rows.groupBy("_group").agg(*(total.alias(name) for name, total in totals.items()))
+    return lookup_join(rows, spool(summaries), ["_group"]).drop("_group")
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", sample: DataFrame | None = None
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    sample: DataFrame | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """A shuffle join that spreads each hot key over many tasks and copies its lookup rows to them.
 
     The salt is the fact's input partition. It separates even identical rows, and unlike a random
     number it comes out the same when a lost task is run again. A stream cannot be sampled ahead,
     so all its keys are treated as hot, with a few salts. Where facts are costly to derive, pass as
-    `sample` those that come from `SAMPLE_FRACTION` of their source.
+    `sample` those that come from `SAMPLE_FRACTION` of their source, or as `counts` rows of keys
+    whose `n_rows` add up to the facts of each key.
     """
     if how not in LOOKUP_JOIN_TYPES:
         raise ValueError(f"A salted join must be one of {LOOKUP_JOIN_TYPES}, not {how!r}.")
     if facts.isStreaming:
         salts = F.lit(STREAM_SALTS)
-    elif (is_hot := find_hot_keys(facts, on, sample)) is not None:
+    elif (is_hot := find_hot_keys(facts, on, sample, counts)) is not None:
         salts = F.when(is_hot, shuffle_partitions(facts.sparkSession)).otherwise(1)
     else:
         return facts.join(lookup, list(on), how)
@@ -97,21 +114,24 @@ def salted_join(
     return spread.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
-def find_hot_keys(df: DataFrame, keys: Sequence[str], sample: DataFrame | None = None) -> Column | None:
+def find_hot_keys(
+    df: DataFrame, keys: Sequence[str], sample: DataFrame | None = None, counts: DataFrame | None = None
+) -> Column | None:
     """A test for the keys that alone would fill half of an average shuffle partition, if any do.
 
-    They are found by counting a sample. A miss costs time but never a row.
+    They are found by counting a sample, unless their `counts` are known. A miss costs time but never a row.
     """
     # Hashed as text, so that an int key in one table matches a bigint key in another.
     key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
-    if sample is None:
-        sample = df.select(*keys).sample(SAMPLE_FRACTION, seed=0)
-    hashes = sample.select(key_hash.alias("hash"))
-    frequent = hashes.rollup("hash").count().where(F.col("count") > MIN_HOT_ROWS * SAMPLE_FRACTION)
-    counts = dict(frequent.orderBy(F.desc("count"), "hash").take(MAX_HOT_KEYS + 1))
+    if counts is None:
+        if sample is None:
+            sample = df.select(*keys).sample(SAMPLE_FRACTION, seed=0)
+        counts = sample.select(*keys, F.lit(round(1 / SAMPLE_FRACTION)).alias("n_rows"))
+    summed = counts.select(key_hash.alias("hash"), "n_rows").rollup("hash").agg(F.sum("n_rows").alias("size"))
+    sizes = dict(summed.where(F.col("size") > MIN_HOT_ROWS).orderBy(F.desc("size"), "hash").take(MAX_HOT_KEYS + 1))
     # The rollup's grand total has a null hash and comes first.
-    fair_share = counts.pop(None, 0) / shuffle_partitions(df.sparkSession)
-    hot = [value for value, count in counts.items() if count > fair_share / 2]
+    fair_share = sizes.pop(None, 0) / shuffle_partitions(df.sparkSession)
+    hot = [value for value, size in sizes.items() if size > fair_share / 2]
     return key_hash.isin(hot) if hot else None
 
 

@@ -37,6 +37,20 @@ def top_with_crowded_ties(df: DataFrame, partition: Sequence[str], score: str, k
     """
     keys = [*partition, score]
     scores = top_with_ties(count_by(df, keys, "_ties"), partition, [F.desc(score)], k)
+    return lookup_join(df, spool(_score_ranks(scores, partition, score).where(F.col("rank") <= k)), keys)
+
+
+def rank_with_crowded_ties(df: DataFrame, partition: Sequence[str], score: str) -> DataFrame:
+    """Like `rank_within` by descending `score`, for partitions with any number of rows but few scores.
+
+    Counts are such scores: `n` distinct ones add up to about `n * n / 2` at least. `df` is computed
+    once, and only its distinct scores meet in a window. Rows with a null key or score are left out.
+    """
+    rows, keys = spool(df), [*partition, score]
+    ranks = _score_ranks(count_by(rows, keys, "_ties"), partition, score)
+    return lookup_join(rows, spool(ranks), keys).select(*df.columns, "rank")
+
+
+def _score_ranks(scores: DataFrame, partition: Sequence[str], score: str) -> DataFrame:
     up_to_here = F.sum("_ties").over(Window.partitionBy(*partition).orderBy(F.desc(score)))
-    ranks = scores.select(*keys, (up_to_here - F.col("_ties") + 1).alias("rank"))
-    return lookup_join(df, spool(ranks.where(F.col("rank") <= k)), keys)
+    return scores.select(*partition, score, (up_to_here - F.col("_ties") + 1).alias("rank"))

@@ -1,7 +1,8 @@
 """Browser popularity. A vote is a distinct address using a browser, however many hits it makes.
 
 Every analysis shrinks the log to its distinct visitors before it meets the address map, so a
-gateway with a third of all lines costs no more than any other address.
+gateway with a third of all lines costs no more than any other address. Junk agents make the
+browser names unbounded, so rankings and shares never gather all names of a region in one task.
 """
 
 from __future__ import annotations
@@ -13,8 +14,10 @@ from pyspark.sql import functions as F
 
 from loglab.functions.common import month_start
 from loglab.functions.weblog import browser_major
-from loglab.operators.ranking import rank_within, top_with_ties
+from loglab.operators.joins import lookup_join
+from loglab.operators.ranking import rank_with_crowded_ties, top_with_ties
 from loglab.operators.relational import count_by, distinct_on
+from loglab.session import spool
 from loglab.weblogs.parsing import all_hits, home_regions, timed_hits
 
 
@@ -44,7 +47,7 @@ def browser_report(log_lines: DataFrame, ip_lines: DataFrame, excluded: DataFram
 def browser_ranking(log_lines: DataFrame, ip_lines: DataFrame) -> DataFrame:
     """Every browser's `use_count` and `rank` in each region."""
     counts = count_votes(cast_votes(all_hits(log_lines), ip_lines))
-    return rank_within(counts, ["region"], [F.desc("use_count")])
+    return rank_with_crowded_ties(counts, ["region"], "use_count")
 
 
 def daily_winners(log_lines: DataFrame, ip_lines: DataFrame) -> DataFrame:
@@ -53,8 +56,9 @@ def daily_winners(log_lines: DataFrame, ip_lines: DataFrame) -> DataFrame:
     # Each vote is cast a second time for "any browser", a null, whose voters are the visitors.
     doubled = votes.selectExpr("dt", "region", "ip", "explode(array(browser, NULL)) AS browser")
     counts = doubled.groupBy("dt", "region", "browser").agg(F.count_distinct("ip").alias("use_count"))
-    counts = counts.withColumn("region_visitors", F.max("use_count").over(Window.partitionBy("dt", "region")))
-    return winners(counts.where("browser IS NOT NULL"), ["dt"])
+    leaders = winners(counts.withColumn("any_browser", F.isnull("browser")), ["dt", "any_browser"])
+    leaders = leaders.withColumn("region_visitors", F.max("use_count").over(Window.partitionBy("dt", "region")))
+    return leaders.where("NOT any_browser").drop("any_browser")
 
 
 def weekly_shares(log_lines: DataFrame, ip_lines: DataFrame) -> DataFrame:
@@ -63,13 +67,13 @@ def weekly_shares(log_lines: DataFrame, ip_lines: DataFrame) -> DataFrame:
     The latter is 0 if only other browsers were seen then, and null if the region had no votes.
     """
     hits = timed_hits(log_lines).withColumn("week_start", F.trunc("dt", "week"))
-    counts = count_votes(cast_votes(hits, ip_lines, ["week_start"]), ["week_start"])
+    counts = spool(count_votes(cast_votes(hits, ip_lines, ["week_start"]), ["week_start"]))
     week_before = "ORDER BY unix_date(week_start) RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING"
-    return counts.repartition("region").selectExpr(
-        "*",
-        "use_count / sum(use_count) OVER (PARTITION BY region, week_start) AS share",
-        f"coalesce(sum(use_count) OVER (PARTITION BY region, browser {week_before}), 0)"
-        f" / sum(use_count) OVER (PARTITION BY region {week_before}) AS previous_share",
+    totals = counts.groupBy("week_start", "region").agg(F.sum("use_count").alias("votes"))
+    totals = totals.selectExpr("*", f"sum(votes) OVER (PARTITION BY region {week_before}) AS votes_before")
+    own = counts.selectExpr("*", f"sum(use_count) OVER (PARTITION BY region, browser {week_before}) AS count_before")
+    return lookup_join(own, spool(totals), ["week_start", "region"]).selectExpr(
+        *counts.columns, "use_count / votes AS share", "coalesce(count_before, 0) / votes_before AS previous_share"
     )
 
 

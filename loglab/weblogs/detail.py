@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglab.functions.common import first_reason, width_rules
+from loglab.operators.joins import with_group_totals
 from loglab.operators.ranking import top_with_ties
 from loglab.operators.relational import filter_not_null
 from loglab.weblogs.browsers import count_votes, winners
@@ -20,13 +21,15 @@ REPORT_WIDTHS = REGION_WIDTHS | {"browser": 10}
 DETAIL_COLUMNS = ("dt", *DETAIL_WIDTHS)
 
 
-def judge_pairs(log_lines: DataFrame, ip_lines: DataFrame) -> DataFrame:
+def judge_pairs(log_lines: DataFrame, ip_lines: DataFrame, line_counts: DataFrame | None = None) -> DataFrame:
     """Each line paired with every listing of its address, and the `reason` if it cannot be stored.
 
     Lines of unlisted addresses drop, unless their stamp is bad: those stay, with a null region.
+    `line_counts` is the `count_lines` of the log, where that is at hand.
     """
     lines = parse_log(filter_not_null(log_lines, "data")).drop("data")
-    pairs = join_regions(lines, parse_address_map(ip_lines), "left").where("region IS NOT NULL OR dt IS NULL")
+    joined = join_regions(lines, parse_address_map(ip_lines), "left", line_counts)
+    pairs = joined.where("region IS NOT NULL OR dt IS NULL")
     return pairs.withColumn("reason", first_reason({"bad_stamp": F.isnull("dt"), **width_rules(DETAIL_WIDTHS)}))
 
 
@@ -121,9 +124,8 @@ def count_violations(log_lines: DataFrame, ip_lines: DataFrame) -> DataFrame:
             F.expr("sum(long_agents * n_listings) AS long_agents"),
             F.expr("sum(lines * n_long_regions) AS long_regions"),
         )
-        .withColumn("top_votes", F.max("votes").over(Window.partitionBy("region")))
     )
-    totals = per_candidate.agg(
+    totals = with_group_totals(per_candidate, ["region"], top_votes=F.max("votes")).agg(
         F.sum("bad_stamps").alias("stamp"),
         F.sum("long_links").alias("link"),
         F.sum("long_agents").alias("user_agent"),
@@ -134,24 +136,28 @@ def count_violations(log_lines: DataFrame, ip_lines: DataFrame) -> DataFrame:
     return rules.selectExpr("*", "violations = 0 AS passed")
 
 
-def judge_batches(log_lines: DataFrame, ip_lines: DataFrame) -> DataFrame:
-    """Per `batch_id`: `n_lines`, `bad_lines`, whether it can be `loaded`, and its `detail_rows`.
-
-    A line is bad if its stamp is, or if its address is listed and any of its pairs is too wide.
-    """
+def count_lines(log_lines: DataFrame) -> DataFrame:
+    """The `n_rows` of each `batch_id` and `ip`, apart by whether they have a `bad_stamp` or are `too_wide`."""
     too_wide = first_reason(width_rules(LINE_WIDTHS)).isNotNull()
     kinds = parse_log(log_lines).groupBy(
         "batch_id", "ip", F.expr("data IS NOT NULL AND dt IS NULL AS bad_stamp"), too_wide.alias("too_wide")
     )
+    return kinds.agg(F.count("*").alias("n_rows"))
+
+
+def judge_batches(line_counts: DataFrame, ip_lines: DataFrame) -> DataFrame:
+    """From `count_lines`, per `batch_id`: `n_lines`, `bad_lines`, whether it can be `loaded`, and its `detail_rows`.
+
+    A line is bad if its stamp is, or if its address is listed and any of its pairs is too wide.
+    """
     batches = (
-        kinds.agg(F.count("*").alias("lines"))
-        .join(listing_summary(ip_lines), "ip", "left")
+        line_counts.join(listing_summary(ip_lines), "ip", "left")
         .selectExpr("*", "bad_stamp OR (n_listings > 0 AND too_wide) OR n_long_regions > 0 AS bad")
         .groupBy("batch_id")
         .agg(
-            F.expr("sum(lines) AS n_lines"),
-            F.expr("sum(if(bad, lines, 0)) AS bad_lines"),
-            F.expr("sum(lines * coalesce(n_listings, 0)) AS pairs"),
+            F.expr("sum(n_rows) AS n_lines"),
+            F.expr("sum(if(bad, n_rows, 0)) AS bad_lines"),
+            F.expr("sum(n_rows * coalesce(n_listings, 0)) AS pairs"),
         )
     )
     return batches.selectExpr(

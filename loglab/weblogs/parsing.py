@@ -46,9 +46,14 @@ def home_regions(ip_lines: DataFrame) -> DataFrame:
     return distinct_on(parse_address_map(ip_lines), ["ip"], ["region"])
 
 
-def join_regions(hits: DataFrame, ip_regions: DataFrame, how: str = "inner") -> DataFrame:
-    """Pair each hit with every row of its exact `ip`, spreading the hits of busy gateways."""
-    return lookup_join(hits, ip_regions, ["ip"], how)
+def join_regions(
+    hits: DataFrame, ip_regions: DataFrame, how: str = "inner", line_counts: DataFrame | None = None
+) -> DataFrame:
+    """Pair each hit with every row of its exact `ip`, spreading the hits of busy gateways.
+
+    `line_counts`, with `ip` and `n_rows`, saves the pass over the hits that finds those gateways.
+    """
+    return lookup_join(hits, ip_regions, ["ip"], how, counts=line_counts)
 
 
 def _with_fields(log_lines: DataFrame, fields: Mapping[str, int]) -> DataFrame:

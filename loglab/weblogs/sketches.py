@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglab.operators.joins import fits_broadcast
+from loglab.operators.joins import fits_broadcast, with_group_totals
 from loglab.operators.relational import filter_not_null
 from loglab.weblogs.parsing import all_hits, home_regions, timed_hits
 
@@ -35,8 +35,8 @@ def estimate_browser_report(log_lines: DataFrame, ip_lines: DataFrame) -> DataFr
     """`est_visitors` per region and browser, and whether that makes it the region's `leader`."""
     sketches = visitor_sketches(all_hits(log_lines), ip_lines, "browser")
     estimates = sketches.select("region", "browser", F.hll_sketch_estimate("sketch").alias("est_visitors"))
-    most = F.max("est_visitors").over(Window.partitionBy("region"))
-    return estimates.withColumn("leader", F.col("est_visitors") == most)
+    compared = with_group_totals(estimates, ["region"], most=F.max("est_visitors"))
+    return compared.selectExpr(*estimates.columns, "est_visitors = most AS leader")
 
 
 def daily_sketches(log_lines: DataFrame, ip_lines: DataFrame) -> DataFrame:

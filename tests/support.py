@@ -71,6 +71,18 @@ def damage_files(files):
         os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
 
 
+def metered(df):
+    """`df`, and an accumulator of the rows that are ever read from it."""
+    rows_read = df.sparkSession.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    return df.mapInArrow(count_rows, df.schema), rows_read
+
+
 def bag(df, *columns):
     """A DataFrame's rows, counted, so that order is ignored and repeats are not."""
     return Counter(map(tuple, (df.select(*columns) if columns else df).collect()))

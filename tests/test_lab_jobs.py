@@ -15,7 +15,7 @@ from loglab.session import scratch_tables
 from loglab.sources.deliveries import land_deliveries
 from loglab.sources.tables import table_widths
 from tests.sheet_files import read_grid
-from tests.support import bag, damage_files, frame, sheet, stopped_before_finishing, stored
+from tests.support import bag, damage_files, frame, metered, sheet, stopped_before_finishing, stored
 
 HEADERS = ["Телефон", "Имя", "Анализ", "Заключение"]
 CATALOG = [
@@ -173,15 +173,8 @@ def test_after_a_shorter_retry_the_folder_equals_the_manifest(spark, inputs, tmp
 
 def test_the_lenient_job_reads_the_results_twice(spark, inputs, tmp_path):
     results, *others = inputs([*RESULTS, (2, "XX", "7")])
-    rows_read = spark.sparkContext.accumulator(0)
-
-    def count_rows(batches):
-        for batch in batches:
-            rows_read.add(len(batch))
-            yield batch
-
+    counted, rows_read = metered(results)
     tables = scratch_tables(spark, "report", "manifest", "quarantine")
-    counted = results.mapInArrow(count_rows, results.schema)
     lab_reports.run_lenient_report(counted, *others, **tables, export_folder=str(tmp_path))
     assert rows_read.value == 2 * results.count()
 

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from loglab import session
 from loglab.plans import labs, steps, weblogs
 from tests.support import settings
 
@@ -25,7 +26,16 @@ NO_SHUFFLE = [weblogs.log_parse, weblogs.log_detail, labs.lab_decode_strict]
 
 
 @pytest.fixture
-def plan(spark, sample_dir, capsys):
+def plan(spark, sample_dir, capsys, monkeypatch):
+    """The plans of whatever a query spools, followed by that of its result."""
+    write = session._through_parquet
+
+    def explain_and_write(df, folder):
+        df.explain()
+        return write(df, folder)
+
+    monkeypatch.setattr(session, "_through_parquet", explain_and_write)
+
     def explain(query):
         with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
             query(spark, sample_dir).explain()
@@ -60,3 +70,15 @@ def test_the_lab_report_reads_only_the_columns_it_needs_and_only_once(plan):
 
 def test_top_links_drop_losers_before_the_shuffle(plan):
     assert re.search("WindowGroupLimit .* Partial", plan(weblogs.top_links_by_region))
+
+
+def test_daily_winners_drop_losers_before_the_shuffle(plan):
+    assert "WindowGroupLimit" in plan(weblogs.browser_report_daily).rsplit("Window [", 1)[1]
+
+
+@pytest.mark.parametrize(
+    "query", [weblogs.browser_ranking, weblogs.browser_share_weekly, weblogs.approx_browser_report]
+)
+def test_only_summaries_are_gathered_by_region(plan, query):
+    gathered = re.findall(r"Exchange hashpartitioning\(region#\d+, \d+\).*\n(.*)", plan(query))
+    assert all("Aggregate" in child and "browser" not in child for child in gathered)
