@@ -28,12 +28,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StringType
 
 from loglab.llm.corpus import Batches, map_batches
+from loglab.operators.joins import lookup_join
+from loglab.session import spool
 
 TURNS_PER_PART = 256
 RESTARTS = ("message", "edit", "regenerate", "delete")
 TRAINED_ROLES = ("assistant",)
 ESCAPE = "\\"
 DIGESTS_AT_ONCE = 4096
+AUDIT_COLUMNS = ("n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")
 
 
 @dataclass(frozen=True)
@@ -84,7 +87,7 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     """
     known = events.where(F.col("kind").isin("delta", *RESTARTS)).select(
         "conv_id",
-        F.floor(F.col("turn").cast("decimal(20, 0)") / turns_per_part).cast("bigint").alias("part"),
+        _part(turns_per_part).alias("part"),
         *("turn", "seq", "kind", "role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
@@ -146,25 +149,37 @@ def trained_text(formatted: Column, spans: Column, template: Template = Template
     return template.unescape(F.array_join(masked, ""))
 
 
+def audit_log(events: DataFrame, template: Template = Template(), turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """`format_chats` and then `audit_chats`, with the same result for any log and less shuffling.
+
+    A conversation of one part is read back in the task that rendered it. Only the longer ones, which
+    are found from the ids alone, are shuffled a second time.
+    """
+    is_split = F.expr("min(part) < max(part) OR count(part) NOT IN (0, count(*)) AS is_split")
+    extents = events.select("conv_id", _part(turns_per_part).alias("part")).groupBy("conv_id").agg(is_split)
+    # Inside a struct, a null id joins like any other.
+    split = spool(extents.where("is_split").select(F.struct("conv_id").alias("conversation")))
+    keyed = events.withColumn("conversation", F.struct("conv_id"))
+    short, long = (
+        format_chats(lookup_join(keyed, split, ["conversation"], how), template, turns_per_part)
+        for how in ("left_anti", "left_semi")
+    )
+    read, counts, digested = _read_back(short, template)
+    digests = {name: F.sha2(data, 256) for name, data in digested.items()}
+    return read.withColumns(counts | digests).select("conv_id", *AUDIT_COLUMNS).union(audit_chats(long, template))
+
+
 def audit_chats(parts: DataFrame, template: Template = Template()) -> DataFrame:
     """Read rendered parts back into one row per conversation, to compare with the source.
 
     `turns_sha256` covers role, newline, text, newline of every turn, and `loss_sha256` the
     `trained_text`. A digest is sequential, so a conversation's parts stream through one task in order.
     """
-    text, newline = F.col("formatted"), F.lit("\n")
-    read = parts.select(
-        *("conv_id", "part", "formatted"),
-        parse_turns(text, template).alias("turns"),
-        trained_text(text, F.col("loss_spans"), template).alias("loss"),
-    )
-    lines = F.array_join(F.transform("turns", lambda turn: F.concat(turn["role"], newline, turn["text"], newline)), "")
-    counts = {"n_turns": F.size("turns"), "loss_chars": F.length("loss"), "formatted_chars": F.length("formatted")}
-    digested = {"turns_sha256": lines.cast("binary"), "loss_sha256": F.col("loss").cast("binary")}
+    gathered = parts.select("conv_id", "part", "formatted", "loss_spans").repartition("conv_id")
+    read, counts, digested = _read_back(gathered.sortWithinPartitions("conv_id", F.asc_nulls_last("part")), template)
     summed, hashed = list(counts), list(digested)
-    names = ("n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")
     schema = parts.select("conv_id").schema.toNullable()
-    for name in names:
+    for name in AUDIT_COLUMNS:
         schema.add(name, LongType() if name in counts else StringType())
     arrow_schema = to_arrow_schema(schema)
 
@@ -182,5 +197,23 @@ def audit_chats(parts: DataFrame, template: Template = Template()) -> DataFrame:
         while rows := list(islice(results, DIGESTS_AT_ONCE)):
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    measured = read.withColumns(counts | digested).select("conv_id", "part", *names).repartition("conv_id")
-    return map_batches(measured.sortWithinPartitions("conv_id", F.asc_nulls_last("part")), digest_parts, schema)
+    return map_batches(read.withColumns(counts | digested).select("conv_id", *AUDIT_COLUMNS), digest_parts, schema)
+
+
+def _part(turns_per_part: int) -> Column:
+    """The turn divided by `turns_per_part` and rounded down, exactly for any 64-bit turn."""
+    return F.expr(f"turn DIV {turns_per_part:d} - int(turn % {turns_per_part:d} < 0)")
+
+
+def _read_back(parts: DataFrame, template: Template) -> tuple[DataFrame, dict[str, Column], dict[str, Column]]:
+    """The parsed parts, and over them the counts that an audit sums and the bytes that it digests."""
+    text, newline = F.col("formatted"), F.lit("\n")
+    read = parts.select(
+        *("conv_id", "part", "formatted"),
+        parse_turns(text, template).alias("turns"),
+        trained_text(text, F.col("loss_spans"), template).alias("loss"),
+    )
+    lines = F.array_join(F.transform("turns", lambda turn: F.concat(turn["role"], newline, turn["text"], newline)), "")
+    counts = {"n_turns": F.size("turns"), "loss_chars": F.length("loss"), "formatted_chars": F.length("formatted")}
+    digested = {"turns_sha256": lines.cast("binary"), "loss_sha256": F.col("loss").cast("binary")}
+    return read, counts, digested

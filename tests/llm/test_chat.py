@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from loglab.llm.chat import Template, audit_chats, fold_events, format_chats
+from loglab.llm.chat import Template, audit_chats, audit_log, fold_events, format_chats
 from tests.llm.corpora import prose, with_clashing_columns
 from tests.support import bag, frame
 
@@ -52,6 +52,16 @@ def test_nulls_ties_and_unknown_kinds(spark):
     assert audit_chats(format_chats(frame(spark, EVENTS, []))).collect() == []
 
 
+def test_auditing_a_log_equals_auditing_its_parts_whatever_the_turns(spark):
+    turns = {None: [0, 9], 1: [None], 2: [None, 0], 3: [-1, 0], 4: [-4, -1], 5: [-(2**63), 2**63 - 1], 6: [0, 3, 3]}
+    said = [(conv_id, 0, turn, "message", "assistant", f"<{turn}>") for conv_id in turns for turn in turns[conv_id]]
+    events = with_clashing_columns(frame(spark, EVENTS, [*said, (6, 1, 99, "typing", None, None)]))
+    parts = format_chats(events, turns_per_part=4)
+    assert set(bag(parts, "conv_id", "part")) == {(row[0], None if row[2] is None else row[2] // 4) for row in said}
+    assert bag(audit_log(events, turns_per_part=4)) == bag(audit_chats(parts))
+    assert audit_log(frame(spark, EVENTS, [])).collect() == []
+
+
 @pytest.mark.parametrize("train_on_end, masked", [(False, r"😀<\/s>\\"), (True, r"😀<\/s>\\</s>")])
 def test_the_template_marks_turns_and_the_mask_covers_answers(spark, train_on_end, masked):
     events = [(1, 0, 0, "message", "user", "[INST] hi"), (1, 1, 1, "message", "assistant", "😀</s>\\")]
@@ -82,6 +92,7 @@ def test_hostile_texts_and_a_very_long_conversation_survive_the_round_trip(spark
         size = sum(len(row.formatted) for row in rows if row.conv_id == conv_id)
         expected[conv_id, len(turns), turns_digest, len(answers), loss_digest, size] += 1
     assert bag(audit_chats(parts, template)) == expected
+    assert bag(audit_log(frame(spark, EVENTS, events), template, turns_per_part=50)) == expected
     assert sum(row.formatted.count(template.end) for row in rows) == len(events)
     assert max(row.formatted.count(template.start) for row in rows) == 50
 
