@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from loglab.llm import warc_format
-from loglab.llm.corpus import Batches, map_batches, packed, unpack
+from loglab.llm.corpus import Batches, map_arrays, map_batches, packed, unpack
 from loglab.llm.html_text import Page, decode_page, read_page
 from loglab.llm.warc_format import TERMINATOR, Message, digest, digest_matches, parse_message
 
@@ -68,11 +68,23 @@ def derive_records(records: DataFrame) -> DataFrame:
 
 
 def write_archives(records: DataFrame, folder: str, compression: str = "gzip") -> None:
-    """Write the records to a new folder, as one archive per task and `warc_type`. Each is compressed whole."""
-    # The text writer ends every row with the separator and leaves its bytes as they are.
-    body = F.substring("record", 1, F.length("record") - len(TERMINATOR)).cast("string")
-    writer = records.where("record IS NOT NULL").select("warc_type", body).write.partitionBy("warc_type")
-    writer.text(folder, compression, TERMINATOR.decode())
+    """Write the non-null records to a new folder, as one archive per task and `warc_type`.
+
+    `compression` is `none` or `gzip`, which makes each record a member of its own, so that a reader can
+    start at any record. Either way Spark names the files `part-*.txt`; readers tell by the content.
+    """
+    if compression not in ("gzip", "none"):
+        raise ValueError(f"Archives are compressed by 'gzip' or 'none', not {compression!r}.")
+
+    def gzip_each(values: pa.Array) -> pa.Array:
+        return pa.array([warc_format.gzip_record(value or b"") for value in values.to_pylist()], pa.binary())
+
+    stored, ending = records.where("record IS NOT NULL").select("warc_type", "record"), TERMINATOR
+    if compression == "gzip":
+        stored, ending = stored.withColumn("record", map_arrays(gzip_each, "BINARY", F.col("record"))), b"\0"
+    # The text writer leaves a row's bytes as they are, and puts the common ending back as its separator.
+    body = F.substring("record", 1, F.length("record") - len(ending)).cast("string")
+    stored.select("warc_type", body).write.partitionBy("warc_type").text(folder, "none", ending.decode())
 
 
 def derive(data: bytes | None) -> Iterator[tuple]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import io
 import re
@@ -52,6 +53,15 @@ def format_record(fields: Iterable[tuple[str, str | None]], block: bytes) -> byt
     return b"".join(("\r\n".join(line.replace("\r", " ") for line in lines).encode(), TERMINATOR, block, TERMINATOR))
 
 
+def gzip_record(record: bytes) -> bytes:
+    """A record as one gzip member, which comes out the same on every run and ends in a zero byte.
+
+    That byte is the top of the record's length, so from 16 MiB on an empty member has to follow.
+    """
+    member = gzip.compress(record, zlib.Z_DEFAULT_COMPRESSION, mtime=0)
+    return member if member[-1] == 0 else member + gzip.compress(b"", mtime=0)
+
+
 def split_records(stream: BinaryIO) -> Iterator[bytes]:
     """The records of an archive. Whatever lies between them, or is cut short, comes as a piece of its own."""
     stray = bytearray()
