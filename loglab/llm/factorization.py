@@ -1,8 +1,8 @@
-"""A second-order factorization machine for binary features, after Rendle (2010).
+"""A second-order factorization machine for sparse features, after Rendle (2010).
 
 Besides its own weight, each feature has a short vector, and every pair of features that are both
-present adds the dot product of their vectors. The sum over all pairs is half of the squared sum of
-the vectors less the sum of their squares, so it costs no more than the linear part.
+present adds the dot product of their vectors, each scaled by its value. The sum over all pairs is half
+of the squared sum of the vectors less the sum of their squares, so it costs no more than the linear part.
 """
 
 from __future__ import annotations
@@ -19,25 +19,34 @@ LEARNING_RATE = 0.05
 INITIAL_SPREAD = 0.01
 
 
+@dataclass(frozen=True)
+class SparseRows:
+    """The numbers of the `features` present, each once per row, their `values`, and the `offsets` of the rows."""
+
+    features: np.ndarray
+    values: np.ndarray
+    offsets: np.ndarray
+
+
 @dataclass(frozen=True)
 class FactorizationMachine:
-    """Rows are given as the numbers of their `features`, each once, and the `offsets` that cut them into rows."""
+    """A `bias`, and for each feature one of the `weights` and one row of `factors`."""
 
     bias: float
     weights: np.ndarray
     factors: np.ndarray
 
-    def logits(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def logits(self, examples: SparseRows) -> np.ndarray:
         """The log-odds of label 1 for each row."""
-        rows, size = owners(offsets), len(offsets) - 1
-        own = self.weights - 0.5 * np.square(self.factors).sum(axis=1)
-        pairs = sum(np.square(np.bincount(rows, factor[features], size)) for factor in self.factors.T)
-        return self.bias + np.bincount(rows, own[features], size) + 0.5 * pairs
+        features, values = examples.features, examples.values
+        rows, size = owners(examples.offsets), len(examples.offsets) - 1
+        own = values * (self.weights[features] - 0.5 * values * np.square(self.factors).sum(axis=1)[features])
+        pairs = sum(np.square(np.bincount(rows, values * factor[features], size)) for factor in self.factors.T)
+        return self.bias + np.bincount(rows, own, size) + 0.5 * pairs
 
 
 def fit_machine(
-    features: np.ndarray,
-    offsets: np.ndarray,
+    examples: SparseRows,
     labels: np.ndarray,
     n_features: int,
     n_factors: int,
@@ -50,6 +59,7 @@ def fit_machine(
     penalties grow with the root of a feature's count, as its chance correlation with the label does.
     As in the adaptive lasso, a weight pays less the more its feature alone shifts the log-odds.
     """
+    features, offsets = examples.features, examples.offsets
     size, random = len(labels), np.random.default_rng(0)
     # The first column holds the weights and the others the factors; the last row is the bias.
     table = random.normal(0, INITIAL_SPREAD, (n_features + 1, 1 + n_factors)).astype(np.float32)
@@ -67,17 +77,17 @@ def fit_machine(
     for step in range(1, STEPS + 1 if size else 0):
         rows = random.choice(size, min(BATCH_ROWS, size), replace=False)
         lengths = offsets[rows + 1] - offsets[rows]
-        present = np.zeros((len(rows), n_features), np.float32)
-        present[np.repeat(np.arange(len(rows)), lengths), features[ranges(offsets[rows], lengths)]] = 1
+        present, entries = np.zeros((len(rows), n_features), np.float32), ranges(offsets[rows], lengths)
+        present[np.repeat(np.arange(len(rows)), lengths), features[entries]] = examples.values[entries]
 
-        sums = present @ factors
-        logits = table[-1, 0] + present @ (weights - 0.5 * np.square(factors).sum(1)) + 0.5 * np.square(sums).sum(1)
+        sums, squares = present @ factors, np.square(present)
+        pairs = np.square(sums).sum(1) - squares @ np.square(factors).sum(1)
+        logits = table[-1, 0] + present @ weights + 0.5 * pairs
         errors = ((sigmoid(logits) - labels[rows]) / len(rows)).astype(np.float32)
-        by_feature = errors @ present
         gradient[-1, 0] = errors.sum()
-        gradient[:-1, 0] = by_feature + lasso * np.sign(weights)
+        gradient[:-1, 0] = errors @ present + lasso * np.sign(weights)
         gradient[:-1, 1:] = present.T @ (errors[:, None] * sums)
-        gradient[:-1, 1:] += (factor_decay * penalty - by_feature)[:, None] * factors
+        gradient[:-1, 1:] += (factor_decay * penalty - errors @ squares)[:, None] * factors
 
         momentum += 0.1 * (gradient - momentum)
         energy += 0.01 * (np.square(gradient) - energy)

@@ -1,8 +1,11 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
-A text is the set of its terms and of their first few bytes, which stand in for stems in any
+A text is the bag of its terms and of their first few bytes, which stand in for stems in any
 language. Pairwise factors let the model learn that, say, a harsh word is toxic next to the mention
 of a group and harmless next to that of a product, which no sum of per-word weights can express.
+
+A term has the value 1 when it occurs once, and up to 2 when it is repeated. Values are not divided
+by the length of the text, because then an abusive passage could hide in a long harmless one.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 
 from loglab.llm import arrays
 from loglab.llm.corpus import map_texts, packed, unpack, valid_utf8
-from loglab.llm.factorization import FactorizationMachine, fit_machine, sigmoid
+from loglab.llm.factorization import FactorizationMachine, SparseRows, fit_machine, sigmoid
 from loglab.llm.training import MAX_TRAINING_ROWS, labelled_sample
 from loglab.llm.words import term_spans
 from loglab.session import spool, temporary_spools
@@ -28,8 +31,9 @@ STEM_BYTES = (4, 5, 6)
 N_FACTORS = 8
 TELLING_TERMS = 2048
 FREQUENT_TERMS = 256
-# The G-statistic that an unrelated term exceeds once in 10,000 times.
-MIN_ASSOCIATION = 15.1
+# The G-statistic that an unrelated term exceeds once in 1,000 times.
+MIN_ASSOCIATION = 10.8
+FEATURE_LISTS = "numbers array<int>, values array<double>"
 
 
 @dataclass(frozen=True)
@@ -57,11 +61,11 @@ def train_toxicity(
     with temporary_spools():
         sample = labelled_sample(docs, labels, "toxic", max_rows)
         vocabulary = _vocabulary(sample, telling_terms, frequent_terms)
-        features = map_texts(partial(_feature_lists, vocabulary=vocabulary), "array<int>", F.col("data"))
-        rows = sample.select("key", "label", features.alias("features")).toArrow().sort_by("key")
-    numbers = pc.list_flatten(rows["features"]).to_numpy()
-    offsets = arrays.offsets_of(pc.list_value_length(rows["features"]).to_numpy())
-    machine = fit_machine(numbers, offsets, rows["label"].to_numpy(), len(vocabulary), n_factors)
+        features = map_texts(partial(_feature_lists, vocabulary=vocabulary), FEATURE_LISTS, F.col("data"))
+        rows = sample.withColumn("features", features).select("key", "label", "features.*").toArrow().sort_by("key")
+    numbers, values = (pc.list_flatten(rows[name]).to_numpy() for name in ("numbers", "values"))
+    examples = SparseRows(numbers, values, arrays.offsets_of(pc.list_value_length(rows["numbers"]).to_numpy()))
+    machine = fit_machine(examples, rows["label"].to_numpy(), len(vocabulary), n_factors)
     return ToxicityModel(vocabulary, machine)
 
 
@@ -73,7 +77,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
     """
 
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(sigmoid(model.machine.logits(*_features(texts, model.vocabulary))))
+        return pa.array(sigmoid(model.machine.logits(_features(texts, model.vocabulary))))
 
     scored = docs.select(packed(), map_texts(score, "DOUBLE", valid_utf8("text")).alias("score"))
     return unpack(scored, score=F.col("score"), predicted=(F.col("score") >= threshold).cast("int"))
@@ -110,22 +114,27 @@ def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(hashes) >> np.uint64(32)).astype(np.int32), np.concatenate(owners)
 
 
-def _sets(values: np.ndarray, owners: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values of each text, and their offsets by text."""
-    pairs = np.sort(owners << 32 | values.view(np.uint32))
-    pairs = pairs[arrays.changes(pairs)]
-    return pairs.astype(np.int32), np.searchsorted(pairs, np.arange(n_texts + 1) << 32)
+def _bags(terms: np.ndarray, owners: np.ndarray, n_texts: int) -> SparseRows:
+    """The distinct terms of each text, valued by how often they occur in it."""
+    pairs = np.sort(owners << 32 | terms.view(np.uint32))
+    firsts = np.flatnonzero(arrays.changes(pairs))
+    pairs, counts = pairs[firsts], np.diff(firsts, append=len(pairs))
+    offsets = np.searchsorted(pairs, np.arange(n_texts + 1) << 32)
+    return SparseRows(pairs.astype(np.int32), 2 * counts / (counts + 1), offsets)
 
 
-def _features(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _features(texts: pa.Array, vocabulary: np.ndarray) -> SparseRows:
     hashes, owners = _hashed_terms(texts)
     numbers = pc.index_in(hashes, value_set=pa.array(vocabulary)).fill_null(-1).to_numpy()
-    return _sets(numbers[numbers >= 0], owners[numbers >= 0], len(texts))
+    return _bags(numbers[numbers >= 0], owners[numbers >= 0], len(texts))
 
 
 def _term_lists(texts: pa.Array) -> pa.Array:
-    return arrays.list_array(*_sets(*_hashed_terms(texts), len(texts)))
+    bags = _bags(*_hashed_terms(texts), len(texts))
+    return arrays.list_array(bags.features, bags.offsets)
 
 
 def _feature_lists(texts: pa.Array, vocabulary: np.ndarray) -> pa.Array:
-    return arrays.list_array(*_features(texts, vocabulary))
+    bags = _features(texts, vocabulary)
+    lists = [arrays.list_array(column, bags.offsets) for column in (bags.features, bags.values)]
+    return pa.StructArray.from_arrays(lists, ["numbers", "values"])

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loglab.llm import quality_model, toxicity
-from loglab.llm.factorization import FactorizationMachine
+from loglab.llm.factorization import FactorizationMachine, SparseRows
 from loglab.llm.queries import quality_scores, read_corpus_table, toxicity_scores
 from loglab.llm.training import is_held_out, labelled_sample
 from tests.llm.corpora import assert_clashing_columns_survive, documents, odd_rows, prose, with_clashing_columns
@@ -30,9 +30,21 @@ def area_under_curve(truth, scores):
 def test_the_machine_sums_over_all_pairs():
     draw = np.random.default_rng(1)
     machine, rows = FactorizationMachine(0.3, draw.normal(size=9), draw.normal(size=(9, 4))), [[], [2], [0, 3, 4, 8]]
-    pairs = [sum(machine.factors[a] @ machine.factors[b] for a, b in combinations(row, 2)) for row in rows]
-    expected = [machine.bias + machine.weights[row].sum() + paired for row, paired in zip(rows, pairs)]
-    assert machine.logits(np.array([2, 0, 3, 4, 8]), np.array([0, 0, 1, 5])) == pytest.approx(expected)
+    values, features = draw.uniform(1, 2, 9), np.array([2, 0, 3, 4, 8])
+    weights, factors = values * machine.weights, values[:, None] * machine.factors
+    pairs = [sum(factors[a] @ factors[b] for a, b in combinations(row, 2)) for row in rows]
+    expected = [machine.bias + weights[row].sum() + paired for row, paired in zip(rows, pairs)]
+    assert machine.logits(SparseRows(features, values[features], np.array([0, 0, 1, 5]))) == pytest.approx(expected)
+
+
+def test_repeats_raise_a_score_and_padding_does_not_lower_it(spark):
+    rows = [(n, f"{prose(n, 8)}{' zorp' * (n % 4 == 0)}") for n in range(200)]
+    labels = frame(spark, LABELS, [(n, int(n % 4 == 0)) for n in range(200)])
+    model = toxicity.train_toxicity(documents(spark, rows), labels)
+    texts = ["", "zorp", "zorp " * 5, "qq " * 100_000 + "zorp"]
+    scored = toxicity.score_toxicity(documents(spark, list(enumerate(texts))), model).orderBy("doc_id")
+    empty, once, often, padded = (row.score for row in scored.collect())
+    assert empty < once < often and padded == once
 
 
 def test_factors_learn_an_interaction_that_weights_alone_cannot(spark):
