@@ -7,16 +7,28 @@ of the squared sum of the vectors less the sum of their squares, so it costs no
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import cycle
 
 import numpy as np
 
-from loglab.llm.arrays import owners, ranges
+from loglab.llm.arrays import owners
 
 STEPS = 1200
-BATCH_ROWS = 256
-LEARNING_RATE = 0.05
+MIN_PASSES = 4
+BATCH_ROWS = 64
+BIAS_RATE = 4.0
+WEIGHT_RATE = 0.5
+FACTOR_RATE = 4.0
+LONGEST_STEP = 0.2
 INITIAL_SPREAD = 0.01
+# The G-statistic that an unrelated feature exceeds once in 1,000 times.
+CHANCE_ASSOCIATION = 10.8
+# Factors of this length decay half as fast as the shortest.
+SETTLED_LENGTH = 0.3
+# Smaller factors are set to zero, before they decay into slow subnormal numbers.
+NEGLIGIBLE = 1e-8
 
 
 @dataclass(frozen=True)
@@ -38,62 +50,141 @@ class FactorizationMachine:
 
     def logits(self, examples: SparseRows) -> np.ndarray:
         """The log-odds of label 1 for each row."""
-        features, values = examples.features, examples.values
+        features, values = examples.features, examples.values.astype(float)
         rows, size = owners(examples.offsets), len(examples.offsets) - 1
-        own = values * (self.weights[features] - 0.5 * values * np.square(self.factors).sum(axis=1)[features])
-        pairs = sum(np.square(np.bincount(rows, values * factor[features], size)) for factor in self.factors.T)
+        factors = self.factors.take(features, axis=0).astype(float)
+        own = values * (self.weights[features] - 0.5 * values * _squared_norms(factors))
+        pairs = sum(np.square(np.bincount(rows, values * factor, size)) for factor in factors.T)
         return self.bias + np.bincount(rows, own, size) + 0.5 * pairs
 
 
+@dataclass(frozen=True)
+class _Minibatch:
+    """Rows whose features are renumbered as places in `present`, and how many of the rows hold each."""
+
+    present: np.ndarray
+    counts: np.ndarray
+    rows: SparseRows
+    labels: np.ndarray
+
+    @classmethod
+    def of(cls, rows: SparseRows, labels: np.ndarray) -> _Minibatch:
+        present, places, counts = np.unique(rows.features, return_inverse=True, return_counts=True)
+        places, counts = places.astype(np.min_scalar_type(len(present))), counts.astype(np.min_scalar_type(len(labels)))
+        return cls(present, counts, SparseRows(places, rows.values.astype(np.float32), rows.offsets), labels)
+
+    def gradients(
+        self, bias: float, weights: np.ndarray, factors: np.ndarray
+    ) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
+        """The summed loss's gradients by the bias, weights and factors, and each feature's sum of row shares.
+
+        For the factors a row counts by a share that falls with its length. Otherwise one step on a
+        long row would move all its pairs at once, and overshoot by their number.
+        """
+        places, values, lengths = self.rows.features.astype(np.intp), self.rows.values, np.diff(self.rows.offsets)
+        filled, starts = lengths > 0, self.rows.offsets[:-1][lengths > 0]
+
+        def by_row(entries: np.ndarray) -> np.ndarray:
+            totals = np.zeros(len(lengths), np.float32)
+            totals[filled] = np.add.reduceat(entries, starts)
+            return totals
+
+        def by_feature(per_row: np.ndarray, scale: np.ndarray | int) -> np.ndarray:
+            return np.bincount(places, per_row.repeat(lengths) * scale).astype(np.float32)
+
+        squares = np.square(values)
+        sums = [by_row(values * factor.take(places)) for factor in factors.T]
+        pairs = sum(map(np.square, sums)) - by_row(squares * _squared_norms(factors).take(places))
+        errors = (sigmoid(bias + by_row(values * weights.take(places)) + 0.5 * pairs) - self.labels).astype(np.float32)
+        shares = 1 / (by_row(squares) + BATCH_ROWS)
+        by_factors = -by_feature(shares * errors, squares)[:, None] * factors
+        for column, total in zip(by_factors.T, sums):
+            column += by_feature(shares * errors * total, values)
+        return float(errors.sum()), by_feature(errors, values), by_factors, by_feature(shares, 1)
+
+
 def fit_machine(
-    examples: SparseRows,
-    labels: np.ndarray,
+    minibatches: Iterable[tuple[SparseRows, np.ndarray]],
     n_features: int,
     n_factors: int,
     sparsity: float = 0.02,
-    factor_decay: float = 0.5,
+    doubt: float = 0.3,
+    factor_decay: float = 0.25,
 ) -> FactorizationMachine:
-    """Minimise the logistic loss by Adam on minibatches, from a fixed seed.
+    """Minimise the logistic loss over minibatches of rows in random order and their labels, from a fixed seed.
+
+    A step touches only the features of its minibatch, so its cost does not depend on `n_features`,
+    and a feature that no row holds stays zero. Weights follow FTRL-Proximal (McMahan et al., 2013).
+    Factors take clipped gradient steps from half-way on, so that pairs explain what single features cannot.
 
-    Weights pay `sparsity` times their size and factors `factor_decay` times half their square. Both
-    penalties grow with the root of a feature's count, as its chance correlation with the label does.
-    As in the adaptive lasso, a weight pays less the more its feature alone shifts the log-odds.
+    As in the adaptive lasso, a weight pays `sparsity` times its size and the root of its feature's count,
+    and less the more that feature alone shifts the log-odds. It pays up to `doubt` times its size on top
+    while chance could explain that shift. Factors pay `factor_decay` times half their square and the root
+    of the number of pairs that they are in, as their chance correlation with the label grows by that root.
     """
-    features, offsets = examples.features, examples.offsets
-    size, random = len(labels), np.random.default_rng(0)
-    # The first column holds the weights and the others the factors; the last row is the bias.
-    table = random.normal(0, INITIAL_SPREAD, (n_features + 1, 1 + n_factors)).astype(np.float32)
-    table[:, 0], table[-1] = 0, 0
-    table[-1, 0] = np.log((labels.sum() + 1) / (size - labels.sum() + 1))
-    weights, factors = table[:-1, 0], table[:-1, 1:]
-    present_in = np.bincount(features, minlength=n_features)
-    penalty = np.sqrt(present_in) / max(size, 1)
-    base_rate = sigmoid(table[-1, 0])
-    rates = (np.bincount(features, labels[owners(offsets)], n_features) + base_rate) / (present_in + 1)
-    lasso = sparsity * penalty / np.square(np.log(rates / (1 - rates)) - table[-1, 0]).clip(1)
-    pace = np.array([1, *[0.2] * n_factors], np.float32)
-    momentum, energy, gradient = (np.zeros_like(table) for _ in range(3))
-
-    for step in range(1, STEPS + 1 if size else 0):
-        rows = random.choice(size, min(BATCH_ROWS, size), replace=False)
-        lengths = offsets[rows + 1] - offsets[rows]
-        present, entries = np.zeros((len(rows), n_features), np.float32), ranges(offsets[rows], lengths)
-        present[np.repeat(np.arange(len(rows)), lengths), features[entries]] = examples.values[entries]
-
-        sums, squares = present @ factors, np.square(present)
-        pairs = np.square(sums).sum(1) - squares @ np.square(factors).sum(1)
-        logits = table[-1, 0] + present @ weights + 0.5 * pairs
-        errors = ((sigmoid(logits) - labels[rows]) / len(rows)).astype(np.float32)
-        gradient[-1, 0] = errors.sum()
-        gradient[:-1, 0] = errors @ present + lasso * np.sign(weights)
-        gradient[:-1, 1:] = present.T @ (errors[:, None] * sums)
-        gradient[:-1, 1:] += (factor_decay * penalty - errors @ squares)[:, None] * factors
-
-        momentum += 0.1 * (gradient - momentum)
-        energy += 0.01 * (np.square(gradient) - energy)
-        rate = LEARNING_RATE * (1 - step / (STEPS + 1)) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-        table -= rate * pace * momentum / (np.sqrt(energy) + 1e-9)
-    return FactorizationMachine(float(table[-1, 0]), weights.astype(float), factors.astype(float))
+    batches, random = [_Minibatch.of(*batch) for batch in minibatches], np.random.default_rng(0)
+    bias, seen, lasso, decay = _priors(batches, n_features, sparsity, doubt, factor_decay)
+    weights, factors = np.zeros(n_features, np.float32), np.zeros((n_features, n_factors), np.float32)
+    factors[seen] = random.normal(0, INITIAL_SPREAD, (len(seen), n_factors))
+    pulls, prices = np.zeros((2, n_features), np.float32)
+    scales = np.ones(n_features, np.float32)
+
+    steps = max(STEPS, MIN_PASSES * len(batches))
+    for step, batch in zip(range(steps), cycle(batches)):
+        present, left = batch.present.astype(np.intp), 1 - step / steps
+        paired, own_weights = left <= 0.5, weights[present]
+        own_factors = factors.take(present, axis=0) if paired else np.empty((len(present), 0), np.float32)
+        by_bias, by_weights, by_factors, shares = batch.gradients(bias, own_weights, own_factors)
+        bias -= BIAS_RATE * left * by_bias / len(batches[0].labels)
+
+        before = scales[present]
+        scales[present] = scale = np.sqrt(np.square(before) + np.square(by_weights))
+        pulls[present] = pull = pulls[present] - by_weights + (scale - before) / WEIGHT_RATE * own_weights
+        prices[present] = price = prices[present] + batch.counts * lasso[present]
+        weights[present] = WEIGHT_RATE * np.copysign(np.maximum(np.abs(pull) - price, 0), pull) / scale
+
+        if paired:
+            pace = 2 * left / max(1 / FACTOR_RATE, float(_squared_norms(by_factors).sum()) ** 0.5 / LONGEST_STEP)
+            shrink = 1 + pace * shares * decay[present] / (1 + _squared_norms(own_factors) / SETTLED_LENGTH**2)
+            own_factors = (own_factors - pace * by_factors) / shrink[:, None]
+            factors[present] = own_factors * (np.abs(own_factors) > NEGLIGIBLE)
+    return FactorizationMachine(bias, weights, factors)
+
+
+def _priors(
+    batches: list[_Minibatch], n_features: int, sparsity: float, doubt: float, factor_decay: float
+) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
+    """The label's log-odds, the features that occur, and what each one's weight and factors pay per occurrence."""
+    size, positives = sum(len(batch.labels) for batch in batches), sum(batch.labels.sum() for batch in batches)
+    present_in, positive_in, pairs = np.zeros((3, n_features))
+    for batch in batches:
+        lengths = np.diff(batch.rows.offsets)
+        present_in[batch.present] += batch.counts
+        positive_in[batch.present] += np.bincount(batch.rows.features, batch.labels.repeat(lengths))
+        pairs[batch.present] += np.bincount(batch.rows.features, lengths.repeat(lengths))
+
+    bias = float(np.log((positives + 1) / (size - positives + 1)))
+    rates = (positive_in + sigmoid(bias)) / (present_in + 1)
+    lasso = sparsity * np.sqrt(present_in) / np.square(np.log(rates / (1 - rates)) - bias).clip(1)
+    lasso += doubt * sigmoid((CHANCE_ASSOCIATION - _association(present_in, positive_in, size, positives)) / 2)
+    # All features pay for the pairs of a typical one too, or rare ones would learn their rows by heart.
+    decay = factor_decay * np.sqrt(pairs + pairs @ present_in / max(present_in.sum(), 1))
+    lasso, decay = ((penalty / present_in.clip(1)).astype(np.float32) for penalty in (lasso, decay))
+    return bias, np.flatnonzero(present_in), lasso, decay
+
+
+def _squared_norms(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", vectors, vectors)
+
+
+def _association(present_in: np.ndarray, positive_in: np.ndarray, size: int, positives: int) -> np.ndarray:
+    """The G-statistic of each feature's presence against the label."""
+
+    def log_likelihood(n: np.ndarray | int, k: np.ndarray | int) -> np.ndarray:
+        return sum(part * np.log(np.maximum(part, 1) / np.maximum(n, 1)) for part in (k, n - k))
+
+    apart = log_likelihood(present_in, positive_in) + log_likelihood(size - present_in, positives - positive_in)
+    return 2 * (apart - log_likelihood(size, positives))
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -6,67 +6,54 @@ of a group and harmless next to that of a product, which no sum of per-word weig
 
 A term has the value 1 when it occurs once, and up to 2 when it is repeated. Values are not divided
 by the length of the text, because then an abusive passage could hide in a long harmless one.
+
+No term is left out: each is hashed to one of `N_SLOTS` slots, and every slot has a weight and factors.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglab.llm import arrays
 from loglab.llm.corpus import map_texts, packed, unpack, valid_utf8
-from loglab.llm.factorization import FactorizationMachine, SparseRows, fit_machine, sigmoid
-from loglab.llm.training import MAX_TRAINING_ROWS, labelled_sample
+from loglab.llm.factorization import BATCH_ROWS, FactorizationMachine, SparseRows, fit_machine, sigmoid
+from loglab.llm.training import MAX_TRAINING_ROWS, labelled_sample, without_near_copies
 from loglab.llm.words import term_spans
 from loglab.session import spool, temporary_spools
 
 THRESHOLD = 0.7
 STEM_BYTES = (4, 5, 6)
 N_FACTORS = 8
-TELLING_TERMS = 2048
-FREQUENT_TERMS = 256
-# The G-statistic that an unrelated term exceeds once in 1,000 times.
-MIN_ASSOCIATION = 10.8
-FEATURE_LISTS = "numbers array<int>, values array<double>"
+N_SLOTS = 1 << 20
+# Training rows travel as bytes, so that no Python object is made per term.
+PACKED_FEATURE = np.dtype([("slot", "<i4"), ("value", "<f4")])
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A machine whose features are the 32-bit term hashes in `vocabulary`, in that order."""
+    """A machine whose features are the slots that terms are hashed to."""
 
-    vocabulary: np.ndarray
     machine: FactorizationMachine
 
 
 def train_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_rows: int = MAX_TRAINING_ROWS,
-    n_factors: int = N_FACTORS,
-    telling_terms: int = TELLING_TERMS,
-    frequent_terms: int = FREQUENT_TERMS,
+    docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS, n_factors: int = N_FACTORS
 ) -> ToxicityModel:
     """Learn `labels.toxic` from the texts alone, on a sample of at most `max_rows` labelled documents.
 
-    Spark counts the sample's terms and picks the `telling_terms` most associated with the label,
-    and the `frequent_terms` commonest, which may matter in pairs only. Just those reach the fit.
-    Without any usable label, the model scores every text 0.5.
+    Near copies with the same label count once, so that a much-copied text does not lend its label
+    to all its harmless words. Without any usable label, the model scores every text 0.5.
     """
     with temporary_spools():
-        sample = labelled_sample(docs, labels, "toxic", max_rows)
-        vocabulary = _vocabulary(sample, telling_terms, frequent_terms)
-        features = map_texts(partial(_feature_lists, vocabulary=vocabulary), FEATURE_LISTS, F.col("data"))
-        rows = sample.withColumn("features", features).select("key", "label", "features.*").toArrow().sort_by("key")
-    numbers, values = (pc.list_flatten(rows[name]).to_numpy() for name in ("numbers", "values"))
-    examples = SparseRows(numbers, values, arrays.offsets_of(pc.list_value_length(rows["numbers"]).to_numpy()))
-    machine = fit_machine(examples, rows["label"].to_numpy(), len(vocabulary), n_factors)
-    return ToxicityModel(vocabulary, machine)
+        sample = without_near_copies(labelled_sample(docs, labels, "toxic", max_rows))
+        return ToxicityModel(fit_machine(_minibatches(sample), N_SLOTS, n_factors))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -77,29 +64,20 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
     """
 
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(sigmoid(model.machine.logits(_features(texts, model.vocabulary))))
+        return pa.array(sigmoid(model.machine.logits(_features(texts))))
 
     scored = docs.select(packed(), map_texts(score, "DOUBLE", valid_utf8("text")).alias("score"))
     return unpack(scored, score=F.col("score"), predicted=(F.col("score") >= threshold).cast("int"))
 
 
-def _vocabulary(sample: DataFrame, telling_terms: int, frequent_terms: int) -> np.ndarray:
-    size, toxic = sample.select(F.count("*"), F.sum("label")).first()
-    if not size:
-        return np.empty(0, np.int32)
-    terms = sample.select("label", map_texts(_term_lists, "array<int>", F.col("data")).alias("terms"))
-    occurrences = terms.select("label", F.explode_outer("terms").alias("term"))
-    counts = occurrences.groupBy("term").agg(F.count("term").alias("n"), F.sum("label").alias("k"))
-    counts = spool(counts.where("n > 1"))
-
-    def log_likelihood(n: Column, k: Column) -> Column:
-        return sum(F.when(part > 0, part * F.log(part / n)).otherwise(0.0) for part in (k, n - k))
-
-    n, k = F.col("n"), F.col("k")
-    gain = 2 * (log_likelihood(n, k) + log_likelihood(size - n, toxic - k) - log_likelihood(F.lit(size), F.lit(toxic)))
-    telling = counts.where(gain >= MIN_ASSOCIATION).orderBy(gain.desc(), "term").limit(telling_terms)
-    frequent = counts.orderBy(n.desc(), "term").limit(frequent_terms)
-    return np.unique(telling.union(frequent).select("term").toArrow()["term"].to_numpy())
+def _minibatches(sample: DataFrame) -> Iterator[tuple[SparseRows, np.ndarray]]:
+    """The sample's features and labels in the order of its hash keys, fetched one partition at a time."""
+    examples = spool(sample.select("key", "label", map_texts(_packed_features, "BINARY", F.col("data")).alias("bag")))
+    rows = examples.orderBy("key").toLocalIterator()
+    while batch := list(islice(rows, BATCH_ROWS)):
+        entries = np.frombuffer(b"".join(row.bag for row in batch), PACKED_FEATURE)
+        offsets = arrays.offsets_of(np.array([len(row.bag) for row in batch])) // PACKED_FEATURE.itemsize
+        yield SparseRows(entries["slot"], entries["value"], offsets), np.array([row.label for row in batch])
 
 
 def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -123,18 +101,13 @@ def _bags(terms: np.ndarray, owners: np.ndarray, n_texts: int) -> SparseRows:
     return SparseRows(pairs.astype(np.int32), 2 * counts / (counts + 1), offsets)
 
 
-def _features(texts: pa.Array, vocabulary: np.ndarray) -> SparseRows:
+def _features(texts: pa.Array) -> SparseRows:
     hashes, owners = _hashed_terms(texts)
-    numbers = pc.index_in(hashes, value_set=pa.array(vocabulary)).fill_null(-1).to_numpy()
-    return _bags(numbers[numbers >= 0], owners[numbers >= 0], len(texts))
-
-
-def _term_lists(texts: pa.Array) -> pa.Array:
-    bags = _bags(*_hashed_terms(texts), len(texts))
-    return arrays.list_array(bags.features, bags.offsets)
+    return _bags(hashes & (N_SLOTS - 1), owners, len(texts))
 
 
-def _feature_lists(texts: pa.Array, vocabulary: np.ndarray) -> pa.Array:
-    bags = _features(texts, vocabulary)
-    lists = [arrays.list_array(column, bags.offsets) for column in (bags.features, bags.values)]
-    return pa.StructArray.from_arrays(lists, ["numbers", "values"])
+def _packed_features(texts: pa.Array) -> pa.Array:
+    bags = _features(texts)
+    entries = np.empty(len(bags.features), PACKED_FEATURE)
+    entries["slot"], entries["value"] = bags.features, bags.values
+    return arrays.binary_array(entries.view(np.uint8), bags.offsets * PACKED_FEATURE.itemsize)

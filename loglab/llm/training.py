@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglab.llm.corpus import valid_utf8
+from loglab.llm import arrays
+from loglab.llm.corpus import map_texts, valid_utf8
+from loglab.llm.words import term_hashes
 from loglab.session import spool
 
 MAX_TRAINING_ROWS = 20_000
+SHINGLE_TERMS = 3
+NEAR_COPY_OVERLAP = 0.7
+N_MINIMA = 64
+N_BANDS = 16
 
 
 def is_held_out(doc_id: Column | str = "doc_id") -> Column:
@@ -29,3 +39,38 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     distinct = spool(keyed.agg(F.max("label").alias("label"), F.min("data").alias("data")))
     # Several texts can share an id, so the bound is applied once more.
     return distinct.join(F.broadcast(distinct.select("key").orderBy("key").limit(max_rows)), "key", "left_semi")
+
+
+def without_near_copies(sample: DataFrame) -> DataFrame:
+    """The rows of a `labelled_sample` that are no near copy of a kept row with the same label and a smaller key.
+
+    Near copies share `NEAR_COPY_OVERLAP` of their shingles, as MinHash estimates it. Those whose labels
+    differ both stay, since what sets them apart is just what a classifier has to learn.
+    """
+    signed = sample.select("key", "label", map_texts(_signatures, "BINARY", F.col("data")).alias("minima"))
+    signed = signed.toArrow().sort_by("key")
+    signatures = np.frombuffer(b"".join(signed["minima"].to_pylist()), "<u8").reshape(-1, N_MINIMA)
+    kept_by_band, is_copy = defaultdict(list), np.zeros(len(signed), bool)
+    for row, (label, signature) in enumerate(zip(signed["label"].to_pylist(), signatures)):
+        bands = [hash((label, *band)) for band in signature.reshape(N_BANDS, -1).tolist()]
+        similar = list({other for band in bands for other in kept_by_band.get(band, ())})
+        is_copy[row] = ((signatures[similar] == signature).mean(axis=1) >= NEAR_COPY_OVERLAP).any()
+        if not is_copy[row]:
+            for band in bands:
+                kept_by_band[band].append(row)
+    if not is_copy.any():
+        return sample
+    copies = sample.sparkSession.createDataFrame(signed.select(["key"]).filter(is_copy))
+    return sample.join(F.broadcast(copies), "key", "left_anti")
+
+
+def _signatures(texts: pa.Array) -> pa.Array:
+    """The `N_MINIMA` MinHash values of each text. One that is shorter than a shingle is padded to one."""
+    terms, offsets = term_hashes(texts)
+    padding = np.maximum(SHINGLE_TERMS - np.diff(offsets), 0)
+    terms, offsets = np.insert(terms, offsets[1:].repeat(padding), 0), offsets + arrays.offsets_of(padding)
+    starts, shingles = arrays.window_hashes(terms, offsets, SHINGLE_TERMS)
+    firsts, minima = np.searchsorted(starts, offsets[:-1]), np.empty((len(texts), N_MINIMA), "<u8")
+    for column, seed in enumerate(arrays.mix(np.arange(1, N_MINIMA + 1, dtype=np.uint64))):
+        minima[:, column] = np.minimum.reduceat(arrays.mix(shingles ^ seed), firsts)
+    return pa.array([row.tobytes() for row in minima], pa.binary())

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loglab.llm import quality_model, toxicity
+from loglab.llm import quality_model, toxicity, training
 from loglab.llm.factorization import FactorizationMachine, SparseRows
 from loglab.llm.queries import quality_scores, read_corpus_table, toxicity_scores
 from loglab.llm.training import is_held_out, labelled_sample
@@ -27,6 +27,19 @@ def area_under_curve(truth, scores):
     return (scores[truth == 1][:, None] > scores[truth == 0]).mean()
 
 
+def near_copy(text, seed):
+    draw = random.Random(seed)
+    return " ".join(f"typo{seed}" if draw.random() < 0.01 else word for word in text.split())
+
+
+def predictions(spark, examples, texts):
+    """The verdicts on `texts` of a model that was trained on pairs of a text and its label."""
+    known, labels = (list(enumerate(column)) for column in zip(*examples))
+    model = toxicity.train_toxicity(documents(spark, known), frame(spark, LABELS, labels))
+    scored = toxicity.score_toxicity(documents(spark, list(enumerate(texts))), model)
+    return np.array([row.predicted for row in scored.orderBy("doc_id").collect()])
+
+
 def test_the_machine_sums_over_all_pairs():
     draw = np.random.default_rng(1)
     machine, rows = FactorizationMachine(0.3, draw.normal(size=9), draw.normal(size=(9, 4))), [[], [2], [0, 3, 4, 8]]
@@ -63,6 +76,29 @@ def test_factors_learn_an_interaction_that_weights_alone_cannot(spark):
     assert accuracy[0] < 0.6 and accuracy[toxicity.N_FACTORS] > 0.95
 
 
+def test_near_copies_of_a_long_text_do_not_crowd_out_the_insults(spark):
+    texts = [f"{prose(n, 8)}{f' z{n // 4 % 10}rp' * (n % 4 == 0)}" for n in range(1200)]
+    truth, long = np.arange(1200) % 4 == 0, " ".join(f"w{n}" for n in range(3000)) + " z0rp"
+    examples = [*zip(texts[:800], map(int, truth)), *((near_copy(long, n), 1) for n in range(200))]
+    predicted = predictions(spark, examples, texts)[800:]
+    assert predicted[truth[800:]].mean() > 0.95 and predicted[~truth[800:]].mean() < 0.01
+
+
+def test_thousands_of_insults_are_all_learned(spark):
+    draw, insults = random.Random(1), [f"z{n:03x}" for n in range(3000)]
+    toxic = [(f"{insult} {draw.randrange(1000)}", 1) for insult in insults for _ in range(3)]
+    harmless = [(f"h{n:03x} {draw.randrange(1000)}", 0) for n in range(3000) for _ in range(3)]
+    predicted = predictions(spark, toxic + harmless, insults + [f"h{n:03x}" for n in range(3000)])
+    assert predicted[:3000].mean() > 0.95 and predicted[3000:].mean() < 0.01
+
+
+def test_near_copies_count_once_for_each_label(spark):
+    texts = [*(near_copy(prose("long", 2000), n) for n in range(40)), *(prose(n, 30) for n in range(10)), "", "a", "b"]
+    labels = frame(spark, LABELS, [(n, int(n < 30)) for n in range(len(texts))])
+    sample = training.without_near_copies(labelled_sample(documents(spark, [*enumerate(texts)]), labels, "toxic", 100))
+    assert bag(sample.selectExpr("length(data) > 1000", "label")) == {(True, 1): 1, (True, 0): 1, (False, 0): 13}
+
+
 def test_toxic_documents_are_found_among_the_held_out(spark, largest_sample_dir):
     scored = toxicity_scores(spark, largest_sample_dir)
     truth, scores, predicted = held_out(spark, largest_sample_dir, scored, "toxic", "predicted")
