@@ -76,6 +76,18 @@ def test_factors_learn_an_interaction_that_weights_alone_cannot(spark):
     assert accuracy[0] < 0.6 and accuracy[toxicity.N_FACTORS] > 0.95
 
 
+def test_a_pair_is_learned_although_hundreds_of_terms_are_commoner(spark):
+    draw, examples = random.Random(1), []
+    for _ in range(4500):
+        # Each of 300 fillers is in a quarter of the texts; a paired word is in a sixth, and neutral alone.
+        kind, subject = draw.randrange(2), draw.randrange(2)
+        fillers = " ".join(f"f{n}" for n in draw.sample(range(300), 75))
+        words = f"{'xq'[kind]}{draw.randrange(3)} {'wh'[subject]}{draw.randrange(3)}"
+        examples.append((f"{fillers} {words}", int(kind == subject)))
+    texts, truth = zip(*examples[4000:])
+    assert (predictions(spark, examples[:4000], texts) == truth).mean() > 0.95
+
+
 def test_near_copies_of_a_long_text_do_not_crowd_out_the_insults(spark):
     texts = [f"{prose(n, 8)}{f' z{n // 4 % 10}rp' * (n % 4 == 0)}" for n in range(1200)]
     truth, long = np.arange(1200) % 4 == 0, " ".join(f"w{n}" for n in range(3000)) + " z0rp"
