@@ -7,7 +7,7 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -18,10 +18,13 @@ SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
 # Left alone, a file stream starts one task per file just to list a batch of small files.
 SMALL_FILE_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "64"}
+# Rows that hold whole texts or files make Arrow batches of the default size too large for a Python worker.
+SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 1024 * 1024)}
 
 # Settings for speed and tidiness; every result is the same in a session built without them.
 TUNING = {
     **SMALL_FILE_LISTING,
+    **SMALL_ARROW_BATCHES,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -96,23 +99,36 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def spool(df: DataFrame) -> DataFrame:
-    """Like `cut_lineage`, but as Parquet: readers can prune columns and know the true size."""
+def spool(df: DataFrame, **options: str) -> DataFrame:
+    """Like `cut_lineage`, but as Parquet with these `options`: readers can prune columns and know the true size."""
     if (cleanup := _spool_cleanup.get()) is not None:
-        return cleanup.enter_context(spooled(df))
-    return _through_parquet(df, scratch_folder(df.sparkSession, "spool"))
+        return cleanup.enter_context(spooled(df, **options))
+    return _through_parquet(df, scratch_folder(df.sparkSession, "spool"), **options)
 
 
 @contextmanager
-def spooled(df: DataFrame) -> Iterator[DataFrame]:
+def spooled(df: DataFrame, **options: str) -> Iterator[DataFrame]:
     """Spool `df` for the actions inside the block, and remove its files afterwards."""
     folder = scratch_folder(df.sparkSession, "spool")
     try:
-        yield _through_parquet(df, folder)
+        yield _through_parquet(df, folder, **options)
     finally:
         _remove_spool(df.sparkSession, folder)
 
 
+def spool_steps(df: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Give each step the spooled result of the one before it. Only the last result's files are kept."""
+    spark, previous = df.sparkSession, None
+    for step in steps:
+        folder = scratch_folder(spark, "spool")
+        with temporary_spools():
+            df = _through_parquet(step(df), folder)
+        if previous is not None:
+            _remove_spool(spark, previous)
+        previous = folder
+    return df
+
+
 @contextmanager
 def temporary_spools() -> Iterator[None]:
     """Remove, when the block or the decorated function ends, whatever `spool` has written inside it."""
@@ -141,8 +157,8 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def _through_parquet(df: DataFrame, folder: str) -> DataFrame:
-    df.write.parquet(folder)
+def _through_parquet(df: DataFrame, folder: str, **options: str) -> DataFrame:
+    df.write.options(**options).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
