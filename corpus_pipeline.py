@@ -7,41 +7,49 @@ operator's docstring says.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglab.llm import bpe
+from loglab.llm.corpus import prefer_small_batches
 from loglab.llm.decontamination import drop_contaminated
 from loglab.llm.quality_rules import drop_low_quality
 from loglab.llm.queries import read_corpus_table
 from loglab.llm.repeats import remove_repeats
 from loglab.llm.simhash import drop_near_duplicates
-from loglab.session import spool
+from loglab.session import spool_steps
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too short, incompressible or repetitive for their language, null ones too."""
+    prefer_small_batches(spark)
     return drop_low_quality(docs, peers=F.col("lang") if "lang" in docs.columns else None)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, the one with the smallest id, of each group of exact and near copies."""
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, radius=3)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages of 100 bytes or more that occurred earlier, and count `n_chars` anew. Every row stays."""
+    prefer_small_batches(spark)
     trimmed = remove_repeats(docs, length=100)
     return trimmed.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else trimmed
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold half or more of an item of the folder's `benchmark`."""
+    prefer_small_batches(spark)
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's `doc_id`, `token_ids` and `n_tokens`, by the vocabulary in `TOKENIZER_DIR`."""
+    prefer_small_batches(spark)
     return bpe.encode(docs, bpe.load_ranks()).withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
 
@@ -55,8 +63,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`, writing each result to the shared folder as Parquet."""
+    """Apply all stages to the folder's `documents`.
+
+    Each result is written to the shared folder as Parquet, and removed once the next one is there.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = spool(stage(spark, docs, sf_dir))
-    return docs
+    return spool_steps(docs, (partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES))

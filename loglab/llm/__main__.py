@@ -18,13 +18,16 @@ QUERIES = (
     queries.benchmark_leaks,
     queries.token_round_trip,
     queries.balanced_shards,
+    queries.token_alignment,
+    queries.whitened_embeddings,
+    queries.main_texts,
 )
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Write the result of one query as Parquet."""
     named = {query.__name__: query for query in QUERIES}
-    listing = "\n".join(f"  {name:20}{inspect.getdoc(query).splitlines()[0]}" for name, query in named.items())
+    listing = "\n".join(f"  {name:22}{inspect.getdoc(query).splitlines()[0]}" for name, query in named.items())
     parser = argparse.ArgumentParser(
         prog="loglab.llm", epilog=f"queries:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter
     )

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from loglab.llm.arrays import slices
 from loglab.operators.joins import lookup_join
-from loglab.session import default_settings, spool
+from loglab.session import SMALL_ARROW_BATCHES, default_settings, spool
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -31,9 +31,6 @@ KEY = ("doc", "variant")
 KEY_SCHEMA = "doc BIGINT, variant BIGINT"
 LAST_ID = 2**63 - 1
 
-BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 4 * 1024 * 1024
-
 
 @dataclass(frozen=True)
 class Corpus:
@@ -90,7 +87,7 @@ def map_texts(kernel: Callable[[pa.Array], pa.Array], result_type: str, data: Co
 
 
 def map_arrays(kernel: Callable[..., pa.Array], result_type: str, *columns: Column) -> Column:
-    """Apply a kernel that gives one value per row to small batches of the columns."""
+    """Apply a kernel that gives one value per row to batches of the columns."""
 
     @wraps(kernel)
     def run(*arrays: pa.Array) -> pa.Array:
@@ -98,19 +95,17 @@ def map_arrays(kernel: Callable[..., pa.Array], result_type: str, *columns: Colu
         _release_memory()
         return result
 
-    _prefer_small_batches(SparkSession.active())
     return F.arrow_udf(run, result_type)(*columns)
 
 
 def map_batches(df: DataFrame, kernel: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
-    """Apply a kernel to each task's rows, in small batches."""
+    """Apply a kernel to each task's rows, in batches."""
 
     @wraps(kernel)
     def run(batches: Batches) -> Batches:
         yield from kernel(batches)
         _release_memory()
 
-    _prefer_small_batches(df.sparkSession)
     return df.mapInArrow(run, schema)
 
 
@@ -119,10 +114,14 @@ def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
     return default_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
-def _prefer_small_batches(spark: SparkSession) -> None:
-    """Bound the Arrow batches of whole texts, unless the session's owner has chosen a bound."""
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Bound the session's Arrow batches as `session_builder` does, unless its owner has chosen a bound.
+
+    The bound has to hold when a result is computed, so it stays. Entry points call this; operators never do.
+    """
+    for key, value in SMALL_ARROW_BATCHES.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def _release_memory() -> None:

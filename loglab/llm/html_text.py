@@ -51,18 +51,19 @@ def read_page(html: str) -> Page:
     return Page(
         title=_plain(title[1]) if title else None,
         text="\n".join(filter(None, map(_plain, filter(None, blocks)))),
-        links=[_resolved("".join(forms)).strip() for forms in LINK.findall(visible)],
+        links=[resolve_references("".join(forms)).strip() for forms in LINK.findall(visible)],
     )
 
 
-def _plain(markup: str) -> str:
-    text = _resolved(markup)
-    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
-
-
-def _resolved(markup: str) -> str:
+def resolve_references(markup: str) -> str:
+    """Text with its character references replaced by the characters that they stand for."""
     try:
         return unescape(markup)
     except ValueError:
         # A numeric reference of thousands of digits, which Python refuses to read.
         return markup
+
+
+def _plain(markup: str) -> str:
+    text = resolve_references(markup)
+    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())

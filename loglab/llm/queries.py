@@ -6,13 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglab.functions.common import fingerprint
-from loglab.llm import bpe, decontamination, quality_model, quality_rules, repeats, sharding, simhash, toxicity
-from loglab.llm.corpus import text_bytes
+from loglab.llm import (
+    alignment,
+    bpe,
+    decontamination,
+    quality_model,
+    quality_rules,
+    repeats,
+    sharding,
+    simhash,
+    toxicity,
+    whitening,
+    wrappers,
+)
+from loglab.llm.corpus import prefer_small_batches, text_bytes
 from loglab.llm.training import is_held_out
+from loglab.llm.vocabularies import Vocabulary
+from loglab.session import spool
+
+# Embeddings are whitened as whole numbers: 1,024 steps to the unit, around 100,000.
+FIXED_POINT = {"scale": 1024, "offset": 100_000}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `<data_dir>/<name>.parquet`, which may be a file or a folder."""
+    """The table `<data_dir>/<name>.parquet`, a file or a folder, in a session made ready for long rows."""
+    prefer_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -90,6 +108,44 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", "kept", "score", "text_score", "host", "section", "host_prior", "path_prior")
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str, n_components: int = 8) -> DataFrame:
+    """Each usable embedding's whitened coordinates on the leading components, with measures of the fit."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    points = embeddings.select("vec_id", whitening.fixed_point("embedding", **FIXED_POINT).alias("embedding"))
+    model = whitening.fit_whitening(points, n_components=n_components)
+    deviation = whitening.scaled_deviation("embedding", model.moments).alias("deviation")
+    whitened = spool(whitening.whiten(points, model).select("vec_id", deviation, "whitened"))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.moments.n).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "place").alias("explained"),
+        F.lit(whitening.identity_error(whitened)).alias("identity_error"),
+    )
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens line up under two tokenizers, and how usual its links are in the corpus."""
+    vocabularies = Vocabulary.load("byte_bpe_50k.json"), Vocabulary.load("piece_bpe_32k.model")
+    aligned = alignment.store_alignment(alignment.align_tokens(_texts(spark, data_dir), *vocabularies).drop("text"))
+    counted = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes", "n_links": "a_sizes"}
+    return alignment.score_links(aligned, alignment.count_links(aligned)).select(
+        "doc_id",
+        *(F.size(lists).cast("bigint").alias(name) for name, lists in counted.items()),
+        "n_best",
+        "count_sum",
+        F.when(F.size("a_ids") > 0, F.sha2(alignment.spelled_groups(), 256)).otherwise("").alias("groups_sha256"),
+    )
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page, by the wrapper that is induced from its host's pages."""
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return wrappers.extract_main_text(pages).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
 
