@@ -78,6 +78,11 @@ def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.visitor_sessions(*read_inputs(spark, data_dir, *LOG_INPUTS))
 
 
+def link_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where visits begin, which link follows which, and where visitors leave."""
+    return traffic.link_flows(*read_inputs(spark, data_dir, "log_lines"))
+
+
 def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each region's new visitors of a week come back in later weeks."""
     return traffic.visitor_retention(*read_inputs(spark, data_dir, *LOG_INPUTS))

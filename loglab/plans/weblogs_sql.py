@@ -127,6 +127,23 @@ SELECT ip, browser, min(ts) AS started_at, max(ts) AS ended_at, CAST(sum(n) AS B
 FROM numbered LEFT JOIN homes USING (ip) GROUP BY ip, browser, visit, region
 """
 
+MOVES_BETWEEN_LINKS = f"""{LOG_RELATIONS}, gaps AS (
+    SELECT *, epoch(ts) - epoch(lag(ts) OVER (PARTITION BY ip, browser ORDER BY ts, link)) AS gap
+    FROM (SELECT DISTINCT ip, browser, ts, link FROM hits WHERE ts IS NOT NULL)
+), numbered AS (
+    SELECT *, count(*) FILTER (gap > 1800) OVER (PARTITION BY ip, browser ORDER BY ts) AS visit FROM gaps
+), steps AS (
+    SELECT ip, lag(link) OVER walk AS earlier, link, lead(link) OVER walk AS later FROM numbered WHERE link <> ''
+    WINDOW walk AS (PARTITION BY ip, browser, visit ORDER BY ts, link)
+), moves AS (
+    SELECT ip, link AS from_link, later AS to_link FROM steps
+    UNION ALL SELECT ip, NULL, link FROM steps WHERE earlier IS NULL
+)
+SELECT from_link, to_link, count(*) AS n_moves, count(DISTINCT ip) AS visitors,
+       CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY from_link) AS share
+FROM moves GROUP BY from_link, to_link
+"""
+
 DELIVERY_AUDIT = f"""{LOG_RELATIONS}
 SELECT dt, count(*) AS n_lines, count(*) - count(DISTINCT data) AS n_repeats,
        count(DISTINCT batch_id) AS n_batches, count(*) FILTER (CAST(received_at AS DATE) - dt > 1) AS n_late,

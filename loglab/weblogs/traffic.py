@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglab.functions.common import epoch_seconds
+from loglab.operators.joins import with_group_totals
+from loglab.operators.ordered import with_history
 from loglab.operators.ranking import top_with_ties
 from loglab.operators.relational import count_by
+from loglab.session import spool
 from loglab.weblogs.parsing import all_hits, home_regions, join_regions, timed_hits
 
 ROLLUP_LEVELS = ("region", "browser", "dt")
+IDLE_SECONDS = 1800
 
 
 def traffic_rollup(log_lines: DataFrame, ip_lines: DataFrame) -> DataFrame:
@@ -49,29 +53,37 @@ def top_links(log_lines: DataFrame, ip_lines: DataFrame, k: int = 10) -> DataFra
     return top_with_ties(links, ["region"], [F.desc("visitors"), F.desc("hits")], k)
 
 
-def visitor_sessions(log_lines: DataFrame, ip_lines: DataFrame, idle_seconds: int = 1800) -> DataFrame:
-    """Cut each address and browser's hits into visits that end after `idle_seconds` of silence.
-
-    Hits are first merged into slots as long as the idle time, inside which no visit can end. The
-    window then sorts at most 48 rows per visitor and day by default, even for a gateway.
-    """
-    hits = timed_hits(log_lines).withColumn("slot", F.floor(epoch_seconds(F.col("ts")) / idle_seconds))
-    slots = hits.groupBy("ip", "browser", "slot").agg(
-        F.expr("min(struct(ts, link)) AS entry"), F.max("ts").alias("last_ts"), F.count("*").alias("hits")
-    )
-    timeline = Window.partitionBy("ip", "browser").orderBy("slot")
-    silence = (F.col("entry.ts") - F.lag("last_ts").over(timeline)).cast("bigint")
-    numbered = slots.withColumn("is_new", silence > idle_seconds).withColumn(
-        "visit", F.count_if("is_new").over(timeline)
-    )
-    visits = numbered.groupBy("ip", "browser", "visit").agg(
-        F.min("entry").alias("entry"), F.max("last_ts").alias("ended_at"), F.sum("hits").alias("hits")
-    )
+def visitor_sessions(log_lines: DataFrame, ip_lines: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
+    """Cut each address and browser's hits into visits that end after `idle_seconds` of silence."""
+    visits = _visits(timed_hits(log_lines), idle_seconds)
     return visits.join(home_regions(ip_lines), "ip", "left").selectExpr(
         "ip", "browser", "entry.ts AS started_at", "ended_at", "hits", "entry.link AS entry_link", "region"
     )
 
 
+def link_flows(log_lines: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
+    """How often visits go `from_link` `to_link`: `n_moves`, their `visitors`, and their `share` of all from there.
+
+    Null stands for outside, where every visit begins and ends. Lines that repeat a time and a link
+    are one step, steps at the same time go by link, and a line without a link only keeps its visit alive.
+
+    The end of each visit is added as a step to the outside. A move is then just a step beside the
+    one before it, which `with_history` finds even for a gateway whose visit never ends.
+    """
+    hits = spool(timed_hits(log_lines).select("ip", "browser", "ts", "link"))
+    exits = spool(_visits(hits, idle_seconds).selectExpr("ip", "browser", "ended_at AS ts"))
+    steps = hits.where("link <> ''").unionByName(exits, allowMissingColumns=True)
+    steps = steps.withColumn("is_exit", F.isnull("link"))
+    moves = with_history(steps, ["ip", "browser"], ["ts", "is_exit", "link"], previous=["link"])
+    flows = (
+        moves.where("link IS NOT NULL OR previous.link IS NOT NULL")
+        .groupBy(F.col("previous.link").alias("from_link"), F.col("link").alias("to_link"))
+        .agg(F.count("*").alias("n_moves"), F.count_distinct("ip").alias("visitors"))
+    )
+    totalled = with_group_totals(flows, ["from_link"], n_leaving=F.sum("n_moves"))
+    return totalled.selectExpr(*flows.columns, "n_moves / n_leaving AS share")
+
+
 def visitor_retention(log_lines: DataFrame, ip_lines: DataFrame) -> DataFrame:
     """For each region's new visitors of a `cohort_week`, how many were there again `weeks_later`.
 
@@ -86,3 +98,23 @@ def visitor_retention(log_lines: DataFrame, ip_lines: DataFrame) -> DataFrame:
     cohort_size = F.max("visitors").over(Window.partitionBy("region", "cohort_week"))
     counted = count_by(returns, returns.columns, "visitors").withColumn("cohort_size", cohort_size)
     return counted.withColumn("retention", F.col("visitors") / F.col("cohort_size"))
+
+
+def _visits(hits: DataFrame, idle_seconds: int) -> DataFrame:
+    """Each visit of an `ip` and `browser`, with the time and link of its `entry`, `ended_at` and its `hits`.
+
+    Hits are first merged into slots as long as the idle time, inside which no visit can end. The
+    window then sorts at most 48 rows per visitor and day by default, even for a gateway.
+    """
+    slot = F.floor(epoch_seconds(F.col("ts")) / idle_seconds).alias("slot")
+    slots = hits.groupBy("ip", "browser", slot).agg(
+        F.expr("min(struct(ts, link)) AS entry"), F.max("ts").alias("last_ts"), F.count("*").alias("hits")
+    )
+    timeline = Window.partitionBy("ip", "browser").orderBy("slot")
+    silence = (F.col("entry.ts") - F.lag("last_ts").over(timeline)).cast("bigint")
+    numbered = slots.withColumn("is_new", silence > idle_seconds).withColumn(
+        "visit", F.count_if("is_new").over(timeline)
+    )
+    return numbered.groupBy("ip", "browser", "visit").agg(
+        F.min("entry").alias("entry"), F.max("last_ts").alias("ended_at"), F.sum("hits").alias("hits")
+    )
