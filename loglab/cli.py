@@ -87,6 +87,7 @@ CONVERTERS = {
     "date": date.fromisoformat,
     "datetime": datetime.fromisoformat,
     "Vocabulary": read_json,
+    "LateRows": str,
 }
 
 
@@ -188,6 +189,8 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif parameter.name == "options":
         command.add_argument("--checkpoint", required=True, help="shared folder for the stream's offsets and state")
         command.add_argument("--interval", help='such as "1 minute"; otherwise the stream stops once it is drained')
+    elif parameter.annotation == "bool":
+        command.add_argument(flag, action="store_true")
     elif parameter.name != "spark":
         convert = CONVERTERS[parameter.annotation.removesuffix(" | None")]
         required = parameter.default is parameter.empty

@@ -1,20 +1,24 @@
 """A stored table of strictly decoded results that follows revisions of the catalog.
 
-The table is a view. `<name>_rows` holds the rows that each run decoded, `<name>_codes` the catalog
-entries that each code was last decoded by, and the view shows every code's newest rows. So a
-revision writes the results of the changed codes only.
+The table is a view. `<name>_results` keeps every result once as it was delivered, `<name>_codes` the
+catalog entries that each code was last decoded by, and `<name>_rows` what each run decoded. The view
+shows a code's rows from its last revision on, so a revision writes the changed codes only. It is
+moved on when a run has finished, so readers never see part of one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglab.labs.corrections import FINDING, recall_list
 from loglab.labs.decoding import catalog_entries, decode_strict, filter_abnormal
 from loglab.labs.tallies import MIN_BAD
+from loglab.operators.gates import assert_no_rows
 from loglab.operators.joins import lookup_join
 from loglab.operators.relational import filter_not_null
+from loglab.sources.deliveries import LateRows, take_new
+from loglab.sources.files import INPUT_SCHEMAS
 from loglab.sources.keyed import KeyedTable
 from loglab.sources.runs import Run, ensure_run_table
 from loglab.sources.tables import read_table
@@ -26,44 +30,61 @@ DECODED_TABLE = (
 CODE_TABLE = "test_code STRING, entries array<struct<test_name: string, min_value: double, max_value: double>>"
 
 
-def store_decoded(results: DataFrame, catalog: DataFrame, *, decoded_table: str) -> None:
-    """Store the strictly decoded results in a table that `revise_catalog` can keep up to date."""
-    run, _ = _decode_changed_codes(results, catalog, decoded_table)
+def store_decoded(
+    results: DataFrame, catalog: DataFrame, *, decoded_table: str, late_rows: LateRows = "refuse"
+) -> None:
+    """Add the sheets that are new to a table of strictly decoded results, which `revise_catalog` keeps up to date.
+
+    All rows of the table follow one catalog, so any other than its current one raises `DataQualityError`.
+    """
+    run, changed = _begin(catalog, decoded_table)
+    if run.id > 1:
+        assert_no_rows(changed, "true", f"{decoded_table} follows another catalog; revise it first.")
+    run.append(take_new(run, results, "sheet_id", late_rows=late_rows), f"{decoded_table}_results")
+    run.append(decode_strict(run.own_rows(f"{decoded_table}_results"), catalog), run.main_table)
     run.finish()
+    _show_runs(run.spark, decoded_table, run.id)
 
 
-def revise_catalog(
-    results: DataFrame, catalog: DataFrame, *, decoded_table: str, recall_table: str, min_bad: int = MIN_BAD
-) -> None:
-    """Decode anew the results of the codes that a revised catalog changes, and list the patients affected.
+def revise_catalog(catalog: DataFrame, *, decoded_table: str, recall_table: str, min_bad: int = MIN_BAD) -> None:
+    """Decode anew the stored results of the codes that a revised catalog changes, and list the patients affected.
 
-    `results` are those that the table was stored from. Repeating a revision changes no code, and so
-    adds nothing to the table or the list.
+    Results of a code that the catalog drops are kept aside, and return if a later one lists it.
+    Repeating a revision changes no code, and so adds nothing to the table or the list.
     """
-    run, codes = _decode_changed_codes(results, catalog, decoded_table)
-    shown = read_table(run.spark, codes.changes).groupBy("test_code").agg(
-        F.expr(f"max(nullif(run_id, {run.id})) AS run_id"), F.expr(f"max(run_id) < {run.id} AS after")
-    )
-    old = lookup_join(run.earlier_rows(run.main_table), shown, ["test_code", "run_id"])
+    if not catalog.sparkSession.catalog.tableExists(f"{decoded_table}_results"):
+        raise ValueError(f"No results have been stored in {decoded_table}.")
+    run, changed = _begin(catalog, decoded_table)
+    revised = catalog.join(changed.selectExpr("test_code AS id"), "id", "left_semi")
+    run.append(decode_strict(run.earlier_rows(f"{decoded_table}_results"), revised), run.main_table)
+
+    marks = changed.selectExpr("test_code", "true AS is_revised")
+    old = lookup_join(read_table(run.spark, decoded_table), marks, ["test_code"], "left")
     new = run.own_rows(run.main_table).selectExpr(*FINDING, "false AS before", "true AS after")
-    rows = old.selectExpr(*FINDING, "true AS before", "after").unionByName(new)
+    rows = old.selectExpr(*FINDING, "true AS before", "is_revised IS NULL AS after").unionByName(new)
     run.store(recall_list(filter_abnormal(filter_not_null(rows, "patient_id")), min_bad), recall_table)
     run.finish()
+    _show_runs(run.spark, decoded_table, run.id)
 
 
-def _decode_changed_codes(results: DataFrame, catalog: DataFrame, name: str) -> tuple[Run, KeyedTable]:
-    spark, rows = results.sparkSession, f"{name}_rows"
-    ensure_run_table(spark, rows, DECODED_TABLE)
+def _begin(catalog: DataFrame, name: str) -> tuple[Run, DataFrame]:
+    """A run under this catalog, and each `test_code` whose entries differ from the stored ones."""
+    spark = catalog.sparkSession
+    ensure_run_table(spark, f"{name}_results", INPUT_SCHEMAS["lab_results"])
+    ensure_run_table(spark, f"{name}_rows", DECODED_TABLE)
     codes = KeyedTable(f"{name}_codes", ["test_code"]).ensure(spark, CODE_TABLE)
-    newest = f"SELECT test_code, max(run_id) FROM {codes.changes} GROUP BY test_code"
-    spark.sql(
-        f"CREATE VIEW IF NOT EXISTS {name} AS "
-        f"SELECT * EXCEPT (run_id) FROM {rows} WHERE (test_code, run_id) IN ({newest})"
-    )
-
-    run = Run.begin(spark, rows, "decoded_results")
+    run = Run.begin(spark, f"{name}_rows", "decoded_results")
+    # The last run may have been stopped between finishing and moving the view.
+    _show_runs(spark, name, run.id - 1)
     entries = F.sort_array(F.collect_list(F.struct("test_name", "min_value", "max_value"))).alias("entries")
     codes.sync(catalog_entries(catalog).groupBy("test_code").agg(entries), run)
-    changed = catalog.join(run.own_rows(codes.changes).selectExpr("test_code AS id"), "id", "left_semi")
-    run.append(decode_strict(results, changed), rows)
-    return run, codes
+    return run, run.own_rows(codes.changes).select("test_code")
+
+
+def _show_runs(spark: SparkSession, name: str, last_run: int) -> None:
+    revisions = f"SELECT test_code, max(run_id) FROM {name}_codes_changes WHERE run_id <= {last_run} GROUP BY test_code"
+    spark.sql(
+        f"{'ALTER' if spark.catalog.tableExists(name) else 'CREATE'} VIEW {name} AS "
+        f"SELECT * EXCEPT (run_id) FROM {name}_rows LEFT SEMI JOIN ({revisions}) AS revisions (code, since) "
+        f"ON test_code = code AND run_id >= since WHERE run_id <= {last_run}"
+    )

@@ -12,7 +12,7 @@ from loglab.labs.retests import ARRIVAL_ORDER, SERIES
 from loglab.labs.tallies import MIN_BAD
 from loglab.operators.relational import count_by, distinct_on, filter_not_null
 from loglab.session import temporary_spools
-from loglab.sources.deliveries import take_new
+from loglab.sources.deliveries import LateRows, take_new
 from loglab.sources.files import INPUT_SCHEMAS
 from loglab.sources.keyed import KeyedTable
 from loglab.sources.runs import Run
@@ -28,6 +28,7 @@ def update_flagged_patients(
     flagged_table: str,
     received_before: datetime | None = None,
     min_bad: int = MIN_BAD,
+    late_rows: LateRows = "refuse",
 ) -> None:
     """Add the new deliveries' abnormal results to each patient's count and flag those who reach `min_bad`.
 
@@ -36,7 +37,7 @@ def update_flagged_patients(
     spark = results.sparkSession
     table = KeyedTable(flagged_table, ["patient_id"]).ensure(spark, FLAGGED_TABLE, shown="flagged_run IS NOT NULL")
     run = Run.begin(spark, table.changes, "flagged_patients")
-    sheets = take_new(run, results, "sheet_id", received_before)
+    sheets = take_new(run, results, "sheet_id", received_before, late_rows)
     added = count_by(abnormal_results(sheets, catalog), ["patient_id"], "added")
     n_bad = "added + coalesce(stored.n_bad, 0)"
     updated = table.with_stored(added, run).selectExpr(

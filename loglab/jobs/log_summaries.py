@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from loglab.operators.joins import narrow_history
 from loglab.session import temporary_spools
-from loglab.sources.deliveries import take_new
+from loglab.sources.deliveries import LateRows, take_new
 from loglab.sources.keyed import KeyedTable
 from loglab.sources.runs import Run, ensure_run_table
 from loglab.sources.tables import read_table
@@ -27,6 +27,7 @@ def update_browser_report(
     report_table: str,
     vote_table: str,
     received_before: datetime | None = None,
+    late_rows: LateRows = "refuse",
 ) -> None:
     """Count the new deliveries' votes and merge the winners that change into the report.
 
@@ -40,7 +41,7 @@ def update_browser_report(
     ensure_run_table(spark, vote_table, "ip STRING, browser STRING, region STRING")
     run = Run.begin(spark, report.changes, "browser_report")
 
-    votes = cast_votes(all_hits(take_new(run, log_lines, "batch_id", received_before)), ip_lines)
+    votes = cast_votes(all_hits(take_new(run, log_lines, "batch_id", received_before, late_rows)), ip_lines)
     votes, counted = narrow_history(votes, run.earlier_rows(vote_table).drop("region"), ["ip", "browser"])
     # An anti join would be pushed below the deduplication, where it would shuffle every line.
     run.append(votes.join(counted, ["ip", "browser"], "left").where("run_id IS NULL"), vote_table)
@@ -52,13 +53,19 @@ def update_browser_report(
 
 @temporary_spools()
 def update_visitor_sketches(
-    log_lines: DataFrame, ip_lines: DataFrame, *, sketch_table: str, received_before: datetime | None = None
+    log_lines: DataFrame,
+    ip_lines: DataFrame,
+    *,
+    sketch_table: str,
+    received_before: datetime | None = None,
+    late_rows: LateRows = "refuse",
 ) -> None:
     """Keep one sketch of the visitors per region and day; late lines are merged into their day's."""
     spark = log_lines.sparkSession
     table = KeyedTable(sketch_table, ("region", "dt")).ensure(spark, "region STRING, dt DATE, sketch BINARY")
     run = Run.begin(spark, table.changes, "visitor_sketches")
-    fresh = table.with_stored(daily_sketches(take_new(run, log_lines, "batch_id", received_before), ip_lines), run)
+    new_lines = take_new(run, log_lines, "batch_id", received_before, late_rows)
+    fresh = table.with_stored(daily_sketches(new_lines, ip_lines), run)
     table.merge(fresh.selectExpr(*table.keys, "coalesce(hll_union(sketch, stored.sketch), sketch) AS sketch"), run)
     run.finish()
     table.compact_if_long(run)

@@ -13,23 +13,28 @@ from loglab.operators.ordered import with_history
 from loglab.operators.relational import count_by
 
 FINDING = ("patient_id", "test_code", "verdict")
+# What tells the versions of a file apart, and orders them.
+VERSION = ("received_at", "workbook_id")
 
 
-def correction_notices(versions: DataFrame, results: DataFrame, catalog: DataFrame, patients: DataFrame) -> DataFrame:
-    """The findings whose number differs between a version of a file and the one before it.
+def version_findings(results: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The number `n` of each abnormal finding in each version of a file."""
+    return count_by(abnormal_results(results, catalog), [*VERSION, *FINDING], "n")
+
+
+def correction_notices(versions: DataFrame, findings: DataFrame, patients: DataFrame) -> DataFrame:
+    """The `version_findings` whose number differs between a version of a file and the one before it.
 
     `versions` lists the files to compare by `file_name`, `received_at` and `workbook_id`. A notice
     has the `previous_id`, the numbers `n_before` and `n_after`, and the `phone` to call, if any.
     """
-    files = versions.select("file_name", "received_at", "workbook_id")
-    chained = with_history(files, ["file_name"], ["received_at", "workbook_id"], previous=["workbook_id"])
+    chained = with_history(versions.select("file_name", *VERSION), ["file_name"], VERSION, previous=VERSION)
     sides = chained.where("previous IS NOT NULL").selectExpr(
-        "struct(file_name, workbook_id, previous.workbook_id AS previous_id) AS pair",
-        "stack(2, workbook_id, true, previous.workbook_id, false) AS (source_id, is_later)",
+        "struct(file_name, received_at, workbook_id, previous.workbook_id AS previous_id) AS pair",
+        "stack(2, received_at, workbook_id, true, previous.received_at, previous.workbook_id, false)",
     )
-    counted = count_by(abnormal_results(results, catalog), ["workbook_id", *FINDING], "n")
     compared = (
-        counted.join(sides, F.col("workbook_id") == F.col("source_id"))
+        findings.join(sides.toDF("pair", *VERSION, "is_later"), list(VERSION))
         .groupBy("pair", *FINDING)
         .agg(F.expr("sum(if(is_later, 0, n)) AS n_before"), F.expr("sum(if(is_later, n, 0)) AS n_after"))
     )

@@ -12,6 +12,9 @@ from loglab.functions.common import evaluate_once
 from loglab.operators.joins import lookup_join
 from loglab.operators.relational import distinct_on, filter_not_null
 
+# What `decode_lenient` adds to a result.
+LENIENT_COLUMNS = ("min_value", "max_value", "known_code", "measurement", "verdict", "lookup_failed")
+
 
 def catalog_entries(catalog: DataFrame) -> DataFrame:
     """The catalog's rows with a code, as `test_code` and `test_name`, with NaN bounds as null."""

@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglab.functions import verdicts as V
-from loglab.functions.common import first_reason, width_rules
+from loglab.functions.common import first_reason, quoted, width_rules
 from loglab.functions.contacts import is_callable
-from loglab.labs.decoding import decode_lenient, decode_strict, filter_abnormal
+from loglab.labs.decoding import LENIENT_COLUMNS, decode_lenient, decode_strict, filter_abnormal
 from loglab.labs.tallies import MIN_BAD, MIN_ROWS, having_min_bad
 from loglab.operators.copies import expand_copies
-from loglab.operators.joins import fits_broadcast, lookup_join, salted_join
+from loglab.operators.joins import fits_broadcast, lookup_join, row_bytes, salted_join
 from loglab.operators.relational import count_by, filter_not_null
-from loglab.session import spool
+from loglab.session import observed, spool
 
 # The report's columns with their stored headers, and their widths in the lenient report's table.
 REPORT_HEADERS = {"phone": "Телефон", "name": "Имя", "test": "Анализ", "verdict": "Заключение"}
@@ -85,13 +85,23 @@ def lenient_outcome(
 ) -> tuple[DataFrame, DataFrame]:
     """The `lenient_findings`, and the numbers that would have to be judged but have no range, with a `reason`.
 
-    Each takes one pass over the results. Findings that differ in the columns named in `apart` keep
-    them and are not counted together.
+    Both are counted rows, and come from one pass over the results. Findings that differ in the
+    columns named in `apart` keep them and are not counted together.
     """
-    tallied = spool(_tally_findings(decoded, min_rows, min_bad, scope, apart).where("listed OR failed > 0"))
-    unranged = semi_join_patients(spool(decoded.where("lookup_failed")), tallied.where("failed > 0"), scope)
-    findings = _listed_findings(tallied.where("listed"), patients, [*scope, *apart])
-    return findings, unranged.withColumn("reason", F.lit("unknown_code"))
+    # A number without a range counts among its patient's results, and also travels whole, apart from them.
+    whole = F.struct(*map(quoted, decoded.drop(*LENIENT_COLUMNS).columns))
+    routes = F.when(F.col("lookup_failed"), F.array(F.lit(None), whole))
+    routed = decoded.withColumn("unranged", F.explode_outer(routes))
+    tallied = _tally_findings(routed, min_rows, min_bad, [*scope, "unranged"], apart)
+
+    patient, is_excused = [*scope, "patient_id"], F.expr("unranged IS NULL AND failed > 0 AND NOT has_enough")
+    needed = tallied.where(F.col("listed") | F.isnotnull("unranged") | is_excused)
+    key_bytes = F.when(is_excused, row_bytes(tallied.select(*patient)))
+    tallied, (excused_bytes,) = observed(spool, needed, F.sum(key_bytes))
+    unranged = tallied.where("unranged IS NOT NULL").selectExpr("unranged.*", "copies", "'unknown_code' AS reason")
+    excused = tallied.where(is_excused).select(*patient)
+    refused = lookup_join(unranged, excused, patient, "left_anti", excused_bytes) if excused_bytes else unranged
+    return _listed_findings(tallied.where("listed"), patients, [*scope, *apart]), refused
 
 
 def smallest_phones(patients: DataFrame) -> DataFrame:
@@ -158,7 +168,7 @@ def unreachable_patients(abnormal: DataFrame, patients: DataFrame, min_bad: int
 def _tally_findings(
     decoded: DataFrame, min_rows: int, min_bad: int, scope: Sequence[str], apart: Sequence[str] = ()
 ) -> DataFrame:
-    """The counted results of patients with enough of them: whether they are `listed`, and how many `failed`."""
+    """The counted results: whether their patient `has_enough`, whether they are `listed`, and how many `failed`."""
     patient, verdict, failed = [*scope, "patient_id"], F.col("verdict"), F.col("lookup_failed")
     # All of a patient's unlisted results collapse into one row with a null finding.
     finding = F.when(V.is_abnormal(verdict), F.struct("test_code", "verdict", *apart)).alias("finding")
@@ -168,9 +178,9 @@ def _tally_findings(
         F.count_if(failed).alias("failed"),
     )
     everything = Window.partitionBy(*patient)
-    listed = (F.sum("bad").over(everything) >= min_bad) & F.isnotnull("finding")
-    tallied = findings.withColumns({"n_rows": F.sum("copies").over(everything), "listed": listed})
-    return tallied.where(F.col("n_rows") >= min_rows)
+    has_enough = F.sum("copies").over(everything) >= min_rows
+    listed = has_enough & (F.sum("bad").over(everything) >= min_bad) & F.isnotnull("finding")
+    return findings.withColumns({"has_enough": has_enough, "listed": listed})
 
 
 def _listed_findings(tallied: DataFrame, patients: DataFrame, scope: Sequence[str]) -> DataFrame:

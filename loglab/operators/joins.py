@@ -16,6 +16,7 @@ DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 TYPICAL_COMPRESSION = 4
 ROW_BYTES = 32
 COLUMN_BYTES = 8
+ONE_TASK_BYTES = 2 * 1024 * 1024
 
 SAMPLE_FRACTION = 0.01
 # Any key beyond these limits is small enough for one task, and is joined like an ordinary one.
@@ -30,13 +31,20 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def measured_bytes(df: DataFrame) -> int:
-    """The size of `df` in memory, by reading it: a fixed cost per row and column, plus all its text."""
+def row_bytes(df: DataFrame) -> Column:
+    """The size in memory of a row of `df`: a fixed cost per row and column, plus all its text."""
     sizes = [str(ROW_BYTES + COLUMN_BYTES * len(df.columns))]
     for name, sql_type in df.dtypes:
         if sql_type.startswith(("string", "binary", "array", "map", "struct")):
             sizes.append(f"coalesce(octet_length(string({quoted(name)})), 0)")
-    return df.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
+    return F.expr(" + ".join(sizes))
+
+
+def measured_bytes(df: DataFrame) -> int:
+    """The size of `df` in memory, by reading it."""
+    # One task can add up a small table without a shuffle.
+    rows = df.coalesce(1) if estimated_bytes(df) <= ONE_TASK_BYTES else df
+    return rows.select(F.sum(row_bytes(df))).collect()[0][0] or 0
 
 
 def broadcast_limit(spark: SparkSession) -> int:

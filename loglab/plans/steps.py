@@ -17,7 +17,7 @@ from loglab.operators.joins import lookup_join
 from loglab.plans.labs import LAB_INPUTS, REPORT_INPUTS, RESULT_IDENTITY
 from loglab.plans.weblogs import LOG_INPUTS
 from loglab.session import scratch_folder, scratch_tables, spool
-from loglab.sources import staging, tables, workbooks
+from loglab.sources import exports, staging, tables
 from loglab.sources.files import read_input, read_inputs
 from loglab.weblogs import browsers, detail, parsing
 
@@ -263,7 +263,7 @@ def create_table_once(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of the strict report exported as one set of workbooks per test code."""
     findings = reports.strict_findings(_decoded(spark, data_dir), read_input(spark, data_dir, "patients"))
-    manifest = workbooks.export_workbooks(
+    manifest = exports.export_workbooks(
         findings, scratch_folder(spark, "export"), reports.REPORT_HEADERS, by=["test_code"], copies="copies"
     )
     return manifest.drop("file")

@@ -8,10 +8,12 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
@@ -129,6 +131,13 @@ def spool_steps(df: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]
     return df
 
 
+def observed(store: Callable[[DataFrame], DataFrame], df: DataFrame, *totals: Column) -> tuple[DataFrame, list]:
+    """The result of `spool` or `cut_lineage` on `df`, and aggregates over its rows that cost no further pass."""
+    observation = Observation()
+    stored = store(df.observe(observation, *(total.alias(f"total{n}") for n, total in enumerate(totals))))
+    return stored, list(observation.get.values())
+
+
 @contextmanager
 def temporary_spools() -> Iterator[None]:
     """Remove, when the block or the decorated function ends, whatever `spool` has written inside it."""
@@ -137,6 +146,15 @@ def temporary_spools() -> Iterator[None]:
         yield
 
 
+@contextmanager
+def alongside(spark: SparkSession, work: Callable[[], None]) -> Iterator[None]:
+    """Let the Spark jobs of `work` share the cluster with those of the block, which ends when both are done."""
+    with ThreadPoolExecutor(1) as pool:
+        outcome = pool.submit(inheritable_thread_target(spark)(work))
+        yield
+        outcome.result()
+
+
 def hadoop_path(spark: SparkSession, location: str) -> tuple:
     """The Hadoop file system and qualified path behind a location, as Spark's own readers resolve it."""
     context = spark.sparkContext

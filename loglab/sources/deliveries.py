@@ -2,18 +2,32 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
+from typing import Literal, get_args
+from urllib.parse import unquote, urlsplit
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglab.operators.gates import assert_no_rows
+from loglab.functions.common import quoted
+from loglab.operators.gates import assert_no_reasons
 from loglab.operators.joins import lookup_join
 from loglab.sources.runs import Run, ensure_run_table
-from loglab.sources.workbooks import is_folder_scan
+from loglab.sources.workbooks import open_workbooks, scanned_folder
 
-LEDGER_TABLE = "delivery_id BIGINT, received_at TIMESTAMP_NTZ, is_new BOOLEAN, file BIGINT, file_finished BOOLEAN"
+# One row per part: the rows that one file holds of one delivery.
+LEDGER_TABLE = (
+    "delivery_id BIGINT, received_at TIMESTAMP_NTZ, file BIGINT, "
+    "n_rows BIGINT, digest DECIMAL(38, 0), outcome STRING, file_finished BOOLEAN"
+)
+IDENTITY = ["delivery_id", "received_at"]
+NO_FILE = 0
+# With more new files than this, a run opens all files rather than name each.
+MAX_NAMED_FILES = 50_000
+
+LateRows = Literal["refuse", "append", "quarantine"]
 
 
 def land_deliveries(deliveries: DataFrame, folder: str) -> DataFrame:
@@ -23,45 +37,108 @@ def land_deliveries(deliveries: DataFrame, folder: str) -> DataFrame:
     return deliveries.sparkSession.read.schema(dated.schema).parquet(folder).drop("received_date")
 
 
-def take_new(run: Run, deliveries: DataFrame, id_column: str, received_before: datetime | None = None) -> DataFrame:
+def take_new(
+    run: Run,
+    deliveries: DataFrame,
+    id_column: str,
+    received_before: datetime | None = None,
+    late_rows: LateRows = "refuse",
+) -> DataFrame:
     """The rows of the deliveries that no finished run has taken, up to a time of arrival if one is given.
 
-    A delivery is its id together with its `received_at`, and must arrive whole. The run notes those
-    that it takes in `<main table>_deliveries`, so their order does not matter, nor does finding one
-    again in another file. A file that holds nothing more to take is never opened again.
+    A delivery is its id together with its `received_at`. The run notes the number and a digest of its
+    rows in `<main table>_deliveries`, so the order of deliveries does not matter, nor does finding the
+    same rows again in other files. A file that holds nothing more to take is never opened again.
+
+    If a delivery that was taken returns with other rows, they may be its remainder or a changed
+    copy, and `late_rows` decides: `refuse` raises `DataQualityError`, `append` takes them as further
+    rows, and `quarantine` stores them in `<main table>_late_rows`.
     """
-    ledger, identity = f"{run.main_table}_deliveries", ["delivery_id", "received_at"]
+    if late_rows not in get_args(LateRows):
+        raise ValueError(f"late_rows must be one of {get_args(LateRows)}, not {late_rows!r}.")
+    if (folder := scanned_folder(deliveries)) is not None:
+        return open_workbooks(take_new(run, deliveries.drop("content"), id_column, received_before, late_rows), folder)
+    ledger = f"{run.main_table}_deliveries"
     ensure_run_table(run.spark, ledger, LEDGER_TABLE)
-    earlier, rows = run.earlier_rows(ledger), _with_file(deliveries)
-
-    unfinished = rows.where(~_in_files(earlier.where("file_finished")) | F.isnull("_file"))
-    due = F.expr(f"received_at < TIMESTAMP_NTZ '{received_before.isoformat()}'" if received_before else "true")
-    found = unfinished.select(id_column, "received_at", "_file", due | F.isnull("received_at"))
-    found = found.distinct().toDF(*identity, "file", "due")
-    found = found.withColumn("file_finished", F.expr("bool_and(due) OVER (PARTITION BY coalesce(file, delivery_id))"))
-    noted = found.where("due").join(earlier.where("is_new").select(*identity, "run_id"), identity, "left")
-    run.append(noted.withColumn("is_new", F.isnull("run_id")), ledger)
-
-    taken = run.own_rows(ledger).where("is_new")
-    assert_no_rows(taken, "delivery_id IS NULL OR received_at IS NULL", f"A delivery lacks {id_column} or received_at.")
-    opened = rows.where(_in_files(taken) | F.isnull("_file"))
-    keys = taken.select(*identity).toDF(id_column, "received_at")
-    return lookup_join(opened, keys, keys.columns, "left_semi").select(*deliveries.columns)
-
-
-def _with_file(deliveries: DataFrame) -> DataFrame:
-    """Add `_file`, which changes whenever a row's file is rewritten; it is null for other kinds of source."""
-    if is_folder_scan(deliveries):
-        return deliveries.withColumn("_file", F.xxhash64("file_name", "received_at"))
+    earlier = run.earlier_rows(ledger)
+    rows = _in_unfinished_files(deliveries, earlier if run.id > 1 else None)
+
+    cutoff = f"received_at < TIMESTAMP_NTZ '{received_before.isoformat()}'" if received_before else "true"
+    is_due = F.expr(f"{cutoff} OR received_at IS NULL")
+    run.append(_with_outcomes(_due_parts(rows, id_column, is_due), earlier, late_rows), ledger)
+    parts = run.own_rows(ledger)
+    reason = F.when(F.expr("delivery_id IS NULL OR received_at IS NULL"), f"one lacks {id_column} or received_at").when(
+        F.col("outcome") == "refuse", "one that was taken has returned with other rows; choose what late_rows does"
+    )
+    assert_no_reasons(parts.withColumn("reason", reason), "The deliveries")
+
+    def rows_with(*outcomes: str) -> DataFrame:
+        keys = parts.where(F.col("outcome").isin(*outcomes)).select(*IDENTITY, "file")
+        keys = keys.toDF(id_column, "received_at", "_file")
+        return lookup_join(rows.where(is_due), keys, keys.columns, "left_semi").select(*deliveries.columns)
+
+    if late_rows == "quarantine":
+        run.store(rows_with("quarantine"), f"{run.main_table}_late_rows")
+    return rows_with("new", "append")
+
+
+def _due_parts(rows: DataFrame, id_column: str, is_due: Column) -> DataFrame:
+    """The parts to take now. A digest is a sum over rows, so the digests of parts add up to that of the whole."""
+    row_hash = F.xxhash64(*map(quoted, sorted(rows.drop("_file").columns))).cast("decimal(28, 0)")
+    parts = rows.groupBy(id_column, "received_at", "_file").agg(F.count("*"), F.sum(row_hash))
+    same_file = Window.partitionBy("file", F.when(F.col("file") == NO_FILE, F.col("delivery_id")))
+    parts = parts.toDF(*IDENTITY, "file", "n_rows", "digest")
+    return parts.withColumn("file_finished", F.bool_and(is_due).over(same_file)).where(is_due)
+
+
+def _with_outcomes(parts: DataFrame, earlier: DataFrame, late_rows: LateRows) -> DataFrame:
+    """Call each part `new`, a `copy` if it or its whole delivery has been seen as it is now, or else `late_rows`."""
+    content, same_delivery = F.struct("n_rows", "digest"), Window.partitionBy(*IDENTITY)
+    known = earlier.groupBy(*IDENTITY).agg(
+        F.collect_set(content).alias("known_parts"),
+        *(F.expr(f"sum({name}) FILTER (WHERE outcome <> 'copy') AS known_{name}") for name in ("n_rows", "digest")),
+    )
+    same_size, same_digest = (F.sum(n).over(same_delivery) == F.col(f"known_{n}") for n in ("n_rows", "digest"))
+    is_copy = F.array_contains("known_parts", content) | same_size & same_digest
+    outcome = F.when(F.isnull("known_parts"), "new").when(is_copy, "copy").otherwise(late_rows)
+    # A source without files shows its old rows to every run, and there is nothing to remember in that.
+    judged = parts.join(known, IDENTITY, "left").withColumn("outcome", outcome)
+    return judged.where(f"outcome <> 'copy' OR file <> {NO_FILE}")
+
+
+def _in_unfinished_files(deliveries: DataFrame, ledger: DataFrame | None) -> DataFrame:
+    """The rows with the version of their `_file`, without opening the files that the ledger calls finished.
+
+    The listing and the ledger meet in a join. Only the files that are left reach the driver, as a
+    filter that Spark applies before it opens any.
+    """
     try:
         file = deliveries.metadataColumn("_metadata")
-        version = F.xxhash64(file["file_path"], file["file_size"], file["file_modification_time"])
-        return deliveries.select("*", version.alias("_file"))
+        rows = deliveries.select("*", _version(file).alias("_file"), file["file_path"].alias("_path"))
     except AnalysisException:
-        return deliveries.withColumn("_file", F.lit(None).cast("bigint"))
-
-
-def _in_files(entries: DataFrame) -> Column:
-    """A test that Spark applies to its listing of files. Like that listing, it holds one entry per file."""
-    files = [str(row.file) for row in entries.select("file").dropna().distinct().collect()]
-    return F.expr(f"_file IN ({', '.join(files)})" if files else "false")
+        return deliveries.withColumn("_file", F.lit(NO_FILE).cast("bigint"))
+    if ledger is not None and (listing := _listing(deliveries)) is not None:
+        waiting = listing.join(ledger.where("file_finished"), "file", "left_anti").take(MAX_NAMED_FILES + 1)
+        if len(waiting) <= MAX_NAMED_FILES:
+            named = ", ".join(f"{version}L" for version in (NO_FILE, *(row.file for row in waiting)))
+            # The listing does not reach into hidden folders, which a caller may have named.
+            rows = rows.where(f"_file IN ({named}) OR _path RLIKE '/[._]'")
+    return rows.drop("_path")
+
+
+def _listing(deliveries: DataFrame) -> DataFrame | None:
+    """The version of each `file` in the innermost folder that holds all of a source's files, if it has several."""
+    spark, paths = deliveries.sparkSession, deliveries._jdf.inputFiles()
+    if len(paths) < 2:
+        return None
+    folder = spark._jvm.org.apache.commons.lang3.StringUtils.getCommonPrefix(paths).rpartition("/")[0]
+    if not urlsplit(folder).path.strip("/"):
+        return None
+    literally = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(folder))
+    files = spark.read.load(literally, "binaryFile", recursiveFileLookup=True)
+    return files.select(_version(F.col("_metadata")).alias("file"))
+
+
+def _version(file: Column) -> Column:
+    """A number that changes whenever a file is rewritten."""
+    return F.xxhash64(file["file_path"], file["file_size"], file["file_modification_time"])

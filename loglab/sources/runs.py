@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -58,6 +59,7 @@ class Run:
     progress: str | None
     attempt: str = field(default_factory=lambda: uuid.uuid4().hex)
     written: list[str] = field(default_factory=list)
+    _writing: threading.Lock = field(default_factory=threading.Lock)
 
     @classmethod
     def begin(cls, spark: SparkSession, main_table: str, job: str) -> Run:
@@ -72,11 +74,12 @@ class Run:
         return run
 
     def append(self, df: DataFrame, table: str) -> None:
-        """Add rows to this run's partition of a table."""
-        self._assert_current()
-        if table not in self.written:
-            self._claim(table)
-        append_table(df, table, {"run_id": self.id})
+        """Add rows to this run's partition of a table. Calls from several threads take turns."""
+        with self._writing:
+            self._assert_current()
+            if table not in self.written:
+                self._claim(table)
+            append_table(df, table, {"run_id": self.id})
 
     def store(self, df: DataFrame, table: str) -> None:
         """Like `append`, creating the table with the columns of `df` if it is missing."""

@@ -1,90 +1,71 @@
-"""Reading and writing many .xlsx files in parallel. A file is the unit of work."""
+"""Reading many .xlsx files in parallel. A file is the unit of work."""
 
 from __future__ import annotations
 
-import hashlib
-import re
-import uuid
-from collections.abc import Iterator, Mapping, Sequence
-from urllib.parse import quote
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loglab.functions.common import quoted
-from loglab.operators.joins import estimated_bytes, lookup_join
-from loglab.operators.ordered import with_history
-from loglab.session import cut_lineage, hadoop_path, shuffle_partitions
+from loglab.operators.joins import estimated_bytes
+from loglab.session import cut_lineage, shuffle_partitions, temporary_spools
 from loglab.sources import xlsx
 from loglab.sources.files import file_stream_options
+from loglab.sources.folders import file_content, list_files, qualified
 
 # The cell codec travels with each task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
 
-EXPORT_SHEET = "Sheet1"
 BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 FOLDER_OPTIONS = {"pathGlobFilter": "*.[xX][lL][sS][xX]", "recursiveFileLookup": "true"}
 # Spark's readers pass over names that begin like this, and over files of zero bytes.
-HIDDEN_NAME = re.compile(r"/(\.|_[^/=]*(/|$))")
-# Where Hadoop keeps the files that a job is still writing.
-UNFINISHED_FOLDER = "/_temporary/"
-# Marks a `content` column that is read straight from a folder, a file per row.
+HIDDEN_NAME = r"/(\.|_[^/=]*(/|$))"
+# Names, in the metadata of a `content` column, the folder that it is read from, a file per row.
 FROM_FOLDER = "loglab.from_folder"
 # A table with less than this for each core would leave cores idle.
 SPLIT_BYTES = 128 * 1024 * 1024
 
 
-class FolderInUseError(FileExistsError):
-    """An export would leave workbooks of another export beside its own."""
-
-
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     """All .xlsx files under a folder as `workbook_id`, `file_name`, `received_at` and `content`.
 
     A file `delivery-<number>.xlsx` directly in the folder has that number as its id; any other
     gets a hash of its path and time. Empty files and those with hidden names are included.
+
+    Executors list the folder once, now. A file is opened only when a query needs its content, so a
+    filter on the other columns spares it that.
     """
-    listed, overlooked = _listed_workbooks(spark, folder), overlooked_workbooks(spark, folder)
-    return listed if overlooked is None else listed.unionByName(overlooked)
+    with temporary_spools():
+        listed = _as_deliveries(list_files(spark, folder, ".xlsx"), folder)
+        return _with_content(cut_lineage(_dealt(listed)), folder)
 
 
-def overlooked_workbooks(spark: SparkSession, folder: str) -> DataFrame | None:
-    """The files of `read_workbook_folder` that Spark's own readers pass over, if there are any."""
-    filesystem, root = open_folder(spark, folder)
-    found = [
-        (inside, file.mtime_ns // 1_000_000)
-        for file in filesystem.get_file_info(fs.FileSelector(root, allow_not_found=True, recursive=True))
-        if file.is_file and (inside := file.path.removeprefix(root)).lower().endswith(".xlsx")
-        if (file.size == 0 or HIDDEN_NAME.search(inside)) and UNFINISHED_FOLDER not in inside
-    ]
-    if not found:
-        return None
-
-    def read_files(names: pa.Array) -> pa.Array:
-        return pa.array([filesystem.open_input_file(root + name).read() for name in names.to_pylist()], pa.binary())
-
-    files = spark.createDataFrame(pa.table(list(map(list, zip(*found))), ["inside", "millis"])).select(
-        F.concat(F.lit(_qualified(spark, folder)), "inside").alias("path"),
-        F.timestamp_millis("millis").alias("modificationTime"),
-        F.arrow_udf(read_files, "BINARY")("inside").alias("content"),
-    )
-    return _as_deliveries(files, folder)
+def open_workbooks(files: DataFrame, folder: str) -> DataFrame:
+    """Deal rows that have the `file_name` of a file under `folder` over the cluster, and add its `content`."""
+    return _with_content(_dealt(files), folder)
 
 
-def is_folder_scan(files: DataFrame) -> bool:
-    """Whether each row's `content` is read from a file of its own."""
-    return "content" in files.columns and FROM_FOLDER in files.schema["content"].metadata
+def scanned_folder(files: DataFrame) -> str | None:
+    """The folder from whose files each row's `content` is read, if that is where it comes from."""
+    return files.schema["content"].metadata.get(FROM_FOLDER) if "content" in files.columns else None
 
 
 def watch_workbook_folder(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
     """A stream that takes each file once, however old it is, apart from the `overlooked_workbooks`."""
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
     files = reader.load(folder, **FOLDER_OPTIONS, **file_stream_options(max_files_per_batch))
-    return _as_deliveries(files, folder)
+    content = F.col("content").alias("content", metadata={FROM_FOLDER: folder})
+    return _as_deliveries(files.withColumnRenamed("modificationTime", "modified"), folder, content)
+
+
+def overlooked_workbooks(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The files of `read_workbook_folder` that Spark's own readers pass over, if there are any."""
+    listed = list_files(spark, folder, ".xlsx")
+    missed = listed.where((F.col("size") == 0) | _path_inside(spark, folder).rlike(HIDDEN_NAME))
+    return None if missed.isEmpty() else _with_content(_as_deliveries(missed, folder), folder)
 
 
 def scan_workbooks(spark: SparkSession, folder: str, sheet: str, columns: Mapping[str, str | int]) -> DataFrame:
@@ -119,142 +100,34 @@ def read_sheets(files: DataFrame, sheet: str, columns: Mapping[str, str | int])
     return _size_tasks(files).mapInArrow(decode, schema)
 
 
-def export_workbooks(
-    df: DataFrame,
-    folder: str,
-    headers: Mapping[str, str],
-    by: Sequence[str] = (),
-    index: bool = False,
-    copies: str | None = None,
-    rows_per_file: int = xlsx.MAX_DATA_ROWS,
-    order: Sequence[str] = (),
-) -> DataFrame:
-    """Write one set of workbooks per group and return the manifest: `by`, `file_no`, `file`, `n_rows`.
-
-    `headers` maps the columns to export to their headers. Each group is sorted by the columns in
-    `order`, which are not exported, and then by the others as text, with nulls first. It fills files
-    of `rows_per_file` rows; no task holds more than one file. `index` adds a leading column that
-    counts from 0 in each file. `copies` names a column that says how often each row is to be written.
-
-    Files are written aside and then moved to a name that depends only on their group and number,
-    so repeating a task or the whole export leaves no partial or duplicate file. Afterwards the
-    folder's workbooks are exactly those of the manifest: if it holds one that this export would not
-    replace, `FolderInUseError` is raised before anything is written.
-    """
-    if not 0 < rows_per_file <= xlsx.MAX_DATA_ROWS:
-        raise ValueError(f"A sheet holds 1 to {xlsx.MAX_DATA_ROWS} rows, not {rows_per_file}.")
-    columns, header_row = list(headers), ([None] if index else []) + list(headers.values())
-    filesystem, root = open_folder(df.sparkSession, folder)
-    staging = f"{root}/_staging-{uuid.uuid4().hex}"
-
-    def sheet_rows(rows: pa.Table) -> Iterator[Sequence]:
-        yield header_row
-        for start, stop, *cells in zip(*(rows[name].to_pylist() for name in ["_start", "_stop", *columns])):
-            for row_index in range(start, stop):
-                yield [row_index, *cells] if index else cells
-
-    def file_name(*key: object) -> str:
-        *group, file_no = key
-        # The label is for people; the digest keeps groups apart whatever characters they hold.
-        labels = [re.sub(r"[^A-Za-z0-9]+", "_", str(value))[:40] for value in group]
-        digest = [hashlib.sha256(ascii(group).encode()).hexdigest()[:24]] if group else []
-        return "-".join(["report", *labels, *digest, f"{file_no:05d}.xlsx"])
-
-    def write_file(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        name = file_name(*(value.as_py() for value in key))
-        aside = f"{staging}/{uuid.uuid4().hex}"
-        with filesystem.open_output_stream(aside) as file:
-            file.write(xlsx.write_sheet(EXPORT_SHEET, sheet_rows(rows.sort_by("_start"))))
-        filesystem.move(aside, f"{root}/{name}")
-        entry = rows.select([*by, "file_no"]).slice(0, 1).append_column("file", [[name]])
-        return entry.append_column("n_rows", [[max(rows["_stop"].to_pylist())]])
-
-    placed = _place_rows(df, by, order, columns, copies, rows_per_file)
-    present = filesystem.get_file_info(fs.FileSelector(root, allow_not_found=True))
-    if stale := {file.base_name for file in present if file.extension == "xlsx"}:
-        placed = cut_lineage(placed)
-        stale.difference_update(file_name(*key) for key in placed.select(*by, "file_no").distinct().toLocalIterator())
-        if stale:
-            raise FolderInUseError(f"{folder} holds {len(stale)} workbooks of another export; use a new folder.")
-
-    # A fixed number of tasks, because a few counted rows can stand for very large files.
-    placed = placed.repartition(shuffle_partitions(df.sparkSession), *by, "file_no")
-    schema = placed.select(*by, "file_no").schema.add("file", "string").add("n_rows", "long")
-    filesystem.create_dir(staging)
-    try:
-        return cut_lineage(placed.groupBy(*by, "file_no").applyInArrow(write_file, schema))
-    finally:
-        filesystem.delete_dir(staging)
-
-
-def read_export(manifest: DataFrame, folder: str, headers: Mapping[str, str], index: bool = False) -> DataFrame:
-    """The rows of the files in a manifest, with their group, `file_no` and, if any, `row_index`."""
-    files = _listed_workbooks(manifest.sparkSession, folder)
-    named = files.select(F.substring_index("file_name", "/", -1).alias("file"), "content")
-    listed = lookup_join(named, manifest.drop("n_rows"), ["file"])
-    cells = read_sheets(listed, EXPORT_SHEET, {**({"row_index": 0} if index else {}), **headers})
-    rows = cells.where("row_no IS NOT NULL").drop("file", "status", "row_no")
-    return rows.withColumn("row_index", F.col("row_index").cast("int")) if index else rows
-
-
-def open_folder(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path through which a task reaches a `file:`, `hdfs:`, `s3a:` or `gs:` folder."""
-    uri = quote(_qualified(spark, folder), safe="/:@")
-    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
-
-
-def _qualified(spark: SparkSession, folder: str) -> str:
-    """A folder as Spark resolves it, so that a path without a scheme means the cluster's file system."""
-    return hadoop_path(spark, folder)[1].toString()
-
-
-def _listed_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    # Name and time come from the listing, so that a filter on them keeps files from being opened.
-    files = spark.read.load(folder, "binaryFile", **FOLDER_OPTIONS).selectExpr(
-        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path",
-        "_metadata.file_modification_time AS modificationTime",
-        "content",
-    )
-    return _as_deliveries(files, folder)
+def _path_inside(spark: SparkSession, folder: str) -> Column:
+    return F.substr("path", F.lit(len(qualified(spark, folder)) + 1))
 
 
-def _as_deliveries(files: DataFrame, folder: str) -> DataFrame:
-    inside = F.replace("path", F.lit(_qualified(files.sparkSession, folder)))
+def _as_deliveries(files: DataFrame, folder: str, *carried: Column) -> DataFrame:
+    inside = _path_inside(files.sparkSession, folder)
     number = F.regexp_extract(inside, r"^/delivery-(0|-?[1-9][0-9]*)\.xlsx\z", 1).try_cast("bigint")
     return files.select(
-        F.coalesce(number, F.xxhash64("path", "modificationTime")).alias("workbook_id"),
+        F.coalesce(number, F.xxhash64("path", "modified")).alias("workbook_id"),
         F.col("path").alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-        F.col("content").alias("content", metadata={FROM_FOLDER: True}),
+        F.col("modified").cast("timestamp_ntz").alias("received_at"),
+        *carried,
     )
 
 
+def _dealt(files: DataFrame) -> DataFrame:
+    # A fixed number of tasks, because a short name can stand for a large file.
+    return files.repartition(shuffle_partitions(files.sparkSession), "file_name")
+
+
+def _with_content(files: DataFrame, folder: str) -> DataFrame:
+    content = file_content(files.sparkSession, folder, "file_name")
+    return files.select("*", content.alias("content", metadata={FROM_FOLDER: folder}))
+
+
 def _size_tasks(files: DataFrame) -> DataFrame:
     """Deal the files of a small table over all cores. Folders and large tables are parsed where they are read."""
     cores = files.sparkSession.sparkContext.defaultParallelism
-    if is_folder_scan(files) or estimated_bytes(files) >= cores * SPLIT_BYTES:
+    if scanned_folder(files) is not None or estimated_bytes(files) >= cores * SPLIT_BYTES:
         return files
     return files.repartition(cores, *(name for name in files.columns if name != "content"))
-
-
-def _place_rows(
-    df: DataFrame,
-    by: Sequence[str],
-    order: Sequence[str],
-    columns: Sequence[str],
-    copies: str | None,
-    rows_per_file: int,
-) -> DataFrame:
-    """Each distinct row with the `file_no` and the range `_start` to `_stop` that its copies fill."""
-    texts = [F.col(quoted(name)).cast("string").alias(name) for name in columns]
-    counted = df.groupBy(*by, *order, *texts).agg(F.sum(copies or F.lit(1)).alias("_copies")).where("_copies > 0")
-    # With groups, the rows are read more than once, to find the hot ones and to set them apart.
-    counted = cut_lineage(counted) if by else counted
-    numbered = with_history(counted, by, [*order, *columns], totals={"_offset": F.col("_copies")})
-    files = f"sequence(int(_offset DIV {rows_per_file}), int((_offset + _copies - 1) DIV {rows_per_file}))"
-    return numbered.selectExpr("*", f"explode({files}) AS file_no").selectExpr(
-        *map(quoted, [*by, *columns]),
-        "file_no",
-        f"greatest(_offset - file_no * {rows_per_file}L, 0) AS _start",
-        f"least(_offset + _copies - file_no * {rows_per_file}L, {rows_per_file}) AS _stop",
-    )

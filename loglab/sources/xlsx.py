@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import io
 import posixpath
 import re
@@ -21,6 +22,10 @@ NO_HEADER = "no_header"
 MAX_DATA_ROWS = 1_048_575
 _CHUNK_BYTES = 16_384
 
+# A seal is the comment of the ZIP package: this label and a SHA-256 digest in hexadecimal.
+_SEAL_LABEL = b"loglab export "
+SEAL_BYTES = len(_SEAL_LABEL) + 64
+
 # Namespaces and media types of the Office Open XML format.
 _SPREADSHEET = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _DOCUMENT_LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -82,6 +87,19 @@ def write_sheet(sheet: str, rows: Iterable[Sequence[str | int | None]]) -> bytes
     return buffer.getvalue()
 
 
+def seal(content: bytes, name: str) -> bytes:
+    """A workbook from `write_sheet`, marked as having just these bytes under just this file name."""
+    # A package ends with the length of its comment, in two bytes.
+    package = content[:-2]
+    digest = hashlib.sha256(name.encode() + package).hexdigest().encode()
+    return package + SEAL_BYTES.to_bytes(2, "little") + _SEAL_LABEL + digest
+
+
+def is_sealed(content: bytes, name: str) -> bool:
+    """Whether a file is still as `seal` made it."""
+    return content == seal(content[:-SEAL_BYTES], name)
+
+
 def _links(package: zipfile.ZipFile, part: str) -> dict[str, str]:
     """The parts that a part links to, both by link id and by kind of link."""
     folder, name = posixpath.split(part)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -85,11 +87,12 @@ def stream_workbook_ingest(
     decoded_table: str,
     register_table: str,
     max_files_per_batch: int | None = None,
+    sweep_seconds: int = 600,
 ) -> StreamingQuery:
     """Append the strictly decoded rows of the files that arrive in a folder, refusing a faulty file whole.
 
-    Spark does not notice empty files or hidden names. Those are swept up when the stream starts, and
-    along with each batch of other files.
+    Spark does not notice empty files or hidden names. Executors search the folder for those when the
+    stream starts, and again with a batch of other files once `sweep_seconds` have passed.
     """
     spark = catalog.sparkSession
     ensure_run_table(spark, decoded_table, DECODED_TABLE)
@@ -101,15 +104,19 @@ def stream_workbook_ingest(
         run.append(only_accepted(decoded, accepted), decoded_table)
 
     def write(workbooks: DataFrame, run: Run) -> None:
-        if (overlooked := overlooked_workbooks(run.spark, folder)) is not None:
-            workbooks = workbooks.unionByName(take_new(run, overlooked, "workbook_id"))
+        nonlocal swept_at
+        if time.monotonic() - swept_at >= sweep_seconds:
+            swept_at = time.monotonic()
+            if (overlooked := overlooked_workbooks(run.spark, folder)) is not None:
+                workbooks = take_new(run, overlooked, "workbook_id").unionByName(workbooks)
         ingest(workbooks, run)
 
-    if (waiting := overlooked_workbooks(spark, folder)) is not None:
-        sweep = Run.begin(spark, decoded_table, "workbook_sweep")
-        if not (waiting := take_new(sweep, waiting, "workbook_id")).isEmpty():
-            with temporary_spools():
+    swept_at = time.monotonic()
+    with temporary_spools():
+        if (waiting := overlooked_workbooks(spark, folder)) is not None:
+            sweep = Run.begin(spark, decoded_table, "workbook_sweep")
+            if not (waiting := take_new(sweep, waiting, "workbook_id")).isEmpty():
                 ingest(waiting, sweep)
-            sweep.finish()
+                sweep.finish()
     arrivals = watch_workbook_folder(spark, folder, max_files_per_batch)
     return start_stream(arrivals, options, decoded_table, "workbook_stream", write)

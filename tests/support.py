@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 
 from loglab.operators import joins
+from loglab.sources import exports
 from loglab.sources.files import INPUT_SCHEMAS
 from loglab.sources.runs import Run
 from loglab.sources.tables import read_table
@@ -136,7 +137,8 @@ def settings(spark, values):
 def paths_for_large_data(spark):
     """Send tiny inputs down the paths for large ones: no broadcasts, and every frequent key is hot."""
     with settings(spark, NO_BROADCAST), patch.multiple(joins, SAMPLE_FRACTION=1.0, MIN_HOT_ROWS=2):
-        yield
+        with patch.object(exports, "FEW_ROWS", 0):
+            yield
 
 
 @contextmanager

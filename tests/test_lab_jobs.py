@@ -171,12 +171,33 @@ def test_after_a_shorter_retry_the_folder_equals_the_manifest(spark, inputs, tmp
     assert len(listed) == 2 and sorted(listed[0].parent.iterdir()) == listed
 
 
-def test_the_lenient_job_reads_the_results_twice(spark, inputs, tmp_path):
+def test_both_jobs_keep_the_current_report_at_one_place(spark, inputs, tmp_path):
+    lenient, strict = scratch_tables(spark, "report", "manifest"), scratch_tables(spark, "report", "manifest")
+    place = {"export_folder": str(tmp_path), "replace_export": True, "rows_per_file": 3}
+    lab_reports.run_lenient_report(*inputs(), **lenient, **place)
+    before = {file: file.read_bytes() for file in tmp_path.iterdir()}
+    with pytest.raises(DataQualityError):
+        lab_reports.run_strict_report(*inputs([(1, "HB", "?")]), **strict, **place)
+    assert {file: file.read_bytes() for file in tmp_path.iterdir()} == before
+
+    for results in (RESULTS, RESULTS[:2]):
+        lab_reports.run_strict_report(*inputs(results), **strict, **place)
+    assert [len(read_grid(file.read_bytes())) - 1 for file in sorted(tmp_path.iterdir())] == [2, 0, 0]
+    assert bag(lab_reports.read_report_export(spark, strict["manifest_table"], str(tmp_path)), "name") == {("P1",): 2}
+
+
+def test_numbers_without_a_range_are_refused_with_their_copies_unless_the_patient_has_too_few(inputs, as_if_large):
+    results, catalog, patients = inputs([(1, "XX", "7"), (1, "HB", "1"), (2, "XX", "7"), (None, "XX", "7")])
+    _, refused = lab_reports.screen_lenient(results.union(results), catalog, patients, min_rows=3)
+    assert bag(refused, "patient_id", "raw_value", "row_no", "reason") == {(1, "7", 2, "unknown_code"): 2}
+
+
+def test_the_lenient_job_reads_the_results_once(spark, inputs, tmp_path):
     results, *others = inputs([*RESULTS, (2, "XX", "7")])
     counted, rows_read = metered(results)
     tables = scratch_tables(spark, "report", "manifest", "quarantine")
     lab_reports.run_lenient_report(counted, *others, **tables, export_folder=str(tmp_path))
-    assert rows_read.value == 2 * results.count()
+    assert rows_read.value == results.count()
 
 
 def test_a_revision_rewrites_only_changed_codes_and_can_be_repeated(spark, inputs):
@@ -186,14 +207,29 @@ def test_a_revision_rewrites_only_changed_codes_and_can_be_repeated(spark, input
     revised = frame(spark, "test_catalog", [widened, CATALOG[1], added])
     lab_revisions.store_decoded(results, catalog, decoded_table=tables["decoded_table"])
     with stopped_before_finishing():
-        lab_revisions.revise_catalog(results, revised, **tables)
+        lab_revisions.revise_catalog(revised, **tables)
+    columns = spark.table(tables["decoded_table"]).columns
+    assert stored(spark, tables["decoded_table"]) == bag(decode_strict(results, catalog), *columns)
     for _ in range(2):
-        lab_revisions.revise_catalog(results, revised, **tables)
+        lab_revisions.revise_catalog(revised, **tables)
 
-    columns = spark.table(tables["decoded_table"]).columns
     assert stored(spark, tables["decoded_table"]) == bag(decode_strict(results, revised), *columns)
     written = stored(spark, tables["decoded_table"] + "_rows", "run_id", "test_code")
     assert {code for run_id, code in written if run_id > 1} == {"HB", "XX"}
     recalled = stored(spark, tables["recall_table"], "patient_id", "n_changed_codes", "bad_after", "action")
     cleared = [(1, 1, 1, "clear"), (5, 1, 0, "clear"), (7, 1, 1, "clear")]
     assert recalled == Counter([*cleared, (2, 1, 0, "update"), (3, 1, 1, "update"), (6, 2, 1, "update")])
+
+
+def test_later_sheets_join_the_stored_results_and_a_revision_needs_nothing_else(spark):
+    tables = scratch_tables(spark, "decoded", "recall")
+    name, sheets = tables["decoded_table"], [sheet([(1, "HB", "100"), (1, "GLU", "7")], number) for number in (1, 2)]
+    first, revised = frame(spark, "test_catalog", CATALOG[:1]), frame(spark, "test_catalog", CATALOG)
+    for rows in (sheets[0], sheets[0] + sheets[1]):
+        lab_revisions.store_decoded(frame(spark, "lab_results", rows), first, decoded_table=name)
+    with pytest.raises(DataQualityError, match="another catalog"):
+        lab_revisions.store_decoded(frame(spark, "lab_results", []), revised, decoded_table=name)
+    assert stored(spark, name, "sheet_id", "verdict") == {(1, LOW): 1, (2, LOW): 1}
+    lab_revisions.revise_catalog(revised, **tables)
+    assert stored(spark, name, "verdict") == {(LOW,): 2, (HIGH,): 2}
+    assert stored(spark, tables["recall_table"], "bad_before", "bad_after", "action") == {(2, 4, "update"): 1}

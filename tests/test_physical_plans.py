@@ -30,9 +30,9 @@ def plan(spark, sample_dir, capsys, monkeypatch):
     """The plans of whatever a query spools, followed by that of its result."""
     write = session._through_parquet
 
-    def explain_and_write(df, folder):
+    def explain_and_write(df, folder, **options):
         df.explain()
-        return write(df, folder)
+        return write(df, folder, **options)
 
     monkeypatch.setattr(session, "_through_parquet", explain_and_write)
 

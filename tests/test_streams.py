@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -132,6 +133,20 @@ def test_a_watched_folder_takes_each_workbook_once(spark, awkward_dir, tmp_path)
     assert stored(spark, tables["register_table"], "workbook_id") == Counter((number,) for number in model.sheets)
 
 
+@pytest.mark.parametrize("sweep_seconds, n_searches", [(600, 1), (0, 3)])
+def test_batches_search_the_folder_only_when_a_sweep_is_due(spark, awkward_dir, tmp_path, sweep_seconds, n_searches):
+    tables, inbox = scratch_tables(spark, "decoded", "register"), tmp_path / "inbox"
+    catalog, options = read_input(spark, awkward_dir, "test_catalog"), StreamOptions(f"{tmp_path}/checkpoint")
+    inbox.mkdir()
+    for name in ("a.xlsx", "b.xlsx", "_c.xlsx"):
+        (inbox / name).write_bytes(result_workbook((1, "HB", 4.5)))
+    with patch.object(labs, "overlooked_workbooks", wraps=labs.overlooked_workbooks) as search:
+        pace = {"max_files_per_batch": 1, "sweep_seconds": sweep_seconds}
+        labs.stream_workbook_ingest(str(inbox), catalog, options, **tables, **pace).awaitTermination()
+    assert search.call_count == n_searches
+    assert stored(spark, tables["register_table"], "status") == {("readable",): 3}
+
+
 def test_empty_and_hidden_files_are_taken_even_if_nothing_else_arrives(spark, awkward_dir, tmp_path):
     tables, inbox = scratch_tables(spark, "decoded", "register"), tmp_path / "inbox"
     catalog, options = read_input(spark, awkward_dir, "test_catalog"), StreamOptions(f"{tmp_path}/checkpoint")

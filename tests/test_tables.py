@@ -1,5 +1,6 @@
 """Catalog tables, numbered runs and keyed tables."""
 
+import re
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -123,10 +124,10 @@ def test_an_overtaken_run_raises_instead_of_finishing(spark, names):
     assert (again.id, again.progress) == (1, None)
 
 
-def taken_ids(spark, table, deliveries, cutoff=None):
+def taken_ids(spark, table, deliveries, cutoff=None, **options):
     ensure_run_table(spark, table, COUNTS)
     run = Run.begin(spark, table, "job")
-    ids = sorted(row.id for row in take_new(run, deliveries, "id", cutoff).collect())
+    ids = sorted(row.id for row in take_new(run, deliveries, "id", cutoff, **options).collect())
     run.finish()
     return ids
 
@@ -154,6 +155,37 @@ def test_later_same_time_and_older_deliveries_are_all_taken(spark, names):
         assert taken_ids(spark, names[0], frame(spark, ARRIVALS, arrived * 2), datetime(2030, 1, 1)) == [number] * 2
 
 
+def land_lines(spark, folder, lines):
+    rows = frame(spark, f"{ARRIVALS}, line STRING", [(1, datetime(2024, 1, 1), line) for line in lines])
+    return land_deliveries(rows, str(folder))
+
+
+def test_the_rest_of_a_delivery_is_refused_until_it_is_appended_or_set_aside(spark, names, tmp_path):
+    assert taken_ids(spark, names[0], land_lines(spark, tmp_path, "abc")) == [1] * 3
+    both_parts = land_lines(spark, tmp_path, "def")
+    with pytest.raises(DataQualityError, match="other rows"):
+        taken_ids(spark, names[0], both_parts)
+    assert taken_ids(spark, names[0], both_parts, late_rows="append") == [1] * 3
+    assert taken_ids(spark, names[0], land_lines(spark, tmp_path, "fedcba")) == []
+    assert taken_ids(spark, names[0], land_lines(spark, tmp_path, "g"), late_rows="quarantine") == []
+    assert stored(spark, f"{names[0]}_late_rows", "line") == {("g",): 1}
+
+
+def test_a_run_names_only_its_new_files_and_finds_those_in_hidden_folders(spark, names, tmp_path, capsys):
+    def land(folder, numbers):
+        rows = frame(spark, ARRIVALS, [(n, datetime(2024, 1, 1)) for n in numbers])
+        rows.write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/in [x] %/{folder}", "append")
+        return f"{tmp_path}/in ?x? %/{folder}"
+
+    assert len(taken_ids(spark, names[0], spark.read.parquet(land("a", range(20))))) == 20
+    damage_files(tmp_path.rglob("*.parquet"))
+    sources = spark.read.schema(ARRIVALS).parquet(land("a", [20]), land("_b", [21]))
+    taken = take_new(Run.begin(spark, names[0], "job"), sources, "id")
+    assert bag(taken, "id") == {(20,): 1, (21,): 1}
+    taken.explain(extended=True)
+    assert re.search(r"_file#\w+ IN \((.*?)\)", capsys.readouterr().out)[1].count(",") == 1
+
+
 def test_a_delivery_without_its_stamps_stops_the_run(spark, names):
     with pytest.raises(DataQualityError, match="received_at"):
         taken_ids(spark, names[0], frame(spark, ARRIVALS, [(1, None)]), datetime(2030, 1, 1))
