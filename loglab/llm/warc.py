@@ -7,13 +7,15 @@ so a task that is run again writes the same records.
 
 from __future__ import annotations
 
-import gzip
 import io
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -23,9 +25,11 @@ from loglab.llm import warc_format
 from loglab.llm.corpus import Batches, map_arrays, map_batches, packed, unpack
 from loglab.llm.html_text import Page, decode_page, read_page
 from loglab.llm.warc_format import TERMINATOR, Message, digest, digest_matches, parse_message
+from loglab.llm.warc_stream import split_archive
 
-GZIP_MAGIC = b"\x1f\x8b"
 HTML_TYPES = ("text/html", "application/xhtml+xml")
+# How a payload without a stated type is known to be HTML.
+HTML_OPENING = re.compile(rb"(?:\xef\xbb\xbf)?\s*<(?:!doctype html|!--|html|head|body|title|div|h1|p)[\s>]", re.I)
 BYTES_AT_ONCE = 1 << 22
 DERIVED = pa.schema(
     [
@@ -39,17 +43,20 @@ DERIVED = pa.schema(
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The records of the plain or gzipped archives at `path`, as `file`, `record_no` and `record`.
 
-    A file is one task and is held in memory as it is stored. Damaged stretches come as rows too,
-    which `derive_records` reports as malformed.
+    A file is streamed by one task, which holds a few records at a time and opens it through PyArrow.
+    Damaged stretches and the headers of oversized records come as rows too, which `derive_records`
+    reports; the records after them are read as usual.
     """
 
-    def records(content: bytes) -> Iterator[tuple[int, bytes]]:
-        stream = io.BytesIO(content)
-        return enumerate(warc_format.split_records(gzip.open(stream) if content.startswith(GZIP_MAGIC) else stream))
+    def records(uri: str) -> Iterator[tuple[int, bytes]]:
+        filesystem, name = fs.FileSystem.from_uri(quote(unquote(re.sub("^s3a:", "s3:", uri)), safe="/:@"))
+        with filesystem.open_input_file(name) as file:
+            yield from enumerate(split_archive(io.BufferedReader(file, BYTES_AT_ONCE)))
 
+    # Spark lists the files and packs them into tasks by size. Their content is never selected, so it opens none.
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    schema = pa.schema([("record_no", pa.int64()), ("record", pa.binary())])
-    return _expand(files.select(F.struct(F.col("path").alias("file")).alias("row"), "content"), records, schema)
+    rows = files.select(F.struct(F.col("path").alias("file")).alias("row"), "_metadata.file_path")
+    return _expand(rows, records, pa.schema([("record_no", pa.int64()), ("record", pa.binary())]))
 
 
 def derive_records(records: DataFrame) -> DataFrame:
@@ -59,8 +66,10 @@ def derive_records(records: DataFrame) -> DataFrame:
     whether they are right, and the page's title and links. The `conversion` record holds the text,
     and exists for HTML and plain text, empty or not. Both refer to the response, and the first names the second.
 
-    `problem` is null, `digest_mismatch`, or `undecodable` if no text could be got for a broken
-    coding. A null, truncated or unidentified record gives one row, `malformed`, without a record.
+    `problem` is null, `digest_mismatch`, or why no text could be got: `undecodable` for a broken
+    coding, `too_large` for one that expands too far. A null, truncated or unidentified record gives one
+    row, `malformed`, without a record, and one that was too large to read gives such a row `too_large`.
+    A payload of no stated type is converted if it begins like HTML.
     Records of other types give none, and a repeated response gives its derivatives again.
     """
     rows = records.select(packed().withField("record", F.lit(0)).alias("row"), F.col("record").cast("binary"))
@@ -94,7 +103,8 @@ def derive(data: bytes | None) -> Iterator[tuple]:
     source_id, length = fields.get("warc-record-id"), warc_format.declared_length(fields)
     target, date = fields.get("warc-target-uri"), fields.get("warc-date")
     if not source.first_line.startswith("WARC/") or not source_id or length is None or length > len(source.body):
-        yield None, None, source_id, target, None, "malformed", None
+        was_skipped = source.first_line.startswith("WARC/") and (length or 0) > warc_format.MAX_BLOCK_BYTES
+        yield None, None, source_id, target, None, "too_large" if was_skipped else "malformed", None
         return
     if fields.get("warc-type", "").lower() != "response":
         return
@@ -130,6 +140,8 @@ def _describe(source: Message, fields: dict[str, str], block: bytes) -> tuple[di
         if "chunked" in headers.get("transfer-encoding", "").lower():
             payload = warc_format.dechunk(payload)
         page = _page(payload, headers)
+    except warc_format.TooLargeError:
+        problem = "too_large"
     except ValueError:
         problem = "undecodable"
 
@@ -152,14 +164,17 @@ def _describe(source: Message, fields: dict[str, str], block: bytes) -> tuple[di
 def _page(payload: bytes, headers: dict[str, str]) -> Page | None:
     content_type = headers.get("content-type", "")
     media_type = content_type.partition(";")[0].strip().lower()
-    if media_type not in (*HTML_TYPES, "text/plain"):
+    if media_type not in (*HTML_TYPES, "text/plain", ""):
         return None
-    text = decode_page(warc_format.decompress(payload, headers.get("content-encoding", "").lower()), content_type)
-    return read_page(text) if media_type in HTML_TYPES else Page(None, text, [])
+    content = warc_format.decompress(payload, headers.get("content-encoding", "").lower())
+    if not media_type and not HTML_OPENING.match(content):
+        return None
+    text = decode_page(content, content_type)
+    return Page(None, text, []) if media_type == "text/plain" else read_page(text)
 
 
-def _expand(rows: DataFrame, convert: Callable[[bytes | None], Iterable[tuple]], schema: pa.Schema) -> DataFrame:
-    """For a `row` and a binary value, the row beside each tuple made from the value. A tuple ends with its bytes."""
+def _expand(rows: DataFrame, convert: Callable[..., Iterable[tuple]], schema: pa.Schema) -> DataFrame:
+    """For a `row` and a value, the row beside each tuple made from the value. A tuple ends with its bytes."""
 
     def convert_records(batches: Batches) -> Batches:
         for carried, values in (batch.columns for batch in batches):

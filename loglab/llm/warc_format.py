@@ -8,8 +8,8 @@ import hashlib
 import io
 import re
 import zlib
-from collections.abc import Iterable, Iterator
-from typing import BinaryIO, NamedTuple
+from collections.abc import Iterable
+from typing import NamedTuple
 
 VERSION = "WARC/1.1"
 TERMINATOR = b"\r\n\r\n"
@@ -17,10 +17,14 @@ END_OF_HEADERS = re.compile(rb"\r?\n\r?\n")
 FOLDED_LINE = re.compile(r"\r?\n[ \t]+")
 LENGTH = re.compile(r"[0-9]{1,18}")
 DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
-# The largest value that a Spark row can hold is 2 GiB; a compression bomb is refused well before that.
+# The largest value that a Spark row can hold is 2 GiB. Larger blocks and payloads than this are reported, not read.
 MAX_BLOCK_BYTES = 1 << 28
 
 
+class TooLargeError(ValueError):
+    """A payload expands to more than `MAX_BLOCK_BYTES`."""
+
+
 class Message(NamedTuple):
     """A first line, named fields and a body: the shape of both a WARC record and an HTTP response."""
 
@@ -62,30 +66,6 @@ def gzip_record(record: bytes) -> bytes:
     return member if member[-1] == 0 else member + gzip.compress(b"", mtime=0)
 
 
-def split_records(stream: BinaryIO) -> Iterator[bytes]:
-    """The records of an archive. Whatever lies between them, or is cut short, comes as a piece of its own."""
-    stray = bytearray()
-    try:
-        for line in stream:
-            if not line.startswith(b"WARC/"):
-                stray += line
-                continue
-            if stray.strip():
-                yield bytes(stray)
-            stray = bytearray(line)
-            while line.strip():
-                line = stream.readline()
-                stray += line
-            length = declared_length(parse_message(bytes(stray)).by_name()) or 0
-            block = stream.read(min(length, MAX_BLOCK_BYTES))
-            yield bytes(stray) + block + TERMINATOR * (len(block) == length)
-            stray.clear()
-    except (EOFError, OSError, zlib.error) as error:
-        stray += f"[unreadable: {error}]".encode()
-    if stray.strip():
-        yield bytes(stray)
-
-
 def digest(data: bytes) -> str:
     """The labelled digest that archives customarily carry."""
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
@@ -110,7 +90,7 @@ def dechunk(body: bytes) -> bytes:
 
 
 def decompress(body: bytes, coding: str) -> bytes:
-    """A body without its content coding. Raises ValueError if that is unknown, damaged or expands too far."""
+    """A body without its content coding. Raises ValueError if that is unknown or damaged, or `TooLargeError`."""
     if coding in ("", "identity"):
         return body
     # Servers send "deflate" both with and without a zlib header.
@@ -122,4 +102,6 @@ def decompress(body: bytes, coding: str) -> bytes:
             continue
         if inflater.eof:
             return content
+        if len(content) == MAX_BLOCK_BYTES:
+            raise TooLargeError
     raise ValueError(f"Cannot undo the content coding {coding!r}.")
