@@ -1,46 +1,69 @@
 """Finding the documents that hold the items of a benchmark, even with their parts reordered.
 
-Texts are compared as terms, so case, punctuation and spacing do not matter. A seed is a window of
-`min_match` terms. Documents and items are joined on their seeds, the pairs that share enough are
-tiled greedily, and an item has leaked if tiles cover `min_coverage` of its terms.
+Texts are compared as terms, so case, punctuation and spacing do not matter; in scripts without
+spaces, each letter is a term. A seed is a window of `min_match` terms. Documents and items are joined
+on their seeds, and the pairs that share enough are tiled greedily.
+
+Terms under a seed that many items have are template, such as a common instruction. An item has leaked
+if tiles cover `min_coverage` of its other terms. One with fewer than `min_match` of those has to be there whole.
 """
 
 from __future__ import annotations
 
+import math
+import warnings
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglab.llm import arrays
-from loglab.llm.corpus import KEY, KEY_SCHEMA, Batches, Corpus, map_batches, map_texts, unpack, valid_utf8
+from loglab.llm.corpus import KEY, KEY_SCHEMA, Batches, Corpus, map_arrays, map_batches, map_texts, unpack, valid_utf8
 from loglab.llm.tiling import greedy_tiles
-from loglab.llm.words import term_hashes
+from loglab.llm.words import term_hashes, term_spans
 from loglab.operators.joins import lookup_join
-from loglab.session import spool
+from loglab.session import observed, spool
 
-MIN_MATCH = 5
-MIN_COVERAGE = 0.5
 ITEMS_AT_ONCE = 256
 # The filter that is broadcast has four words per seed, and 16 MiB at most. A full one only lets more through.
 MAX_FILTER_WORDS = 1 << 21
 TILES = "array<struct<item_start: int, doc_start: int, length: int>>"
 TILE_LISTS = pa.list_(pa.struct([(name, pa.int32()) for name in ("item_start", "doc_start", "length")]))
+WEIGHED = pa.struct({"counted": pa.list_(pa.bool_()), "needed": pa.int64(), "weights": pa.list_(pa.int64())})
+
 
+@dataclass(frozen=True)
+class LeakRules:
+    """What counts as a leak. A seed is template once `template_items` distinct items have it.
+
+    An item whose terms have fewer than `min_item_bytes` together, such as "Yes", would be found everywhere
+    and is not looked for.
+    """
 
-def flag_contamination(
-    docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_MATCH, min_coverage: float = MIN_COVERAGE
-) -> DataFrame:
+    min_match: int = 5
+    min_coverage: float = 0.5
+    template_items: int = 5
+    min_item_bytes: int = 12
+
+    def __post_init__(self) -> None:
+        if min(self.min_match, self.min_item_bytes) < 1 or self.template_items < 2 or not 0 < self.min_coverage <= 1:
+            raise ValueError("Lengths must be positive, a template needs two items, and a coverage lies in (0, 1].")
+
+
+def flag_contamination(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """Add to every row `contaminated`, `n_items`, and the `item_id`, `coverage` and `tiles` of its worst leak.
 
     `benchmark` has `item_id` and `text`. Items with equal terms count once, under their smallest id,
-    and the smaller id wins a tie in coverage. An item of fewer than `min_match` terms, null or
-    empty included, matches nothing. A clean document has no item, no tiles and a coverage of 0.
-    Tiles count in terms, from 0. Repeated rows get the same result.
+    and the smaller id wins a tie in coverage. Null, empty and very short items match nothing; a warning
+    gives their number, and `unsearched_items` lists them. A clean document has no item, no tiles and a
+    coverage of 0. Tiles count in terms, from 0. Repeated rows get the same result.
     """
     corpus = Corpus.of(docs)
     worst = F.min(F.struct((-F.col("coverage")).alias("rank"), "item_id", "coverage", "tiles")).alias("worst")
-    leaks = _leaks(corpus, benchmark, min_match, min_coverage).groupBy(*KEY).agg(F.count("*").alias("n_items"), worst)
+    leaks = _leaks(corpus, benchmark, rules).groupBy(*KEY).agg(F.count("*").alias("n_items"), worst)
     return unpack(
         lookup_join(corpus.rows, spool(leaks), KEY, "left"),
         contaminated=F.col("n_items").isNotNull(),
@@ -51,83 +74,112 @@ def flag_contamination(
     )
 
 
-def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_MATCH, min_coverage: float = MIN_COVERAGE
-) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """The rows that `flag_contamination` finds clean, with their own columns only."""
     corpus = Corpus.of(docs)
-    leaked = spool(_leaks(corpus, benchmark, min_match, min_coverage).select(*KEY).distinct())
+    leaked = spool(_leaks(corpus, benchmark, rules).select(*KEY).distinct())
     return unpack(lookup_join(corpus.rows, leaked, KEY, "left_anti"))
 
 
-def _leaks(corpus: Corpus, benchmark: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
+def unsearched_items(benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
+    """The `item_id` and `text` of the items that are too short to tell a leak from chance."""
+    return _split_items(benchmark, rules).where(F.col("n_bytes") < rules.min_item_bytes).select("item_id", "text")
+
+
+def _leaks(corpus: Corpus, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     """One row per document and item that it covers enough."""
-    if min_match < 1 or not 0 < min_coverage <= 1:
-        raise ValueError("A match needs at least one term, and the coverage must lie above 0 and at most at 1.")
     texts = corpus.documents.select(*KEY, valid_utf8("row.text").alias("data"))
-    items = spool(_items(benchmark, min_match, min_coverage))
-    index = spool(_seed_index(items, min_match))
-
-    shared = lookup_join(spool(_document_seeds(texts, index, min_match)), index, ["seed"])
-    candidates = shared.groupBy(*KEY, "item", "lacking").count().where(f"{min_match} * count >= lacking")
-    described = lookup_join(spool(candidates.select(*KEY, "item")), items.drop("seeds"), ["item"])
+    items = spool(_weighed(spool(_distinct_items(benchmark, rules)), rules))
+    described = lookup_join(spool(_candidates(texts, items)), items.drop("seeds", "weights"), ["item"])
     # A document that holds very many items is tiled by several tasks.
     lot = F.floor(F.row_number().over(Window.partitionBy(*KEY).orderBy("item")) / ITEMS_AT_ONCE)
-    listed = F.collect_list(F.struct("item_id", "terms", "needed")).alias("items")
+    listed = F.collect_list(F.struct("item_id", "terms", "counted", "width", "needed")).alias("items")
     lots = spool(described.withColumn("lot", lot).groupBy(*KEY, "lot").agg(listed))
-    return _tiled(lookup_join(texts, lots, KEY).repartition(*KEY, "lot"), min_match, dict(items.dtypes)["item_id"])
+    return _tiled(lookup_join(texts, lots, KEY).repartition(*KEY, "lot"), dict(items.dtypes)["item_id"])
 
 
-def _items(benchmark: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
-    """Each distinct `item` with its `terms`, its `seeds` by position, and the number of terms `needed`."""
+def _split_items(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+    """Each item's `terms`, their `n_bytes`, and its `seeds` by position. A short item is its own one seed."""
 
     def split(texts: pa.Array) -> pa.Array:
-        terms, offsets = term_hashes(texts)
-        starts, seeds = arrays.window_hashes(terms, offsets, min_match)
-        parts = (terms, offsets), (seeds, np.searchsorted(starts, offsets))
-        lists = [arrays.list_array(values.view(np.int64), cuts) for values, cuts in parts]
-        return pa.StructArray.from_arrays(lists, ["terms", "seeds"])
-
-    parts = map_texts(split, "terms array<bigint>, seeds array<bigint>", valid_utf8("text"))
-    distinct = benchmark.select("item_id", parts.alias("parts")).groupBy("parts.terms", "parts.seeds")
-    return distinct.agg(F.min("item_id").alias("item_id")).withColumns(
-        {"item": F.xxhash64("terms"), "needed": F.greatest(F.ceil(F.size("terms") * min_coverage - 1e-9), F.lit(1))}
-    )
-
-
-def _seed_index(items: DataFrame, min_match: int) -> DataFrame:
-    """The seeds under which each item is looked up.
-
-    A stock phrase of many items would pair each of them with every document that has it. So an
-    item's commonest seeds are left out, as long as together they cover fewer terms than it needs.
-    The other seeds must then supply the `lacking` terms, and no leak is missed.
+        data, starts, stops, offsets = term_spans(texts, cut_unspaced=True)
+        terms = arrays.span_hashes(data, starts, stops)
+        seeds = [
+            arrays.window_hashes(own, np.array([0, len(own)]), min(rules.min_match, len(own) or 1))[1].view(np.int64)
+            for own in np.split(terms, offsets[1:-1])
+        ]
+        n_bytes = np.diff(arrays.offsets_of(stops - starts)[offsets])
+        columns = arrays.list_array(terms.view(np.int64), offsets), pa.array(seeds, pa.list_(pa.int64())), n_bytes
+        return pa.StructArray.from_arrays(columns, ["terms", "seeds", "n_bytes"])
+
+    parts = map_texts(split, "terms array<bigint>, seeds array<bigint>, n_bytes bigint", valid_utf8("text"))
+    return benchmark.select("item_id", "text", parts.alias("parts")).select("item_id", "text", "parts.*")
+
+
+def _distinct_items(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+    """Each distinct `item` that is looked for, with the `width` of its seeds."""
+    is_short = F.col("n_bytes") < rules.min_item_bytes
+    split, (n_short,) = observed(spool, _split_items(benchmark, rules).drop("text"), F.count_if(is_short))
+    if n_short:
+        warnings.warn(f"{n_short} benchmark items are too short to look for; see `unsearched_items`.", stacklevel=4)
+    distinct = split.where(~is_short).groupBy("terms", "seeds").agg(F.min("item_id").alias("item_id"))
+    return distinct.withColumns({"item": F.xxhash64("terms"), "width": F.size("terms") - F.size("seeds") + 1})
+
+
+def _weighed(items: DataFrame, rules: LeakRules) -> DataFrame:
+    """Add which terms are `counted`, how many of them are `needed`, and the `weights` of the seeds.
+
+    A document that covers an item enough has seeds of it whose weights add up to `needed`. A seed
+    weighs as many counted terms as it covers, so that template weighs nothing and is never looked up.
     """
-    seeds = items.select("item", "needed", F.posexplode("seeds").alias("position", "seed"))
-    counted = spool(lookup_join(seeds, seeds.groupBy("seed").agg(F.count("*").alias("frequency")), ["seed"]))
-    terms = counted.withColumn("term", F.expr(f"explode(sequence(position, position + {min_match - 1}))"))
-    levels = terms.groupBy("item", "needed", "term").agg(F.max("frequency").alias("level"))
-    profiles = levels.groupBy("item", "needed").agg(F.sort_array(F.collect_list("level"), asc=False).alias("levels"))
-    limits = profiles.withColumn("ceiling", F.expr("element_at(levels, int(needed))")).selectExpr(
-        "item", "ceiling", "needed - array_position(levels, ceiling) + 1 AS lacking"
-    )
-    return counted.join(limits, "item").where("frequency <= ceiling").select("seed", "item", "lacking")
-
 
-def _document_seeds(texts: DataFrame, index: DataFrame, min_match: int) -> DataFrame:
-    """Each document's distinct seeds, without most of those that no item has."""
+    def weigh(frequencies: np.ndarray, width: int) -> tuple[np.ndarray, int, np.ndarray]:
+        levels = sliding_window_view(np.pad(frequencies, width - 1), width).max(axis=1)
+        own = levels < rules.template_items
+        if own.sum() >= rules.min_match:
+            needed = max(math.ceil(own.sum() * rules.min_coverage - 1e-9), 1)
+            return own, needed, sliding_window_view(own, width).sum(axis=1)
+        # All terms must be covered, so it is enough to look for the rarest.
+        rarest = np.arange(len(own)) == levels.argmin()
+        return np.ones_like(own), len(own), len(own) * sliding_window_view(rarest, width).sum(axis=1)
+
+    def weigh_items(frequencies: pa.Array, widths: pa.Array) -> pa.Array:
+        return pa.array(map(weigh, frequencies.to_numpy(zero_copy_only=False), widths.to_pylist()), WEIGHED)
+
+    seeds = items.select("item", F.posexplode("seeds").alias("position", "seed"))
+    frequencies = spool(seeds.groupBy("seed").agg(F.count_distinct("item").alias("frequency")))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "frequency")))["frequency"].alias("frequencies")
+    profiled = lookup_join(seeds, frequencies, ["seed"]).groupBy("item").agg(in_order).join(items, "item")
+    schema = "counted array<boolean>, needed bigint, weights array<bigint>"
+    weighed = profiled.withColumn("weighed", map_arrays(weigh_items, schema, "frequencies", "width"))
+    return weighed.select(*items.columns, "weighed.*")
+
+
+def _candidates(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """The pairs of a document and an `item` that are worth tiling; no leak is missing from them."""
+    entries = items.selectExpr("item", "needed", "inline(arrays_zip(seeds, weights)) AS (seed, weight)")
+    index = spool(entries.where("weight > 0").groupBy("seed", "item", "needed").agg(F.sum("weight").alias("weight")))
+    widths = [row.width for row in items.select("width").distinct().collect()]
+    shared = lookup_join(spool(_document_seeds(texts, index, widths)), index, ["seed"])
+    totals = shared.groupBy(*KEY, "item", "needed").agg(F.sum("weight").alias("weight"))
+    return totals.where("weight >= needed").select(*KEY, "item")
+
+
+def _document_seeds(texts: DataFrame, index: DataFrame, widths: list[int]) -> DataFrame:
+    """Each document's distinct seeds of the given widths, without most of those that no item has."""
     bloom = texts.sparkSession.sparkContext.broadcast(_bloom_filter(index))
 
     def find_seeds(batches: Batches) -> Batches:
-        for batch in batches:
-            for part in arrays.slices(batch["data"]):
-                terms, offsets = term_hashes(batch["data"][part])
-                starts, seeds = arrays.window_hashes(terms, offsets, min_match)
+        for batch in (whole[part] for whole in batches for part in arrays.slices(whole["data"])):
+            terms, offsets = term_hashes(batch["data"], cut_unspaced=True)
+            for width in widths:
+                starts, seeds = arrays.window_hashes(terms, offsets, width)
                 seeds = seeds.view(np.int64)
                 words = bloom.value[seeds >> 32 & len(bloom.value) - 1]
                 passed = np.flatnonzero(words >> (seeds >> 20 & 63) & words >> (seeds >> 26 & 63) & 1)
                 pairs = np.stack([np.searchsorted(offsets, starts[passed], "right") - 1, seeds[passed]])
                 owners, seeds = np.ascontiguousarray(np.unique(pairs, axis=1))
-                yield batch[part].select(KEY).take(owners).append_column("seed", seeds)
+                yield batch.select(KEY).take(owners).append_column("seed", seeds)
 
     return map_batches(texts, find_seeds, f"{KEY_SCHEMA}, seed BIGINT")
 
@@ -145,20 +197,21 @@ def _bloom_filter(index: DataFrame) -> np.ndarray:
     return words
 
 
-def _tiled(lots: DataFrame, min_match: int, id_type: str) -> DataFrame:
+def _tiled(lots: DataFrame, id_type: str) -> DataFrame:
     def tile_items(batches: Batches) -> Batches:
         for whole in batches:
             for batch in (whole[part] for part in arrays.slices(whole["data"])):
-                terms, offsets = term_hashes(batch["data"])
+                terms, offsets = term_hashes(batch["data"], cut_unspaced=True)
                 owners = np.repeat(np.arange(len(batch)), batch["items"].value_lengths().to_numpy())
-                item_ids, patterns, needed = batch["items"].flatten().flatten()
+                item_ids, patterns, counted, widths, needed = batch["items"].flatten().flatten()
                 texts = np.split(terms, offsets[1:-1])
                 tiles = [
-                    greedy_tiles(pattern.values.to_numpy().view(np.uint64), texts[owner], min_match)
-                    for pattern, owner in zip(patterns, owners)
+                    greedy_tiles(pattern.values.to_numpy().view(np.uint64), texts[owner], width)
+                    for pattern, owner, width in zip(patterns, owners, widths.to_pylist())
                 ]
-                n_covered = np.array([sum(length for *_, length in found) for found in tiles])
-                coverage = n_covered / patterns.value_lengths().to_numpy()
+                masks = counted.to_pylist()
+                n_covered = np.array([sum(sum(m[at : at + n]) for at, _, n in found) for m, found in zip(masks, tiles)])
+                coverage = n_covered / list(map(sum, masks))
                 columns = [*batch.select(KEY).take(owners).columns, item_ids, coverage, pa.array(tiles, TILE_LISTS)]
                 judged = pa.record_batch(columns, [*KEY, "item_id", "coverage", "tiles"])
                 yield judged.filter(n_covered >= needed.to_numpy())

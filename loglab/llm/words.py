@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,6 +14,8 @@ from loglab.llm.arrays import binary_array, byte_view, runs, span_hashes
 LETTER, NUMBER, SPACE, OTHER = 1, 2, 3, 4
 CHARACTER_CLASS = regex.compile(r"(\p{L})|(\p{N})|(\p{White_Space})|(.)", regex.DOTALL)
 ASCII_CLASSES = bytes(CHARACTER_CLASS.match(chr(code)).lastindex for code in range(128)).ljust(256, b"\0")
+# The scripts that are written without spaces between words.
+UNSPACED = regex.compile(r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]")
 # The endings that form a pre-token of their own together with the apostrophe before them.
 CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
@@ -29,13 +33,7 @@ def continues_character(data: np.ndarray) -> np.ndarray:
 def character_classes(data: np.ndarray) -> np.ndarray:
     """For each byte of valid UTF-8, the class of the character that it is part of."""
     classes = np.frombuffer(bytearray(data).translate(ASCII_CLASSES), np.uint8)
-    leads = np.flatnonzero(data >= 0xC0)
-    widths = 2 + (data[leads] >= 0xE0) + (data[leads] >= 0xF0)
-    for width in (2, 3, 4):
-        starts = leads[widths == width]
-        codes = data[starts].astype(np.int64) & (0x7F >> width)
-        for step in range(1, width):
-            codes = codes << 6 | data[starts + step] & 0x3F
+    for width, starts, codes in _wide_characters(data):
         table = np.bincount(codes).astype(bool).view(np.uint8)
         present = np.flatnonzero(table)
         table[present] = [CHARACTER_CLASS.match(chr(code)).lastindex for code in present.tolist()]
@@ -44,16 +42,23 @@ def character_classes(data: np.ndarray) -> np.ndarray:
     return classes
 
 
-def term_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Terms are lower-cased runs of letters and digits: their bytes, starts, stops and offsets by text."""
+def term_spans(texts: pa.Array, cut_unspaced: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Terms are lower-cased runs of letters and digits: their bytes, starts, stops and offsets by text.
+
+    With `cut_unspaced`, each letter of a script that has no spaces is a term of its own.
+    """
     data, offsets = byte_view(pc.utf8_lower(texts.cast(pa.large_string())))
-    starts, stops = runs(character_classes(data) <= NUMBER, offsets)
+    cuts = [offsets]
+    for width, starts, codes in _wide_characters(data) if cut_unspaced else ():
+        alone = starts[np.isin(codes, [code for code in np.unique(codes).tolist() if UNSPACED.match(chr(code))])]
+        cuts += [alone, alone + width]
+    starts, stops = runs(character_classes(data) <= NUMBER, np.concatenate(cuts))
     return data, starts, stops, np.searchsorted(starts, offsets)
 
 
-def term_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def term_hashes(texts: pa.Array, cut_unspaced: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """The hashed terms of all texts in order, and their offsets by text."""
-    data, starts, stops, offsets = term_spans(texts)
+    data, starts, stops, offsets = term_spans(texts, cut_unspaced)
     return span_hashes(data, starts, stops), offsets
 
 
@@ -90,3 +95,15 @@ def pre_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
     bounds = np.flatnonzero(cuts)
     return binary_array(data, bounds), np.searchsorted(bounds, offsets)
+
+
+def _wide_characters(data: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each width of several bytes, the starts and code points of the characters that have it."""
+    leads = np.flatnonzero(data >= 0xC0)
+    widths = 2 + (data[leads] >= 0xE0) + (data[leads] >= 0xF0)
+    for width in (2, 3, 4):
+        starts = leads[widths == width]
+        codes = data[starts].astype(np.int64) & (0x7F >> width)
+        for step in range(1, width):
+            codes = codes << 6 | data[starts + step] & 0x3F
+        yield width, starts, codes

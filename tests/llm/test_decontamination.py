@@ -10,8 +10,9 @@ import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from loglab.llm import decontamination
 from loglab.llm.arrays import mix
-from loglab.llm.decontamination import drop_contaminated, flag_contamination
+from loglab.llm.decontamination import LeakRules, drop_contaminated, flag_contamination, unsearched_items
 from loglab.llm.queries import benchmark_leaks
 from loglab.llm.tiling import greedy_tiles
 from tests.llm.corpora import (
@@ -47,6 +48,27 @@ def tiles_by_brute_force(pattern, text, min_match):
         tiles.append(best)
 
 
+def leaks_by_brute_force(rows, items, template_items=5):
+    """Each row's id, number of leaked items and highest coverage, by tiling every pair that shares a seed."""
+
+    def seeds(words):
+        return [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
+
+    patterns = {tuple(terms(text)) for _, text in items}
+    frequency, found = Counter(seed for pattern in patterns for seed in set(seeds(pattern))), Counter()
+    for doc_id, text in rows:
+        coverages, words = [], terms(text)
+        shared = frequency.keys() & seeds(words)
+        for pattern in (pattern for pattern in patterns if shared and shared.intersection(seeds(pattern))):
+            stock = [start for start, seed in enumerate(seeds(pattern)) if frequency[seed] >= template_items]
+            own = set(range(len(pattern))) - {start + step for start in stock for step in range(5)}
+            counted, needed = (own, 0.5) if len(own) >= 5 else (set(range(len(pattern))), 1)
+            covered = {at + step for at, _, length in tiles_by_brute_force(pattern, words, 5) for step in range(length)}
+            coverages += [share for share in [len(covered & counted) / len(counted)] if share >= needed]
+        found[doc_id, len(coverages), max(coverages, default=0)] += 1
+    return found
+
+
 def benchmark(spark, rows):
     return documents(spark, rows).toDF("item_id", "text")
 
@@ -85,17 +107,41 @@ def test_reordered_and_restyled_items_are_caught_and_odd_rows_are_clean(spark, e
     assert_clashing_columns_survive(flagged)
 
 
-def test_stock_phrases_lose_no_leak(spark):
+@pytest.mark.parametrize("template_items", [5, 100])
+def test_stock_phrases_lose_no_leak(spark, template_items):
     draw, phrases = random.Random(1), [prose(f"phrase {n}", 3 + n % 7) for n in range(14)]
     items = [(n, " ".join([phrases[6], *draw.sample(phrases, 3)])) for n in range(15)]
     rows = [(n, " ".join(draw.choices(phrases, k=draw.randrange(6)))) for n in range(120)]
-    expected = Counter()
-    for doc_id, text in rows:
-        tiles = {item: tiles_by_brute_force(terms(item), terms(text), 5) for _, item in items}
-        covered = {item: sum(length for *_, length in found) for item, found in tiles.items()}
-        expected[doc_id, sum(2 * size >= len(terms(item)) for item, size in covered.items())] += 1
-    assert bag(flag_contamination(documents(spark, rows), benchmark(spark, items)), "doc_id", "n_items") == expected
-    assert 10 < sum(n_items > 0 for _, n_items in expected) < 110
+    expected = leaks_by_brute_force(rows + items, items, template_items)
+    rules = LeakRules(template_items=template_items)
+    flagged = flag_contamination(documents(spark, rows + items), benchmark(spark, items), rules)
+    assert bag(flagged, "doc_id", "n_items", "coverage") == expected
+    assert 10 < sum(n_items > 0 for _, n_items, _ in expected) - len(items) < 110
+
+
+def test_a_shared_instruction_is_no_leak_and_is_never_tiled(spark, monkeypatch):
+    draw, instruction, questions = random.Random(1), prose("instruction", 16), [prose(n, 18) for n in range(200)]
+    rows = [(n, f"{prose(f'around {n}', 20)} {instruction}") for n in range(100)]
+    for n, words in enumerate(map(str.split, questions), 100):
+        parts = [" ".join(words[start : start + 6]) for start in (0, 6, 12)] + [instruction] * (n % 2)
+        rows.append((n, f" {prose(f'between {n}', 3)} ".join(draw.sample(parts, len(parts)))))
+    tiled, tile = [], decontamination._tiled
+    monkeypatch.setattr(decontamination, "_tiled", lambda lots, id_type: tiled.append(lots) or tile(lots, id_type))
+    items = benchmark(spark, [(n, f"{instruction} {question}") for n, question in enumerate(questions, 100)])
+    flagged = flag_contamination(documents(spark, rows), items).where("contaminated")
+    assert bag(flagged, "doc_id", "item_id") == Counter((n, n) for n in range(100, 300))
+    assert bag(tiled[0].selectExpr("size(items)")) == {(1,): 200}
+
+
+def test_short_and_unspaced_items_are_caught_and_the_shortest_are_reported(spark):
+    texts = ["Who wrote Don Quixote?", "Define photosynthesis", "堂吉诃德的作者是哪一位西班牙作家？", "Yes", None]
+    rows = ["Quiz: who wrote “Don Quixote”, yes?", "Now define photosynthesis.", "请问堂吉诃德的作者是哪一位西班牙作家呢"]
+    rows += ["Who wrote Don Juan? Define Don Quixote.", "这位作家的作者是谁"]
+    items = benchmark(spark, list(enumerate(texts)))
+    with pytest.warns(UserWarning, match="2 benchmark items"):
+        flagged = flag_contamination(documents(spark, list(enumerate(rows))), items)
+    assert bag(flagged, "doc_id", "item_id") == Counter([(0, 0), (1, 1), (2, 2), (3, None), (4, None)])
+    assert bag(unsearched_items(items)) == Counter([(3, "Yes"), (4, None)])
 
 
 @pytest.mark.parametrize("rows, items", [([], [(1, prose(1, 20))]), ([(1, prose(1, 20))], [])])
@@ -107,4 +153,7 @@ def test_the_query_flags_the_documents_that_quote_an_item(spark, larger_sample_d
     items = [" ".join(terms(text)) for _, text in sample_rows(larger_sample_dir, "benchmark")]
     texts = {doc_id: " ".join(terms(text)) for doc_id, text in sample_rows(larger_sample_dir)}
     expected = Counter((doc_id, any(item in text for item in items)) for doc_id, text in texts.items())
-    assert bag(benchmark_leaks(spark, larger_sample_dir), "doc_id", "contaminated") == expected
+    flagged = benchmark_leaks(spark, larger_sample_dir)
+    assert bag(flagged, "doc_id", "contaminated") == expected
+    tables = sample_rows(larger_sample_dir), sample_rows(larger_sample_dir, "benchmark")
+    assert bag(flagged, "doc_id", "n_items", "coverage") == leaks_by_brute_force(*tables)
