@@ -2,8 +2,8 @@
 
 A word here is a pre-token. The distinct words are shuffled together and encoded into a table,
 whose ids are then joined back to the places where the words stood. That join is split by frequency:
-the commonest words would each swamp a task, so a bounded number of them is broadcast, and all
-others are exploded with their positions and shuffled. Decoding joins the table of token bytes.
+common words would each swamp a task, so a bounded number of them is broadcast, and all others, at
+any size of corpus, are exploded with their positions and shuffled. Decoding joins the table of token bytes.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import base64
 import heapq
 import os
 from collections.abc import Mapping
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -22,18 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglab.llm import arrays
-from loglab.llm.corpus import (
-    KEY,
-    KEY_SCHEMA,
-    Batches,
-    Corpus,
-    map_arrays,
-    map_batches,
-    packed,
-    shuffles_released,
-    unpack,
-    valid_utf8,
-)
+from loglab.llm.corpus import Batches, map_arrays, map_batches, packed, shuffles_released, unpack, valid_utf8
 from loglab.llm.words import pre_tokens
 from loglab.session import spool, spooled
 
@@ -41,6 +31,12 @@ Ranks = Mapping[bytes, int]
 
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 COMMON_WORD_BYTES = 16 * 1024 * 1024
+MIN_COMMON_COUNT = 8
+# A word's row among the common ones is a head byte and up to two more. By the number of these, the
+# first row that needs them and the first head that announces them.
+FIRST_ROWS = (0, 128, 96 << 8)
+FIRST_HEADS = np.array([0, 128, 224], np.uint8)
+MAX_COMMON_WORDS = (32 << 16) - 1
 MAX_TOKEN_TABLE_BYTES = 64 * 1024 * 1024
 UNKNOWN_TOKEN = "\N{REPLACEMENT CHARACTER}".encode()
 ROWS_AT_ONCE = 4096
@@ -54,28 +50,31 @@ def load_ranks(path: str | None = None) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in filter(None, map(bytes.split, lines))}
 
 
-def encode(docs: DataFrame, ranks: Ranks, common_word_bytes: int = COMMON_WORD_BYTES) -> DataFrame:
+def encode(
+    docs: DataFrame, ranks: Ranks, common_word_bytes: int = COMMON_WORD_BYTES, min_common_count: int = MIN_COMMON_COUNT
+) -> DataFrame:
     """For every row its `doc_id` and `token_ids`; other columns are left behind.
 
     There are no special tokens: their strings are ordinary text. A null or empty text has no ids,
-    bytes that are not UTF-8 count as U+FFFD, and repeated rows each get their ids. At most
-    `common_word_bytes` of words and ids are broadcast, which changes the cost and never the result.
+    bytes that are not UTF-8 count as U+FFFD, and repeated rows each get their ids. A word is common
+    if it occurs `min_common_count` times and is among the most frequent `common_word_bytes` of words
+    and ids, which changes the cost and never the result.
     """
     if any(bytes([value]) not in ranks for value in range(256)):
         raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
     spark = docs.sparkSession
-    corpus = Corpus.of(docs.select("doc_id", "text"))
-    texts = corpus.documents.select(*KEY, valid_utf8("row.text").alias("data"))
-    with shuffles_released(spark), spooled(_encoded_words(texts, ranks)) as table:
-        is_common = _is_common(table, common_word_bytes)
-        common = spark.sparkContext.broadcast(table.where(is_common).select("word", "ids").toArrow().combine_chunks())
-        placed = _rare_words(texts, common).join(table.where(~is_common).drop("count"), "word")
+    texts = docs.select("doc_id", valid_utf8("text").alias("data"))
+    with shuffles_released(spark), ExitStack() as steps:
+        with spooled(_encoded_words(texts, ranks)) as table:
+            is_common = _is_common(table, common_word_bytes, min_common_count)
+            by_count = table.where(is_common).toArrow().sort_by([("count", "descending")])
+            common = spark.sparkContext.broadcast(by_count.select(["word", "ids"]).combine_chunks())
+            layouts = spool(_layouts(texts, common), compression="zstd")
+            exploded = layouts.select("row_id", F.posexplode("rare_words").alias("position", "word"))
+            placed = steps.enter_context(spooled(exploded.join(table.where(~is_common), "word").drop("word", "count")))
         by_position = F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"]
-        rare = spool(placed.groupBy(*KEY).agg(by_position.alias("rare_ids")))
-
-    layouts = corpus.rows.select(*KEY, "row.doc_id", _layout(valid_utf8("row.text"), common).alias("layout"))
-    token_ids = _reassembled(F.col("layout"), F.col("rare_ids"), common)
-    return layouts.join(rare, list(KEY), "left").select("doc_id", token_ids.alias("token_ids"))
+        rare = spool(placed.repartition("row_id").groupBy("row_id").agg(by_position.alias("rare_ids")))
+    return layouts.join(rare, "row_id", "left").select("doc_id", _reassembled(common).alias("token_ids"))
 
 
 def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
@@ -83,11 +82,14 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
 
     A null or empty list gives no bytes, and a null or unknown id gives U+FFFD. The token table is
     broadcast, so the tokens of a row stay side by side and are glued together without a shuffle.
+    Should they ever arrive out of order, the job fails.
     """
     # The placeholder keeps the struct alive when `token_ids` is the only column.
     rows = encoded.select(packed().withField("decoded", F.lit(0)).dropFields("token_ids").alias("row"), "token_ids")
     runs = f"transform(sequence(0, size(token_ids), {TOKENS_PER_ROW}), n -> slice(token_ids, n + 1, {TOKENS_PER_ROW}))"
-    joined = rows.select("row", F.posexplode_outer(F.when(F.size("token_ids") > 0, F.expr(runs))).alias("run", "ids"))
+    last_run = F.expr(f"greatest(size(token_ids), 0) DIV {TOKENS_PER_ROW} AS last_run")
+    exploded = F.posexplode_outer(F.when(F.size("token_ids") > 0, F.expr(runs))).alias("run", "ids")
+    joined = rows.select("*", last_run).select("row", "last_run", exploded)
     table, places = token_table(encoded.sparkSession, ranks), range(TOKENS_PER_ROW)
     for n in places:
         joined = joined.join(F.broadcast(table.toDF(f"id{n}", f"token{n}")), F.get("ids", n) == F.col(f"id{n}"), "left")
@@ -95,8 +97,9 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     pieces = joined.select(
         F.when(F.coalesce("run", F.lit(0)) == 0, F.col("row")).alias("row"),
         F.concat(*(F.coalesce(f"token{n}", instead) for n, instead in enumerate(missing))).alias("bytes"),
+        F.expr("last_run - coalesce(run, 0) AS left"),
     )
-    return unpack(map_batches(pieces, _glue_pieces, pieces.schema.toNullable()), decoded=F.col("bytes"))
+    return unpack(map_batches(pieces, _glue_pieces, pieces.drop("left").schema.toNullable()), decoded=F.col("bytes"))
 
 
 def token_table(spark: SparkSession, ranks: Ranks) -> DataFrame:
@@ -145,62 +148,62 @@ def _encoded_words(texts: DataFrame, ranks: Ranks) -> DataFrame:
     return distinct.withColumn("ids", map_arrays(merge_words, "array<int>", "word"))
 
 
-def _is_common(table: DataFrame, budget: int) -> Column:
+def _is_common(table: DataFrame, budget: int, min_count: int) -> Column:
     """A test for the most frequent words that fit into `budget` bytes, from a histogram of some hundred rows."""
-    level = F.floor(8 * F.log2("count"))
-    sizes = table.groupBy(level).agg(F.sum(F.length("word") + 4 * F.size("ids") + 8)).collect()
-    for value, size in sorted(sizes, reverse=True):
-        budget -= size
-        if budget < 0:
+    level, is_frequent, room = F.floor(8 * F.log2("count")), F.col("count") >= min_count, MAX_COMMON_WORDS
+    levels = table.where(is_frequent).groupBy(level).agg(F.sum(F.length("word") + 4 * F.size("ids") + 8), F.count("*"))
+    for value, size, n_words in sorted(levels.collect(), reverse=True):
+        budget, room = budget - size, room - n_words
+        if min(budget, room) < 0:
             return level > value
-    return F.lit(True)
-
-
-def _rare_words(texts: DataFrame, common: Broadcast) -> DataFrame:
-    """Every occurrence of a word that is not common, with its `position` among its document's words."""
-
-    def explode_words(batches: Batches) -> Batches:
-        for batch in batches:
-            words, offsets = _split(batch["data"])
-            is_rare = _common_rows(words, common) == 0
-            places = np.flatnonzero(is_rare)
-            owners = np.searchsorted(offsets, places, "right") - 1
-            positions = pa.array(places - offsets[owners], pa.int32())
-            columns = [*batch.select(KEY).take(owners).columns, positions, words.filter(is_rare).combine_chunks()]
-            yield pa.record_batch(columns, [*KEY, "position", "word"])
+    return is_frequent
 
-    return map_batches(texts, explode_words, f"{KEY_SCHEMA}, position INT, word BINARY")
 
+def _layouts(texts: DataFrame, common: Broadcast) -> DataFrame:
+    """Each text as its `rare_words` in order and, for all its words, their rows among the common ones.
 
-def _layout(data: Column, common: Broadcast) -> Column:
-    """For each position of a text its row among the common words, compressed for the way to the rare ids."""
+    Those rows wait for the rare words' ids on disk, so they are packed, as `heads` and `tails`.
+    """
 
     def lay_out(texts: pa.Array) -> pa.Array:
         words, offsets = _split(texts)
-        planes = _common_rows(words, common).view(np.uint8).reshape(-1, 4)
-        compress = zstandard.ZstdCompressor(level=1).compress
-        return pa.array([compress(rows.tobytes("F")) for rows in np.split(planes, offsets[1:-1])], pa.binary())
-
-    return map_arrays(lay_out, "BINARY", data)
-
-
-def _reassembled(layout: Column, rare_ids: Column, common: Broadcast) -> Column:
-    def reassemble(layouts: pa.Array, rare_lists: pa.Array) -> pa.Array:
+        rows = _common_rows(words, common)
+        has_tail = np.column_stack([rows >= first for first in FIRST_ROWS[1:]])
+        widths = has_tail[:, 0].view(np.uint8) + has_tail[:, 1]
+        heads = (rows >> 8 * widths).astype(np.uint8) + FIRST_HEADS[widths]
+        tails = rows.astype("<u2").view(np.uint8)[has_tail.ravel()]
+        columns = {
+            "heads": pa.array(map(zstandard.ZstdCompressor(1).compress, np.split(heads, offsets[1:-1])), pa.binary()),
+            "tails": arrays.binary_array(tails, arrays.offsets_of(widths)[offsets]),
+            "rare_words": arrays.list_array(
+                words.filter(rows == 0).combine_chunks(), np.searchsorted(np.flatnonzero(rows == 0), offsets)
+            ),
+        }
+        return pa.StructArray.from_arrays(list(columns.values()), list(columns))
+
+    layout = map_arrays(lay_out, "heads BINARY, tails BINARY, rare_words array<binary>", "data").alias("layout")
+    return texts.select("doc_id", layout).select(F.monotonically_increasing_id().alias("row_id"), "doc_id", "layout.*")
+
+
+def _reassembled(common: Broadcast) -> Column:
+    def reassemble(all_heads: pa.Array, all_tails: pa.Array, rare_lists: pa.Array) -> pa.Array:
         id_lists = [*common.value["ids"].chunks, rare_lists.flatten()]
         lookup = pa.concat_arrays([lists.cast(pa.list_(pa.int32())) for lists in id_lists])
         decompress, next_rare, assembled = zstandard.ZstdDecompressor().decompress, len(common.value), []
-        for part in arrays.slices(layouts):
-            planes = [np.frombuffer(decompress(blob), np.uint8).reshape(4, -1) for blob in layouts[part].to_pylist()]
-            rows = np.ascontiguousarray(np.concatenate(planes, axis=1).T).view("<i4").ravel() - 1
+        for part in arrays.slices(all_heads):
+            heads, offsets = arrays.byte_view(pa.array(map(decompress, all_heads[part].to_pylist()), pa.binary()))
+            has_tail = np.column_stack([heads >= first for first in FIRST_HEADS[1:]])
+            widths, tails = has_tail[:, 0].view(np.uint8) + has_tail[:, 1], np.zeros(len(heads), "<u2")
+            tails.view(np.uint8)[has_tail.ravel()] = arrays.byte_view(all_tails[part])[0]
+            rows = ((heads - FIRST_HEADS[widths]).astype(np.int32) << 8 * widths | tails) - 1
             # The rare words' ids come in the order of their positions, and fill the gaps in that order.
             gaps = np.flatnonzero(rows < 0)
             rows[gaps], next_rare = next_rare + np.arange(len(gaps)), next_rare + len(gaps)
             words = lookup.take(rows)
-            word_offsets = arrays.offsets_of(np.array([plane.shape[1] for plane in planes]))
-            assembled.append(arrays.list_array(words.values, words.offsets.to_numpy()[word_offsets]))
+            assembled.append(arrays.list_array(words.values, words.offsets.to_numpy()[offsets]))
         return pa.concat_arrays(assembled)
 
-    return map_arrays(reassemble, "array<int>", layout, rare_ids)
+    return map_arrays(reassemble, "array<int>", "heads", "tails", "rare_ids")
 
 
 def _split(texts: pa.Array) -> tuple[pa.ChunkedArray, np.ndarray]:
@@ -216,8 +219,8 @@ def _common_rows(words: pa.ChunkedArray, common: Broadcast) -> np.ndarray:
 
 
 def _glue_pieces(batches: Batches) -> Batches:
-    """Concatenate `bytes` from each non-null `row` up to the next."""
-    rows, starts, buffer = [], [], bytearray()
+    """Concatenate `bytes` from each non-null `row` up to the next. `left` counts a row's pieces down to 0."""
+    rows, starts, buffer, left = [], [], bytearray(), [0]
 
     def glued(count: int) -> pa.RecordBatch:
         offsets = np.array([*starts, len(buffer)][: count + 1])
@@ -225,6 +228,9 @@ def _glue_pieces(batches: Batches) -> Batches:
         return pa.record_batch([pa.concat_arrays(rows)[:count], texts], ["row", "bytes"])
 
     for batch in batches:
+        left, begins = np.append(left[-1], batch["left"]), np.asarray(batch["row"].is_valid())
+        if (left[:-1] != np.where(begins, 0, left[1:] + 1)).any():
+            raise RuntimeError("The pieces of a decoded row did not arrive in order.")
         data, offsets = arrays.byte_view(batch["bytes"])
         firsts = pc.indices_nonzero(batch["row"].is_valid())
         rows.append(batch["row"].take(firsts))

@@ -22,7 +22,7 @@ from tests.llm.corpora import (
     sample_rows,
     with_clashing_columns,
 )
-from tests.support import bag
+from tests.support import bag, metered
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TRICKY_TEXT = st.text("  ''stlrevmdS1٣.\n\t\x85\xa0 é中😀", max_size=14)
@@ -95,3 +95,24 @@ def test_the_query_reports_digests_of_ids_and_bytes(spark, sample_dir, library_i
         digests = (hashlib.sha256(content.encode()).hexdigest() for content in (" ".join(map(str, ids)), text))
         expected[(doc_id, len(ids), *digests)] += 1
     assert bag(token_round_trip(spark, sample_dir)) == expected
+
+
+def test_rare_words_are_joined_by_position_and_the_texts_are_read_twice(spark, sample_dir, ranks, monkeypatch):
+    rows, steps, spooled = sample_rows(sample_dir), [], bpe.spooled
+
+    def count_and_spool(df):
+        steps.append(df.count() if "position" in df.columns else None)
+        return spooled(df)
+
+    monkeypatch.setattr(bpe, "spooled", count_and_spool)
+    docs, rows_read = metered(documents(spark, rows))
+    bpe.encode(docs, ranks).collect()
+    counts = Counter(word for _, text in rows for word in regex.findall(PATTERN, text)).values()
+    assert steps[-1] == sum(count for count in counts if count < bpe.MIN_COMMON_COUNT) > 0
+    assert rows_read.value == 2 * len(rows)
+
+
+def test_pieces_that_arrive_out_of_order_are_not_glued():
+    pieces = pa.record_batch({"row": [{"doc_id": 1}, None, None], "bytes": [b"a", b"c", b"b"], "left": [2, 0, 1]})
+    with pytest.raises(RuntimeError, match="order"):
+        list(bpe._glue_pieces([pieces[:1], pieces[1:]]))
