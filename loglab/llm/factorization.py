@@ -7,28 +7,29 @@ of the squared sum of the vectors less the sum of their squares, so it costs no
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import cycle
 
 import numpy as np
 
 from loglab.llm.arrays import owners
+from loglab.llm.interactions import in_telling_pairs, may_interact
 
 STEPS = 1200
 MIN_PASSES = 4
 BATCH_ROWS = 64
 BIAS_RATE = 4.0
 WEIGHT_RATE = 0.5
-FACTOR_RATE = 4.0
-LONGEST_STEP = 0.2
-INITIAL_SPREAD = 0.01
+FACTOR_RATE = 0.03
+INITIAL_SPREAD = 0.05
 # The G-statistic that an unrelated feature exceeds once in 1,000 times.
 CHANCE_ASSOCIATION = 10.8
-# Factors of this length decay half as fast as the shortest.
-SETTLED_LENGTH = 0.3
-# Smaller factors are set to zero, before they decay into slow subnormal numbers.
-NEGLIGIBLE = 1e-8
+# One minibatch in this many is kept from the fit of the factors, which it tests every so many steps.
+VALIDATION_EVERY = 6
+STEPS_PER_VALIDATION = 40
+# In standard errors.
+CLEAR_GAIN = 2.0
 
 
 @dataclass(frozen=True)
@@ -57,6 +58,15 @@ class FactorizationMachine:
         pairs = sum(np.square(np.bincount(rows, values * factor, size)) for factor in factors.T)
         return self.bias + np.bincount(rows, own, size) + 0.5 * pairs
 
+    def gradients(self, examples: SparseRows, labels: np.ndarray) -> FactorizationMachine:
+        """The derivatives of the summed `logistic_losses` by each parameter."""
+        features, rows = examples.features, owners(examples.offsets)
+        errors = sigmoid(self.logits(examples)) - labels
+        pulls, by_factors = errors[rows] * examples.values, np.empty(self.factors.shape)
+        for column, scaled in zip(by_factors.T, self.factors[features].T * examples.values):
+            column[:] = np.bincount(features, pulls * (np.bincount(rows, scaled)[rows] - scaled), len(column))
+        return FactorizationMachine(errors.sum(), np.bincount(features, pulls, len(self.weights)), by_factors)
+
 
 @dataclass(frozen=True)
 class _Minibatch:
@@ -73,34 +83,20 @@ class _Minibatch:
         places, counts = places.astype(np.min_scalar_type(len(present))), counts.astype(np.min_scalar_type(len(labels)))
         return cls(present, counts, SparseRows(places, rows.values.astype(np.float32), rows.offsets), labels)
 
-    def gradients(
-        self, bias: float, weights: np.ndarray, factors: np.ndarray
-    ) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
-        """The summed loss's gradients by the bias, weights and factors, and each feature's sum of row shares.
-
-        For the factors a row counts by a share that falls with its length. Otherwise one step on a
-        long row would move all its pairs at once, and overshoot by their number.
-        """
-        places, values, lengths = self.rows.features.astype(np.intp), self.rows.values, np.diff(self.rows.offsets)
-        filled, starts = lengths > 0, self.rows.offsets[:-1][lengths > 0]
+    def among(self, features: np.ndarray) -> SparseRows:
+        """The rows with only the given sorted features, renumbered as places among those."""
+        kept = np.flatnonzero(np.isin(self.present, features)[self.rows.features])
+        places = np.searchsorted(features, self.present[self.rows.features[kept]])
+        return SparseRows(places, self.rows.values[kept], np.searchsorted(kept, self.rows.offsets))
 
-        def by_row(entries: np.ndarray) -> np.ndarray:
-            totals = np.zeros(len(lengths), np.float32)
-            totals[filled] = np.add.reduceat(entries, starts)
-            return totals
+    def by_row(self, weights: np.ndarray) -> np.ndarray:
+        """Each row's weighted sum, given the weights of the features present."""
+        terms = self.rows.values * weights.take(self.rows.features)
+        return np.bincount(owners(self.rows.offsets), terms, len(self.labels))
 
-        def by_feature(per_row: np.ndarray, scale: np.ndarray | int) -> np.ndarray:
-            return np.bincount(places, per_row.repeat(lengths) * scale).astype(np.float32)
-
-        squares = np.square(values)
-        sums = [by_row(values * factor.take(places)) for factor in factors.T]
-        pairs = sum(map(np.square, sums)) - by_row(squares * _squared_norms(factors).take(places))
-        errors = (sigmoid(bias + by_row(values * weights.take(places)) + 0.5 * pairs) - self.labels).astype(np.float32)
-        shares = 1 / (by_row(squares) + BATCH_ROWS)
-        by_factors = -by_feature(shares * errors, squares)[:, None] * factors
-        for column, total in zip(by_factors.T, sums):
-            column += by_feature(shares * errors * total, values)
-        return float(errors.sum()), by_feature(errors, values), by_factors, by_feature(shares, 1)
+    def by_feature(self, per_row: np.ndarray, scale: np.ndarray | int = 1) -> np.ndarray:
+        """For each feature present, the sum over the rows that hold it."""
+        return np.bincount(self.rows.features, per_row.repeat(np.diff(self.rows.offsets)) * scale)
 
 
 def fit_machine(
@@ -109,68 +105,139 @@ def fit_machine(
     n_factors: int,
     sparsity: float = 0.02,
     doubt: float = 0.3,
-    factor_decay: float = 0.25,
+    factor_decay: float = 1.0,
 ) -> FactorizationMachine:
     """Minimise the logistic loss over minibatches of rows in random order and their labels, from a fixed seed.
 
-    A step touches only the features of its minibatch, so its cost does not depend on `n_features`,
-    and a feature that no row holds stays zero. Weights follow FTRL-Proximal (McMahan et al., 2013).
-    Factors take clipped gradient steps from half-way on, so that pairs explain what single features cannot.
+    A row of 500 features has 125,000 pairs, and free factors would learn the rows by heart long before
+    they found the pair that matters. So a feature's factors are held at zero until the labels single it
+    out, alone or in a pair with any other. Those factors are fitted first. Then every feature's weight is
+    fitted to what the pairs leave unexplained. Factors stay only if they clearly help on validation rows.
 
     As in the adaptive lasso, a weight pays `sparsity` times its size and the root of its feature's count,
     and less the more that feature alone shifts the log-odds. It pays up to `doubt` times its size on top
-    while chance could explain that shift. Factors pay `factor_decay` times half their square and the root
-    of the number of pairs that they are in, as their chance correlation with the label grows by that root.
+    while chance could explain that shift. Factors pay `factor_decay` times half their square.
+    """
+    batches = [_Minibatch.of(*batch) for batch in minibatches]
+    bias, associated, lasso = _priors(batches, n_features, sparsity, doubt)
+    factors, from_pairs = np.zeros((n_features, n_factors), np.float32), [0.0] * len(batches)
+    if n_factors and len(batches) > 1:
+        free, learned = _fit_factors(batches, associated, n_features, n_factors, factor_decay)
+        pairs_alone = FactorizationMachine(0.0, np.zeros(len(free)), learned)
+        added = [pairs_alone.logits(batch.among(free)) for batch in batches]
+        gains = _validation_losses(batches, from_pairs, bias, lasso) - _validation_losses(batches, added, bias, lasso)
+        if gains.mean() > CLEAR_GAIN * gains.std() / np.sqrt(len(gains)):
+            factors[free], from_pairs = learned, added
+    return FactorizationMachine(*_fit_weights(batches, from_pairs, bias, lasso), factors)
+
+
+def _fit_factors(
+    batches: list[_Minibatch], associated: np.ndarray, n_features: int, n_factors: int, decay: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The features whose factors are free, and these factors."""
+    additive = _fit_among(batches, associated, 0, decay)
+    errors = [batch.labels - sigmoid(additive.logits(batch.among(associated))) for batch in batches]
+    free = np.union1d(associated, _paired_features(batches, errors, n_features))
+    return free, _fit_among(batches, free, n_factors, decay).factors
+
+
+def _validation_losses(
+    batches: list[_Minibatch], from_pairs: Sequence[np.ndarray | float], bias: float, lasso: np.ndarray
+) -> np.ndarray:
+    """The loss on each validation row after a short fit of all weights on the other rows."""
+    training, validation = _set_aside(list(zip(batches, from_pairs)))
+    bias, weights = _fit_weights(*zip(*training), bias, lasso, STEPS // 3)
+    logits = np.concatenate([bias + paired + batch.by_row(weights[batch.present]) for batch, paired in validation])
+    return logistic_losses(logits, np.concatenate([batch.labels for batch, _ in validation]))
+
+
+def _set_aside(items: list) -> tuple[list, list]:
+    """Those for training and those for validation."""
+    return [item for place, item in enumerate(items) if place % VALIDATION_EVERY], items[::VALIDATION_EVERY]
+
+
+def _paired_features(batches: list[_Minibatch], errors: list[np.ndarray], n_features: int) -> np.ndarray:
+    """The features of all pairs that the errors of the rows single out."""
+    too_low, too_high = np.zeros((2, n_features), np.float32)
+    for batch, error in zip(batches, errors):
+        too_low[batch.present] += batch.by_feature(error.clip(0))
+        too_high[batch.present] += batch.by_feature((-error).clip(0))
+    candidates, presence, padded_errors = may_interact(too_low, too_high), [], []
+    for batch, error in zip(batches, errors):
+        rows, holds = batch.among(candidates), np.zeros((len(candidates), len(error)), bool)
+        holds[rows.features, owners(rows.offsets)] = True
+        presence.append(np.packbits(holds, axis=1))
+        padded_errors.extend(np.pad(error, (0, -len(error) % 8)))
+    return candidates[in_telling_pairs(np.hstack(presence), padded_errors)]
+
+
+def _fit_among(batches: list[_Minibatch], features: np.ndarray, n_factors: int, decay: float) -> FactorizationMachine:
+    """A machine over a few features, fitted by Adam and taken where its loss on validation rows was least."""
+    examples, validation = _set_aside([(batch.among(features), batch.labels) for batch in batches])
+    size = len(features)
+
+    def machine(vector: np.ndarray) -> FactorizationMachine:
+        return FactorizationMachine(vector[0], vector[1 : size + 1], vector[size + 1 :].reshape(size, n_factors))
+
+    vector = np.append(np.zeros(size + 1), np.random.default_rng(0).normal(0, INITIAL_SPREAD, size * n_factors))
+    penalty = np.append(0, np.full(len(vector) - 1, decay / len(examples)))
+    (mean, square), best, least_loss = np.zeros((2, len(vector))), vector, np.inf
+    steps = max(STEPS, MIN_PASSES * len(examples))
+    for step, example in zip(range(steps), cycle(examples)):
+        slopes = machine(vector).gradients(*example)
+        gradient = np.concatenate([[slopes.bias], slopes.weights, slopes.factors.ravel()]) + penalty * vector
+        mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * np.square(gradient)
+        vector = vector - FACTOR_RATE * (1 - step / steps) * mean / (np.sqrt(square) + 1e-8)
+        if step % STEPS_PER_VALIDATION == 0:
+            loss = sum(logistic_losses(machine(vector).logits(rows), labels).sum() for rows, labels in validation)
+            if loss < least_loss:
+                best, least_loss = vector, loss
+    return machine(best)
+
+
+def _fit_weights(
+    batches: Sequence[_Minibatch],
+    from_pairs: Sequence[np.ndarray | float],
+    bias: float,
+    lasso: np.ndarray,
+    min_steps: int = STEPS,
+) -> tuple[float, np.ndarray]:
+    """The bias and all weights by FTRL-Proximal (McMahan et al., 2013), given the log-odds that pairs add.
+
+    A step touches only the features of its minibatch, so a feature that no row holds stays zero.
     """
-    batches, random = [_Minibatch.of(*batch) for batch in minibatches], np.random.default_rng(0)
-    bias, seen, lasso, decay = _priors(batches, n_features, sparsity, doubt, factor_decay)
-    weights, factors = np.zeros(n_features, np.float32), np.zeros((n_features, n_factors), np.float32)
-    factors[seen] = random.normal(0, INITIAL_SPREAD, (len(seen), n_factors))
-    pulls, prices = np.zeros((2, n_features), np.float32)
-    scales = np.ones(n_features, np.float32)
-
-    steps = max(STEPS, MIN_PASSES * len(batches))
-    for step, batch in zip(range(steps), cycle(batches)):
-        present, left = batch.present.astype(np.intp), 1 - step / steps
-        paired, own_weights = left <= 0.5, weights[present]
-        own_factors = factors.take(present, axis=0) if paired else np.empty((len(present), 0), np.float32)
-        by_bias, by_weights, by_factors, shares = batch.gradients(bias, own_weights, own_factors)
-        bias -= BIAS_RATE * left * by_bias / len(batches[0].labels)
-
-        before = scales[present]
-        scales[present] = scale = np.sqrt(np.square(before) + np.square(by_weights))
-        pulls[present] = pull = pulls[present] - by_weights + (scale - before) / WEIGHT_RATE * own_weights
+    weights, pulls, prices = np.zeros((3, len(lasso)), np.float32)
+    scales, steps = np.ones(len(lasso), np.float32), max(min_steps, MIN_PASSES * len(batches))
+    for step, (batch, paired) in zip(range(steps), cycle(zip(batches, from_pairs))):
+        present, rows = batch.present.astype(np.intp), batch.rows
+        own, before = weights[present], scales[present]
+        errors = (sigmoid(bias + paired + batch.by_row(own)) - batch.labels).astype(np.float32)
+        bias -= BIAS_RATE * (1 - step / steps) * float(errors.sum()) / len(batches[0].labels)
+
+        gradient = batch.by_feature(errors, rows.values).astype(np.float32)
+        scales[present] = scale = np.sqrt(np.square(before) + np.square(gradient))
+        pulls[present] = pull = pulls[present] - gradient + (scale - before) / WEIGHT_RATE * own
         prices[present] = price = prices[present] + batch.counts * lasso[present]
         weights[present] = WEIGHT_RATE * np.copysign(np.maximum(np.abs(pull) - price, 0), pull) / scale
-
-        if paired:
-            pace = 2 * left / max(1 / FACTOR_RATE, float(_squared_norms(by_factors).sum()) ** 0.5 / LONGEST_STEP)
-            shrink = 1 + pace * shares * decay[present] / (1 + _squared_norms(own_factors) / SETTLED_LENGTH**2)
-            own_factors = (own_factors - pace * by_factors) / shrink[:, None]
-            factors[present] = own_factors * (np.abs(own_factors) > NEGLIGIBLE)
-    return FactorizationMachine(bias, weights, factors)
+    return bias, weights
 
 
 def _priors(
-    batches: list[_Minibatch], n_features: int, sparsity: float, doubt: float, factor_decay: float
-) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
-    """The label's log-odds, the features that occur, and what each one's weight and factors pay per occurrence."""
+    batches: list[_Minibatch], n_features: int, sparsity: float, doubt: float
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """The label's log-odds, the features that are associated with it, and what each weight pays per occurrence."""
     size, positives = sum(len(batch.labels) for batch in batches), sum(batch.labels.sum() for batch in batches)
-    present_in, positive_in, pairs = np.zeros((3, n_features))
+    present_in, positive_in = np.zeros((2, n_features))
     for batch in batches:
-        lengths = np.diff(batch.rows.offsets)
         present_in[batch.present] += batch.counts
-        positive_in[batch.present] += np.bincount(batch.rows.features, batch.labels.repeat(lengths))
-        pairs[batch.present] += np.bincount(batch.rows.features, lengths.repeat(lengths))
+        positive_in[batch.present] += batch.by_feature(batch.labels)
 
     bias = float(np.log((positives + 1) / (size - positives + 1)))
     rates = (positive_in + sigmoid(bias)) / (present_in + 1)
+    association = _association(present_in, positive_in, size, positives)
     lasso = sparsity * np.sqrt(present_in) / np.square(np.log(rates / (1 - rates)) - bias).clip(1)
-    lasso += doubt * sigmoid((CHANCE_ASSOCIATION - _association(present_in, positive_in, size, positives)) / 2)
-    # All features pay for the pairs of a typical one too, or rare ones would learn their rows by heart.
-    decay = factor_decay * np.sqrt(pairs + pairs @ present_in / max(present_in.sum(), 1))
-    lasso, decay = ((penalty / present_in.clip(1)).astype(np.float32) for penalty in (lasso, decay))
-    return bias, np.flatnonzero(present_in), lasso, decay
+    lasso += doubt * sigmoid((CHANCE_ASSOCIATION - association) / 2)
+    return bias, np.flatnonzero(association > CHANCE_ASSOCIATION), (lasso / present_in.clip(1)).astype(np.float32)
 
 
 def _squared_norms(vectors: np.ndarray) -> np.ndarray:
@@ -187,6 +254,11 @@ def _association(present_in: np.ndarray, positive_in: np.ndarray, size: int, pos
     return 2 * (apart - log_likelihood(size, positives))
 
 
+def logistic_losses(logits: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Minus the logarithm of the probability that each row's label was given."""
+    return np.logaddexp(0, (1 - 2 * labels) * logits)
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """The logistic function, in a form that cannot overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * logits)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglab.llm import arrays
-from loglab.llm.corpus import map_texts, valid_utf8
+from loglab.llm.corpus import map_texts, packed, unpack, valid_utf8
 from loglab.llm.factorization import sigmoid
 from loglab.llm.quality_rules import QualityRules, measure
 from loglab.llm.training import MAX_TRAINING_ROWS, labelled_sample
@@ -86,7 +86,8 @@ def score_quality(
     """For every row `doc_id`, `host`, `section`, the columns that `with_site_priors` adds, and `kept`.
 
     `kept` means that `score` reaches `threshold`. A null text is empty, a null host or section is a
-    site like any other, and repeated rows each count. Other columns are left behind, and no text is shuffled.
+    site like any other, and a repeated row counts once towards the priors. Other columns are left
+    behind, and no text is shuffled.
     """
 
     def log_ratio(texts: pa.Array) -> pa.Array:
@@ -98,18 +99,18 @@ def score_quality(
 
 
 def with_site_priors(judged: DataFrame, base_log_odds: float) -> DataFrame:
-    """To rows with `host`, `section` and `evidence`, add `text_score`, `host_prior`, `path_prior` and `score`.
+    """To rows with `doc_id`, `host`, `section` and `evidence`, add their priors and `score`.
 
     `text_score` is the probability of being good from the evidence and the base odds alone. No
     evidence counts twice: `host_prior` comes from the host's other sections, `path_prior` adds the
-    section's other documents, and `score` adds the document's own.
+    section's other documents, and `score` adds the document's own. Rows that agree in all four
+    columns are one document. Other columns are passed on, unless they have the name of a new one.
     """
-    names = judged.columns
-    rows = judged.withColumns(
-        {"_site": F.struct("host", "section"), "text_score": _expit(F.col("evidence") + base_log_odds)}
-    )
+    site, text_score = F.struct("host", "section"), _expit(F.col("evidence") + base_log_odds)
+    rows = judged.select(packed(), site.alias("_site"), "evidence", text_score.alias("text_score"))
+    documents = rows.select("_site", "row.doc_id", "evidence", "text_score").distinct()
     totals = F.count("*").alias("n"), F.sum("text_score").alias("good")
-    sections = spool(rows.groupBy("_site").agg(*totals).withColumn("_host", F.struct("_site.host")))
+    sections = spool(documents.groupBy("_site").agg(*totals).withColumn("_host", F.struct("_site.host")))
     hosts = spool(sections.groupBy("_host").agg(F.sum("n").alias("host_n"), F.sum("good").alias("host_good")))
     sites = lookup_join(sections, hosts, ["_host"])
 
@@ -125,9 +126,8 @@ def with_site_priors(judged: DataFrame, base_log_odds: float) -> DataFrame:
     path_prior = (path_strength * F.col("host_prior") + others_good) / (path_strength + others)
     bounded = F.least(F.greatest(path_prior, F.lit(PRIOR_MARGIN)), F.lit(1 - PRIOR_MARGIN))
     score = _expit(F.col("evidence") + F.log(bounded / (1 - bounded)))
-    return lookup_join(rows, priors, ["_site"]).select(
-        *names, "text_score", "host_prior", bounded.alias("path_prior"), score.alias("score")
-    )
+    known = {name: F.col(name) for name in ("text_score", "host_prior")}
+    return unpack(lookup_join(rows, priors, ["_site"]), **known, path_prior=bounded, score=score)
 
 
 def _prior_strength(groups: DataFrame, n: Column, good: Column, parent_n: Column, parent_good: Column) -> float:

@@ -8,6 +8,7 @@ A term has the value 1 when it occurs once, and up to 2 when it is repeated. Val
 by the length of the text, because then an abusive passage could hide in a long harmless one.
 
 No term is left out: each is hashed to one of `N_SLOTS` slots, and every slot has a weight and factors.
+The fit tests every pair of slots, and moves the factors of those that the labels single out.
 """
 
 from __future__ import annotations

@@ -1,17 +1,27 @@
 """The toxicity and quality classifiers, by held-out accuracy. Texts built here are made up of invented words."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from loglab.llm import quality_model, toxicity, training
-from loglab.llm.factorization import FactorizationMachine, SparseRows
+from loglab.llm.factorization import FactorizationMachine, SparseRows, logistic_losses
+from loglab.llm.interactions import chance_level, in_telling_pairs, may_interact
 from loglab.llm.queries import quality_scores, read_corpus_table, toxicity_scores
 from loglab.llm.training import is_held_out, labelled_sample
-from tests.llm.corpora import assert_clashing_columns_survive, documents, odd_rows, prose, with_clashing_columns
+from tests.llm.corpora import (
+    assert_clashing_columns_survive,
+    documents,
+    odd_rows,
+    prose,
+    sample_rows,
+    with_clashing_columns,
+)
 from tests.support import bag, frame
 
 LABELS = "doc_id BIGINT, toxic INT"
@@ -32,10 +42,10 @@ def near_copy(text, seed):
     return " ".join(f"typo{seed}" if draw.random() < 0.01 else word for word in text.split())
 
 
-def predictions(spark, examples, texts):
+def predictions(spark, examples, texts, **options):
     """The verdicts on `texts` of a model that was trained on pairs of a text and its label."""
     known, labels = (list(enumerate(column)) for column in zip(*examples))
-    model = toxicity.train_toxicity(documents(spark, known), frame(spark, LABELS, labels))
+    model = toxicity.train_toxicity(documents(spark, known), frame(spark, LABELS, labels), **options)
     scored = toxicity.score_toxicity(documents(spark, list(enumerate(texts))), model)
     return np.array([row.predicted for row in scored.orderBy("doc_id").collect()])
 
@@ -50,6 +60,66 @@ def test_the_machine_sums_over_all_pairs():
     assert machine.logits(SparseRows(features, values[features], np.array([0, 0, 1, 5]))) == pytest.approx(expected)
 
 
+def test_gradients_equal_finite_differences():
+    draw, labels = np.random.default_rng(1), np.array([1, 0, 1, 0])
+    rows = SparseRows(np.array([2, 0, 2, 3, 1, 3]), draw.uniform(1, 2, 6), np.array([0, 0, 1, 4, 6]))
+
+    def machine(vector):
+        return FactorizationMachine(vector[0], vector[1:6], vector[6:].reshape(5, 3))
+
+    def loss(vector):
+        return logistic_losses(machine(vector).logits(rows), labels).sum()
+
+    point = draw.normal(0, 0.5, 21)
+    slopes = machine(point).gradients(rows, labels)
+    expected = [(loss(point + step) - loss(point - step)) / 2e-6 for step in 1e-6 * np.eye(21)]
+    assert [slopes.bias, *slopes.weights, *slopes.factors.ravel()] == pytest.approx(expected, abs=1e-7)
+
+
+def test_the_search_for_pairs_equals_testing_every_pair():
+    draw = np.random.default_rng(1)
+    holds, errors = draw.random((400, 900)) < draw.uniform(0.02, 0.6, (400, 1)), draw.uniform(-0.5, 0.5, 900)
+    common = np.flatnonzero(holds.mean(axis=1) > 0.2)
+    errors[holds[common[0]] & holds[common[-1]]] += 0.45
+    pairs = ((pair, errors[holds[pair[0]] & holds[pair[1]]]) for pair in combinations(range(400), 2))
+    candidates = may_interact(holds @ errors.clip(0), holds @ (-errors).clip(0))
+    level = chance_level(len(candidates))
+    expected = {n for pair, own in pairs if own.sum() ** 2 > level * np.abs(own).sum() / 2 for n in pair}
+    assert expected and 256 < len(candidates) < 400
+    assert set(candidates[in_telling_pairs(np.packbits(holds[candidates], axis=1), errors)]) == expected
+
+
+def test_scores_equal_a_plain_sum_over_terms_stems_and_their_pairs(spark):
+    texts = [None, "Zorp, zorp! ZORPING zorped", prose(1, 40)]
+    machine = FactorizationMachine(-1.0, np.full(toxicity.N_SLOTS, 0.01), np.full((toxicity.N_SLOTS, 1), 0.02))
+    scored = toxicity.score_toxicity(documents(spark, list(enumerate(texts))), toxicity.ToxicityModel(machine))
+    for row in scored.collect():
+        terms = [term.encode() for term in regex.findall(r"[\p{L}\p{N}]+", (row.text or "").lower())]
+        counts = Counter(terms + [("stem", term[:size]) for term in terms for size in (4, 5, 6) if len(term) > size])
+        values = [2 * count / (count + 1) for count in counts.values()]
+        logit = -1 + 0.01 * sum(values) + 0.02**2 * sum(a * b for a, b in combinations(values, 2))
+        assert row.score == pytest.approx(1 / (1 + np.exp(-logit)))
+
+
+@pytest.mark.parametrize("each_is_neutral", [True, False])
+def test_pairs_are_learned_inside_texts_of_ordinary_length(spark, largest_sample_dir, each_is_neutral):
+    draw, examples = random.Random(2), []
+    ordinary = sorted({text for _, text in sample_rows(largest_sample_dir) if 100 <= len(text.split()) <= 600})
+    for text in draw.sample(ordinary, 5000):
+        if each_is_neutral:
+            kind, subject = draw.randrange(2), draw.randrange(2)
+            words, label = f" {'xq'[kind]}{draw.randrange(3)} {'wh'[subject]}{draw.randrange(3)}", kind == subject
+        else:
+            # Toxic only where an insult and the mention of a group come together.
+            insult, group = draw.random() < 0.25, draw.random() < 0.25
+            words, label = f" x{draw.randrange(3)}" * insult + f" w{draw.randrange(3)}" * group, insult and group
+        examples.append((text + words, int(label)))
+    texts, truth = map(np.array, zip(*examples[4000:]))
+    additive, paired = (predictions(spark, examples[:4000], texts.tolist(), n_factors=n) for n in (0, 8))
+    assert paired[truth == 1].mean() > 0.9 and paired[truth == 0].mean() < 0.02
+    assert additive[truth == 1].mean() - additive[truth == 0].mean() < (0.1 if each_is_neutral else 0.6)
+
+
 def test_repeats_raise_a_score_and_padding_does_not_lower_it(spark):
     rows = [(n, f"{prose(n, 8)}{' zorp' * (n % 4 == 0)}") for n in range(200)]
     labels = frame(spark, LABELS, [(n, int(n % 4 == 0)) for n in range(200)])
@@ -165,7 +235,7 @@ def test_good_documents_are_kept_among_the_held_out(spark, largest_sample_dir):
 def test_large_sites_speak_for_themselves_and_sparse_ones_are_shrunk(spark, either_size):
     sites = {(f"fair{n}", "a"): (30, 3.0) for n in range(6)} | {("fair0", "junk"): (30, -3.0), ("one", "a"): (1, -3.0)}
     sites |= {("spam", section): (30, -3.0) for section in "ab"}
-    rows = [(0, *site, evidence) for site, (size, evidence) in sites.items() for _ in range(size)]
+    rows = [(-n, *site, evidence) for site, (size, evidence) in sites.items() for n in range(size)]
     undecided = [("spam", "a"), ("spam", "new"), ("fair0", "junk"), ("one", "a"), (None, None), ("fair0", "a")]
     rows += [(number, *site, 0.0) for number, site in enumerate(undecided, 1)] + [(7, "spam", "b", 12.0)]
     scored = quality_model.with_site_priors(frame(spark, EVIDENCE, rows), 0.0).where("doc_id > 0").orderBy("doc_id")
@@ -173,6 +243,35 @@ def test_large_sites_speak_for_themselves_and_sparse_ones_are_shrunk(spark, eith
     assert max(spam, new_section, junk_section) < 0.2 < sparse < unknown < 0.7 < min(fair, exception)
 
 
+def test_priors_equal_a_plain_computation_in_which_a_repeated_row_counts_once(spark):
+    draw = random.Random(3)
+    sites = [(f"host{n % 5}", f"part{n % 3}", n % 5 - 2 + 1.5 * (n % 3 - 1)) for n in range(300)]
+    rows = [(n, host, section, draw.gauss(level, 4)) for n, (host, section, level) in enumerate(sites)]
+    good = {row: 1 / (1 + np.exp(-row[3] - 0.4)) for row in rows}
+
+    def among(*site):
+        return np.array([good[row] for row in rows if row[1 : 1 + len(site)] == site])
+
+    def strength(depth):
+        groups = [(among(*site), among(*site[:-1])) for site in {row[1 : 1 + depth] for row in rows}]
+        chance = [parent.mean() * (1 - parent.mean()) * (1 - len(own) / len(parent)) for own, parent in groups]
+        excess = sum(len(own) * (own.mean() - parent.mean()) ** 2 for own, parent in groups) - sum(chance)
+        return sum((len(own) - 1) * share for (own, _), share in zip(groups, chance)) / excess - 1
+
+    of_hosts, of_paths, corpus_rate, expected = strength(1), strength(2), (among().sum() + 1) / (len(rows) + 2), {}
+    for row in rows:
+        host, path = among(row[1]), among(*row[1:3])
+        host_prior = (of_hosts * corpus_rate + host.sum() - path.sum()) / (of_hosts + len(host) - len(path))
+        prior = (of_paths * host_prior + path.sum() - good[row]) / (of_paths + len(path) - 1)
+        expected[row[0]] = pytest.approx((host_prior, prior, 1 / (1 + np.exp(-row[3]) * (1 - prior) / prior)))
+
+    judged = frame(spark, EVIDENCE, rows + rows[:1] * 500).selectExpr("*", "'replaced' AS score", "'kept' AS _site")
+    scored = quality_model.with_site_priors(judged, 0.4)
+    assert 2 < min(of_hosts, of_paths) and scored.columns.count("score") == 1 and scored.count() == 800
+    for row in scored.collect():
+        assert (row.host_prior, row.path_prior, row.score) == expected[row.doc_id] and row._site == "kept"
+
+
 def test_sites_that_differ_by_chance_alone_get_the_corpus_rate(spark):
     draw = random.Random(2)
     rows = [(n, f"host{n % 40}", f"part{n % 3}", 9.0 if draw.random() < 0.7 else -9.0) for n in range(2400)]
