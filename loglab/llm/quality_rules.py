@@ -87,17 +87,28 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), peers:
     and repeated rows get the same verdict. A null or empty text has zero counts, a ratio of 1 and
     too few words.
 
-    With `peers`, a first pass raises `min_ratio` to suit the documents of similar length that have
-    the same value of it, null included. Near copies count once there, however many they are.
+    With `peers`, `min_ratio` is raised to suit the documents of similar length that have
+    the same value of it, null included. Near copies count once there, however many they are. Each text
+    is still measured once: the verdicts are stored and joined back by a hash of the text.
     """
-    judged = _judged(docs, rules, peers)
+    rows = _keyed(docs, peers)
+    if peers is None:
+        judged = _with_reasons(_measured(rows, rules), rules)
+    else:
+        verdicts = _verdicts_among_peers(rows, rules)
+        judged = lookup_join(rows, verdicts, ["key"], counts=verdicts)
     results = {name: F.col(name) for name in (*MEASURES, "base_failed", "reason")}
     return unpack(judged, **results, kept=F.col("reason").isNull())
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules(), peers: Column | None = None) -> DataFrame:
     """The rows that `judge_quality` keeps, with their own columns only."""
-    return unpack(_judged(docs, rules, peers).where("reason IS NULL"))
+    rows = _keyed(docs, peers)
+    if peers is None:
+        return unpack(_with_reasons(_measured(rows, rules), rules).where("reason IS NULL"))
+    verdicts = _verdicts_among_peers(rows, rules)
+    rejected = spool(verdicts.where("reason IS NOT NULL").select("key"))
+    return unpack(lookup_join(rows, rejected, ["key"], "left_anti", counts=verdicts))
 
 
 def measure(texts: pa.Array, rules: QualityRules) -> dict[str, np.ndarray]:
@@ -106,17 +117,31 @@ def measure(texts: pa.Array, rules: QualityRules) -> dict[str, np.ndarray]:
     return _word_measures(data, offsets) | _compression_measures(data, offsets, rules)
 
 
-def _judged(docs: DataFrame, rules: QualityRules, peers: Column | None) -> DataFrame:
-    schema, data = ", ".join(map(" ".join, KERNEL_FIELDS.items())), text_bytes("text")
-    measures = map_texts(partial(_as_struct, rules=rules), schema, data).alias("measures")
+def _keyed(docs: DataFrame, peers: Column | None) -> DataFrame:
+    """Each `row` with its text as `data`, its class of `peers`, and a `key` of 96 bits for these two."""
+    data = text_bytes("text")
     length_class = F.floor(LENGTH_CLASSES_PER_DOUBLING * F.log2(F.length(data) + 1)).alias("length")
-    peer_class = F.struct(F.lit(peers).alias("value"), length_class).alias("peers")
-    measured = docs.select(packed(), peer_class, measures).select("row", "peers", "measures.*")
-    if peers is not None:
-        factors = spool(_floor_factors(_with_reasons(measured, rules).where("reason IS NULL"), rules))
-        raised = F.col("min_ratio") * F.coalesce("factor", F.lit(1.0))
-        measured = lookup_join(measured, factors, ["peers"], "left").withColumn("min_ratio", raised)
-    return _with_reasons(measured, rules)
+    peer_class = F.struct(F.lit(peers).alias("value"), length_class)
+    key = F.struct(F.xxhash64(data, peer_class).alias("hash"), F.crc32(data).alias("checksum"))
+    return docs.select(packed(), data.alias("data"), peer_class.alias("peers"), key.alias("key"))
+
+
+def _measured(rows: DataFrame, rules: QualityRules) -> DataFrame:
+    schema = ", ".join(map(" ".join, KERNEL_FIELDS.items()))
+    measures = map_texts(partial(_as_struct, rules=rules), schema, F.col("data"))
+    return rows.withColumn("measures", measures).select("row", "peers", "key", "measures.*")
+
+
+def _verdicts_among_peers(rows: DataFrame, rules: QualityRules) -> DataFrame:
+    """The measures and verdict of each `key`, with the `n_rows` that have it."""
+    measured = _measured(rows, rules).drop("row")
+    # Equal texts have equal measures.
+    alike = (F.min(name).alias(name) for name in KERNEL_FIELDS)
+    measured = spool(measured.groupBy("key", "peers").agg(F.count("*").alias("n_rows"), *alike))
+    factors = spool(_floor_factors(_with_reasons(measured, rules).where("reason IS NULL"), rules))
+    raised = F.col("min_ratio") * F.coalesce("factor", F.lit(1.0))
+    floored = lookup_join(measured, factors, ["peers"], "left").withColumn("min_ratio", raised)
+    return spool(_with_reasons(floored, rules).drop("peers", "family"))
 
 
 def _floor_factors(admitted: DataFrame, rules: QualityRules) -> DataFrame:

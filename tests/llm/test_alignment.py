@@ -84,7 +84,7 @@ def test_the_query_equals_a_plain_alignment(spark, larger_sample_dir, plain_grou
     assert bag(result) == expected_rows(sample_rows(larger_sample_dir), plain_groups)
 
 
-@pytest.mark.parametrize("rows", [[], [(1, None)], [*odd_rows(), (1, "a ▁ mark"), (2, " "), (3, "x" * 30_000)]], ids=len)
+@pytest.mark.parametrize("rows", [[], [(1, None)], [*odd_rows(), (1, "a ▁ mark"), (2, " "), (3, "x" * 30_000)]])
 def test_the_query_on_odd_rows(spark, tmp_path, plain_groups, rows):
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     assert bag(queries.token_alignment(spark, str(tmp_path))) == expected_rows(rows, plain_groups)

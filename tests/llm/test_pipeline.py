@@ -1,6 +1,12 @@
 """The stages of the corpus pipeline, one after the other."""
 
+from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -8,8 +14,38 @@ from loglab.llm import bpe
 from loglab.llm.__main__ import main
 from loglab.llm.quality_rules import judge_quality
 from loglab.llm.queries import read_corpus_table
-from loglab.session import spool
+from loglab.session import shared_folder, spool
 from tests.llm.corpora import documents, odd_rows, prose, sample_rows, with_clashing_columns
+from tests.llm.test_bpe import PATTERN
+from tests.llm.test_decontamination import leaks_by_brute_force
+from tests.llm.test_quality_rules import kept_by_plain_rules
+from tests.llm.test_repeats import spans_by_brute_force
+from tests.llm.test_simhash import groups_by_brute_force
+
+
+def without_spans(text, spans):
+    """The characters of a text that no span of bytes touches."""
+    removed, kept, start = {at for span in spans for at in range(*span)}, [], 0
+    for character in text:
+        stop = start + len(character.encode())
+        kept += [character] if removed.isdisjoint(range(start, stop)) else []
+        start = stop
+    return "".join(kept)
+
+
+def test_the_pipeline_equals_its_plain_stages_and_leaves_only_its_result(spark, sample_dir):
+    good = kept_by_plain_rules(pq.read_table(f"{sample_dir}/documents.parquet").to_pylist())
+    rows = [row for row in sample_rows(sample_dir) if row[0] in good]
+    rows = [row for row, (*_, first) in zip(rows, groups_by_brute_force(rows)) if row[0] == first]
+    rows = [(doc_id, without_spans(text, spans)) for (doc_id, text), spans in spans_by_brute_force(rows, 100).items()]
+    leaks = leaks_by_brute_force(rows, sample_rows(sample_dir, "benchmark"))
+    encoding = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=bpe.load_ranks(), special_tokens={})
+    expected = {doc_id: encoding.encode_ordinary(text) for doc_id, text in rows if (doc_id, 0, 0) in leaks}
+
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.glob("spool-*"))
+    assert {row.doc_id: row.token_ids for row in corpus_pipeline.run(spark, sample_dir).collect()} == expected
+    assert len(set(shared.glob("spool-*")) - before) == 1
 
 
 def test_each_stage_takes_effect(spark, larger_sample_dir, tmp_path):
@@ -32,10 +68,15 @@ def test_every_stage_takes_odd_rows_and_keeps_the_columns(spark, sample_dir, has
     docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("bigint"))
     docs = spool(with_clashing_columns(docs).withColumn("tags", F.create_map(F.lit("a"), F.lit(1))))
     *filters, (_, encode) = corpus_pipeline.STAGES
-    for _, stage in filters:
-        kept = stage(spark, docs, sample_dir)
-        assert kept.dtypes == docs.dtypes
-        assert all(row.n_chars == (None if row.text is None else len(row.text)) for row in kept.collect())
+    # How many rows stay of the null text, the empty one, the blank one and the repeated one.
+    survivors = {"quality_rules": [0, 0, 0, 2], "simhash_near_dedup": [1, 0, 0, 1]}
+    for name, stage in filters:
+        result = stage(spark, docs, sample_dir)
+        kept = result.collect()
+        assert result.dtypes == docs.dtypes
+        assert all(row.n_chars == (None if row.text is None else len(row.text)) for row in kept)
+        counts = Counter(row.doc_id for row in kept)
+        assert not has_rows or [counts[n] for n in (9001, 9002, 9003, 9006)] == survivors.get(name, [1, 1, 1, 2])
     assert len(encode(spark, docs, sample_dir).collect()) == len(rows)
 
 

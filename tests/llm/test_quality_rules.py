@@ -1,17 +1,22 @@
 """The counts against plain Python, and the compression bands on made-up junk."""
 
 import base64
+import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from loglab.llm.quality_rules import QualityRules, drop_low_quality, judge_quality, measure
+from loglab import session
+from loglab.llm.quality_rules import PROSE_BANDS, QualityRules, drop_low_quality, judge_quality, measure
 from loglab.llm.queries import quality_verdicts
 from tests.llm.corpora import (
     assert_clashing_columns_survive,
@@ -37,6 +42,41 @@ def counts_by_brute_force(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def ratio_and_band(data):
+    lengths, lowest, highest = zip(*PROSE_BANDS)
+    floor, ceiling = (np.interp(math.log(len(data)), np.log(lengths), limits) for limits in (lowest, highest))
+    ratio = len(zstandard.ZstdCompressor(level=3, write_content_size=False).compress(data)) / len(data)
+    return ratio, floor * sum(byte & 0xC0 != 0x80 for byte in data) / len(data), ceiling
+
+
+def kept_by_plain_rules(docs):
+    """The ids of the documents that pass, one document at a time. Only a text's family is taken from the library."""
+    admitted, families = [], defaultdict(lambda: defaultdict(float))
+    for doc in docs:
+        data, (n_words, *_, n_repeated) = doc["text"].encode(), counts_by_brute_force(doc["text"])
+        if n_words < 10 or 100 * n_repeated > 20 * n_words:
+            continue
+        ratio, floor, ceiling = ratio_and_band(data)
+        chunks = [data[: start + 1024][-1024:] for start in range(0, len(data), 1024)] if len(data) > 1024 else []
+        n_odd = sum(not low <= own <= high for own, low, high in map(ratio_and_band, chunks))
+        if floor <= ratio <= ceiling and n_odd <= 0.3 * len(chunks):
+            peers = families[doc["lang"], math.floor(2 * math.log2(len(data) + 1))]
+            family = measure(pa.array([data]), QualityRules())["family"][0]
+            peers[family] = max(peers[family], round(ratio / floor, 3))
+            admitted.append((doc["doc_id"], ratio / floor, peers))
+
+    def lowest_level(peers):
+        lower, median, upper = np.percentile(list(peers.values()), [25, 50, 75])
+        return median - max(3 * (upper - lower), 0.06 * median) * (1 + 5 / len(peers))
+
+    return {doc_id for doc_id, level, peers in admitted if level >= lowest_level(peers)}
+
+
+def test_verdicts_equal_the_plain_rules(spark, larger_sample_dir):
+    kept = {doc_id for (doc_id,) in bag(quality_verdicts(spark, larger_sample_dir).where("kept"), "doc_id")}
+    assert kept == kept_by_plain_rules(pq.read_table(f"{larger_sample_dir}/documents.parquet").to_pylist())
+
+
 @settings(deadline=None, max_examples=400)
 @given(st.lists(st.lists(st.sampled_from(PIECES), max_size=20).map(lambda pieces: "".join(pieces) * 2), min_size=1))
 def test_counts_equal_plain_python(texts):
@@ -104,7 +144,13 @@ def test_the_query_counts_right_and_keeps_good_documents(spark, larger_sample_di
     assert verdicts[1, False] == 0 and verdicts[0, False] > verdicts[0, True]
 
 
-def test_filtering_measures_each_text_once_and_shuffles_none(spark, sample_dir, capsys):
-    drop_low_quality(spark.read.parquet(f"{sample_dir}/documents.parquet"), peers=F.col("lang")).explain()
-    plan = capsys.readouterr().out
-    assert plan.count("ArrowEvalPython") == 1 and "Exchange hash" not in plan
+@pytest.mark.parametrize("operator", [judge_quality, drop_low_quality])
+@pytest.mark.parametrize("among_peers", [False, True])
+def test_each_text_is_measured_once_and_none_is_shuffled(spark, sample_dir, capsys, monkeypatch, operator, among_peers):
+    write = session._through_parquet
+    monkeypatch.setattr(session, "_through_parquet", lambda df, folder: df.explain() or write(df, folder))
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    result, earlier_steps = operator(docs, peers=F.col("lang") if among_peers else None), capsys.readouterr().out
+    result.explain()
+    last_step = capsys.readouterr().out
+    assert (earlier_steps + last_step).count("ArrowEvalPython") == 1 and "Exchange hash" not in last_step

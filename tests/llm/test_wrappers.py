@@ -85,7 +85,7 @@ def test_broken_markup_is_read_as_a_browser_would(page, blocks):
     assert [(tree.labels[node], text) for node, text, _ in found] == blocks
 
 
-@pytest.mark.parametrize("piece", ["<div>x", "<div>x</div>", "<", "<a b='", "<p c=\"", "</p>", "<!--", "<li><b>", "&#1"])
+@pytest.mark.parametrize("piece", ["<div>x", "<div>x</div>", "<", "<a b='", '<p c="', "</p>", "<!--", "<li><b>", "&#1"])
 def test_hostile_pages_take_linear_time(piece):
     start = time.process_time()
     tree, _ = parse_page(piece * 50_000)
@@ -127,7 +127,7 @@ def test_alignment_sees_past_optional_siblings_that_shift_the_others(spark):
     for n in range(12):
         text, banner = prose(n, 30), "<div><center>Sale ends soon</center></div>" * (n % 4 == 0)
         stock = prose(f"stock {n % 2}", 8)
-        page = f"{banner}<div><ul><li>Home</ul></div><div><p>{text}</div><div><pre>{stock}</pre></div><div>Imprint</div>"
+        page = f"{banner}<div><ul><li>Home</ul></div><div><p>{text}</div><div><pre>{stock}</pre></div><div>Legal</div>"
         cases.append(("shifting.example", page, text))
     assert_extracts(spark, cases)
 
