@@ -65,7 +65,8 @@ def take_new(
 
     cutoff = f"received_at < TIMESTAMP_NTZ '{received_before.isoformat()}'" if received_before else "true"
     is_due = F.expr(f"{cutoff} OR received_at IS NULL")
-    run.append(_with_outcomes(_due_parts(rows, id_column, is_due), earlier, late_rows), ledger)
+    due = _due_parts(rows, id_column, is_due, _shows_whole_files(deliveries))
+    run.append(_with_outcomes(due, earlier, late_rows), ledger)
     parts = run.own_rows(ledger)
     reason = F.when(F.expr("delivery_id IS NULL OR received_at IS NULL"), f"one lacks {id_column} or received_at").when(
         F.col("outcome") == "refuse", "one that was taken has returned with other rows; choose what late_rows does"
@@ -82,13 +83,13 @@ def take_new(
     return rows_with("new", "append")
 
 
-def _due_parts(rows: DataFrame, id_column: str, is_due: Column) -> DataFrame:
+def _due_parts(rows: DataFrame, id_column: str, is_due: Column, whole_files: bool) -> DataFrame:
     """The parts to take now. A digest is a sum over rows, so the digests of parts add up to that of the whole."""
     row_hash = F.xxhash64(*map(quoted, sorted(rows.drop("_file").columns))).cast("decimal(28, 0)")
     parts = rows.groupBy(id_column, "received_at", "_file").agg(F.count("*"), F.sum(row_hash))
     same_file = Window.partitionBy("file", F.when(F.col("file") == NO_FILE, F.col("delivery_id")))
     parts = parts.toDF(*IDENTITY, "file", "n_rows", "digest")
-    return parts.withColumn("file_finished", F.bool_and(is_due).over(same_file)).where(is_due)
+    return parts.withColumn("file_finished", F.bool_and(is_due).over(same_file) & whole_files).where(is_due)
 
 
 def _with_outcomes(parts: DataFrame, earlier: DataFrame, late_rows: LateRows) -> DataFrame:
@@ -126,6 +127,14 @@ def _in_unfinished_files(deliveries: DataFrame, ledger: DataFrame | None) -> Dat
     return rows.drop("_path")
 
 
+def _shows_whole_files(deliveries: DataFrame) -> bool:
+    """Whether a source only picks columns. Behind a filter, a file may hold rows that a later run is given."""
+    plan = deliveries._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() == "Project":
+        plan = plan.child()
+    return plan.children().isEmpty()
+
+
 def _listing(deliveries: DataFrame) -> DataFrame | None:
     """The version of each `file` in the innermost folder that holds all of a source's files, if it has several."""
     spark, paths = deliveries.sparkSession, deliveries._jdf.inputFiles()

@@ -155,6 +155,12 @@ def test_later_same_time_and_older_deliveries_are_all_taken(spark, names):
         assert taken_ids(spark, names[0], frame(spark, ARRIVALS, arrived * 2), datetime(2030, 1, 1)) == [number] * 2
 
 
+def test_rows_that_a_filter_hid_from_one_run_are_taken_by_the_next(spark, names, tmp_path):
+    rows = frame(spark, ARRIVALS, [(number, datetime(2024, 1, 1 + number % 2)) for number in range(4)])
+    landed = land_deliveries(rows, str(tmp_path))
+    assert [taken_ids(spark, names[0], source) for source in (landed.where("id < 2"), landed)] == [[0, 1], [2, 3]]
+
+
 def land_lines(spark, folder, lines):
     rows = frame(spark, f"{ARRIVALS}, line STRING", [(1, datetime(2024, 1, 1), line) for line in lines])
     return land_deliveries(rows, str(folder))
