@@ -20,7 +20,7 @@ from loglab.labs.tallies import MIN_BAD, MIN_ROWS, having_min_bad
 from loglab.operators.copies import expand_copies
 from loglab.operators.joins import fits_broadcast, lookup_join, row_bytes, salted_join
 from loglab.operators.relational import count_by, filter_not_null
-from loglab.session import observed, spool
+from loglab.session import observed, shuffle_partitions, spool
 
 # The report's columns with their stored headers, and their widths in the lenient report's table.
 REPORT_HEADERS = {"phone": "Телефон", "name": "Имя", "test": "Анализ", "verdict": "Заключение"}
@@ -180,7 +180,9 @@ def _tally_findings(
     everything = Window.partitionBy(*patient)
     has_enough = F.sum("copies").over(everything) >= min_rows
     listed = has_enough & (F.sum("bad").over(everything) >= min_bad) & F.isnotnull("finding")
-    return findings.withColumns({"has_enough": has_enough, "listed": listed})
+    # A fixed number of tasks, because findings are small on the wire for the work that they take.
+    by_patient = findings.repartition(shuffle_partitions(decoded.sparkSession), *patient)
+    return by_patient.withColumns({"has_enough": has_enough, "listed": listed})
 
 
 def _listed_findings(tallied: DataFrame, patients: DataFrame, scope: Sequence[str]) -> DataFrame:

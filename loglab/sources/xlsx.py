@@ -10,6 +10,7 @@ import zipfile
 from collections.abc import Iterable, Iterator, Sequence
 from decimal import Decimal
 from functools import lru_cache
+from itertools import count
 from xml.etree import ElementTree
 from xml.sax.saxutils import escape, quoteattr
 
@@ -69,17 +70,19 @@ def write_sheet(sheet: str, rows: Iterable[Sequence[str | int | None]]) -> bytes
     Equal rows give equal bytes, so a repeated task rewrites the very same file.
     """
     buffer = io.BytesIO()
-    letters, cell_body = lru_cache(None)(_column_letters), lru_cache(4096)(_cell_body)
+    openings, text_body = lru_cache(None)(_cell_openings), lru_cache(4096)(_text_body)
     with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as package:
         for name, xml in _package_parts(sheet).items():
             with package.open(name, "w") as part:
                 part.write(xml.encode())
         with io.TextIOWrapper(package.open("xl/worksheets/sheet1.xml", "w"), "utf-8", newline="") as part:
             part.write(f'<worksheet xmlns="{_SPREADSHEET}"><sheetData>')
-            for number, row in enumerate(rows, 1):
+            for number, row in zip(map(str, count(1)), rows):
                 cells = [
-                    f'<c r="{letters(position)}{number}"{cell_body(value)}</c>'
-                    for position, value in enumerate(row)
+                    f'{opening}{number}"><v>{value}</v></c>'
+                    if isinstance(value, int)
+                    else f'{opening}{number}"{text_body(value)}</c>'
+                    for opening, value in zip(openings(len(row)), row)
                     if value is not None
                 ]
                 part.write(f'<row r="{number}">{"".join(cells)}</row>')
@@ -205,10 +208,13 @@ def _unspell(text: str) -> str:
     return _SPELLED_OUT.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
 
 
-def _cell_body(value: str | int) -> str:
-    """What follows the address in a cell's opening tag."""
-    if isinstance(value, int):
-        return f"><v>{value}</v>"
+def _cell_openings(n_columns: int) -> list[str]:
+    """What precedes the row number in each cell of a row."""
+    return [f'<c r="{_column_letters(position)}' for position in range(n_columns)]
+
+
+def _text_body(value: str) -> str:
+    """What follows the address in a text cell's opening tag."""
     text = escape(_NEEDS_SPELLING.sub(lambda match: f"_x{ord(match[0]):04X}_", value))
     return f' t="inlineStr"><is><t xml:space="preserve">{text}</t></is>'
 
