@@ -38,14 +38,15 @@ def align_tokens(docs: DataFrame, a: Vocabulary, b: Vocabulary) -> DataFrame:
     either side do not spell exactly. Repeated rows each get their lists, and other columns are
     passed on unless they have one of these names. Nothing is shuffled.
     """
-    vocabularies, whole_texts = docs.sparkSession.sparkContext.broadcast((a, b)), a.spans_words() or b.spans_words()
-    encoder = None
+    # As plain values, because a broadcast is unpickled by executors that may lack this package.
+    fields = docs.sparkSession.sparkContext.broadcast([vars(a), vars(b)])
+    whole_texts, encoder = a.spans_words() or b.spans_words(), None
 
     def align(texts: pa.Array) -> pa.Array:
         # Each task has its own copy of this function, and so its own encoder.
         nonlocal encoder
-        encoder = encoder or WordEncoder(vocabularies.value, whole_texts)
-        id_lists, lengths = encoder.encode(texts), [pc.binary_length(side.tokens) for side in vocabularies.value]
+        encoder = encoder or WordEncoder([Vocabulary(**side) for side in fields.value], whole_texts)
+        id_lists, lengths = encoder.encode(texts), [pc.binary_length(side.tokens) for side in encoder.vocabularies]
         sizes = [group_sizes([ids[part] for ids in id_lists], lengths) for part in arrays.slices(texts)]
         return pa.StructArray.from_arrays([*id_lists, *map(pa.concat_arrays, zip(*sizes))], ALIGNMENT)
 

@@ -2,10 +2,12 @@
 
 import hashlib
 import os
+import pickle
 import random
 from collections import Counter
 from dataclasses import replace
 from itertools import accumulate
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -118,6 +120,12 @@ def test_aligned_rows_keep_their_columns_and_invalid_bytes_give_no_tokens(spark,
     assert_clashing_columns_survive([good, broken])
 
 
+def test_executors_can_read_the_broadcast_vocabularies_without_this_package(spark, pair):
+    with patch.object(spark.sparkContext, "broadcast", wraps=spark.sparkContext.broadcast) as broadcast:
+        align_tokens(documents(spark, []), *pair)
+    assert Vocabulary.__module__.encode() not in pickle.dumps(broadcast.call_args.args)
+
+
 def test_tied_pairs_are_all_best_and_unknown_pairs_count_nothing(spark):
     def aligned(*rows):
         return spark.createDataFrame(rows, ", ".join(f"{name} array<int>" for name in ALIGNMENT))
