@@ -15,6 +15,10 @@ INPUT_SCHEMAS = {
     "test_catalog": "id STRING, name STRING, unused STRING, min_value DOUBLE, max_value DOUBLE",
     "patients": "id BIGINT, name STRING, phone STRING",
     "lab_workbooks": "workbook_id BIGINT, file_name STRING, received_at TIMESTAMP_NTZ, content BINARY",
+    "mirror_log_lines": "data STRING, batch_id BIGINT, received_at TIMESTAMP_NTZ",
+    "address_reviews": "review_id BIGINT, ip STRING, is_robot BOOLEAN, reviewed_at TIMESTAMP_NTZ",
+    "desk_contacts": "id BIGINT, name STRING, phone STRING",
+    "duplicate_reviews": "review_id BIGINT, id_a BIGINT, id_b BIGINT, same_person BOOLEAN, reviewed_at TIMESTAMP_NTZ",
 }
 
 

@@ -68,6 +68,10 @@ def awkward_rows(seed=7):
         "test_catalog": CATALOG,
         "patients": _patients(pick),
         "lab_workbooks": _lab_workbooks(pick),
+        "mirror_log_lines": _log_lines(pick),
+        "address_reviews": _reviews(pick, [*ADDRESSES, "gate", " gate ", "never seen", None]),
+        "desk_contacts": _patients(pick),
+        "duplicate_reviews": _reviews(pick, PATIENT_IDS, PATIENT_IDS),
     }
 
 
@@ -114,6 +118,14 @@ def _patients(pick):
     return [(1, "Walk-ins", "0000000"), *rows, *rows[:4], *extremes, (78, "Once", "1"), (79, "Junk", "2")]
 
 
+def _reviews(pick, *subjects):
+    def review(number):
+        given = datetime(2024, pick.randrange(1, 4), 1)
+        return number, *map(pick.choice, subjects), pick.choice([True, False, False, None]), given
+
+    return [review(number) for number in range(40 * len(subjects) ** 3)]
+
+
 def _lab_workbooks(pick):
     def results(values):
         patient_cells = [1, 1, 2, "3", 4.0, None]

@@ -22,6 +22,7 @@ ARROW_TYPES = {
     "INT": pa.int32(),
     "DOUBLE": pa.float64(),
     "BINARY": pa.binary(),
+    "BOOLEAN": pa.bool_(),
     "TIMESTAMP_NTZ": pa.timestamp("us"),
 }
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
