@@ -1,12 +1,14 @@
-"""Read-only queries over `log_lines` and `ip_lines`."""
+"""Read-only queries over `log_lines` and `ip_lines`, the mirror's lines and the reviews of addresses."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglab.sources.files import read_input, read_inputs
-from loglab.weblogs import audits, browsers, detail, parsing, regions, robots, sketches, traffic
+from loglab.weblogs import audits, browsers, clients, detail, parsing, regions, robots, sketches, traffic
 
 LOG_INPUTS = ("log_lines", "ip_lines")
 
@@ -121,3 +123,24 @@ def region_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 def robot_address_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every address with its behaviour, its robot score and whether that makes it a robot."""
     return robots.detect_robots(read_input(spark, data_dir, "log_lines"))
+
+
+def robot_client_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every address and agent of the main and mirror logs, judged by a model of the operators' reviews."""
+    return clients.detect_robot_clients(*_reviewed_logs(spark, data_dir))
+
+
+def robot_review_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The addresses first reviewed from March 2024 on, beside what a model of the earlier reviews says."""
+    return clients.backtest_robots(*_reviewed_logs(spark, data_dir), datetime(2024, 3, 1))
+
+
+def human_browser_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most popular browser of each region when robots have no vote but people at their addresses do."""
+    judged = robot_client_detection(spark, data_dir)
+    return clients.human_browser_report(judged, read_input(spark, data_dir, "ip_lines"))
+
+
+def _reviewed_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    main, mirror, reviews = read_inputs(spark, data_dir, "log_lines", "mirror_log_lines", "address_reviews")
+    return main.unionByName(mirror), reviews

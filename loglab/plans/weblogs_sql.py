@@ -175,3 +175,32 @@ SELECT region, cohort_week, CAST((week - cohort_week) // 7 AS INT) AS weeks_late
        cohort_size, visitors / cohort_size AS retention
 FROM weeks JOIN cohorts USING (region, cohort_week) GROUP BY region, cohort_week, week, cohort_size
 """
+
+CLIENT_FEATURES = f"""{LOG_RELATIONS}, requests AS (
+    SELECT DISTINCT ip, user_agent, link, ts, floor(epoch(ts) / 600) AS period FROM hits
+), gaps AS (
+    SELECT *, epoch(ts) - epoch(lag(ts) OVER (PARTITION BY ip, user_agent ORDER BY ts)) AS silence,
+           CASE WHEN silence <= 7200 THEN silence END AS gap
+    FROM (SELECT DISTINCT ip, user_agent, ts FROM requests WHERE ts IS NOT NULL)
+), rhythms AS (
+    SELECT ip, user_agent, count(*) AS active_seconds, count(*) / count(*) FILTER (gap IS NULL) AS seconds_per_stretch,
+           geomean(gap) AS typical_gap, stddev(ln(gap)) AS gap_spread, CAST(max(gap) AS BIGINT) AS longest_gap,
+           avg(CAST(gap > 90 AS INT)) AS pause_share, avg(CAST(hour(ts) < 6 AS INT)) AS night_share
+    FROM gaps GROUP BY ip, user_agent
+), links AS (
+    SELECT ip, user_agent, count(*) AS n, count(*) OVER (PARTITION BY link) AS audience
+    FROM requests GROUP BY ip, user_agent, link
+), interests AS (
+    SELECT ip, user_agent, count(*) AS n_links, count(*) / sum(n) AS new_link_share,
+           geomean(audience) AS typical_audience
+    FROM links GROUP BY ip, user_agent
+), crowds AS (
+    SELECT ip, user_agent, count(*) OVER crowd AS agents, sum(count(*)) OVER crowd AS n
+    FROM requests WHERE ts IS NOT NULL GROUP BY ip, user_agent, period WINDOW crowd AS (PARTITION BY ip, period)
+), company AS (
+    SELECT ip, user_agent, avg(agents) AS agents_at_once, sum(agents - 1) / sum(n) AS agent_turnover
+    FROM crowds GROUP BY ip, user_agent
+)
+FROM (SELECT ip, user_agent, count(*) AS hits FROM hits GROUP BY ALL)
+LEFT JOIN rhythms USING (ip, user_agent) JOIN interests USING (ip, user_agent) LEFT JOIN company USING (ip, user_agent)
+"""
