@@ -1,4 +1,4 @@
-"""Read-only queries over `lab_results`, `test_catalog`, `patients` and `lab_workbooks`."""
+"""Read-only queries over `lab_results`, `test_catalog`, `lab_workbooks`, the contacts and their reviews."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from loglab.functions.verdicts import WORD_STEMS, Vocabulary
-from loglab.labs import audits, clusters, contacts, intake, patterns, reports, retests, statistics, tallies
+from loglab.labs import audits, clusters, contacts, intake, linkage, patterns, reports, retests, statistics, tallies
 from loglab.labs.decoding import abnormal_results, decode_lenient, decode_strict
 from loglab.sources.files import read_input, read_inputs
 
@@ -143,5 +143,20 @@ def flagged_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     return contacts.flagged_persons(_abnormal(spark, data_dir), patient_record_matching(spark, data_dir))
 
 
+def learned_record_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The person behind each id of the register and the front desk, by a model of the clerks' reviews."""
+    return linkage.link_persons(*_reviewed_contacts(spark, data_dir))
+
+
+def duplicate_review_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of ids first reviewed from March 2024 on, beside what a model of the earlier reviews says."""
+    return linkage.backtest_links(*_reviewed_contacts(spark, data_dir), datetime(2024, 3, 1))
+
+
+def _reviewed_contacts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    patients, desk, reviews = read_inputs(spark, data_dir, "patients", "desk_contacts", "duplicate_reviews")
+    return patients.unionByName(desk), reviews
+
+
 def _abnormal(spark: SparkSession, data_dir: str) -> DataFrame:
     return abnormal_results(*read_inputs(spark, data_dir, *LAB_INPUTS))
