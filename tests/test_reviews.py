@@ -120,6 +120,13 @@ def test_a_crowd_on_one_phone_is_compared_in_a_chain_and_a_collective_id_with_no
     assert bag(pairs, "id_a", "id_b") == Counter((n, n + 1) for n in range(2, 499))
 
 
+def test_unrelated_names_make_an_id_collective_but_a_new_surname_does_not(spark):
+    strangers = ["Дубов Иван Ильич", "Соснова Анна Петровна", "Ёлкин О. П."]
+    spellings = ["Ёлкина Анна Петровна", "Соснова Анна Петровна", "Соснова А. П."]
+    rows = [(patient, name, None) for patient, names in enumerate([strangers, spellings]) for name in names]
+    assert bag(linkage.contact_records(frame(spark, "patients", rows)), "id") == {(1,): 3}
+
+
 def test_learned_matching_finds_planted_duplicates_among_sisters_and_namesakes(spark):
     pick, records, truth, reviews = random.Random(6), [], defaultdict(list), []
 
