@@ -26,6 +26,7 @@ BLOCKS = PROSE | FURNITURE_ELEMENTS | frozenset(
     "address article caption center details div dl fieldset figcaption hgroup legend main ol section summary "
     "table td th tr ul".split()
 )
+INLINE_CONTAINERS = frozenset("a ins small span".split())
 UNSEEN = frozenset("audio canvas object svg template video".split())
 RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
 # Start tags that end an open element which needs no end tag, and the containers that shield it from them.
@@ -37,11 +38,12 @@ IMPLIED_ENDS = {
     "th": (("td", "th"), ("table",)),
     "tr": (("tr",), ("table",)),
 }
-# Words in a class, id or role that name what is not the article.
-FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies share sidebar social sponsor sponsored subscribe".split()
+# Words in a class, id or role that name an advert, or anything else that is not the article.
+ADVERT_WORDS = frozenset("ad ads advert adverts advertisement advertising promo sponsor sponsored".split())
+FURNITURE_WORDS = ADVERT_WORDS | frozenset(
+    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog "
+    "footer header masthead menu modal nav navbar navigation newsletter notice pagination popup related replies "
+    "share sidebar social subscribe".split()
 )
 # Names such as `has-sidebar` or `tag-social` describe a state or a topic, not the element.
 DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
@@ -93,7 +95,7 @@ class Block(NamedTuple):
 
 
 def parse_page(html: str) -> tuple[Tree, list[Block]]:
-    """A page's tree, and all its visible text as blocks in page order. Any string is a page."""
+    """A page's tree, and its visible text but for inline adverts, as blocks in page order. Any string is a page."""
     builder, position = _TreeBuilder(), int(html.startswith("\N{BYTE ORDER MARK}"))
     while found := MARKUP.search(html, position):
         if position < found.start():
@@ -157,9 +159,11 @@ class _TreeBuilder:
         self.stack, self.depths = [("page", 0, False)], defaultdict(list)
         self.siblings = defaultdict(list)
         self.pieces, self.linked, self.in_link, self.unseen = [], 0, False, Counter()
+        # The tag of an open inline advert, once more for each namesake in it; and the depth of its block.
+        self.advert, self.advert_depth = [], 0
 
     def add_text(self, markup: str) -> None:
-        if not self.unseen:
+        if not self.unseen and not self.advert:
             self.pieces.append(resolve_references(markup))
             if self.in_link:
                 self.linked += len(self.pieces[-1].strip())
@@ -182,6 +186,12 @@ class _TreeBuilder:
             label, kind = _describe(tag, attributes, in_article)
             self.depths[tag].append(len(self.stack))
             self.stack.append((tag, self._node(tag, label, kind), in_article or kind == ARTICLE))
+        elif self.advert:
+            if tag == self.advert[0]:
+                self.advert.append(tag)
+        elif _is_inline_advert(tag, attributes):
+            self.advert, self.advert_depth = [tag], len(self.stack) - 1
+            self.pieces.append(" ")
         elif tag == "a":
             self.in_link = "href" in attributes.lower()
         elif tag in ("br", "hr"):
@@ -195,6 +205,8 @@ class _TreeBuilder:
             self.in_link = False
             if depth := self._innermost(HEADINGS if tag in HEADINGS else (tag,)):
                 self._end_from(depth)
+        elif tag in self.advert[:1]:
+            self.advert.pop()
         elif tag == "a":
             self.in_link = False
 
@@ -220,6 +232,8 @@ class _TreeBuilder:
         return max([0, *(depths[-1] for tag in tags if (depths := self.depths.get(tag)))])
 
     def _end_from(self, depth: int) -> None:
+        if depth <= self.advert_depth:
+            self.advert = []
         while len(self.stack) > depth:
             self.depths[self.stack.pop()[0]].pop()
 
@@ -227,10 +241,9 @@ class _TreeBuilder:
 def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, int]:
     """An element's label, which is its tag with its first class or its id but without digits, and its kind."""
     label, words = tag, set()
-    if named := {name.lower(): "".join(forms) for name, *forms in NAMING_ATTRIBUTE.findall(attributes)}:
+    if named := _names(attributes):
         first_name = "".join(f"{named.get('class', '')} {named.get('id', '')}".split()[:1])
-        label = ".".join([tag, *NAME_WORD.findall(first_name)])
-        words = set(map(str.lower, NAME_WORD.findall(DESCRIPTIVE_NAME.sub("", " ".join(named.values())))))
+        label, words = ".".join([tag, *NAME_WORD.findall(first_name)]), _words(named)
     marks = words & FURNITURE_WORDS | {tag} & FURNITURE_ELEMENTS
     if in_article:
         # An article's own header holds its title.
@@ -238,3 +251,18 @@ def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, int]:
     if marks:
         return label, FURNITURE
     return label, ARTICLE if {tag, named.get("role")} & {"article", "main"} else PLAIN
+
+
+def _is_inline_advert(tag: str, attributes: str) -> bool:
+    """Other names of furniture do not count in running text, where a `comment` is one in a code listing."""
+    if tag not in INLINE_CONTAINERS or attributes.endswith("/"):
+        return False
+    return bool((named := _names(attributes)) and _words(named) & ADVERT_WORDS)
+
+
+def _names(attributes: str) -> dict[str, str]:
+    return {name.lower(): "".join(forms) for name, *forms in NAMING_ATTRIBUTE.findall(attributes)}
+
+
+def _words(named: dict[str, str]) -> set[str]:
+    return set(map(str.lower, NAME_WORD.findall(DESCRIPTIVE_NAME.sub("", " ".join(named.values())))))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -56,7 +56,37 @@ class WrapperRules:
     link_share: float = 0.6
 
 
-def extract_main_text(pages: DataFrame, rules: WrapperRules = WrapperRules()) -> DataFrame:
+@dataclass(frozen=True)
+class Templates:
+    """What a crawl has shown of its hosts: the `pivots` that layouts are aligned with, and the counts of `slots`."""
+
+    pivots: DataFrame
+    slots: DataFrame
+
+    def save(self, folder: str) -> None:
+        """Write both tables under a folder that does not hold them yet."""
+        self.pivots.write.parquet(f"{folder}/pivots")
+        self.slots.write.parquet(f"{folder}/slots")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Templates:
+        return cls(spark.read.parquet(f"{folder}/pivots"), spark.read.parquet(f"{folder}/slots"))
+
+
+def induce_templates(pages: DataFrame, rules: WrapperRules = WrapperRules()) -> Templates:
+    """Learn the hosts' templates for later crawls, which may bring too few pages of a host to show its own.
+
+    They hold trees, hashes and counts, but no text. Pages with a null or broken URL are left out,
+    copies count once, and an empty table gives templates that change no result.
+    """
+    parsed = spool(_parsed(pages).drop("row", "texts").where("host IS NOT NULL"))
+    layouts, pivots = _aligned_layouts(parsed)
+    return Templates(pivots, spool(_slots(parsed, layouts, rules)))
+
+
+def extract_main_text(
+    pages: DataFrame, rules: WrapperRules = WrapperRules(), known: Templates | None = None
+) -> DataFrame:
     """Every row of `pages`, which have `url` and `html`, with the html replaced by its main `text`.
 
     The text is the content blocks of the whole page in order, each with its character references
@@ -64,11 +94,17 @@ def extract_main_text(pages: DataFrame, rules: WrapperRules = WrapperRules()) ->
     text. Pages of a host with the same article, repeated rows among them, count as one page. A page
     that is alone on its host, or has a null or broken URL, has nothing constant and is judged by its
     markup and links alone. Other columns are passed on; one named `text` is replaced.
+
+    With templates `known` from an earlier crawl, each slot is judged by the crawl that has more pages
+    with it, and by `pages` in a tie. Hosts and slots that are new are judged by `pages` alone.
     """
     parsed = spool(_parsed(pages), compression="zstd")
     with shuffles_released(pages.sparkSession):
-        layouts = spool(_aligned_layouts(parsed))
-        wrappers = spool(_wrappers(layouts, _slots(parsed, layouts, rules), rules))
+        layouts, _ = _aligned_layouts(parsed, known)
+        slots = _slots(parsed, layouts, rules)
+        if known is not None:
+            slots = _best_attested(slots, known.slots, layouts)
+        wrappers = spool(_wrappers(layouts, slots, rules))
     wrapped = lookup_join(parsed, wrappers, ["layout"], counts=layouts)
     content = wrapped.select("row", _content_blocks(rules).alias("content"))
     # If most of a marked article is constant, its host has little but versions of that very article.
@@ -85,7 +121,7 @@ def describe_templates(pages: DataFrame, rules: WrapperRules = WrapperRules()) -
     `varying_chars`, and `is_content`: whether some layout keeps varying text from it.
     """
     parsed = spool(_parsed(pages).drop("row", "texts"))
-    layouts = spool(_aligned_layouts(parsed))
+    layouts, _ = _aligned_layouts(parsed)
     slots = spool(_slots(parsed, layouts, rules))
     paths = (
         "aggregate(arrays_zip(tree.parents, tree.labels), CAST(array() AS array<string>), "
@@ -164,17 +200,22 @@ def _parsed(pages: DataFrame) -> DataFrame:
     )
 
 
-def _aligned_layouts(parsed: DataFrame) -> DataFrame:
-    """Each `layout` with its `tree`, the `slots` of its nodes, and the `n_rows` that have it."""
+def _aligned_layouts(parsed: DataFrame, known: Templates | None = None) -> tuple[DataFrame, DataFrame]:
+    """Each `layout` with its `tree`, the `slots` of its nodes and its `n_rows`; and each `site` with its `pivot`."""
 
     def align(trees: pa.Array, pivots: pa.Array, sites: pa.Array) -> pa.Array:
         return pa.array(map(slots_of, _trees(trees), _trees(pivots), sites.to_pylist()), pa.list_(pa.int64()))
 
     layouts = spool(parsed.groupBy("host", "site", "layout", "tree").agg(F.count("*").alias("n_rows")))
     pivot = F.max_by("tree", F.struct("n_rows", F.size("tree.parents"), "layout")).alias("pivot")
-    paired = lookup_join(layouts, spool(layouts.groupBy("site").agg(pivot)), ["site"])
+    pivots = layouts.groupBy("site").agg(pivot)
+    if known is not None:
+        # Slots are numbered by the pivot's nodes, so a known site has to keep its pivot.
+        both = pivots.join(known.pivots.withColumnRenamed("pivot", "earlier"), "site", "left")
+        pivots = both.select("site", F.coalesce("earlier", "pivot").alias("pivot"))
+    pivots = spool(pivots)
     slots = map_arrays(align, "array<bigint>", "tree", "pivot", "site").alias("slots")
-    return paired.select("host", "layout", "tree", "n_rows", slots)
+    return spool(lookup_join(layouts, pivots, ["site"]).select("host", "layout", "tree", "n_rows", slots)), pivots
 
 
 def _slots(parsed: DataFrame, layouts: DataFrame, rules: WrapperRules) -> DataFrame:
@@ -201,6 +242,14 @@ def _slots(parsed: DataFrame, layouts: DataFrame, rules: WrapperRules) -> DataFr
     )
 
 
+def _best_attested(slots: DataFrame, earlier: DataFrame, layouts: DataFrame) -> DataFrame:
+    """For each slot of `layouts`, its row in `slots` or in `earlier`, whichever rests on more pages."""
+    needed = earlier.join(layouts.select(F.explode("slots").alias("slot")).distinct(), "slot", "left_semi")
+    both = slots.withColumn("is_new", F.lit(True)).unionByName(needed.withColumn("is_new", F.lit(False)))
+    best = F.max_by(F.struct(*slots.drop("slot").columns), F.struct("n_pages", "is_new")).alias("best")
+    return both.groupBy("slot").agg(best).select("slot", "best.*")
+
+
 def _wrappers(layouts: DataFrame, slots: DataFrame, rules: WrapperRules) -> DataFrame:
     """Each `layout` with, by node, its `roles`, its slots' `constants` and the `n_pages` that those were found on."""
 

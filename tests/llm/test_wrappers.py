@@ -12,17 +12,21 @@ from pyspark.sql import functions as F
 
 from loglab.llm import queries
 from loglab.llm.dom import Tree, match_trees, parse_page
-from loglab.llm.wrappers import describe_templates, extract_main_text
+from loglab.llm.wrappers import Templates, describe_templates, extract_main_text, induce_templates
 from tests.llm.corpora import assert_clashing_columns_survive, prose, with_clashing_columns
 from tests.support import bag, frame
 
 PAGES = "page_id BIGINT, url STRING, html STRING"
 
 
-def assert_extracts(spark, cases):
+def pages_of(spark, cases):
     """Each case is a host, a page and its main text."""
     rows = [(n, host and f"https://{host}/{n}", page) for n, (host, page, _) in enumerate(cases)]
-    found = dict(extract_main_text(frame(spark, PAGES, rows).repartition(3)).select("page_id", "text").collect())
+    return frame(spark, PAGES, rows).repartition(3)
+
+
+def assert_extracts(spark, cases, known=None):
+    found = dict(extract_main_text(pages_of(spark, cases), known=known).select("page_id", "text").collect())
     assert found == {n: text for n, (*_, text) in enumerate(cases)}
 
 
@@ -85,6 +89,20 @@ def test_broken_markup_is_read_as_a_browser_would(page, blocks):
     assert [(tree.labels[node], text) for node, text, _ in found] == blocks
 
 
+@pytest.mark.parametrize(
+    "page, texts",
+    [
+        ("<p>a<span class='inline-ad'>Buy <span>this</span> now</span>b <span>c</span>", ["a b c"]),
+        ("<div>a <a id=sponsorLink href=/x><div>Buy</div> now</a> b</div>", ["a", "b"]),
+        ("<p>a <ins class=advert>never closed<p>b", ["a", "b"]),
+        ("<p>a <span class='ad'/>b <a href='/ads'>c</a> <span class='lead shadow'>d</span>", ["a b c d"]),
+        ("<pre>x = 1 <span class='code-comment'># one</span></pre>", ["x = 1 # one"]),
+    ],
+)
+def test_adverts_in_running_text_go_and_the_text_around_them_stays(page, texts):
+    assert [block.text for block in parse_page(page)[1]] == texts
+
+
 @pytest.mark.parametrize("piece", ["<div>x", "<div>x</div>", "<", "<a b='", '<p c="', "</p>", "<!--", "<li><b>", "&#1"])
 def test_hostile_pages_take_linear_time(piece):
     start = time.process_time()
@@ -168,6 +186,26 @@ def test_odd_rows_and_clashing_columns(spark):
     assert extract_main_text(frame(spark, PAGES, [])).collect() == []
 
 
+def test_saved_templates_clean_a_lone_page_of_a_later_crawl(spark, either_size, tmp_path):
+    notice = prose("a notice longer than any article", 200)
+
+    def case(host, seed, above=""):
+        text = prose(seed, 20)
+        return host, f"{above}<div>Welcome</div><div><p>{text}</div><div>{notice}</div>", text
+
+    earlier = [case("known.example", n) for n in range(5)] + [case("grown.example", 5), case(None, 6)]
+    induce_templates(pages_of(spark, earlier)).save(f"{tmp_path}/templates")
+    later = [case("known.example", 7, above="<center></center>"), *(case("grown.example", n) for n in range(8, 11))]
+    host, page, text = case("new.example", 11)
+    later += [(host, page, f"Welcome {text} {notice}"), (None, None, "")]
+    assert_extracts(spark, later, Templates.load(spark, f"{tmp_path}/templates"))
+
+
+def test_templates_of_no_pages_change_nothing(spark):
+    cases = [("a.example", f"<div>Top</div><div>text {n}</div>", f"text {n}") for n in range(2)]
+    assert_extracts(spark, cases, induce_templates(frame(spark, PAGES, [])))
+
+
 def test_templates_can_be_reviewed(spark):
     rows = [(n, f"http://www.a.example/{n}", f"<div id=top>Hello</div><div><p>text {n}</div>") for n in range(3)]
     assert bag(describe_templates(frame(spark, PAGES, rows))) == Counter(
