@@ -266,7 +266,7 @@ def export_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     manifest = exports.export_workbooks(
         findings, scratch_folder(spark, "export"), reports.REPORT_HEADERS, by=["test_code"], copies="copies"
     )
-    return manifest.drop("file")
+    return manifest.drop("file", "sha256")
 
 
 def _log_fields(spark: SparkSession, data_dir: str) -> DataFrame:
