@@ -10,6 +10,7 @@ import re
 from collections import deque
 from collections.abc import Iterator
 from functools import reduce
+from pathlib import Path
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -24,6 +25,7 @@ FOLDERS_PER_TASK = 32
 BYTES_AT_ONCE = 4 * 1024 * 1024
 # Where Hadoop keeps the files that a job is still writing.
 UNFINISHED_FOLDER = "_temporary"
+MISSING_FILES_SETTING = "spark.sql.files.ignoreMissingFiles"
 
 
 def qualified(spark: SparkSession, folder: str) -> str:
@@ -42,6 +44,7 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "", recursive: bo
 
     Folders are listed in waves: a small tree takes one task, and a large one soon takes all of them.
     A single folder cannot be split. The result is spooled, so it does not change when the folder does.
+    Links to folders are followed, unless they lead back to where they were reached from.
     """
     filesystem, root = open_folder(spark, folder)
     if filesystem.get_file_info(root).type == fs.FileType.NotFound:
@@ -53,6 +56,13 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "", recursive: bo
             return [itself]
         return filesystem.get_file_info(fs.FileSelector(root + inside, allow_not_found=True))
 
+    def is_subfolder(entry: fs.FileInfo) -> bool:
+        if entry.type != fs.FileType.Directory or entry.base_name == UNFINISHED_FOLDER:
+            return False
+        if filesystem.type_name != "local" or not (link := Path(entry.path)).is_symlink():
+            return True
+        return not any(passed.resolve().is_relative_to(link.resolve()) for passed in link.parents)
+
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = deque(inside for batch in batches for inside in batch["inside"].to_pylist())
         allowance = len(waiting) + FOLDERS_PER_TASK
@@ -61,7 +71,7 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "", recursive: bo
             for entry in entries(waiting.popleft()):
                 if entry.is_file and entry.base_name.lower().endswith(suffix.lower()):
                     files.append((entry.path.removeprefix(root), entry.size, entry.mtime_ns // 1_000_000))
-                elif recursive and entry.type == fs.FileType.Directory and entry.base_name != UNFINISHED_FOLDER:
+                elif recursive and is_subfolder(entry):
                     waiting.append(entry.path.removeprefix(root))
             if files:
                 yield pa.record_batch(list(map(list, zip(*files))), schema)
@@ -78,16 +88,29 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "", recursive: bo
 
 
 def file_content(spark: SparkSession, folder: str, path: Column | str) -> Column:
-    """The bytes of the file at a qualified path under `folder`. A file that is gone fails the query."""
+    """The bytes of the file at a qualified path under `folder`.
+
+    A file that is gone fails the query. Where the session has Spark's own readers ignore missing
+    files, it gives null instead, so that its row is kept and can be reported.
+    """
     (filesystem, root), prefix = open_folder(spark, folder), qualified(spark, folder)
+    may_be_gone = spark.conf.get(MISSING_FILES_SETTING).lower() == "true"
+
+    def read_file(name: str) -> bytes | None:
+        try:
+            with filesystem.open_input_file(root + name.removeprefix(prefix)) as file:
+                return file.read()
+        except FileNotFoundError:
+            if may_be_gone:
+                return None
+            raise
 
     def read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for paths in batches:
             contents, size = [], 0
             for position, name in enumerate(paths.to_pylist(), 1):
-                with filesystem.open_input_file(root + name.removeprefix(prefix)) as file:
-                    contents.append(file.read())
-                size += len(contents[-1])
+                contents.append(read_file(name))
+                size += len(contents[-1] or b"")
                 if size >= BYTES_AT_ONCE or position == len(paths):
                     yield pa.array(contents, pa.binary())
                     contents, size = [], 0
