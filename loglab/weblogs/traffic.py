@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglab.functions.common import epoch_seconds
-from loglab.operators.joins import with_group_totals
+from loglab.operators.grouping import PIECE, sum_in_pieces, with_dealt_totals
 from loglab.operators.ordered import with_history
 from loglab.operators.ranking import top_with_ties
 from loglab.operators.relational import count_by
@@ -14,6 +14,7 @@ from loglab.session import spool
 from loglab.weblogs.parsing import all_hits, home_regions, join_regions, timed_hits
 
 ROLLUP_LEVELS = ("region", "browser", "dt")
+MOVE = ["from_link", "to_link"]
 IDLE_SECONDS = 1800
 
 
@@ -70,17 +71,14 @@ def link_flows(log_lines: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFr
     The end of each visit is added as a step to the outside. A move is then just a step beside the
     one before it, which `with_history` finds even for a gateway whose visit never ends.
     """
-    hits = spool(timed_hits(log_lines).select("ip", "browser", "ts", "link"))
-    exits = spool(_visits(hits, idle_seconds).selectExpr("ip", "browser", "ended_at AS ts"))
-    steps = hits.where("link <> ''").unionByName(exits, allowMissingColumns=True)
+    hits = spool(timed_hits(log_lines).select("ip", "browser", epoch_seconds(F.col("ts")).alias("second"), "link"))
+    steps = hits.where("link <> ''").unionByName(spool(_visit_ends(hits, idle_seconds)), allowMissingColumns=True)
     steps = steps.withColumn("is_exit", F.isnull("link"))
-    moves = with_history(steps, ["ip", "browser"], ["ts", "is_exit", "link"], previous=["link"])
-    flows = (
-        moves.where("link IS NOT NULL OR previous.link IS NOT NULL")
-        .groupBy(F.col("previous.link").alias("from_link"), F.col("link").alias("to_link"))
-        .agg(F.count("*").alias("n_moves"), F.count_distinct("ip").alias("visitors"))
-    )
-    totalled = with_group_totals(flows, ["from_link"], n_leaving=F.sum("n_moves"))
+    paired = with_history(steps, ["ip", "browser"], ["second", "is_exit", "link"], previous=["link"])
+    moves = spool(paired.selectExpr("previous.link AS from_link", "link AS to_link", "ip").dropna("all", subset=MOVE))
+    # No address is in two pieces of a move, so their distinct visitors add up.
+    flows = sum_in_pieces(moves, MOVE, _count_moves, ["n_moves", "visitors"], split_by="ip")
+    totalled = with_dealt_totals(spool(flows), ["from_link"], {"n_leaving": F.sum("n_moves")})
     return totalled.selectExpr(*flows.columns, "n_moves / n_leaving AS share")
 
 
@@ -100,6 +98,19 @@ def visitor_retention(log_lines: DataFrame, ip_lines: DataFrame) -> DataFrame:
     return counted.withColumn("retention", F.col("visitors") / F.col("cohort_size"))
 
 
+def _count_moves(moves: DataFrame) -> DataFrame:
+    return moves.groupBy(*MOVE, PIECE).agg(F.count("*").alias("n_moves"), F.count_distinct("ip").alias("visitors"))
+
+
+def _visit_ends(hits: DataFrame, idle_seconds: int) -> DataFrame:
+    """The last `second` of each visit of an `ip` and `browser`."""
+    # Time runs backwards here, so the previous row is the visitor's next hit.
+    backwards = hits.selectExpr("ip", "browser", "-second AS age")
+    paired = with_history(backwards, ["ip", "browser"], ["age"], previous=["age"])
+    is_last = F.isnull("previous") | (F.col("age") - F.col("previous.age") > idle_seconds)
+    return paired.where(is_last).selectExpr("ip", "browser", "-age AS second")
+
+
 def _visits(hits: DataFrame, idle_seconds: int) -> DataFrame:
     """Each visit of an `ip` and `browser`, with the time and link of its `entry`, `ended_at` and its `hits`.
 
