@@ -175,3 +175,19 @@ def test_thirty_batches_read_a_bounded_history_and_leave_no_spools(spark, as_if_
     assert len(history) == 30 and max(history) == MAX_RUNS_KEPT
     assert stored(spark, name) == {(0, 15): 1, (1, 15): 1}
     assert set(shared.glob("spool-*")) == spools
+
+
+def test_a_stateful_batch_is_read_by_column_from_files_that_do_not_outlast_it(spark, tmp_path):
+    (name,), files = scratch_tables(spark, "count").values(), []
+    counts = KeyedTable(name, ["batch_id"]).ensure(spark, "batch_id BIGINT, n BIGINT")
+    pq.write_table(arrow_table("log_lines", [hit("a"), hit("a"), hit("b")]), tmp_path / "lines.parquet")
+
+    def write(lines, run):
+        files.extend(Path(urlparse(file).path) for file in lines.inputFiles())
+        counts.add(lines.selectExpr("batch_id", "1L AS n"), run)
+
+    stream = stream_parquet(spark, f"{tmp_path}/lines.parquet", "log_lines").dropDuplicates()
+    options = StreamOptions(f"{tmp_path}/checkpoint")
+    start_stream(stream, options, counts.changes, "counting", write, "append").awaitTermination()
+    assert stored(spark, name) == {(1, 2): 1}
+    assert files and all(file.suffix == ".parquet" and not file.exists() for file in files)
