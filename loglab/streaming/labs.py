@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loglab.jobs.workbook_loads import RESULT_TABLE, only_accepted, register_workbooks
 from loglab.labs.audits import daily_quality
 from loglab.labs.decoding import abnormal_results, decode_strict
-from loglab.labs.intake import judge_workbooks, read_result_cells, result_rows
+from loglab.labs.intake import judge_workbooks, result_rows, store_result_cells
 from loglab.labs.reports import invalid_results, smallest_phones
 from loglab.labs.retests import ARRIVAL_ORDER
 from loglab.labs.tallies import MIN_BAD
@@ -98,7 +98,7 @@ def stream_workbook_ingest(
     ensure_run_table(spark, decoded_table, DECODED_TABLE)
 
     def ingest(workbooks: DataFrame, run: Run) -> None:
-        cells = spool(read_result_cells(workbooks))
+        cells = store_result_cells(workbooks, spool)
         decoded = decode_strict(result_rows(cells), catalog)
         accepted = register_workbooks(judge_workbooks(cells, invalid_results(decoded)), register_table, run)
         run.append(only_accepted(decoded, accepted), decoded_table)
