@@ -24,18 +24,10 @@ def traffic_rollup(log_lines: DataFrame, ip_lines: DataFrame) -> DataFrame:
     `depth` is the number of grouped columns; the others are null. The addresses and links of
     each finest cell are made distinct first, so that only those are copied to the four depths.
     """
-    hits = join_regions(timed_hits(log_lines), home_regions(ip_lines))
+    hits = spool(join_regions(timed_hits(log_lines), home_regions(ip_lines)).select(*ROLLUP_LEVELS, "ip", "link"))
     members = hits.selectExpr(*ROLLUP_LEVELS, "stack(2, true, ip, false, link) AS (is_address, member)")
-    cells = count_by(members, members.columns, "hits")
-    # No grouped value is ever null, so a null marks a column that was rolled up.
-    rolled = cells.selectExpr("*", "explode(array(0, 1, 2, 3)) AS depth").groupBy(
-        "depth",
-        *(F.expr(f"if(depth > {level}, {name}, NULL) AS {name}") for level, name in enumerate(ROLLUP_LEVELS)),
-        "is_address",
-        "member",
-    )
     return (
-        rolled.agg(F.sum("hits").alias("hits"))
+        sum_in_pieces(members, ["is_address", "member"], _hits_at_all_depths, ["hits"])
         .groupBy("depth", *ROLLUP_LEVELS)
         .agg(
             F.expr("sum(if(is_address, hits, 0)) AS hits"),
@@ -98,6 +90,20 @@ def visitor_retention(log_lines: DataFrame, ip_lines: DataFrame) -> DataFrame:
     return counted.withColumn("retention", F.col("visitors") / F.col("cohort_size"))
 
 
+def _hits_at_all_depths(members: DataFrame) -> DataFrame:
+    """The `hits` of each piece of an address or link, in every cell that it belongs to."""
+    cells = count_by(members, members.columns, "hits")
+    # No grouped value is ever null, so a null marks a column that was rolled up.
+    rolled = cells.selectExpr("*", "explode(array(0, 1, 2, 3)) AS depth").groupBy(
+        "depth",
+        *(F.expr(f"if(depth > {level}, {name}, NULL) AS {name}") for level, name in enumerate(ROLLUP_LEVELS)),
+        "is_address",
+        "member",
+        PIECE,
+    )
+    return rolled.agg(F.sum("hits").alias("hits"))
+
+
 def _count_moves(moves: DataFrame) -> DataFrame:
     return moves.groupBy(*MOVE, PIECE).agg(F.count("*").alias("n_moves"), F.count_distinct("ip").alias("visitors"))
 
